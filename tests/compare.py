@@ -2,6 +2,7 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -34,3 +35,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not left.equals(right):
             differences = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
             raise AssertionError(f"{field.name} differs in {len(differences)} rows, such as {differences[:3]}")
+
+
+def assert_close_probabilities(actual: DataFrame, expected: pd.DataFrame, keys: list[str]) -> None:
+    """The same rows, with probabilities within 1% of the expected ones and predictions that follow them."""
+    scores = actual.toPandas()
+    paired = scores.merge(expected[[*keys, "probability"]], on=keys, suffixes=("", "_expected"), validate="1:1")
+    assert len(paired) == len(scores) == len(expected) > 0
+    np.testing.assert_allclose(paired["probability"], paired["probability_expected"], rtol=0.01)
+    assert (scores["prediction"] == (scores["probability"] > 0.5)).all()

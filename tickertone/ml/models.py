@@ -28,7 +28,7 @@ _DEEPEST_TREE = 30
 # MLlib's trees hold each row densely, four bytes per input, so partitions are sized by rows times inputs.
 _CELLS_PER_PARTITION = 32_000_000
 # A fit makes hundreds of passes; below this many rows a task costs more to start than to run.
-_ROWS_WORTH_A_TASK = 4000
+_ROWS_WORTH_A_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -143,6 +143,7 @@ class Forest:
             maxDepth=self.max_depth or _DEEPEST_TREE,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.inputs_per_split,
+            cacheNodeIds=True,
             seed=self.seed,
         )
         return Forecaster(estimator.fit(training.rows), training.scaler)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +100,9 @@ class Scaler:
         return joined.select(*scaled.columns, F.coalesce("indicators", no_indicator).alias("indicators"))
 
     def input_vector(self) -> Column:
-        """All inputs of a standardised row as one sparse vector."""
+        """All inputs of a standardised row as one vector, which is sparse if there are indicators."""
+        if not self.tickers:
+            return array_to_vector(F.col("scaled"))
         width = len(self.features)
         entries = F.sort_array(F.map_entries("indicators"))
         places = F.concat(F.sequence(F.lit(0), F.lit(width - 1)), F.transform(entries["key"], lambda k: k + width))

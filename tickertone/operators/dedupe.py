@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.joins import stack
-from tickertone.schemas import POST_ARCHIVE, POST_KEY
+from tickertone.schemas import POST_ARCHIVE, POST_KEY, conform
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], version: Column | str, count_as: str | None = None) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], version: str, count_as: str | None = None) -> DataFrame:
     """One row per key: the one with the highest ``version``, whole, nulls included.
 
     Null keys equal each other. Versions must not tie within a key. This is an aggregation rather than
@@ -23,18 +23,20 @@ def keep_last(rows: DataFrame, keys: Sequence[str], version: Column | str, count
 def merge_archives(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Merge named archives, listed oldest first, into one row per post.
 
-    Each source is first brought to the archive's declared types. A later source beats an earlier one,
-    then the higher ``row_id`` wins. ``origin`` names the winner's source; ``versions`` counts the rows
-    of all sources that had the post.
+    Each source is brought to the archive's declared types, and its ids are moved up where needed to follow
+    those of the source before. So a later source beats an earlier one, then the higher ``row_id`` wins.
+    ``origin`` names the winner's source; ``versions`` counts the rows of all sources that had the post.
     """
-    aligned = stack(
-        [
-            rows.select(
-                *[F.col(field.name).cast(field.dataType) for field in POST_ARCHIVE],
-                F.lit(origin).alias("origin"),
-                F.lit(age).alias("_source_no"),
-            )
-            for age, (origin, rows) in enumerate(sources.items())
-        ]
-    )
-    return keep_last(aligned, POST_KEY, F.struct("_source_no", "row_id"), count_as="versions").drop("_source_no")
+    aligned, last_id = [], None
+    for origin, rows in sources.items():
+        typed = conform(rows, POST_ARCHIVE)
+        lowest, highest = typed.agg(F.min("row_id"), F.max("row_id")).first()
+        shift = 0 if lowest is None else id_shift(lowest, after=last_id)
+        last_id = last_id if highest is None else highest + shift
+        aligned.append(typed.withColumns({"row_id": F.col("row_id") + shift, "origin": F.lit(origin)}))
+    return keep_last(stack(aligned), POST_KEY, "row_id", count_as="versions")
+
+
+def id_shift(lowest: int, after: int | None) -> int:
+    """How far ids from ``lowest`` on must move up to lie above the id ``after``, if there is one."""
+    return 0 if after is None else max(0, after + 1 - lowest)

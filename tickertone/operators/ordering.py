@@ -45,7 +45,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Num
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group.
 
-    ``order`` must leave no ties within a group; keys and amounts must not be null.
+    ``order`` must leave no ties within a group; amounts must not be null.
     """
     ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     piece_key = [*keys, "_range"]
@@ -57,7 +57,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
         ranges.groupBy(*piece_key)
         .agg(*[F.sum(amount).alias(amount) for amount in amounts])
         .select(
-            *piece_key,
+            F.struct(*piece_key).alias("_piece"),
             F.count("*").over(group).alias("_pieces"),
             F.struct(*[F.sum(a).over(earlier_pieces).alias(a) for a in amounts]).alias("_earlier"),
             F.struct(*[F.sum(a).over(group).alias(a) for a in amounts]).alias("_whole"),
@@ -67,7 +67,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
     piece = Window.partitionBy(*piece_key).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return ranges.join(F.broadcast(carried), piece_key, "left").select(
+    return ranges.join(F.broadcast(carried), F.struct(*piece_key) == F.col("_piece"), "left").select(
         *rows.columns,
         *[(F.sum(a).over(so_far) + F.zeroifnull(f"_earlier.{a}")).alias(f"{a}_so_far") for a in amounts],
         *[F.coalesce(f"_whole.{a}", F.sum(a).over(whole_piece)).alias(f"{a}_total") for a in amounts],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.config import BAR_HISTORY_DAYS
-from tickertone.operators.dedupe import keep_last, merge_archives
+from tickertone.operators.dedupe import id_shift, keep_last, merge_archives
 from tickertone.operators.market_context import posts_with_market_context
 from tickertone.schemas import COLLECTION_RUNS, POST_ARCHIVE, POST_COLUMNS, POST_KEY, PRICE_BARS, SEARCH_HITS
 from tickertone.sources import legacy_csv
@@ -102,10 +102,13 @@ def load_legacy(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def merge_legacy(lines: DataFrame, archive: DataFrame, output_dir: str) -> DataFrame:
-    """Lay the archive over older CSV lines, store the result as ``output_dir/merged`` and return it."""
+    """Lay the archive over older CSV lines, store the result as ``output_dir/merged`` and return it.
+
+    The result can be read as an archive by any job, or seed a new one.
+    """
     older = load_legacy(lines, f"{output_dir}/quarantine").withColumnRenamed("line_id", "row_id")
     merged = StoredTable(lines.sparkSession, f"{output_dir}/merged", POST_KEY)
-    merged.replace(merge_archives({"legacy": older, "archive": archive}).drop("row_id"))
+    merged.replace(merge_archives({"legacy": older, "archive": archive}))
     return merged.read()
 
 
@@ -115,9 +118,9 @@ def _upsert_posts(archive: StoredTable, hits: DataFrame, bars: DataFrame, run_id
     if first_hit is None:
         return False
     state = archive.notes()
-    revision, last_row_id = state.get("revision", 0) + 1, state.get("last_row_id")
+    revision = state.get("revision", 0) + 1
     # Row ids are hit ids, moved up if needed so that new rows come after all stored ones.
-    shift = 0 if last_row_id is None else max(0, last_row_id + 1 - first_hit)
+    shift = id_shift(first_hit, after=state.get("last_row_id"))
     posts = keep_last(posts_with_market_context(clean_posts(hits), hourly_bars(bars)), POST_KEY, "hit_id")
     rows = posts.select(
         (F.col("hit_id") + shift).alias("row_id"),

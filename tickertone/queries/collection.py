@@ -7,7 +7,7 @@ from tickertone.operators.dedupe import keep_last
 from tickertone.plans import collection
 from tickertone.runtime import scratch_folder
 from tickertone.schemas import POST_COLUMNS, POST_KEY, TABLES
-from tickertone.sources import landing
+from tickertone.sources import landing, legacy_csv
 from tickertone.sources.csv_files import export_csv, load_csv
 from tickertone.sources.tables import read_table, table_path
 
@@ -53,10 +53,15 @@ def load_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.load_legacy(read_table(spark, data_dir, "legacy_lines"), scratch_folder(spark, "quarantine"))
 
 
+def legacy_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the older CSV copies that cannot be read, with where they stand and why."""
+    return legacy_csv.bad_lines(legacy_csv.parse_lines(read_table(spark, data_dir, "legacy_lines")))
+
+
 def upsert_legacy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive laid over the older CSV copies, one row per post."""
     lines, archive = read_table(spark, data_dir, "legacy_lines"), read_table(spark, data_dir, "post_archive")
-    return collection.merge_legacy(lines, archive, scratch_folder(spark, "legacy"))
+    return collection.merge_legacy(lines, archive, scratch_folder(spark, "legacy")).drop("row_id")
 
 
 def export_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sketched_roc_curve(read_table(spark, data_dir, "holdout_scores"), RESULT_KEY)
 
 
+def results_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result ranked by F1 within its split, to see whether the validation order holds on test."""
+    return selection.ranked_results(read_table(spark, data_dir, "experiment_results"))
+
+
 def best_base_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best untuned candidate of each experiment and scope."""
     return selection.best_base_candidates(read_table(spark, data_dir, "experiment_results"))

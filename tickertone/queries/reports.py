@@ -143,6 +143,11 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.metrics_table(read_table(spark, data_dir, "experiment_results"))
 
 
+def metric_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the model comparison chart: one row per tested candidate and metric."""
+    return dashboard.metric_bars(metrics_table(spark, data_dir))
+
+
 def data_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the audit job, which also stores the data of every chart."""
     inputs = table_path(data_dir, "post_archive"), table_path(data_dir, "feature_rows")

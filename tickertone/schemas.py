@@ -1,5 +1,7 @@
 """Declared schemas and column groups. Times are ``timestamp_ntz`` holding UTC unless noted."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRING = T.StringType()
@@ -15,6 +17,14 @@ def struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows with exactly the schema's columns and types; columns that they lack are null."""
+    present = set(rows.columns)
+    return rows.select(
+        *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    )
+
+
 HOUR_KEY = ("ticker", "ts")
 POST_KEY = ("ticker", "ts", "text")
 SIGNAL_KEY = ("ticker", "ts", "target_type", "target_ts")

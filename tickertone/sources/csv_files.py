@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.operators.ordering import number_rows
 from tickertone.runtime import local_frame
-from tickertone.schemas import STRING, struct
+from tickertone.schemas import STRING, conform, struct
 from tickertone.sources.location import Location
 
 CSV_KIND = "csv"
@@ -62,8 +63,9 @@ def export_csv(rows: DataFrame, path: str) -> str:
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load an export, or any CSV file or folder with headers, into the declared schema.
 
-    Columns are found by name; those that the header lacks are null. A missing path gives an empty
-    table, while a value that does not fit its type fails the job.
+    Columns are found by name. If the header lacks the schema's leading id, rows are numbered in file
+    order; other absent columns are null. A missing path gives an empty table, while a value that does not
+    fit its type fails the job.
     """
     location = Location(spark, path)
     if not location.exists():
@@ -79,4 +81,17 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     declared = {field.name: field.dataType for field in schema}
     header = [_OLDER_HEADERS.get(name.lower(), name.lower()) for name in reader.csv(path).columns]
     rows = reader.schema(struct(**{name: declared.get(name, STRING) for name in header})).csv(path)
-    return rows.select(*[name if name in header else F.lit(None).cast(declared[name]).alias(name) for name in declared])
+    id_column = schema.names[0]
+    if id_column.endswith("_id") and id_column not in header:
+        rows = number_in_file_order(rows, id_column)
+    return conform(rows, schema)
+
+
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, by file name and then by place in the file."""
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return number_rows(rows.withColumns(place), list(place), name).rows.drop(*place)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import CLOCK_PATTERN, DATE_PATTERN, hour_start
-from tickertone.operators.ordering import number_rows
 from tickertone.schemas import LEGACY_LINES, LONG, POST_ARCHIVE, POST_COLUMNS, POST_KEY
+from tickertone.sources.csv_files import number_in_file_order
 
 HEADER = "Ticker,Timestamp,Text,Sentiment,Post_Count,Open,High,Low,Close,Volume"
 
@@ -25,15 +25,8 @@ _LEADING_FIELDS = rf'^({_TEXT}),"?(.{{19}})[^,]*+,({_TEXT})'
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of CSV files, with a ``line_id`` that follows file name and then place in the file."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("place_in_block"),
-        F.col("value").alias("raw_line"),
-    )
-    numbered = number_rows(lines, ["file_path", "block_start", "place_in_block"], "line_id")
-    return numbered.rows.select(*LEGACY_LINES.names)
+    lines = spark.read.text(path).select(F.col("value").alias("raw_line"), F.col("_metadata.file_name"))
+    return number_in_file_order(lines, "line_id").select(*LEGACY_LINES.names)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

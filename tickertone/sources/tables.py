@@ -1,11 +1,10 @@
 """One way for every job to read its inputs, whatever form they are stored in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.runtime import local_frame
-from tickertone.schemas import TABLES
+from tickertone.schemas import TABLES, conform
 from tickertone.sources.csv_files import CSV_KIND, load_csv
 from tickertone.sources.location import Location
 from tickertone.sources.stored_table import StoredTable
@@ -28,7 +27,7 @@ def read_input(spark: SparkSession, path: str, schema: StructType, *, missing_ok
     if record["kind"] == CSV_KIND:
         return load_csv(spark, path, schema)
     table = StoredTable(spark, path)
-    return _conform(table.read(), schema) if table.exists() else local_frame(spark, [], schema)
+    return conform(table.read(), schema) if table.exists() else local_frame(spark, [], schema)
 
 
 def notes_of(spark: SparkSession, path: str) -> dict:
@@ -44,10 +43,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a data folder's table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    present = set(rows.columns)
-    return rows.select(
-        *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
-    )

@@ -47,11 +47,12 @@ def learn_and_score(hits: DataFrame, regression: ToneRegression = ToneRegression
     latest = keep_last(with_text, ["post_id"], "hit_id")
     posts = materialize(latest.select("post_id", "given_sentiment", words(F.col("text")).alias("words")))
     is_scored = F.col("given_sentiment").isNotNull()
-    split = split_in_order(posts.where(is_scored), ["post_id"], validation_share=0)
-    every_post = split.rows.drop("row_no").unionByName(posts.where(~is_scored).withColumn("split_name", F.lit("unscored")))
+    split = split_in_order(posts.where(is_scored).select("post_id"), ["post_id"], validation_share=0)
+    is_train = is_scored & (F.col("post_id") < split.test.agg(F.min("post_id")).first()[0])
+    named = posts.withColumn("split_name", F.when(is_train, "train").when(is_scored, "test").otherwise("unscored"))
     if split.train_size:
-        predicted = regression.fit(split.train, "given_sentiment").transform(every_post)
+        predicted = regression.fit(posts.where(is_train), "given_sentiment").transform(named)
     else:
-        predicted = every_post.withColumn("prediction", F.lit(0.0))
+        predicted = named.withColumn("prediction", F.lit(0.0))
     sentiment = clip(F.col("prediction"), -1.0, 1.0).alias("predicted_sentiment")
     return predicted.select("post_id", "split_name", "given_sentiment", sentiment)
