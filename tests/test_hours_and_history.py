@@ -10,7 +10,7 @@ from tickertone.config import Period
 from tickertone.operators.features import with_market_calendar, with_ticker_indicators
 from tickertone.operators.history import with_anomaly_scores, with_price_history
 from tickertone.operators.hourly import ticker_hours, valid_posts, with_bullishness
-from tickertone.operators.series import with_ema
+from tickertone.operators.series import with_emas
 from tickertone.sources.tables import read_table
 
 
@@ -63,7 +63,7 @@ def test_the_session_follows_daylight_saving(spark):
 @pytest.mark.parametrize("span", [1.5, 4, 24, 500])
 def test_ema_equals_the_recursion_across_many_blocks(spark, span):
     values = np.random.default_rng(0).uniform(-1, 1, 1500)
-    smoothed = with_ema(series(spark, [{"sentiment": value} for value in values]), "sentiment_mean", span, "ema")
+    smoothed = with_emas(series(spark, [{"sentiment": value} for value in values]), "sentiment_mean", {"ema": span})
     expected = pd.Series(values).ewm(span=span, adjust=False).mean()
     np.testing.assert_allclose(column(smoothed, "ema", "ts"), expected, rtol=0, atol=1e-13)
 

@@ -87,8 +87,8 @@ def test_the_search_refits_the_settings_with_the_best_fold_scores(spark):
     assert [trial.is_best for trial in trials] == [False, True]
     assert trials[0].validation_f1 is trials[0].test_f1 is trials[0].test_roc_auc is None
 
-    best, last_fold = trials[1], study.split.folds()[-1]
+    best, last_fold = trials[1], study.split.folds[-1]
     settings = replace(space.family, min_leaf_rows=best.min_leaf_rows)
     assert best.mean_f1 == pytest.approx(np.mean(best.fold_f1))
-    assert best.fold_f1[-1] == f1_of(study.fit(settings, fold=last_fold).score(last_fold.check_rows(study.split.train)))
+    assert best.fold_f1[-1] == f1_of(study.fit(settings, fold=last_fold).score(study.split.check_rows(last_fold)))
     assert best.test_f1 == f1_of(study.fit(settings).score(study.split.test))

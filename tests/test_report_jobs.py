@@ -8,9 +8,12 @@ from tickertone.sources.tables import table_path
 
 def test_the_audit_stores_the_data_of_every_chart(spark, data_dir, tmp_path):
     run_audit(spark, table_path(data_dir, "post_archive"), table_path(data_dir, "feature_rows"), str(tmp_path))
-    reports = {folder.name: pd.concat(map(pd.read_csv, folder.rglob("*.csv"))) for folder in tmp_path.iterdir()}
+    reports = {
+        folder.name: pd.concat(pd.read_csv(part, dtype=str) for part in folder.rglob("*.csv"))
+        for folder in tmp_path.iterdir()
+    }
     assert len(reports) == 11 and not any(report.empty for report in reports.values())
-    most_discussed = reports["ticker_coverage"].query("coverage_rank == 1")["ticker"]
+    most_discussed = reports["ticker_coverage"].query("coverage_rank == '1'")["ticker"]
     assert set(reports["example_timeline"]["ticker"]) == set(most_discussed)
 
 

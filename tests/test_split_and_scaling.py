@@ -32,8 +32,8 @@ def test_bad_shares_and_unknown_scopes_are_refused(spark):
 
 def test_folds_expand_and_never_check_on_the_past(spark):
     ten = split_in_order(spark.range(10), ["id"], 0, 0)
-    assert [(fold.fit_end, fold.check_end) for fold in ten.folds()] == [(4, 6), (6, 8), (8, 10)]
-    assert sorted(row.id for row in ten.folds()[1].check_rows(ten.train).collect()) == [6, 7]
+    assert [(fold.fit_end, fold.check_end) for fold in ten.folds] == [(4, 6), (6, 8), (8, 10)]
+    assert sorted(row.id for row in ten.check_rows(ten.folds[1]).collect()) == [6, 7]
     assert fold_members(split_in_order(spark.range(3), ["id"], 0, 0)).count() == 0
 
 

@@ -1,5 +1,7 @@
 """Expressions over post texts and cashtags."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,15 +21,20 @@ def clean_text(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The runs of ASCII letters, lower-cased, in order.
 
-    Other characters go before the case is folded, because a few of them fold into ASCII letters.
+    Only ASCII is folded, because ``lower`` would turn a few other characters into ASCII letters.
     """
-    letters_only = F.lower(F.regexp_replace(text, "[^A-Za-z]+", " "))
-    return F.array_remove(F.split(letters_only, " "), "")
+    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit("[a-z]+"), 0)
+
+
+def word_count(text: Column) -> Column:
+    """The number of :func:`words`."""
+    return F.regexp_count(text, F.lit("[A-Za-z]+"))
 
 
 def cashtags(text: Column) -> Column:
-    """Every ``$`` with the run of ASCII letters that follows it, as typed."""
-    return F.regexp_extract_all(text, F.lit(r"\$[A-Za-z]+"), 0)
+    """Every ``$`` with the run of ASCII letters that follows it, in upper case."""
+    as_typed = F.regexp_extract_all(text, F.lit(r"\$[A-Za-z]+"), 0)
+    return F.transform(as_typed, lambda tag: F.translate(tag, ascii_lowercase, ascii_uppercase))
 
 
 def to_cashtag(symbol: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import ratio_or_zero
+from tickertone.operators.columns import record
 from tickertone.operators.ordering import running_totals
 from tickertone.schemas import LABEL
 
@@ -31,7 +32,7 @@ def predicted_class() -> Column:
 def confusion_matrix(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Four rows per candidate: the count of each truth and prediction."""
     cells = [
-        F.struct(F.lit(truth).alias(LABEL), F.lit(guess).alias("prediction"), _cell(truth, guess).alias("row_count"))
+        record({LABEL: truth, "prediction": guess, "row_count": _cell(truth, guess)})
         for truth in CLASSES
         for guess in CLASSES
     ]
@@ -51,7 +52,7 @@ def classification_report(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     size = support[0] + support[1]
 
     def line(name: str, values: dict[str, Column], rows: Column) -> Column:
-        return F.struct(F.lit(name).alias("report_row"), *[v.alias(m) for m, v in values.items()], rows.alias("support"))
+        return record({"report_row": name, **values, "support": rows})
 
     def average(weights: dict[int, Column]) -> dict[str, Column]:
         total = weights[0] + weights[1]

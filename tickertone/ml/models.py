@@ -1,127 +1,80 @@
-"""The three model families, as settings for MLlib's distributed estimators.
+"""The three model families and their settings.
 
-Logistic regression is the interpretable baseline. The two tree ensembles can pick up interactions of
-ticker, time, sentiment and volume; validation decides whether that is worth their complexity.
+Logistic regression is the interpretable baseline. The two tree ensembles, which MLlib fits, can pick up
+interactions of ticker, time, sentiment and volume; validation decides whether that is worth their complexity.
 """
 
 import math
+import threading
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import SEED
 from tickertone.functions.numeric import hashed_fraction
-from tickertone.ml.metrics import predicted_class
+from tickertone.ml.forecasters import LinearForecaster, TreeForecaster
+from tickertone.ml.logistic import fit_coefficients
 from tickertone.ml.resampling import ClassSizes, resample
 from tickertone.ml.scaling import Scaler
-from tickertone.runtime import local_frame, materialize
-from tickertone.schemas import DOUBLE, INT, LABEL, STRING, struct
-
-COEFFICIENTS_SCHEMA = struct(input_name=STRING, coefficient=DOUBLE)
-IMPORTANCES_SCHEMA = struct(importance_rank=INT, input_name=STRING, importance=DOUBLE)
+from tickertone.runtime import materialize
+from tickertone.schemas import LABEL
 
 _DEEPEST_TREE = 30
 # MLlib's trees hold each row densely, four bytes per input, so partitions are sized by rows times inputs.
 _CELLS_PER_PARTITION = 32_000_000
-# A fit makes hundreds of passes; below this many rows a task costs more to start than to run.
+# Trees take a pass per level; below this many rows a task costs more to start than to run.
 _ROWS_WORTH_A_TASK = 2000
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Materialised input vectors, with labels and class-balancing weights, shared by any number of fits."""
-
-    rows: DataFrame
-    sizes: ClassSizes
-    scaler: Scaler
+    """Standardised, resampled train rows with class-balancing weights, shared by any number of fits."""
 
-    @classmethod
-    def prepare(cls, train: DataFrame, scaler: Scaler, resampling: str = "none", seed: int = SEED) -> "TrainingSet":
-        """Standardise and resample the train rows.
-
-        Rows are placed and ordered by id, because the bootstrap samples of a forest follow row positions.
-        """
-        size = train.count()
-        partitions = max(
-            2,
-            min(train.sparkSession.sparkContext.defaultParallelism, size // _ROWS_WORTH_A_TASK),
-            size * len(scaler.means) // _CELLS_PER_PARTITION,
-        )
+    def __init__(self, train: DataFrame, scaler: Scaler, resampling: str):
         standardised = scaler.standardise(train).select("sample_id", LABEL, "scaled", "indicators")
-        rows = materialize(
-            resample(standardised, scaler, resampling, seed)
-            .repartition(partitions, "example_id")
-            .sortWithinPartitions("example_id")
-            .select("example_id", LABEL, scaler.input_vector().alias("features"))
-        )
-        sizes = ClassSizes.of(rows)
-        return cls(rows.withColumn("weight", F.try_divide(F.lit(sum(sizes) / 2), sizes.for_label())), sizes, scaler)
+        examples = materialize(resample(standardised, scaler, resampling))
+        self.scaler = scaler
+        self.sizes = ClassSizes.of(examples)
+        self.examples = examples.withColumn("weight", F.try_divide(F.lit(sum(self.sizes) / 2), self.sizes.for_label()))
+        self._vectors: DataFrame | None = None
+        self._lock = threading.Lock()
 
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to learn."""
         return min(self.sizes) > 0
 
+    def vectors(self) -> DataFrame:
+        """The examples with their inputs as MLlib ``features``, built on first use.
 
-@dataclass(frozen=True)
-class Forecaster:
-    """A fitted model together with the inputs and scaling it was fitted with."""
-
-    model: Model
-    scaler: Scaler
-
-    def score(self, signals: DataFrame) -> DataFrame:
-        """Add ``probability`` of an upward move and ``prediction``. Works on streams as on batches."""
-        vectors = self.scaler.standardise(signals).withColumn("features", self.scaler.input_vector())
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = self.model.transform(vectors).select(*signals.columns, probability.alias("probability"))
-        return scored.withColumn("prediction", predicted_class())
-
-    @property
-    def has_importances(self) -> bool:
-        """Whether the model is a tree ensemble."""
-        return hasattr(type(self.model), "featureImportances")
-
-    def importances(self, spark: SparkSession, top: int = 20) -> DataFrame:
-        """The ``top`` inputs of a tree ensemble by their share of the impurity decrease."""
-        shares = zip(self.scaler.input_names, self.model.featureImportances.toArray().tolist())
-        leading = sorted(shares, key=lambda entry: (-entry[1], entry[0]))[:top]
-        return local_frame(spark, [(rank, *entry) for rank, entry in enumerate(leading, 1)], IMPORTANCES_SCHEMA)
+        Rows are placed and ordered by id, because the bootstrap samples of a forest follow row positions.
+        """
+        with self._lock:
+            if self._vectors is None:
+                placed = self.examples.repartition(self._partitions(), "example_id").sortWithinPartitions("example_id")
+                features = self.scaler.input_vector().alias("features")
+                self._vectors = materialize(placed.select("example_id", LABEL, "weight", features))
+            return self._vectors
 
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """A logistic model's coefficients and intercept, for inputs that are all centred and scaled."""
-        slopes = self.model.coefficients.toArray().tolist()
-        indicators = list(zip(slopes, self.scaler.means, self.scaler.scales))[len(self.scaler.features) :]
-        intercept = self.model.intercept + sum(slope * mean / scale for slope, mean, scale in indicators)
-        return local_frame(spark, [*zip(self.scaler.input_names, slopes), ("intercept", intercept)], COEFFICIENTS_SCHEMA)
+    def _partitions(self) -> int:
+        rows, cores = sum(self.sizes), self.examples.sparkSession.sparkContext.defaultParallelism
+        return max(2, min(cores, rows // _ROWS_WORTH_A_TASK), rows * len(self.scaler.means) // _CELLS_PER_PARTITION)
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Class-balanced logistic regression.
-
-    It minimises the weighted sum of log losses plus ``l2_penalty / 2`` times the squared coefficients.
-    """
+    """Class-balanced logistic regression with a positive L2 penalty on the standardised coefficients."""
 
     l2_penalty: float = 1.0
     max_iterations: int = 2000
-    tolerance: float = 1e-9
 
-    def fit(self, training: TrainingSet) -> Forecaster:
-        """Fit the model. MLlib averages the losses, so the penalty is divided by the total weight."""
-        estimator = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="weight",
-            regParam=self.l2_penalty / sum(training.sizes),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-        return Forecaster(estimator.fit(training.rows), training.scaler)
+    def fit(self, training: TrainingSet) -> LinearForecaster:
+        """Fit the model."""
+        features, tickers = len(training.scaler.features), len(training.scaler.tickers)
+        slopes = fit_coefficients(training.examples, features, tickers, self.l2_penalty, self.max_iterations).tolist()
+        intercept = slopes.pop(features)
+        return LinearForecaster(training.scaler, tuple(slopes), intercept)
 
 
 @dataclass(frozen=True)
@@ -134,7 +87,7 @@ class Forest:
     inputs_per_split: str = "sqrt"
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> Forecaster:
+    def fit(self, training: TrainingSet) -> TreeForecaster:
         """Fit the model."""
         estimator = RandomForestClassifier(
             labelCol=LABEL,
@@ -146,7 +99,7 @@ class Forest:
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return Forecaster(estimator.fit(training.rows), training.scaler)
+        return TreeForecaster(training.scaler, estimator.fit(training.vectors()))
 
 
 @dataclass(frozen=True)
@@ -169,7 +122,7 @@ class Boosting:
     stopping_share: float = 0.1
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> Forecaster:
+    def fit(self, training: TrainingSet) -> TreeForecaster:
         """Fit the model."""
         estimator = GBTClassifier(
             labelCol=LABEL,
@@ -180,10 +133,11 @@ class Boosting:
             validationTol=0.0,
             seed=self.seed,
         )
-        rows = training.rows.withColumn("set_aside", hashed_fraction(self.seed, "stop", "example_id") < self.stopping_share)
+        set_aside = hashed_fraction(self.seed, "stop", "example_id") < self.stopping_share
+        rows = training.vectors().withColumn("set_aside", set_aside)
         if rows.select("set_aside").distinct().count() == 2:
             estimator.setValidationIndicatorCol("set_aside")
-        return Forecaster(estimator.fit(rows), training.scaler)
+        return TreeForecaster(training.scaler, estimator.fit(rows))
 
 
 ModelSettings = Logistic | Forest | Boosting
@@ -193,10 +147,3 @@ BASE_MODELS: dict[str, ModelSettings] = {
     "random_forest": Forest(),
     "hist_gradient_boosting": Boosting(),
 }
-
-
-def score_if_fitted(forecaster: Forecaster | None, signals: DataFrame) -> DataFrame:
-    """The scored signals, or no rows with the same columns when there is no model."""
-    if forecaster is not None:
-        return forecaster.score(signals)
-    return signals.withColumns({"probability": F.lit(0.0), "prediction": F.lit(0)}).where(F.lit(False))

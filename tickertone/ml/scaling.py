@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import sparse_vector
+from tickertone.operators.distributions import means_and_deviations
 from tickertone.operators.features import INDICATOR_PREFIX
 from tickertone.runtime import local_frame
 from tickertone.schemas import BASE_FEATURES, DOUBLE, INT, OUTCOMES, STRING, struct
@@ -16,8 +16,6 @@ from tickertone.schemas import BASE_FEATURES, DOUBLE, INT, OUTCOMES, STRING, str
 # Every ticker is a model input, so the list of tickers is part of a model and has to fit in memory.
 MAX_TICKERS = 250_000
 
-_INDICATORS = "map<int, double>"
-
 
 def model_tickers(signals: DataFrame) -> tuple[str, ...]:
     """The distinct tickers in ascending order, one indicator each."""
@@ -54,11 +52,9 @@ class Scaler:
     def fit(cls, train: DataFrame, features: Sequence[str] = BASE_FEATURES, tickers: Sequence[str] = ()) -> "Scaler":
         """Learn means and population deviations. An input that does not vary gets scale 1."""
         check_inputs(train, features)
-        moments = [f"if(min({f}) < max({f}), array(avg({f}), stddev_pop({f})), array(min({f}), 1D))" for f in features]
-        size, *pairs = train.selectExpr("count(*)", *moments).first()
-        if not size:
-            pairs = [(0.0, 1.0)] * len(features)
+        pairs = [(mean, deviation or 1.0) for mean, deviation in means_and_deviations(train, features)]
         ticker_rows = dict(train.groupBy("ticker").count().collect()) if tickers else {}
+        size = sum(ticker_rows.values())
         for ticker in tickers:
             share = ticker_rows[ticker] / size if ticker in ticker_rows else 0.0
             pairs.append((share, math.sqrt(share * (1 - share)) or 1.0))
@@ -72,37 +68,40 @@ class Scaler:
 
     @property
     def indicator_heights(self) -> list[float]:
-        """For each ticker, the value its indicator has where it is set."""
-        return [1 / scale for scale in self.scales[len(self.features) :]]
+        """For each ticker, the value its indicator has where it is set; 0 if it never varied in train."""
+        moments = list(zip(self.means, self.scales))[len(self.features) :]
+        return [1 / scale if 0 < share < 1 else 0.0 for share, scale in moments]
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """One row per input with its place, mean and scale."""
         records = zip(self.input_names, range(len(self.means)), self.means, self.scales)
         return local_frame(spark, records, struct(input_name=STRING, input_no=INT, mean_value=DOUBLE, scale_value=DOUBLE))
 
-    def standardise(self, rows: DataFrame) -> DataFrame:
-        """Add ``scaled``, the standardised features, and ``indicators``, a map from ticker place to value.
+    def feature_terms(self, rows: DataFrame) -> list[str]:
+        """The SQL expression of each standardised feature of ``rows``."""
+        check_inputs(rows, self.features)
+        return [f"(({f} - ({mean!r}D)) / {scale!r}D)" for f, mean, scale in zip(self.features, self.means, self.scales)]
+
+    def join_tickers(self, rows: DataFrame, values: Sequence[float]) -> DataFrame:
+        """Add each row's ``_ticker_place`` and its ticker's entry of ``values`` as ``_ticker_value``.
 
-        A ticker that the scaler has not seen sets no indicator.
+        Both are null for a ticker that the scaler has not seen. The list is bounded by ``MAX_TICKERS``.
         """
-        check_inputs(rows, self.features)
-        terms = [f"({f} - ({mean!r}D)) / {scale!r}D" for f, mean, scale in zip(self.features, self.means, self.scales)]
-        scaled = rows.withColumn("scaled", F.expr(f"array({', '.join(terms)})"))
-        no_indicator = F.create_map().cast(_INDICATORS)
-        if not self.tickers:
-            return scaled.withColumn("indicators", no_indicator)
-        lookup = local_frame(
-            rows.sparkSession,
-            zip(self.tickers, range(len(self.tickers)), self.indicator_heights),
-            struct(ticker=STRING, place=INT, height=DOUBLE),
-        ).select("ticker", F.create_map("place", "height").alias("indicators"))
-        joined = scaled.join(F.broadcast(lookup), "ticker", "left")
-        return joined.select(*scaled.columns, F.coalesce("indicators", no_indicator).alias("indicators"))
+        records = zip(self.tickers, range(len(self.tickers)), values)
+        lookup = local_frame(rows.sparkSession, records, struct(ticker=STRING, _ticker_place=INT, _ticker_value=DOUBLE))
+        return rows.join(F.broadcast(lookup), "ticker", "left")
+
+    def standardise(self, rows: DataFrame) -> DataFrame:
+        """Add ``scaled``, the standardised features, and ``indicators``, a map from ticker place to value."""
+        own_indicator = F.create_map("_ticker_place", "_ticker_value")
+        return self.join_tickers(rows, self.indicator_heights).select(
+            *rows.columns,
+            F.expr(f"array({', '.join(self.feature_terms(rows))})").alias("scaled"),
+            F.when(F.col("_ticker_place").isNotNull(), own_indicator).otherwise(F.create_map()).alias("indicators"),
+        )
 
     def input_vector(self) -> Column:
-        """All inputs of a standardised row as one vector, which is sparse if there are indicators."""
-        if not self.tickers:
-            return array_to_vector(F.col("scaled"))
+        """All inputs of a standardised row as one sparse vector."""
         width = len(self.features)
         entries = F.sort_array(F.map_entries("indicators"))
         places = F.concat(F.sequence(F.lit(0), F.lit(width - 1)), F.transform(entries["key"], lambda k: k + width))

@@ -5,11 +5,12 @@ Validation lies between train and test, so every choice is made before the test
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import MODEL_SCOPES, TARGET_TYPES, TEST_SHARE, VALIDATION_SHARE
@@ -21,52 +22,66 @@ SIGNAL_ORDER = ("ts", "ticker", "target_type", "sample_id")
 FOLDS = 3
 
 
-@dataclass(frozen=True)
-class Fold:
-    """A step of time-ordered cross-validation: fit on rows up to ``fit_end``, check on those after."""
+class Fold(NamedTuple):
+    """A step of time-ordered cross-validation: fit on the rows up to ``fit_end``, check on those after."""
 
     number: int
     fit_end: int
     check_end: int
 
-    def fit_rows(self, train: DataFrame) -> DataFrame:
-        """The rows to fit on."""
-        return train.where(F.col("row_no") <= self.fit_end)
-
-    def check_rows(self, train: DataFrame) -> DataFrame:
-        """The rows that directly follow the fit rows."""
-        return train.where(F.col("row_no").between(self.fit_end + 1, self.check_end))
-
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with their ``row_no`` in time order and their ``split_name``, and the size of each part."""
+    """Rows cut along an order into train, validation and test, with expanding folds over the train part.
 
-    rows: DataFrame
+    Only the order's columns are sorted, into ``numbered``. Each cut then becomes a condition on those
+    columns, so the wide rows of ``source`` are filtered and never shuffled.
+    """
+
+    source: DataFrame
+    numbered: DataFrame
     train_size: int
     validation_size: int
     test_size: int
+    folds: list[Fold]
+    up_to_row: Mapping[int, Column]
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows with their ``split_name``."""
+        return self._named(self.source)
+
+    @property
+    def places(self) -> DataFrame:
+        """The order's columns with ``row_no``, counted from 1, and ``split_name``."""
+        return self._named(self.numbered)
 
     @property
     def train(self) -> DataFrame:
         """The earliest rows, the only ones anything is fitted on."""
-        return self.rows.where(F.col("split_name") == "train")
+        return self.rows.where(self.up_to_row[self.train_size])
 
     @property
     def held_out(self) -> DataFrame:
         """The validation and test rows."""
-        return self.rows.where(F.col("split_name") != "train")
+        return self.rows.where(~self.up_to_row[self.train_size])
 
     @property
     def test(self) -> DataFrame:
         """The latest rows."""
-        return self.rows.where(F.col("split_name") == "test")
+        return self.rows.where(~self.up_to_row[self.train_size + self.validation_size])
+
+    def fit_rows(self, fold: Fold) -> DataFrame:
+        """The train rows that a fold fits on."""
+        return self.rows.where(self.up_to_row[fold.fit_end])
+
+    def check_rows(self, fold: Fold) -> DataFrame:
+        """The train rows that directly follow a fold's fit rows."""
+        return self.rows.where(~self.up_to_row[fold.fit_end] & self.up_to_row[fold.check_end])
 
-    def folds(self, count: int = FOLDS) -> list[Fold]:
-        """Expanding folds over the train rows, with equal check sizes; none if there are too few rows."""
-        step = self.train_size // (count + 1)
-        fit_ends = [self.train_size - (count - done) * step for done in range(count)]
-        return [Fold(number, end, end + step) for number, end in enumerate(fit_ends, 1)] if step else []
+    def _named(self, rows: DataFrame) -> DataFrame:
+        in_train, before_test = self.up_to_row[self.train_size], self.up_to_row[self.train_size + self.validation_size]
+        return rows.withColumn("split_name", F.when(in_train, "train").when(before_test, "validation").otherwise("test"))
 
 
 def check_scope(scope: str) -> str:
@@ -94,21 +109,31 @@ def split_sizes(rows: int, test_share: float, validation_share: float) -> tuple[
     return rows - test_size - validation_size, validation_size, test_size
 
 
+def expanding_folds(train_size: int, count: int = FOLDS) -> list[Fold]:
+    """Folds with equal check sizes, the last of which ends with the train rows; none if these are too few."""
+    step = train_size // (count + 1)
+    fit_ends = [train_size - (count - done) * step for done in range(count)]
+    return [Fold(number, end, end + step) for number, end in enumerate(fit_ends, 1)] if step else []
+
+
 def split_in_order(
     rows: DataFrame,
     order: Sequence[str] = SIGNAL_ORDER,
     test_share: float = TEST_SHARE,
     validation_share: float = VALIDATION_SHARE,
 ) -> Split:
-    """Cut the rows along ``order`` into train, validation and test parts of exact sizes."""
-    numbered, size = number_rows(rows, order, "row_no")
+    """Cut the rows into parts of exact sizes along ``order``, which must have neither ties nor nulls."""
+    numbered, size = number_rows(rows.select(*order), order, "row_no")
     train_size, validation_size, test_size = split_sizes(size, test_share, validation_share)
-    name = (
-        F.when(F.col("row_no") <= train_size, "train")
-        .when(F.col("row_no") <= train_size + validation_size, "validation")
-        .otherwise("test")
-    )
-    return Split(numbered.withColumn("split_name", name), train_size, validation_size, test_size)
+    folds = expanding_folds(train_size)
+    cuts = [train_size, train_size + validation_size, *(fold.fit_end for fold in folds)]
+    # The rows at the cuts are fetched as text, which keeps their times clear of Python's time zone.
+    at_cuts = numbered.where(F.col("row_no").isin(cuts)).select("row_no", *[F.col(c).cast("string") for c in order])
+    up_to_row = {0: F.lit(False)}
+    for row_no, *values in at_cuts.collect():
+        last = [F.lit(value).cast(rows.schema[name].dataType).alias(name) for name, value in zip(order, values)]
+        up_to_row[row_no] = F.struct(*order) <= F.struct(*last)
+    return Split(rows, numbered, train_size, validation_size, test_size, folds, up_to_row)
 
 
 def split_scopes(
@@ -125,14 +150,12 @@ def split_scopes(
     return dict(zip(scopes, map_concurrently(signals.sparkSession, split, scopes)))
 
 
-def fold_members(split: Split, count: int = FOLDS) -> DataFrame:
-    """The train rows once per fold they belong to, with ``fold_no`` and ``fold_role``."""
+def fold_members(split: Split) -> DataFrame:
+    """The places of the train rows, once per fold they belong to, with ``fold_no`` and ``fold_role``."""
     row_no = F.col("row_no")
-    roles = [
-        F.when(row_no <= fold.fit_end, "fit").when(row_no <= fold.check_end, "check") for fold in split.folds(count)
-    ]
+    roles = [F.when(row_no <= fold.fit_end, "fit").when(row_no <= fold.check_end, "check") for fold in split.folds]
     return (
-        split.train.select("*", F.posexplode(F.array(*roles).cast("array<string>")).alias("fold_no", "fold_role"))
+        split.places.select("*", F.posexplode(F.array(*roles).cast("array<string>")).alias("fold_no", "fold_role"))
         .where(F.col("fold_role").isNotNull())
         .withColumn("fold_no", F.col("fold_no") + 1)
     )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickertone.config import MODEL_SCOPES, TEST_SHARE, VALIDATION_SHARE
-from tickertone.ml.models import Forecaster, ModelSettings, TrainingSet
+from tickertone.ml.forecasters import Forecaster
+from tickertone.ml.models import ModelSettings, TrainingSet
 from tickertone.ml.resampling import check_resampling
 from tickertone.ml.scaling import Scaler, check_inputs, model_tickers
 from tickertone.ml.split import SIGNAL_ORDER, Fold, Split, in_scope, split_in_order
@@ -32,8 +33,8 @@ class Study:
         key = (check_resampling(resampling), fold)
         with self._locks[key]:
             if key not in self._training_sets:
-                rows = fold.fit_rows(self.split.train) if fold else self.split.train
-                self._training_sets[key] = TrainingSet.prepare(rows, self.scaler, resampling)
+                rows = self.split.fit_rows(fold) if fold else self.split.train
+                self._training_sets[key] = TrainingSet(rows, self.scaler, resampling)
         training = self._training_sets[key]
         return settings.fit(training) if training.has_both_classes else None
 

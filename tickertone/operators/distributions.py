@@ -77,17 +77,30 @@ def density_curve(rows: DataFrame, value: str, points: int = 200) -> DataFrame:
     return curve.select(F.col("point_no").cast("int"), position.alias(value), "density")
 
 
+def means_and_deviations(rows: DataFrame, columns: Sequence[str]) -> list[tuple[float, float]]:
+    """Each column's mean and population deviation. A constant has exactly its value and 0; no values give zeros."""
+    value = F.col("value")
+    varies = F.min(value) < F.max(value)
+    moments = (
+        rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("place", "value"))
+        .dropna()
+        .groupBy("place")
+        .agg(F.when(varies, F.avg(value)).otherwise(F.min(value)), F.when(varies, F.stddev_pop(value)).otherwise(0.0))
+    )
+    found = {place: (mean, deviation) for place, mean, deviation in moments.collect()}
+    return [found.get(place, (0.0, 0.0)) for place in range(len(columns))]
+
+
 def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every pair of columns, over the rows that have all of them.
 
     It is null for a constant column. A first pass finds means and deviations; the second sums products
     of standardised values, which stays accurate for large values with a small spread.
     """
-    values = rows.select(*[F.col(name).cast("double") for name in columns]).dropna()
-    moments = values.selectExpr(*[f"array(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 0))" for c in columns])
+    values = rows.select(*columns).dropna()
     standardised = {
         name: (F.col(name) - mean) / deviation if deviation else F.lit(None).cast("double")
-        for name, (mean, deviation) in zip(columns, moments.first())
+        for name, (mean, deviation) in zip(columns, means_and_deviations(values, columns))
     }
     matrix = dict(
         values.withColumns(standardised)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.config import EMA_SPANS, RETURN_LAGS, ROLLING_ROWS, Z_CLIP
 from tickertone.functions.numeric import clip
-from tickertone.operators.series import ema_memory, in_time_order, with_ema
+from tickertone.operators.series import ema_memory, in_time_order, with_emas
 
 # The series that get an anomaly score, and the hourly column behind each.
 SCORED_SERIES = {"volume": "volume", "sentiment": "sentiment_mean", "post_count": "post_count"}
@@ -41,9 +41,7 @@ def with_price_history(hours: DataFrame, lags: Sequence[int] = RETURN_LAGS) -> D
 
 def with_sentiment_emas(hours: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
     """Add an exponential moving average of the hourly mean sentiment for each span."""
-    for span in spans:
-        hours = with_ema(hours, "sentiment_mean", span, f"sentiment_ema_{span}")
-    return hours
+    return with_emas(hours, "sentiment_mean", {f"sentiment_ema_{span}": span for span in spans})
 
 
 def with_anomaly_scores(hours: DataFrame, rolling_rows: int = ROLLING_ROWS, z_clip: float = Z_CLIP) -> DataFrame:
@@ -55,7 +53,7 @@ def with_anomaly_scores(hours: DataFrame, rolling_rows: int = ROLLING_ROWS, z_cl
     if rolling_rows < 2:
         raise ValueError(f"A rolling deviation needs at least two rows: {rolling_rows}")
     previous = in_time_order().rowsBetween(-rolling_rows, -1)
-    warmed_up = F.col("_step") > rolling_rows
+    warmed_up = F.row_number().over(in_time_order()) > rolling_rows
     baselines, scores = {}, {}
     for series, source in SCORED_SERIES.items():
         mean, deviation = f"{series}_mean_24", f"{series}_std_24"
@@ -63,13 +61,12 @@ def with_anomaly_scores(hours: DataFrame, rolling_rows: int = ROLLING_ROWS, z_cl
         baselines[deviation] = F.when(warmed_up, F.stddev_samp(source).over(previous))
         score = clip(F.try_divide(F.col(source) - F.col(mean), F.col(deviation)), -z_clip, z_clip)
         scores[f"{series}_z_24"] = F.when(F.col(deviation) >= _FLAT_DEVIATION, score).otherwise(0.0)
-    stepped = hours.withColumn("_step", F.row_number().over(in_time_order()))
-    return stepped.withColumns(baselines).withColumns(scores).drop("_step")
+    return hours.withColumns(baselines).withColumns(scores)
 
 
 def with_history(hours: DataFrame, rolling_rows: int = ROLLING_ROWS) -> DataFrame:
     """Add all of ``HISTORY_FEATURES``."""
-    described = with_sentiment_emas(with_anomaly_scores(with_price_history(hours), rolling_rows))
+    described = with_sentiment_emas(with_price_history(with_anomaly_scores(hours, rolling_rows)))
     return described.select(*hours.columns, *HISTORY_FEATURES)
 
 

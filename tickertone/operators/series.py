@@ -86,26 +86,28 @@ def ema_memory(span: float) -> int:
     return math.ceil(_NEGLIGIBLE_LOG_WEIGHT / math.log(1 - 2 / (span + 1)))
 
 
-def with_ema(hours: DataFrame, value: str, span: float, name: str) -> DataFrame:
-    """Add the exponential moving average that starts at the first value and takes one step per row.
+def with_emas(hours: DataFrame, value: str, spans: Mapping[str, float]) -> DataFrame:
+    """Add named exponential moving averages that start at the first value and take one step per row.
 
     With ``d = 1 - 2 / (span + 1)`` the recursion unrolls to ``d**t * sum(input[i] / d**i)``, a running
-    sum. To keep the powers finite it restarts in blocks as long as the average's memory; a block then
-    needs only the closing sum of the block before it.
+    sum. To keep the powers finite it restarts in blocks at least as long as the average's memory; a block
+    then needs only the closing sum of the block before it.
     """
-    block_rows = ema_memory(span)
-    gain = 2 / (span + 1)
-    decay = F.lit(1 - gain)
-    step = F.col("_step")
-    offset = step % block_rows
-    weighted = F.col(value) * F.when(step == 0, 1.0).otherwise(gain) / F.pow(decay, offset)
-    block_so_far = Window.partitionBy("ticker", "_block").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("ticker").orderBy("_block", "ts").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last(F.when(offset == block_rows - 1, F.col(name)), ignorenulls=True).over(earlier)
-    return (
-        hours.withColumn("_step", F.row_number().over(in_time_order()) - 1)
-        .withColumn("_block", F.floor(step / block_rows))
-        .withColumn(name, F.sum(weighted).over(block_so_far) * F.pow(decay, offset))
-        .withColumn(name, F.col(name) + F.coalesce(carried, F.lit(0.0)) * F.pow(decay, offset + 1))
-        .drop("_step", "_block")
-    )
+    step, rows_so_far = F.col("_step"), (Window.unboundedPreceding, Window.currentRow)
+    blocks, within_block, whole = {}, {}, {}
+    for name, span in spans.items():
+        # Rounding up to a power of eight lets similar spans share their blocks, and so their sort.
+        block_rows = 8 ** math.ceil(math.log(ema_memory(span), 8))
+        block, offset = f"_block_of_{block_rows}", step % block_rows
+        gain = 2 / (span + 1)
+        decayed = F.pow(F.lit(1 - gain), offset)
+        weighted = F.col(value) * F.when(step == 0, 1.0).otherwise(gain) / decayed
+        in_block = Window.partitionBy("ticker", block).orderBy("ts").rowsBetween(*rows_so_far)
+        earlier = Window.partitionBy("ticker").orderBy(block, "ts").rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.last(F.when(offset == block_rows - 1, F.col(name)), ignorenulls=True).over(earlier)
+
+        blocks[block] = F.floor(step / block_rows)
+        within_block[name] = F.sum(weighted).over(in_block) * decayed
+        whole[name] = F.col(name) + F.zeroifnull(carried) * decayed * (1 - gain)
+    stepped = hours.withColumn("_step", F.row_number().over(in_time_order()) - 1)
+    return stepped.withColumns(blocks).withColumns(within_block).withColumns(whole).drop("_step", *blocks)

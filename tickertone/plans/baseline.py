@@ -9,8 +9,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.ml.forecasters import score_if_fitted
 from tickertone.ml.metrics import classification_report, classifier_metrics, confusion_matrix
-from tickertone.ml.models import Logistic, score_if_fitted
+from tickertone.ml.models import Logistic
 from tickertone.ml.split import split_in_order
 from tickertone.ml.study import Study
 from tickertone.operators.labels import label_posts_by_next_close
@@ -26,7 +27,7 @@ def run_baseline(spark: SparkSession, archive_path: str, output_dir: str) -> Dat
     """Fit on the first four fifths by ticker and time, report on the last fifth and return its scores."""
     posts = label_posts_by_next_close(read_input(spark, archive_path, POST_ARCHIVE))
     complete = posts.dropna(subset=list(BASELINE_FEATURES)).withColumnRenamed("row_id", "sample_id")
-    split = split_in_order(complete, ["ticker", "ts", "sample_id"], validation_share=0)
+    split = split_in_order(materialize(complete), ["ticker", "ts", "sample_id"], validation_share=0)
     log.info("The baseline has %d train and %d test rows", split.train_size, split.test_size)
 
     forecaster = Study(split, BASELINE_FEATURES).fit(Logistic())

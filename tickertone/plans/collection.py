@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickertone.config import BAR_HISTORY_DAYS
 from tickertone.operators.dedupe import id_shift, keep_last, merge_archives
 from tickertone.operators.market_context import posts_with_market_context
+from tickertone.runtime import materialize
 from tickertone.schemas import COLLECTION_RUNS, POST_ARCHIVE, POST_COLUMNS, POST_KEY, PRICE_BARS, SEARCH_HITS
 from tickertone.sources import legacy_csv
 from tickertone.sources.landing import bars_between, clean_posts, fetch_windows, hourly_bars, readable_hits
@@ -96,7 +97,7 @@ def collect_runs(
 
 def load_legacy(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """The typed rows of older CSV lines. Bad lines go to a table of their own and never fail the job."""
-    parsed = legacy_csv.parse_lines(lines)
+    parsed = materialize(legacy_csv.parse_lines(lines))
     StoredTable(lines.sparkSession, quarantine_path).replace(legacy_csv.bad_lines(parsed))
     return legacy_csv.good_rows(parsed)
 

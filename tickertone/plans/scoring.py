@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.config import MODEL_SCOPES
+from tickertone.ml.forecasters import score_if_fitted
 from tickertone.ml.metrics import classifier_metrics, confusion_matrix, roc_curve
-from tickertone.ml.models import Logistic, score_if_fitted
+from tickertone.ml.models import Logistic
 from tickertone.ml.saved_models import SavedModel, load_model, save_model
 from tickertone.ml.split import in_scope, split_in_order, stack_scopes
 from tickertone.ml.study import scope_studies

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.ml import models, neighbors, resampling, tuning
-from tickertone.ml.split import SIGNAL_ORDER, Split, fold_members, split_in_order, split_scopes, stack_scopes
+from tickertone.ml.forecasters import COEFFICIENTS_SCHEMA, IMPORTANCES_SCHEMA, score_if_fitted
+from tickertone.ml.split import Split, fold_members, split_in_order, split_scopes, stack_scopes
 from tickertone.ml.study import Study, combined_study, scope_studies
 from tickertone.plans.baseline import run_baseline
 from tickertone.plans.forecasts import run_forecasts
@@ -17,7 +18,7 @@ from tickertone.sources.tables import read_table, table_path
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signal's place in time and its part, train, validation or test, in each of its scopes."""
-    per_scope = {scope: split.rows for scope, split in _splits(spark, data_dir).items()}
+    per_scope = {scope: split.places for scope, split in _splits(spark, data_dir).items()}
     return stack_scopes(per_scope).select("model_scope", "sample_id", "row_no", "split_name")
 
 
@@ -44,8 +45,8 @@ def scale_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws that balance the train rows by repeating them."""
-    split = split_in_order(read_table(spark, data_dir, "feature_rows").select(*SIGNAL_ORDER, LABEL))
-    return resampling.upsample(split.train).select(LABEL, "draw_no", "class_rows", "sample_id")
+    split = split_in_order(read_table(spark, data_dir, "feature_rows"))
+    return resampling.upsample(split.train.select("sample_id", LABEL)).select(LABEL, "draw_no", "class_rows", "sample_id")
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +83,13 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic baseline's coefficients on the standardised scale."""
     forecaster = _study(spark, data_dir).fit(models.Logistic())
-    return forecaster.coefficients(spark) if forecaster else local_frame(spark, [], models.COEFFICIENTS_SCHEMA)
+    return forecaster.coefficients(spark) if forecaster else local_frame(spark, [], COEFFICIENTS_SCHEMA)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty inputs that matter most to the random forest."""
     forecaster = _study(spark, data_dir).fit(models.Forest())
-    return forecaster.importances(spark) if forecaster else local_frame(spark, [], models.IMPORTANCES_SCHEMA)
+    return forecaster.importances(spark) if forecaster else local_frame(spark, [], IMPORTANCES_SCHEMA)
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def posts_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _splits(spark: SparkSession, data_dir: str) -> dict[str, Split]:
-    return split_scopes(read_table(spark, data_dir, "feature_rows").select(*SIGNAL_ORDER))
+    return split_scopes(read_table(spark, data_dir, "feature_rows"))
 
 
 def _study(spark: SparkSession, data_dir: str) -> Study:
@@ -146,5 +147,5 @@ def _minority_neighbors(study: Study, reach: float) -> DataFrame:
 
 
 def _held_out_scores(study: Study, settings: models.ModelSettings) -> DataFrame:
-    scored = models.score_if_fitted(study.fit(settings), study.split.held_out)
+    scored = score_if_fitted(study.fit(settings), study.split.held_out)
     return scored.select("sample_id", "split_name", LABEL, "probability", "prediction")

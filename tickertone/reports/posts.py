@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.config import ALL_TICKERS, Period
 from tickertone.functions.numeric import clip
 from tickertone.functions.sentiment import is_negative, is_positive
+from tickertone.operators.columns import summary_rows
 from tickertone.operators.distributions import histogram
 from tickertone.operators.hourly import in_period
 from tickertone.operators.joins import stack
@@ -92,10 +93,10 @@ def sentiment_buckets(archive: DataFrame) -> DataFrame:
     negative, positive = F.count_if(is_negative(F.col("sentiment"))), F.count_if(is_positive(F.col("sentiment")))
     counts = {"Negative": negative, "Neutral": F.count("*") - negative - positive, "Positive": positive}
     buckets = [
-        F.struct(F.lit(name).alias("sentiment_bucket"), F.lit(order).alias("bucket_order"), rows.alias("post_rows"))
+        {"sentiment_bucket": name, "bucket_order": order, "post_rows": rows}
         for order, (name, rows) in enumerate(counts.items(), 1)
     ]
-    return archive.agg(F.array(*buckets).alias("buckets")).select(F.inline("buckets"))
+    return summary_rows(archive, buckets)
 
 
 def post_histograms(archive: DataFrame, sentiment_bins: int = 60, volume_bins: int = 50) -> DataFrame:

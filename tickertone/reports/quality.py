@@ -1,7 +1,7 @@
 """Size and quality of the archive, the ticker-hours and the labelled signals."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tickertone.config import Period
+from tickertone.operators.columns import summary_rows
 from tickertone.operators.hourly import in_period, is_complete, ticker_hours
 from tickertone.operators.joins import stack
 from tickertone.operators.quantiles import Quantile, exact_quantiles
@@ -41,8 +42,11 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def describe(rows: DataFrame) -> DataFrame:
     """Exact summary statistics per column: moments and quartiles of numbers, extremes of everything else."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    summaries = [_column_summary(name, name in numeric) for name in rows.columns]
-    moments = rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    others = [name for name in rows.columns if name not in numeric]
+    # Extremes of strings need a slower kind of aggregation, which the numbers are kept out of.
+    moments = _per_column(rows, numeric, _number_summary).unionByName(
+        _per_column(rows, others, _text_summary), allowMissingColumns=True
+    )
     quartiles = exact_quantiles(numeric_values(rows, numeric), ["column_name"], "value", _QUARTILES)
     return moments.join(F.broadcast(quartiles.drop("value_count")), "column_name", "left").select(
         "column_name",
@@ -89,8 +93,7 @@ def audit_summary(archive: DataFrame, signals: DataFrame, period: Period = Perio
         _check("labelled_rows", count=F.count("*")),
         _check("feature_columns", count=tickers + len(signals.drop("sample_id").columns)),
     ]
-    parts = [rows.agg(F.array(*checks).alias("checks")) for rows, checks in ((hours, archive_checks), (signals, signal_checks))]
-    return stack(parts).select(F.inline("checks"))
+    return stack([summary_rows(hours, archive_checks), summary_rows(signals, signal_checks)])
 
 
 def hourly_profile(hours: DataFrame) -> DataFrame:
@@ -173,25 +176,25 @@ def _nulls_in_row(rows: DataFrame) -> Column:
     return reduce(operator.add, [F.col(name).isNull().cast("long") for name in rows.columns])
 
 
-def _check(name: str, *, count: Column | None = None, time: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"),
-        F.lit(count).cast("long").alias("count_value"),
-        F.lit(time).cast("timestamp_ntz").alias("time_value"),
-    )
+def _check(name: str, *, count: Column | None = None, time: Column | None = None) -> dict[str, Column]:
+    values = {"count_value": F.lit(count).cast("long"), "time_value": F.lit(time).cast("timestamp_ntz")}
+    return {"check_name": F.lit(name), **values}
 
 
-def _column_summary(name: str, numeric: bool) -> Column:
-    number = (F.col(name) if numeric else F.lit(None)).cast("double")
-    other = F.lit(None).cast("string") if numeric else F.col(name)
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count(name).alias("value_count"),
-        (F.count("*") - F.count(name)).alias("null_count"),
-        F.avg(number).alias("mean_value"),
-        F.stddev_samp(number).alias("std_value"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.min(other).cast("string").alias("min_text"),
-        F.max(other).cast("string").alias("max_text"),
-    )
+def _per_column(rows: DataFrame, columns: Sequence[str], summary: Callable[[str], dict[str, Column]]) -> DataFrame:
+    """One row per column, with its counts and its ``summary``."""
+
+    def statistics(name: str) -> dict[str, Column]:
+        counts = {"value_count": F.count(name), "null_count": F.count("*") - F.count(name)}
+        return {"column_name": F.lit(name), **counts, **summary(name)}
+
+    return summary_rows(rows, map(statistics, columns))
+
+
+def _number_summary(name: str) -> dict[str, Column]:
+    statistics = {"mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    return {label: statistic(F.col(name).cast("double")) for label, statistic in statistics.items()}
+
+
+def _text_summary(name: str) -> dict[str, Column]:
+    return {"min_text": F.min(name).cast("string"), "max_text": F.max(name).cast("string")}

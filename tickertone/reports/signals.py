@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import TARGET_TYPES, LabelRules
+from tickertone.operators.columns import summary_rows
 from tickertone.operators.distributions import pairwise_correlation
 from tickertone.operators.joins import stack
 from tickertone.operators.labels import direction, label_posts_by_next_close, label_signals
@@ -51,48 +53,37 @@ def threshold_sweep(
     hours: DataFrame, thresholds_bp: Sequence[int] = SWEPT_THRESHOLDS_BP, rules: LabelRules = LabelRules()
 ) -> DataFrame:
     """How many labels each return threshold, in basis points, would keep, and how balanced they would be."""
-    outcomes = []
-    for target_type in TARGET_TYPES:
+
+    def outcome(target_type: str, threshold_bp: int) -> dict:
         of_type = F.col("target_type") == target_type
-        for threshold_bp in thresholds_bp:
-            label = direction(F.col("target_return"), threshold_bp / 10_000)
-            up, down = F.count_if(of_type & (label == 1)), F.count_if(of_type & (label == 0))
-            outcomes.append(
-                F.struct(
-                    F.lit(target_type).alias("target_type"),
-                    F.lit(threshold_bp).alias("threshold_bp"),
-                    up.alias("up_rows"),
-                    down.alias("down_rows"),
-                    (F.count_if(of_type) - up - down).alias("neutral_rows"),
-                    F.try_divide(up + down, F.count_if(of_type)).alias("kept_share"),
-                )
-            )
+        label = direction(F.col("target_return"), threshold_bp / 10_000)
+        up, down = F.count_if(of_type & (label == 1)), F.count_if(of_type & (label == 0))
+        return {
+            "target_type": target_type,
+            "threshold_bp": threshold_bp,
+            "up_rows": up,
+            "down_rows": down,
+            "neutral_rows": F.count_if(of_type) - up - down,
+            "kept_share": F.try_divide(up + down, F.count_if(of_type)),
+        }
+
     candidates = label_signals(hours, replace(rules, keep_neutral=True))
-    return candidates.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return summary_rows(candidates, starmap(outcome, product(TARGET_TYPES, thresholds_bp)))
 
 
 def label_design_comparison(archive: DataFrame, hours: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """The class balance of the post-level baseline label next to that of the two signal labels."""
-    labels = stack(
-        [
-            label_posts_by_next_close(archive, inputs=["close_price"]).select(F.lit("post_level").alias("design"), LABEL),
-            label_signals(hours, rules).select(F.col("target_type").alias("design"), LABEL),
-        ]
-    ).dropna()
-    cells = []
-    for design in ("post_level", *TARGET_TYPES):
+
+    def cell(design: str, label: int) -> dict:
         in_design = F.col("design") == design
-        for label in (0, 1):
-            rows = F.count_if(in_design & (F.col(LABEL) == label))
-            cells.append(
-                F.struct(
-                    F.lit(design).alias("design"),
-                    F.lit(label).alias(LABEL),
-                    rows.alias("row_count"),
-                    F.try_divide(rows, F.count_if(in_design)).alias("label_share"),
-                )
-            )
-    return labels.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+        rows = F.count_if(in_design & (F.col(LABEL) == label))
+        share = F.try_divide(rows, F.count_if(in_design))
+        return {"design": design, LABEL: label, "row_count": rows, "label_share": share}
+
+    by_post = label_posts_by_next_close(archive, ["close_price"]).select(F.lit("post_level").alias("design"), LABEL)
+    by_signal = label_signals(hours, rules).select(F.col("target_type").alias("design"), LABEL)
+    cells = starmap(cell, product(("post_level", *TARGET_TYPES), (0, 1)))
+    return summary_rows(stack([by_post, by_signal]).dropna(), cells)
 
 
 def returns_and_horizons(signals: DataFrame) -> DataFrame:

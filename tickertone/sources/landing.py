@@ -9,6 +9,7 @@ from tickertone.config import BAR_HISTORY_DAYS
 from tickertone.functions.sentiment import net_sentiment
 from tickertone.functions.text import clean_text, to_cashtag
 from tickertone.functions.times import hour_start, parse_instant, to_utc
+from tickertone.operators.columns import with_columns_once
 from tickertone.operators.dedupe import keep_last
 from tickertone.schemas import HOUR_KEY, MARKET_VALUES
 
@@ -16,8 +17,7 @@ from tickertone.schemas import HOUR_KEY, MARKET_VALUES
 def readable_hits(hits: DataFrame) -> DataFrame:
     """The hits that have text and a valid time, cleaned. Others are skipped; repeats stay."""
     return (
-        hits.where(F.col("text") != "")
-        .withColumn("created_ts", parse_instant(F.col("created_at")))
+        with_columns_once(hits.where(F.col("text") != ""), {"created_ts": parse_instant(F.col("created_at"))})
         .where(F.col("created_ts").isNotNull())
         .select(
             "hit_id",
@@ -33,7 +33,7 @@ def readable_hits(hits: DataFrame) -> DataFrame:
 
 def clean_posts(hits: DataFrame) -> DataFrame:
     """Each readable hit once. Rows that share a ``hit_id`` are copies, so any of them will do."""
-    return readable_hits(hits).dropDuplicates(["hit_id"])
+    return readable_hits(hits).dropDuplicates(["hit_id", "ticker"])
 
 
 def utc_bars(delivered: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import CLOCK_PATTERN, DATE_PATTERN, hour_start
-from tickertone.schemas import LEGACY_LINES, LONG, POST_ARCHIVE, POST_COLUMNS, POST_KEY
+from tickertone.operators.columns import with_columns_once
+from tickertone.schemas import DOUBLE, LEGACY_LINES, LONG, POST_ARCHIVE, POST_COLUMNS, POST_KEY
 from tickertone.sources.csv_files import number_in_file_order
 
 HEADER = "Ticker,Timestamp,Text,Sentiment,Post_Count,Open,High,Low,Close,Volume"
@@ -30,28 +31,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but headers and empty ones, with the archive's columns and a ``problem`` if it is bad."""
+    """Every line but headers and empty ones, in the archive's columns. A bad one keeps its text and a ``problem``."""
     line = F.col("raw_line")
     # Numbers hold neither commas nor quotes of their own, so they can be split off from the right.
     numbers = F.split(F.replace(F.substring_index(line, ",", -len(_NUMBER_COLUMNS)), F.lit('"')), ",")
-    fields = lines.where(~line.isin("", HEADER, "\ufeff" + HEADER)).withColumns(
+    fields = with_columns_once(
+        lines.where(~line.isin("", HEADER, "\N{BYTE ORDER MARK}" + HEADER)),
         {
             "_fits": line.rlike(_LINE),
             "_numbers": numbers,
             **{f"_{name}": F.regexp_extract(line, _LEADING_FIELDS, no) for no, name in enumerate(POST_KEY, 1)},
-        }
+        },
     )
     written = {name: F.get("_numbers", no) for no, name in enumerate(_NUMBER_COLUMNS)}
-    typed = fields.withColumns(
+    readers = {LONG: _whole, DOUBLE: _finite}
+    typed = with_columns_once(
+        fields,
         {
             "ticker": _unquoted(F.col("_ticker")),
             "ts": hour_start(F.col("_ts").try_cast("timestamp_ntz")),
             "text": _unquoted(F.col("_text")),
-            **{
-                name: _whole(text) if POST_ARCHIVE[name].dataType == LONG else _finite(text)
-                for name, text in written.items()
-            },
-        }
+            **{name: readers[POST_ARCHIVE[name].dataType](text) for name, text in written.items()},
+        },
     )
     problem = (
         F.when(~F.col("_fits"), "not ten well-formed fields")
@@ -60,7 +61,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     for name, text in written.items():
         problem = problem.when((text != "") & F.col(name).isNull(), f"unusable {name}")
-    return typed.select(*lines.columns, *POST_COLUMNS, problem.alias("problem"))
+    judged = typed.select(*lines.columns, *POST_COLUMNS, problem.alias("problem"))
+    return judged.withColumn("raw_line", F.when(F.col("problem").isNotNull(), line))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def _finite(text: Column) -> Column:

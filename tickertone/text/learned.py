@@ -13,6 +13,7 @@ from tickertone.functions.sentiment import net_sentiment
 from tickertone.functions.text import words
 from tickertone.ml.split import split_in_order
 from tickertone.operators.dedupe import keep_last
+from tickertone.operators.joins import stack
 from tickertone.runtime import materialize
 
 
@@ -47,11 +48,10 @@ def learn_and_score(hits: DataFrame, regression: ToneRegression = ToneRegression
     latest = keep_last(with_text, ["post_id"], "hit_id")
     posts = materialize(latest.select("post_id", "given_sentiment", words(F.col("text")).alias("words")))
     is_scored = F.col("given_sentiment").isNotNull()
-    split = split_in_order(posts.where(is_scored).select("post_id"), ["post_id"], validation_share=0)
-    is_train = is_scored & (F.col("post_id") < split.test.agg(F.min("post_id")).first()[0])
-    named = posts.withColumn("split_name", F.when(is_train, "train").when(is_scored, "test").otherwise("unscored"))
+    split = split_in_order(posts.where(is_scored), ["post_id"], validation_share=0)
+    named = stack([split.rows, posts.where(~is_scored).withColumn("split_name", F.lit("unscored"))])
     if split.train_size:
-        predicted = regression.fit(posts.where(is_train), "given_sentiment").transform(named)
+        predicted = regression.fit(split.train, "given_sentiment").transform(named)
     else:
         predicted = named.withColumn("prediction", F.lit(0.0))
     sentiment = clip(F.col("prediction"), -1.0, 1.0).alias("predicted_sentiment")

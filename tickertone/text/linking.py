@@ -15,8 +15,7 @@ def link_tickers(hits: DataFrame, watchlist: DataFrame) -> DataFrame:
     """
     terms = F.concat(F.array("ticker"), cashtags(F.coalesce("text", F.lit(""))))
     return (
-        hits.select("post_id", F.posexplode(terms).alias("place", "term"))
-        .withColumn("ticker", F.upper("term"))
+        hits.select("post_id", F.posexplode(terms).alias("place", "ticker"))
         .join(broadcast_if_small(watchlist, watchlist.count()), "ticker", "left_semi")
         .groupBy("post_id", "ticker")
         .agg((F.min("place") == 0).alias("found_by_search"), (F.max("place") > 0).alias("mentioned"))

@@ -8,13 +8,12 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 import pandas as pd
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import ratio_or_zero
 from tickertone.functions.sentiment import class_score, net_sentiment
-from tickertone.functions.text import words
+from tickertone.functions.text import word_count, words
 from tickertone.schemas import CLASS_SCORES
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -25,7 +24,7 @@ TONES = ("positive", "negative", "neutral")
 MODEL_BATCH = 16
 
 # A word list up to this length travels with each task; a longer one is joined.
-IN_MEMORY_WORDS = 20_000
+IN_MEMORY_WORDS = 10_000
 
 
 def with_tone(posts: DataFrame, scorer: Scorer) -> DataFrame:
@@ -41,8 +40,8 @@ def score_hits(hits: DataFrame, scorer: Scorer) -> DataFrame:
     Repeats are removed after scoring, so only numbers are shuffled, never texts.
     """
     scored = with_tone(hits.where(F.col("text") != "").select("hit_id", "text"), scorer)
-    word_count = F.size(words(F.col("text"))).alias("word_count")
-    return scored.select("hit_id", word_count, *[f"{tone}_score" for tone in TONES], "sentiment").dropDuplicates(["hit_id"])
+    numbers = [word_count(F.col("text")).alias("word_count"), *[f"{tone}_score" for tone in TONES], "sentiment"]
+    return scored.select("hit_id", *numbers).dropDuplicates(["hit_id"])
 
 
 def word_list_scorer(tone_words: DataFrame, in_memory_words: int = IN_MEMORY_WORDS) -> Scorer:
@@ -54,7 +53,8 @@ def word_list_scorer(tone_words: DataFrame, in_memory_words: int = IN_MEMORY_WOR
         small = len(listed) <= in_memory_words
         counted = _count_in_place(tokenised, listed) if small else _count_by_join(tokenised, tone_words)
         total, positive, negative = F.size("_words"), F.zeroifnull("_positive"), F.zeroifnull("_negative")
-        shares = (ratio_or_zero(positive, total), ratio_or_zero(negative, total), 1 - ratio_or_zero(positive + negative, total))
+        shares = [ratio_or_zero(positive, total), ratio_or_zero(negative, total)]
+        shares.append(1 - ratio_or_zero(positive + negative, total))
         entries = [F.struct(F.lit(tone).alias("label"), share.alias("score")) for tone, share in zip(TONES, shares)]
         return counted.withColumn("scores", F.array(*entries)).drop("_words", "_positive", "_negative")
 
@@ -77,13 +77,14 @@ def model_scorer(load_model: Callable[[], TextModel], batch_size: int = MODEL_BA
     return lambda posts: posts.withColumn("scores", class_scores.asNondeterministic()("text"))
 
 
-def _count_in_place(tokenised: DataFrame, listed: Sequence) -> DataFrame:
-    """A tone's words are those that a hash-set filter removes, so counting needs no shuffle."""
-    for tone in ("positive", "negative"):
+def _count_in_place(tokenised: DataFrame, listed: Sequence[Row]) -> DataFrame:
+    """Look each word up in a constant set, which needs no shuffle."""
+
+    def count(tone: str) -> Column:
         vocabulary = [entry.word for entry in listed if entry.tone == tone]
-        remover = StopWordsRemover(inputCol="_words", outputCol="_rest", stopWords=vocabulary, caseSensitive=True)
-        tokenised = remover.transform(tokenised).withColumn(f"_{tone}", F.size("_words") - F.size("_rest")).drop("_rest")
-    return tokenised
+        return F.size(F.filter("_words", lambda word: word.isin(vocabulary)))
+
+    return tokenised.withColumns({"_positive": count("positive"), "_negative": count("negative")})
 
 
 def _count_by_join(tokenised: DataFrame, tone_words: DataFrame) -> DataFrame:
