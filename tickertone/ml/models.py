@@ -124,12 +124,14 @@ class Boosting:
 
     def fit(self, training: TrainingSet) -> TreeForecaster:
         """Fit the model."""
+        leaf_rows = self.min_leaf_rows + math.ceil(4 * self.l2_penalty)
+        can_split = sum(training.sizes) >= 2 * leaf_rows
         estimator = GBTClassifier(
             labelCol=LABEL,
             stepSize=self.learning_rate,
-            maxIter=self.max_rounds,
+            maxIter=self.max_rounds if can_split else 1,
             maxDepth=math.ceil(math.log2(self.max_leaves)),
-            minInstancesPerNode=self.min_leaf_rows + math.ceil(4 * self.l2_penalty),
+            minInstancesPerNode=leaf_rows,
             validationTol=0.0,
             seed=self.seed,
         )

@@ -55,7 +55,8 @@ def nearest_neighbors(
     ``rows`` come from :meth:`Scaler.standardise`. Distances are always true ones; with a ``reach``
     below 1, a few neighbours are near ones rather than the nearest.
     """
-    points = rows.select(F.col("sample_id").alias("point_id"), F.map_keys("indicators")[0].alias("ticker_no"), "scaled")
+    ticker_no = F.get(F.map_keys("indicators"), 0)
+    points = rows.select(F.col("sample_id").alias("point_id"), ticker_no.alias("ticker_no"), "scaled")
     # Of many identical points only the first few can be anyone's neighbour, and one search serves all.
     # That search finds the point itself too, hence one result more.
     position = ["ticker_no", "scaled"]
