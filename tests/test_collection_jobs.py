@@ -3,21 +3,21 @@ import pytest
 from tests.builders import archive, bars, column, hits, hour, land, prices, scores, table
 from tests.compare import assert_same_rows
 from tests.failures import stopped_before_commit
-from tickertone.plans.collection import collect, collect_runs, open_archive, seed_archive
+from tickertone.plans.collection import collect, collect_runs, open_archive
 from tickertone.schemas import COLLECTION_RUNS, POST_COLUMNS
 
 
 def test_new_rows_beat_stored_ones_and_collecting_again_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "archive")
     seed = archive({"row_id": 500, "text": "again"}, {"row_id": 501, "text": None}, {"row_id": 502, "text": None})
-    seed_archive(spark, land(tmp_path / "seed", seed), path)
+    seed_path = land(tmp_path / "seed", seed)
     landed = hits({"text": "again"}, {"text": "again\n", "scores": scores(positive=0.9)}, {"text": "Again"})
     inputs = land(tmp_path / "hits", landed), land(tmp_path / "bars", bars({}))
 
-    assert collect(spark, *inputs, path) == 3
+    assert collect(spark, *inputs, path, seed_path) == 3
     first = open_archive(spark, path).read()
     assert column(first, "sentiment", "row_id") == [0.0, 0.9, 0.5]
-    assert collect(spark, *inputs, path) == 3
+    assert collect(spark, *inputs, path, seed_path) == 3
     assert_same_rows(open_archive(spark, path).read().select(*POST_COLUMNS), first.select(*POST_COLUMNS))
 
 
@@ -29,9 +29,8 @@ def test_nothing_is_written_without_posts_or_bars(spark, tmp_path, landed, deliv
 
 
 def test_a_missing_seed_is_a_first_run(spark, tmp_path):
-    path = str(tmp_path / "archive")
-    seed_archive(spark, str(tmp_path / "absent"), path)
-    assert collect(spark, land(tmp_path / "hits", hits({})), land(tmp_path / "bars", bars({})), path) == 1
+    inputs = land(tmp_path / "hits", hits({})), land(tmp_path / "bars", bars({}))
+    assert collect(spark, *inputs, str(tmp_path / "archive"), str(tmp_path / "absent")) == 1
 
 
 def test_scheduled_runs_resume_at_the_first_unfinished_one(spark, tmp_path):

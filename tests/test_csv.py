@@ -114,7 +114,7 @@ def test_every_sample_line_is_good_bad_or_blank(spark, data_dir):
 
 
 def test_lines_are_numbered_by_file_name_then_position(spark, tmp_path):
-    (tmp_path / "b.csv").write_text("third\nfourth and longest\n")
-    (tmp_path / "a.csv").write_text("first\r\nsecond\r\n")
+    (tmp_path / "b.csv").write_text("three\nfour\n")
+    (tmp_path / "a.csv").write_text("one\r\ntwo\r\n")
     lines = legacy_csv.read_lines(spark, str(tmp_path)).sort("line_id").collect()
-    assert lines == [(1, "a.csv", "first"), (2, "a.csv", "second"), (3, "b.csv", "third"), (4, "b.csv", "fourth and longest")]
+    assert lines == [(1, "a.csv", "one"), (2, "a.csv", "two"), (3, "b.csv", "three"), (4, "b.csv", "four")]

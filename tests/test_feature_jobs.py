@@ -25,8 +25,8 @@ def test_a_refresh_equals_a_build_on_the_collected_archive(spark, data_dir):
 
 def test_refreshes_insert_change_and_delete_signals_and_survive_a_stop(spark, tmp_path, data_dir):
     archive_path, output_dir = str(tmp_path / "archive"), str(tmp_path / "dataset")
-    seed = archive(*hourly_posts("$AAA", [0, 1]), *hourly_posts("$LONG", range(-900, 6)), *hourly_posts("$Z", range(30)))
-    seed_archive(spark, land(tmp_path / "seed", seed), archive_path)
+    seed = hourly_posts("$AAA", [0, 1]) + hourly_posts("$LONG", range(-900, 6)) + hourly_posts("$Z", range(30))
+    seed_archive(spark, land(tmp_path / "seed", archive(*seed)), archive_path)
     before = refresh_features(spark, archive_path, output_dir).drop("ticker_indicators").toArrow()
 
     def collect_hours(ticker, offsets, **bar):
@@ -52,7 +52,8 @@ def test_refreshes_insert_change_and_delete_signals_and_survive_a_stop(spark, tm
     assert spark.read.parquet(features.location.path(changes)).count() < before.num_rows / 5
 
     collect_hours("$AAA", [1], open_price=None)
-    assert sorted(refresh_and_compare().select("ticker", "indicator_count").distinct().collect()) == [("$LONG", 2), ("$Z", 2)]
+    vocabulary = refresh_and_compare().select("ticker", "indicator_count").distinct()
+    assert sorted(vocabulary.collect()) == [("$LONG", 2), ("$Z", 2)]
     settled = features.location.current()
     refresh_features(spark, archive_path, output_dir)
     assert features.location.current() == settled

@@ -35,7 +35,8 @@ def test_metrics_with_ties_absent_classes_and_no_upward_calls(spark):
 
 def test_the_report_averages_only_classes_that_occur(spark):
     report = metrics.classification_report(scored(spark, right=[(1, 0.9), (1, 0.8)]), KEYS).collect()
-    assert sorted(row[1:] for row in report) == [(n, 1, 1, 1, 2) for n in ("1", "accuracy", "macro avg", "weighted avg")]
+    lines = ("1", "accuracy", "macro avg", "weighted avg")
+    assert sorted(row[1:] for row in report) == [(line, 1, 1, 1, 2) for line in lines]
 
 
 @pytest.mark.parametrize(("size", "decimals"), [(20_000, 9), (5000, 1), (7, 2)], ids=["smooth", "heavy ties", "tiny"])
@@ -50,7 +51,8 @@ def test_the_sketched_curve_hugs_the_exact_one(spark, size, decimals):
     np.testing.assert_allclose(sketch["approx_roc_auc"], area, rtol=0, atol=0.002)
     exact = metrics.roc_curve(scores.where("candidate = 'both'"), KEYS).toPandas().sort_values(["fpr", "tpr"])
     fpr, tpr = np.append(0, exact["fpr"]), np.append(0, exact["tpr"])
-    np.testing.assert_allclose(sketch["fpr"], np.interp(sketch["fpr"] + sketch["tpr"], fpr + tpr, fpr), rtol=0, atol=0.002)
+    diagonally_across = np.interp(sketch["fpr"] + sketch["tpr"], fpr + tpr, fpr)
+    np.testing.assert_allclose(sketch["fpr"], diagonally_across, rtol=0, atol=0.002)
 
 
 def results(spark, *records):
@@ -75,4 +77,5 @@ def test_validation_alone_picks_the_winner(spark):
 def test_displayed_metrics_round_halves_to_even(spark):
     record = {"model_name": "random_forest_tuned", "split_name": "test", "f1": 0.5005, "roc_auc": 0.2675}
     (shown,) = metrics_table(results(spark, record)).collect()
-    assert (shown.model_display, shown.f1, shown.roc_auc, shown.pr_auc) == ("Random Forest Tuned (none)", 0.5, 0.268, None)
+    assert shown.model_display == "Random Forest Tuned (none)"
+    assert (shown.f1, shown.roc_auc, shown.pr_auc) == (0.5, 0.268, None)

@@ -50,7 +50,7 @@ def test_the_experiment_selects_by_validation_and_saves_winners_that_reproduce_t
     reported = results.where("selected AND split_name = 'test'")
     assert_same_rows(rescored.select("model_scope", *METRICS), reported.select("model_scope", *METRICS))
     menus = refresh_dashboard(spark, path, f"{output}/reports/all_results", str(tmp_path / "dashboard"))
-    assert sorted(menus.where("menu = 'scope'").select("choice", "row_count").collect()) == [("combined", 5), ("intraday", 5)]
+    assert dict(menus.where("menu = 'scope'").select("choice", "row_count").collect()) == {"combined": 5, "intraday": 5}
 
 
 def test_the_comparison_covers_every_resampling(spark, tmp_path):
@@ -107,4 +107,4 @@ def test_forecasts_continue_behind_the_last_finished_stage(spark, data_dir, tmp_
     collected = run_sql(data_dir, sql_for("collected_archive"))
     built = run_sql(data_dir, sql_for("build_feature_dataset"), post_archive=collected).to_pandas()
     expected = brute_force.logistic_scores(brute_force.split(built, ["ts", "ticker"]))
-    assert_close_probabilities(forecasts, expected[expected["split_name"] == "test"], ["ticker", "ts", "target_direction"])
+    assert_close_probabilities(forecasts, expected.query("split_name == 'test'"), ["ticker", "ts", "target_direction"])

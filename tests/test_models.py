@@ -19,8 +19,8 @@ def study_of(spark, rows):
 
 def test_logistic_probabilities_are_the_exact_minimisers(spark, data_dir):
     expected = brute_force.logistic_scores(brute_force.split(sample(data_dir, "feature_rows").to_pandas()))
-    held_out = expected[expected["split_name"] != "train"]
-    assert_close_probabilities(queries.train_logistic_regression(spark, data_dir), held_out, ["sample_id", "split_name"])
+    scores = queries.train_logistic_regression(spark, data_dir)
+    assert_close_probabilities(scores, expected[expected["split_name"] != "train"], ["sample_id", "split_name"])
 
 
 def test_logistic_coefficients_minimise_the_objective(spark, tmp_path):

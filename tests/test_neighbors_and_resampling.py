@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from tickertone.ml.neighbors import APPROXIMATE_REACH, nearest_neighbors
 from tickertone.ml.resampling import ClassSizes, resample, synthetic_minority, upsample
 from tickertone.ml.scaling import Scaler
+from tickertone.ml.tree_inputs import TreeInputs
 from tickertone.queries import modelling as queries
 
 
@@ -21,7 +22,8 @@ def standardised(spark, rows):
 
 
 def assert_same_neighbors(found, expected):
-    found, expected = (rows.sort_values(["sample_id", "neighbor_rank"], ignore_index=True) for rows in (found, expected))
+    order = ["sample_id", "neighbor_rank"]
+    found, expected = (rows.sort_values(order, ignore_index=True) for rows in (found, expected))
     pd.testing.assert_frame_equal(found, expected, check_dtype=False, rtol=0, atol=1e-9)
 
 
@@ -79,7 +81,7 @@ def test_synthetic_rows_lie_between_neighbours_in_all_inputs(spark):
     train = signals(500, tickers=40, up_share=0.75)
     rows, scaler, dense = standardised(spark, train)
     synthetic = synthetic_minority(rows, scaler)
-    made = synthetic.withColumn("vector", scaler.input_vector()).toPandas()
+    made = synthetic.withColumn("vector", TreeInputs.of(scaler).vector()).toPandas()
     assert sorted(made["synthetic_no"]) == list(range(1, 2 * train["target_direction"].sum() - 500 + 1))
     assert set(made["target_direction"]) == {0}
     assert 0.4 < made["gap"].mean() < 0.6 and made["gap"].std() > 0.25

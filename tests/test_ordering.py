@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def skewed(spark):
     values = pd.array(random.integers(0, 40, 600) / 4, dtype="Float64")
     values[::17] = None
     rows = pd.DataFrame({"id": random.permutation(600) * 3, "key": keys, "value": values, "amount": np.arange(600) % 5})
-    return spark.createDataFrame(rows.astype(object).where(rows.notna(), None), "id long, key string, value double, amount long")
+    return spark.createDataFrame(pa.Table.from_pandas(rows))
 
 
 def test_numbering_follows_the_order(skewed):

@@ -5,8 +5,9 @@ from tests import brute_force
 from tests.builders import data_folder, signal_table, signals
 from tickertone.ml.scaling import Scaler
 from tickertone.ml.split import fold_members, in_scope, split_in_order, split_sizes
+from tickertone.ml.tree_inputs import TreeInputs
 from tickertone.queries.modelling import scale_train_only, scaler_statistics
-from tickertone.schemas import BASE_FEATURES
+from tickertone.schemas import BASE_FEATURES, FEATURE_ROWS, conform
 
 
 @pytest.mark.parametrize(
@@ -43,14 +44,17 @@ def test_outcomes_and_missing_columns_are_refused_as_inputs(spark):
         Scaler.fit(rows, [*BASE_FEATURES, "target_return"])
     with pytest.raises(ValueError, match="missing: volume"):
         Scaler.fit(rows.drop("volume"))
+    with pytest.raises(ValueError, match="nulls: volume"):
+        Scaler.fit(conform(rows.drop("volume"), FEATURE_ROWS))
 
 
 def test_rows_are_scaled_by_the_train_rows_alone(spark, tmp_path):
     rows = brute_force.split(signals(200))
     rows.loc[rows["split_name"] != "train", "high_low_range"] = 1000.1
-    scaled = scale_train_only(spark, data_folder(tmp_path, rows)).toPandas().set_index("sample_id").loc[rows["sample_id"]]
+    scaled = scale_train_only(spark, data_folder(tmp_path, rows)).toPandas()
+    scaled = scaled.set_index("sample_id").loc[rows["sample_id"]]
     assert scaled["split_name"].tolist() == rows["split_name"].tolist()
-    np.testing.assert_allclose(np.stack(scaled["scaled"]), brute_force.inputs(rows, indicators=False), rtol=0, atol=1e-9)
+    np.testing.assert_allclose(np.stack(scaled["scaled"]), brute_force.inputs(rows, indicators=False), 0, 1e-9)
 
 
 def test_every_scope_with_train_rows_lists_all_inputs(spark, tmp_path):
@@ -71,5 +75,16 @@ def test_every_scope_with_train_rows_lists_all_inputs(spark, tmp_path):
 def test_an_unseen_ticker_sets_no_indicator(spark):
     scaler = Scaler(("volume",), ("$A", "$B"), (-1.0, 0.2, 0.8), (2.0, 0.4, 0.4))
     rows = spark.createDataFrame([("$B", 3), ("$NEW", 5)], "ticker string, volume long")
-    vectors = scaler.standardise(rows).sort("ticker").select(scaler.input_vector()).collect()
+    vectors = scaler.standardise(rows).sort("ticker").select(TreeInputs.of(scaler).vector()).collect()
     assert [list(vector) for (vector,) in vectors] == [[2, 0, 2.5], [3, 0, 0]]
+
+
+def test_thousands_of_tickers_get_distinct_narrow_codes(spark):
+    layout = TreeInputs(features=1, tickers=3000)
+    rows = spark.range(3000).selectExpr("array(0.5D) AS scaled", "map(int(id), 1D) AS indicators")
+    assert layout.width == 1 + 2 * 55
+    assert len({tuple(vector.indices) for (vector,) in rows.select(layout.vector()).collect()}) == 3000
+    (mixed,) = rows.selectExpr("scaled", "map(1, 0.25D, 0, 0.75D) AS indicators").select(layout.vector()).first()
+    assert dict(zip(mixed.indices, mixed.values)) == {0: 0.5, 1: 1.0, 56: 0.75, 57: 0.25}
+    shares = layout.per_input(np.full(layout.width, 1 / layout.width))
+    assert (len(shares), shares.sum()) == (3001, pytest.approx(1))

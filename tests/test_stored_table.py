@@ -29,11 +29,14 @@ def test_upserts_replace_insert_and_withdraw_by_key(spark, tmp_path, rows):
         {"row_id": 12, "text": "back"},
     )
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), expected)
+    table.append(rows({"ts": hour(48)}))
+    assert table.count() == 5
 
 
 def test_piled_up_upserts_are_compacted_without_changing_rows_or_notes(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), ["row_id"], compact_after=2)
     table.upsert(rows({"text": "a"}, {"text": "b"}), first=True)
+    table.upsert(rows({"text": "x"}))
     table.upsert(rows({"text": "c"}), second=True)
     assert table.location.current()["changes"] == []
     assert column(table.read(), "text", "row_id") == ["c", "b"]

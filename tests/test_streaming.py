@@ -43,7 +43,8 @@ def test_a_stream_resumes_and_ends_with_the_batch_result(spark, data_dir, tmp_pa
         start(spark, land(tmp_path / "in", *early), str(tmp_path / "out"), FILE_BY_FILE).awaitTermination()
     start(spark, land(tmp_path / "in", late), str(tmp_path / "out"), FILE_BY_FILE).awaitTermination()
     expected = run_sql(data_dir, sql_for(batch_query))
-    assert_same_rows(stored(spark, tmp_path, result), expected.select([c for c in expected.column_names if c != "copies"]))
+    columns = [name for name in expected.column_names if name != "copies"]
+    assert_same_rows(stored(spark, tmp_path, result), expected.select(columns))
 
 
 def test_a_hit_that_lands_again_later_gives_no_second_row(spark, tmp_path):
@@ -56,7 +57,8 @@ def test_bars_and_their_corrections_reach_posts_in_any_order(spark, tmp_path):
     def after_landing(landed, delivered):
         folders = land(tmp_path / "hits", *landed), land(tmp_path / "bars", *delivered)
         merge_streams(spark, *folders, str(tmp_path / "out")).awaitTermination()
-        return sorted(stored(spark, tmp_path, "merged").select("hit_id", "post_count", "close_price", "has_bar").collect())
+        merged = stored(spark, tmp_path, "merged")
+        return sorted(merged.select("hit_id", "post_count", "close_price", "has_bar").collect())
 
     assert after_landing([hits({})], [bars({"local_start": hour(1)})]) == [(1, 1, None, False)]
     assert after_landing([], [bars({"bar_id": 9, **prices(9.0)})]) == [(1, 1, 9.0, True)]

@@ -61,7 +61,8 @@ def test_the_learned_scorer_uses_each_posts_latest_text_and_scores_the_unscored(
     up, down = {"text": "up", "scores": scores(positive=1.0)}, {"text": "down", "scores": scores(negative=1.0)}
     records = [(up if no % 2 else down) | {"post_id": no} for no in range(6)]
     records += [{"post_id": 9, "text": "down", "scores": None}, {"post_id": 9, "text": "up", "scores": None}]
-    records += [{"post_id": 9, "text": ""}, {"post_id": 10, "text": None}, {"post_id": 11, "text": "🚀", "scores": None}]
+    records += [{"post_id": 9, "text": ""}, {"post_id": 10, "text": None}]
+    records += [{"post_id": 11, "text": "🚀", "scores": None}]
     posts = learn_and_score(spark.createDataFrame(hits(*records))).sort("post_id").collect()
     assert [post.split_name for post in posts] == ["train"] * 4 + ["test"] * 2 + ["unscored"] * 2
     assert posts[6].predicted_sentiment == posts[1].predicted_sentiment > 0.5

@@ -66,12 +66,12 @@ def _score_posts(spark: SparkSession, options: Namespace) -> None:
 
 def _collect(spark: SparkSession, options: Namespace) -> None:
     """Merge landed posts with bars and upsert them into the archive."""
+    if not options.runs:
+        collection.collect(spark, options.hits, options.bars, options.archive, options.seed)
+        return
     if options.seed:
         collection.seed_archive(spark, options.seed, options.archive)
-    if options.runs:
-        collection.collect_runs(spark, options.runs, options.hits, options.bars, options.archive)
-    else:
-        collection.collect(spark, options.hits, options.bars, options.archive)
+    collection.collect_runs(spark, options.runs, options.hits, options.bars, options.archive)
 
 
 def _merge_legacy(spark: SparkSession, options: Namespace) -> None:

@@ -39,5 +39,5 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     Spark has no function for this. Its JSON reader does build vectors, without losing digits and
     without a Python worker.
     """
-    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), struct(vector=VectorUDT()))["vector"]
+    parts = [F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")]
+    return F.from_json(F.to_json(F.struct(F.struct(*parts).alias("vector"))), struct(vector=VectorUDT()))["vector"]

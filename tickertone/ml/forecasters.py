@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.ml.metrics import predicted_class
 from tickertone.ml.scaling import Scaler
+from tickertone.ml.tree_inputs import TreeInputs
 from tickertone.runtime import local_frame
 from tickertone.schemas import DOUBLE, INT, STRING, struct
 
@@ -49,13 +50,14 @@ class TreeForecaster:
 
     def score(self, signals: DataFrame) -> DataFrame:
         """Add ``probability`` of an upward move and ``prediction``. Works on streams as on batches."""
-        vectors = self.scaler.standardise(signals).withColumn("features", self.scaler.input_vector())
-        return _with_probability(self.model.transform(vectors), vector_to_array(F.col("probability"))[1], signals.columns)
+        vectors = self.scaler.standardise(signals).withColumn("features", TreeInputs.of(self.scaler).vector())
+        of_class_one = vector_to_array(F.col("probability"))[1]
+        return _with_probability(self.model.transform(vectors), of_class_one, signals.columns)
 
     def importances(self, spark: SparkSession, top: int = 20) -> DataFrame:
         """The ``top`` inputs by their share of the impurity decrease."""
-        shares = zip(self.scaler.input_names, self.model.featureImportances.toArray().tolist())
-        leading = sorted(shares, key=lambda entry: (-entry[1], entry[0]))[:top]
+        shares = TreeInputs.of(self.scaler).per_input(self.model.featureImportances.toArray()).tolist()
+        leading = sorted(zip(self.scaler.input_names, shares), key=lambda entry: (-entry[1], entry[0]))[:top]
         return local_frame(spark, [(rank, *entry) for rank, entry in enumerate(leading, 1)], IMPORTANCES_SCHEMA)
 
 

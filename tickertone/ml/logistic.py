@@ -81,10 +81,9 @@ def _sum_derivatives(examples: DataFrame, coefficients: np.ndarray, dense: int)
         met = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([met, *table[met].T], ["input_no", *names])
 
+    indicators = F.map_keys("indicators").alias("places"), F.map_values("indicators").alias("values")
     totals = (
-        examples.select(
-            LABEL, "weight", "scaled", F.map_keys("indicators").alias("places"), F.map_values("indicators").alias("values")
-        )
+        examples.select(LABEL, "weight", "scaled", *indicators)
         .mapInArrow(partial_sums, struct(input_no=LONG, **dict.fromkeys(names, DOUBLE)))
         .groupBy("input_no")
         .sum(*names)

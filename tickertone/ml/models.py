@@ -18,11 +18,12 @@ from tickertone.ml.forecasters import LinearForecaster, TreeForecaster
 from tickertone.ml.logistic import fit_coefficients
 from tickertone.ml.resampling import ClassSizes, resample
 from tickertone.ml.scaling import Scaler
+from tickertone.ml.tree_inputs import TreeInputs
 from tickertone.runtime import materialize
 from tickertone.schemas import LABEL
 
 _DEEPEST_TREE = 30
-# MLlib's trees hold each row densely, four bytes per input, so partitions are sized by rows times inputs.
+# Trees hold rows densely, so partitions are sized by rows times columns; this many take 128 MB.
 _CELLS_PER_PARTITION = 32_000_000
 # Trees take a pass per level; below this many rows a task costs more to start than to run.
 _ROWS_WORTH_A_TASK = 2000
@@ -53,13 +54,14 @@ class TrainingSet:
         with self._lock:
             if self._vectors is None:
                 placed = self.examples.repartition(self._partitions(), "example_id").sortWithinPartitions("example_id")
-                features = self.scaler.input_vector().alias("features")
+                features = TreeInputs.of(self.scaler).vector().alias("features")
                 self._vectors = materialize(placed.select("example_id", LABEL, "weight", features))
             return self._vectors
 
     def _partitions(self) -> int:
         rows, cores = sum(self.sizes), self.examples.sparkSession.sparkContext.defaultParallelism
-        return max(2, min(cores, rows // _ROWS_WORTH_A_TASK), rows * len(self.scaler.means) // _CELLS_PER_PARTITION)
+        cells = rows * TreeInputs.of(self.scaler).width
+        return max(2, min(cores, rows // _ROWS_WORTH_A_TASK), cells // _CELLS_PER_PARTITION)
 
 
 @dataclass(frozen=True)

@@ -148,7 +148,7 @@ def _visits(queries: DataFrame, cell_map: Broadcast, reach: float) -> DataFrame:
 
 def _compare(queries: DataFrame, members: DataFrame, cell_map: Broadcast, count: int, tile_rows: int) -> DataFrame:
     """Each query's nearest members of its ``cell``. A crowded cell is cut into tiles on both sides."""
-    sides = queries.select("cell", F.lit(True).alias("asks")).unionByName(members.select("cell", F.lit(False).alias("asks")))
+    sides = queries.selectExpr("cell", "true AS asks").unionByName(members.selectExpr("cell", "false AS asks"))
     # One row per cell, so its size is bounded like the cell map's.
     tiling = F.broadcast(
         sides.groupBy("cell")

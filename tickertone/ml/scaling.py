@@ -4,11 +4,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.numeric import sparse_vector
-from tickertone.operators.distributions import means_and_deviations
+from tickertone.operators.distributions import column_moments
 from tickertone.operators.features import INDICATOR_PREFIX
 from tickertone.runtime import local_frame
 from tickertone.schemas import BASE_FEATURES, DOUBLE, INT, OUTCOMES, STRING, struct
@@ -52,7 +51,11 @@ class Scaler:
     def fit(cls, train: DataFrame, features: Sequence[str] = BASE_FEATURES, tickers: Sequence[str] = ()) -> "Scaler":
         """Learn means and population deviations. An input that does not vary gets scale 1."""
         check_inputs(train, features)
-        pairs = [(mean, deviation or 1.0) for mean, deviation in means_and_deviations(train, features)]
+        moments = column_moments(train, features)
+        # A column that a file lacks reads as null under a declared schema.
+        if incomplete := [name for name, of_column in moments.items() if of_column.nulls]:
+            raise ValueError(f"Model inputs are missing or have nulls: {', '.join(incomplete)}")
+        pairs = [(of_column.mean, of_column.deviation or 1.0) for of_column in moments.values()]
         ticker_rows = dict(train.groupBy("ticker").count().collect()) if tickers else {}
         size = sum(ticker_rows.values())
         for ticker in tickers:
@@ -75,7 +78,8 @@ class Scaler:
     def statistics(self, spark: SparkSession) -> DataFrame:
         """One row per input with its place, mean and scale."""
         records = zip(self.input_names, range(len(self.means)), self.means, self.scales)
-        return local_frame(spark, records, struct(input_name=STRING, input_no=INT, mean_value=DOUBLE, scale_value=DOUBLE))
+        schema = struct(input_name=STRING, input_no=INT, mean_value=DOUBLE, scale_value=DOUBLE)
+        return local_frame(spark, records, schema)
 
     def feature_terms(self, rows: DataFrame) -> list[str]:
         """The SQL expression of each standardised feature of ``rows``."""
@@ -99,10 +103,3 @@ class Scaler:
             F.expr(f"array({', '.join(self.feature_terms(rows))})").alias("scaled"),
             F.when(F.col("_ticker_place").isNotNull(), own_indicator).otherwise(F.create_map()).alias("indicators"),
         )
-
-    def input_vector(self) -> Column:
-        """All inputs of a standardised row as one sparse vector."""
-        width = len(self.features)
-        entries = F.sort_array(F.map_entries("indicators"))
-        places = F.concat(F.sequence(F.lit(0), F.lit(width - 1)), F.transform(entries["key"], lambda k: k + width))
-        return sparse_vector(len(self.means), places, F.concat("scaled", entries["value"]))

@@ -81,7 +81,8 @@ class Split:
 
     def _named(self, rows: DataFrame) -> DataFrame:
         in_train, before_test = self.up_to_row[self.train_size], self.up_to_row[self.train_size + self.validation_size]
-        return rows.withColumn("split_name", F.when(in_train, "train").when(before_test, "validation").otherwise("test"))
+        name = F.when(in_train, "train").when(before_test, "validation").otherwise("test")
+        return rows.withColumn("split_name", name)
 
 
 def check_scope(scope: str) -> str:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,18 +78,28 @@ def density_curve(rows: DataFrame, value: str, points: int = 200) -> DataFrame:
     return curve.select(F.col("point_no").cast("int"), position.alias(value), "density")
 
 
-def means_and_deviations(rows: DataFrame, columns: Sequence[str]) -> list[tuple[float, float]]:
-    """Each column's mean and population deviation. A constant has exactly its value and 0; no values give zeros."""
+class Moments(NamedTuple):
+    """The mean and population deviation of a column's values, and how many of them are null."""
+
+    mean: float = 0.0
+    deviation: float = 0.0
+    nulls: int = 0
+
+
+def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
+    """The moments of each column, in one pass. A constant has exactly its value as mean and no deviation."""
     value = F.col("value")
     varies = F.min(value) < F.max(value)
     moments = (
         rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("place", "value"))
-        .dropna()
         .groupBy("place")
-        .agg(F.when(varies, F.avg(value)).otherwise(F.min(value)), F.when(varies, F.stddev_pop(value)).otherwise(0.0))
+        .agg(
+            F.when(varies, F.avg(value)).otherwise(F.min(value)),
+            F.when(varies, F.stddev_pop(value)).otherwise(0.0),
+            F.count_if(value.isNull()),
+        )
     )
-    found = {place: (mean, deviation) for place, mean, deviation in moments.collect()}
-    return [found.get(place, (0.0, 0.0)) for place in range(len(columns))]
+    return dict.fromkeys(columns, Moments()) | {columns[place]: Moments(*found) for place, *found in moments.collect()}
 
 
 def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,7 +111,7 @@ def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.select(*columns).dropna()
     standardised = {
         name: (F.col(name) - mean) / deviation if deviation else F.lit(None).cast("double")
-        for name, (mean, deviation) in zip(columns, means_and_deviations(values, columns))
+        for name, (mean, deviation, _) in column_moments(values, columns).items()
     }
     matrix = dict(
         values.withColumns(standardised)

@@ -124,10 +124,11 @@ def _with_price_move(hours: DataFrame) -> DataFrame:
     The move starts at the latest session close, which for a market hour is its own. It ends in the next
     market hour: at its close within a session, at its open after a night.
     """
+    bar = F.struct("ts", "open_price", "close_price", "volume")
     in_session = F.col("_session").isNotNull()
     start, end = F.col("_start"), F.col("_end")
     return (
-        hours.withColumn("_session", F.when(is_market_hour("ts"), F.struct("ts", "open_price", "close_price", "volume")))
+        hours.withColumn("_session", F.when(is_market_hour("ts"), bar))
         .withColumn("_start", latest_known(F.col("_session")))
         .withColumn("_end", next_known(F.col("_session"), strictly_later=True))
         .where(start.isNotNull() & end.isNotNull())

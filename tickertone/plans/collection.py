@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertone.config import BAR_HISTORY_DAYS
 from tickertone.operators.dedupe import id_shift, keep_last, merge_archives
+from tickertone.operators.joins import stack
 from tickertone.operators.market_context import posts_with_market_context
 from tickertone.runtime import materialize
 from tickertone.schemas import COLLECTION_RUNS, POST_ARCHIVE, POST_COLUMNS, POST_KEY, PRICE_BARS, SEARCH_HITS
@@ -34,30 +35,33 @@ def seed_archive(spark: SparkSession, seed_path: str, archive_path: str) -> None
     A missing or empty file starts an empty archive. An archive that exists is left alone.
     """
     archive = open_archive(spark, archive_path)
-    if archive.exists():
-        return
-    seed = read_input(spark, seed_path, POST_ARCHIVE, missing_ok=True)
-    # The seed file is revision 0. Dropping its repeats is the first change.
-    rows = keep_last(seed, POST_KEY, "row_id", count_as="copies").select(
-        *POST_ARCHIVE.names,
-        F.lit(None).cast("long").alias("run_id"),
-        (F.col("copies") > 1).cast("int").alias("revision"),
-    )
-    archive.replace(rows, seed_path=seed_path, revision=1, last_row_id=seed.agg(F.max("row_id")).first()[0])
+    if not archive.exists():
+        seed, notes = _read_seed(spark, seed_path)
+        archive.replace(_without_repeats(seed), **notes)
 
 
-def collect(spark: SparkSession, hits_path: str, bars_path: str, archive_path: str) -> int:
+def collect(
+    spark: SparkSession, hits_path: str, bars_path: str, archive_path: str, seed_path: str | None = None
+) -> int:
     """Collect all landed hits as one run, and return how many rows the archive then has.
 
-    Nothing is written when there are no readable posts or no bars. Collecting the same hits again
-    leaves the archive's posts as they are.
+    If there is no archive yet, it starts from the older file at ``seed_path``, should that exist. Nothing is
+    written when there are no readable posts or no bars. Collecting the same hits again leaves the
+    archive's posts as they are.
     """
     archive = open_archive(spark, archive_path)
     hits = read_input(spark, hits_path, SEARCH_HITS, missing_ok=True)
     bars = read_input(spark, bars_path, PRICE_BARS, missing_ok=True)
-    if bars.isEmpty() or not _upsert_posts(archive, hits, bars):
+    if readable_hits(hits).isEmpty() or bars.isEmpty():
         log.warning("There are no posts or no bars to collect; the archive is unchanged")
-    row_count = archive.read().count() if archive.exists() else 0
+    elif seed_path and not archive.exists():
+        seed, seed_notes = _read_seed(spark, seed_path)
+        rows, notes = _new_rows(hits, bars, seed_notes)
+        archive.replace(_without_repeats(stack([seed, rows])), **seed_notes | notes)
+    else:
+        rows, notes = _new_rows(hits, bars, archive.notes())
+        archive.upsert(_without_repeats(rows), **notes)
+    row_count = archive.count() if archive.exists() else 0
     log.info("The archive at %s has %d rows", archive_path, row_count)
     return row_count
 
@@ -87,7 +91,8 @@ def collect_runs(
         window = windows.get(run_id)
         if window and window.bar_rows:
             run_bars = bars_between(bars, window.start_date, window.end_date)
-            _upsert_posts(archive, hits.where(F.col("run_id") == run_id), run_bars, run_id, finished_runs=finished)
+            rows, notes = _new_rows(hits.where(F.col("run_id") == run_id), run_bars, archive.notes(), run_id)
+            archive.upsert(_without_repeats(rows), finished_runs=finished, **notes)
             log.info("Applied run %d", run_id)
         else:
             archive.annotate(finished_runs=finished)
@@ -113,21 +118,30 @@ def merge_legacy(lines: DataFrame, archive: DataFrame, output_dir: str) -> DataF
     return merged.read()
 
 
-def _upsert_posts(archive: StoredTable, hits: DataFrame, bars: DataFrame, run_id: int | None = None, **notes) -> bool:
-    """Upsert the usable posts among the hits. Returns false, having written nothing, if none is readable."""
-    first_hit, last_hit = readable_hits(hits).agg(F.min("hit_id"), F.max("hit_id")).first()
-    if first_hit is None:
-        return False
-    state = archive.notes()
-    revision = state.get("revision", 0) + 1
-    # Row ids are hit ids, moved up if needed so that new rows come after all stored ones.
-    shift = id_shift(first_hit, after=state.get("last_row_id"))
-    posts = keep_last(posts_with_market_context(clean_posts(hits), hourly_bars(bars)), POST_KEY, "hit_id")
-    rows = posts.select(
+def _read_seed(spark: SparkSession, seed_path: str) -> tuple[DataFrame, dict]:
+    """An older file's rows as revision 0, and the notes of an archive that starts from them."""
+    seed = read_input(spark, seed_path, POST_ARCHIVE, missing_ok=True)
+    notes = {"seed_path": seed_path, "revision": 1, "last_row_id": seed.agg(F.max("row_id")).first()[0]}
+    return seed.withColumns({"run_id": F.lit(None).cast("long"), "revision": F.lit(0)}), notes
+
+
+def _new_rows(hits: DataFrame, bars: DataFrame, notes: dict, run_id: int | None = None) -> tuple[DataFrame, dict]:
+    """The rows that some hits add to an archive with these notes, and the notes that go with them.
+
+    Row ids are hit ids, moved up if needed so that new rows come after all stored ones.
+    """
+    first_hit, last_hit = hits.agg(F.min("hit_id"), F.max("hit_id")).first()
+    shift, revision = id_shift(first_hit, after=notes.get("last_row_id")), notes.get("revision", 0) + 1
+    rows = posts_with_market_context(clean_posts(hits), hourly_bars(bars)).select(
         (F.col("hit_id") + shift).alias("row_id"),
         *POST_COLUMNS,
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(revision).alias("revision"),
     )
-    archive.upsert(rows, revision=revision, last_row_id=last_hit + shift, **notes)
-    return True
+    return rows, {"revision": revision, "last_row_id": last_hit + shift}
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """The last version of each post. Dropping a seed's repeats changes their hour, so it counts as revision 1."""
+    changed = F.greatest("revision", (F.col("copies") > 1).cast("int"))
+    return keep_last(rows, POST_KEY, "row_id", count_as="copies").withColumn("revision", changed).drop("copies")

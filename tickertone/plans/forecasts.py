@@ -30,8 +30,8 @@ def run_forecasts(
     features_path = feature_table(spark, dataset_dir).location.root
 
     def collection() -> None:
-        seed_archive(spark, seed_path, archive_path)
-        collect(spark, hits_path, bars_path, archive_path)
+        if not collect(spark, hits_path, bars_path, archive_path, seed_path):
+            seed_archive(spark, seed_path, archive_path)
 
     def features() -> None:
         refresh_features(spark, archive_path, dataset_dir, settings)

@@ -81,7 +81,8 @@ def collect_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after applying the scheduled runs one by one, with the run that brought each row."""
-    archive_path = _seeded_archive(spark, data_dir)
+    archive_path = scratch_folder(spark, "archive")
+    collection.seed_archive(spark, table_path(data_dir, "post_archive"), archive_path)
     inputs = [table_path(data_dir, name) for name in ("collection_runs", "search_hits", "price_bars")]
     collection.collect_runs(spark, *inputs, archive_path)
     return collection.open_archive(spark, archive_path).read().select(*POST_COLUMNS, "run_id")
@@ -89,14 +90,10 @@ def collect_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collected_archive(spark: SparkSession, data_dir: str) -> str:
     """Collect the folder's hits into a stored copy of its archive, and return where that lies."""
-    archive_path = _seeded_archive(spark, data_dir)
-    collection.collect(spark, table_path(data_dir, "search_hits"), table_path(data_dir, "price_bars"), archive_path)
-    return archive_path
-
-
-def _seeded_archive(spark: SparkSession, data_dir: str) -> str:
+    hits, bars, seed = (table_path(data_dir, name) for name in ("search_hits", "price_bars", "post_archive"))
     archive_path = scratch_folder(spark, "archive")
-    collection.seed_archive(spark, table_path(data_dir, "post_archive"), archive_path)
+    if not collection.collect(spark, hits, bars, archive_path, seed):
+        collection.seed_archive(spark, seed, archive_path)
     return archive_path
 
 

@@ -46,7 +46,8 @@ def scale_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws that balance the train rows by repeating them."""
     split = split_in_order(read_table(spark, data_dir, "feature_rows"))
-    return resampling.upsample(split.train.select("sample_id", LABEL)).select(LABEL, "draw_no", "class_rows", "sample_id")
+    draws = resampling.upsample(split.train.select("sample_id", LABEL))
+    return draws.select(LABEL, "draw_no", "class_rows", "sample_id")
 
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

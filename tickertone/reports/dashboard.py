@@ -72,18 +72,23 @@ def metric_bars(table: DataFrame) -> DataFrame:
 
 def menus(signals: DataFrame, results: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The entries of the ticker and scope menus, with how many rows each choice has and shows."""
-    choice, row_count = F.col("choice"), F.col("count")
-    views = _in_views(signals.select("ticker")).groupBy(F.col("view_name").alias("choice")).count()
-    tickers = number_rows(views, [choice != ALL_TICKERS, "choice"], "position", start=0).rows.withColumns(
-        {"menu": F.lit("ticker"), "shown_rows": F.least(row_count, F.lit(sample_rows))}
-    )
-    tested = _test_results(results).groupBy(F.col("model_scope").alias("choice")).count()
-    scopes = number_rows(tested, ["choice"], "position").rows.withColumns({"menu": F.lit("scope"), "shown_rows": row_count})
-    return stack([tickers, scopes]).select(
-        "menu", "choice", F.col("position").cast("int").alias("menu_position"), row_count.alias("row_count"), "shown_rows"
+    tickers = _in_views(signals.select("ticker")).select(F.col("view_name").alias("choice"))
+    scopes = _test_results(results).select(F.col("model_scope").alias("choice"))
+    return stack(
+        [
+            _menu("ticker", tickers, start=0).withColumn("shown_rows", F.least("row_count", F.lit(sample_rows))),
+            _menu("scope", scopes, start=1).withColumn("shown_rows", F.col("row_count")),
+        ]
     )
 
 
+def _menu(name: str, rows: DataFrame, start: int) -> DataFrame:
+    """The distinct choices with their row counts, the overall one first and the others in ascending order."""
+    choices = rows.groupBy("choice").agg(F.count("*").alias("row_count"))
+    entries = number_rows(choices, [F.col("choice") != ALL_TICKERS, "choice"], "menu_position", start).rows
+    return entries.select(F.lit(name).alias("menu"), "choice", F.col("menu_position").cast("int"), "row_count")
+
+
 def _in_views(signals: DataFrame) -> DataFrame:
     """Each signal once in the overall view and once in its ticker's."""
     return signals.withColumn("view_name", F.explode(F.array(F.lit(ALL_TICKERS), "ticker")))

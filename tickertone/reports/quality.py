@@ -47,6 +47,7 @@ def describe(rows: DataFrame) -> DataFrame:
     moments = _per_column(rows, numeric, _number_summary).unionByName(
         _per_column(rows, others, _text_summary), allowMissingColumns=True
     )
+    # One row per numeric column.
     quartiles = exact_quantiles(numeric_values(rows, numeric), ["column_name"], "value", _QUARTILES)
     return moments.join(F.broadcast(quartiles.drop("value_count")), "column_name", "left").select(
         "column_name",

@@ -52,10 +52,11 @@ class Location:
 
     def current(self) -> dict | None:
         """The latest record, or ``None`` if nothing was ever committed here."""
-        version = self._latest_version()
-        if version == 0:
+        files = self._files()
+        in_name_order = files.globStatus(self._hadoop_path(self.path("_commits/*.json")))
+        if not in_name_order:
             return None
-        stream = self._files().open(self._record_path(version))
+        stream = files.open(in_name_order[-1].getPath())
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -64,7 +65,7 @@ class Location:
     def commit(self, record: dict, after: dict | None) -> None:
         """Make ``record`` current. ``after`` is the record it was based on; it must still be the latest."""
         version = after["version"] + 1 if after else 1
-        files, target = self._files(), self._record_path(version)
+        files, target = self._files(), self._hadoop_path(self.path(f"_commits/{version:010d}.json"))
         draft = self._hadoop_path(self.path(f"_commits/draft-{uuid.uuid4().hex}"))
         stream = files.create(draft, False)
         try:
@@ -74,20 +75,6 @@ class Location:
         if files.exists(target) or not files.rename(draft, target):
             raise RuntimeError(f"Another job wrote to {self.root} in the meantime")
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling and bisecting finds the last without listing them all."""
-        files = self._files()
-        present, absent = 0, 1
-        while files.isFile(self._record_path(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if files.isFile(self._record_path(middle)) else (present, middle)
-        return present
-
-    def _record_path(self, version: int):
-        return self._hadoop_path(self.path(f"_commits/{version:08d}.json"))
-
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.functions.times import day_number
-from tickertone.operators.dedupe import keep_last
 from tickertone.operators.joins import stack, without_keys
 from tickertone.runtime import local_frame
 from tickertone.schemas import BOOLEAN, INT, LONG, struct
@@ -55,10 +54,19 @@ class StoredTable:
         rows = self._scan(state["settled"], schema, days)
         if state["changes"]:
             changes = self._scan(state["changes"], schema, days)
-            latest = keep_last(changes, state["key"], "_change_no").where(~F.col("_withdrawn"))
-            rows = stack([without_keys(rows, changes, state["key"]), latest])
+            rows = stack([without_keys(rows, changes, state["key"]), _net_effect(changes, state)])
         return rows.select(*schema.names)
 
+    def count(self) -> int:
+        """The number of rows. Keys are compared only on days with changes; the rest is just counted."""
+        state = self._state()
+        if not state["changes"] or "ts" not in state["key"]:
+            return self.read().count()
+        schema = StructType.fromJson(state["schema"])
+        days = [day for (day,) in self._scan(state["changes"], schema).select("_day").distinct().collect()]
+        elsewhere = self._scan(state["settled"], schema).where(~_on_days(days))
+        return elsewhere.count() + self.read(days).count()
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
         state = self._state()
@@ -67,13 +75,17 @@ class StoredTable:
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows whose keys, if the table has any, have never been in it."""
         state = self._state()
-        self._commit(state, notes, schema=_same_schema(state, rows), settled=[*state["settled"], self._write(state, rows)])
+        schema = _same_schema(state, rows)
+        self._commit(state, notes, schema=schema, settled=[*state["settled"], self._write(state, rows)])
 
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, **notes) -> None:
         """Remove the keys of ``withdrawn``, then insert or replace ``rows``, which have one row per key."""
         state = self._state()
         if not state["key"]:
             raise ValueError("An upsert needs a table with a key")
+        if state["schema"] is None:
+            self.replace(rows, **notes)
+            return
         schema = _same_schema(state, rows)
         change_no = F.lit(2 * state["version"]).cast("long")
         changes = rows.withColumns({"_change_no": change_no + 1, "_withdrawn": F.lit(False)})
@@ -115,12 +127,24 @@ class StoredTable:
         rows.write.parquet(self.location.path(folder))
         return folder
 
-    def _scan(self, folders: Sequence[str], schema: StructType, days: Sequence[int] | None) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, days: Sequence[int] | None = None) -> DataFrame:
         stored_schema = StructType([*schema, *_BOOKKEEPING])
         if not folders:
             return local_frame(self.spark, [], stored_schema)
         rows = self.spark.read.schema(stored_schema).parquet(*map(self.location.path, folders))
-        return rows if days is None else rows.where(f"_day IN ({', '.join(map(str, days)) or 'NULL'})")
+        return rows if days is None else rows.where(_on_days(days))
+
+
+def _on_days(days: Sequence[int]) -> Column:
+    return F.expr(f"_day IN ({', '.join(map(str, days))})" if days else "false")
+
+
+def _net_effect(changes: DataFrame, state: dict) -> DataFrame:
+    """The rows that the upserts leave behind. A key has at most two changes per upsert, so windows are small."""
+    if len(state["changes"]) > 1:
+        age = F.row_number().over(Window.partitionBy(*state["key"]).orderBy(F.col("_change_no").desc()))
+        changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    return changes.where(~F.col("_withdrawn"))
 
 
 def _same_schema(state: dict, rows: DataFrame) -> dict:

@@ -2,9 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +24,18 @@ class ToneRegression:
     l2_penalty: float = 0.1
     max_iterations: int = 30
 
-    def fit(self, posts: DataFrame, label: str) -> PipelineModel:
-        """Fit on posts that have ``words`` and a ``label`` column."""
-        stages = [
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(numFeatures=self.buckets, binary=True, inputCol="terms", outputCol="features"),
-            LinearRegression(labelCol=label, regParam=self.l2_penalty, maxIter=self.max_iterations, solver="l-bfgs"),
-        ]
-        return Pipeline(stages=stages).fit(posts)
+    def vectorise(self, posts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``features``, which mark the words and word pairs it has."""
+        tokenised = posts.withColumn("words", words(F.col("text")))
+        paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(tokenised)
+        hashing = HashingTF(numFeatures=self.buckets, binary=True, inputCol="terms", outputCol="features")
+        hashed = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+        return hashed.drop("text", "words", "pairs", "terms")
+
+    def fit(self, vectors: DataFrame, label: str) -> LinearRegressionModel:
+        """Fit on vectorised posts that have a ``label`` column."""
+        ridge = LinearRegression(labelCol=label, regParam=self.l2_penalty, maxIter=self.max_iterations, solver="l-bfgs")
+        return ridge.fit(vectors)
 
 
 def learn_and_score(hits: DataFrame, regression: ToneRegression = ToneRegression()) -> DataFrame:
@@ -45,8 +47,7 @@ def learn_and_score(hits: DataFrame, regression: ToneRegression = ToneRegression
     with_text = hits.where(F.col("text") != "").select(
         "post_id", "hit_id", "text", net_sentiment(F.col("scores")).alias("given_sentiment")
     )
-    latest = keep_last(with_text, ["post_id"], "hit_id")
-    posts = materialize(latest.select("post_id", "given_sentiment", words(F.col("text")).alias("words")))
+    posts = materialize(regression.vectorise(keep_last(with_text, ["post_id"], "hit_id")))
     is_scored = F.col("given_sentiment").isNotNull()
     split = split_in_order(posts.where(is_scored), ["post_id"], validation_share=0)
     named = stack([split.rows, posts.where(~is_scored).withColumn("split_name", F.lit("unscored"))])

@@ -17,6 +17,9 @@ MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 # The files are broadcast to the executors, so their size is checked first.
 MAX_MODEL_BYTES = 900 * 2**20
 
+# A graphics card is used where there is one.
+_DEVICES = ("CUDAExecutionProvider", "CPUExecutionProvider")
+
 
 def pretrained_scorer(spark: SparkSession, model_dir: str, batch_size: int = MODEL_BATCH) -> Scorer:
     """A scorer that runs the exported classifier in ``model_dir``, on any file system Spark can read."""
@@ -51,7 +54,7 @@ class OnnxClassifier:
         # Spark already runs a task per core.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        devices = [p for p in ("CUDAExecutionProvider", "CPUExecutionProvider") if p in onnxruntime.get_available_providers()]
+        devices = [device for device in _DEVICES if device in onnxruntime.get_available_providers()]
         self._session = onnxruntime.InferenceSession(files["model.onnx"], options, providers=devices)
 
     def __call__(self, texts: Sequence[str]) -> list[list[dict]]:
@@ -63,8 +66,8 @@ class OnnxClassifier:
             owners, encodings = zip(*batch)
             tokens = np.array([[max(len(window), 1)] for window in encodings])
             np.add.at(totals, list(owners), self._probabilities(encodings) * tokens)
-        shares = totals / totals.sum(axis=1, keepdims=True)
-        return [[{"label": label, "score": score} for label, score in zip(self._labels, row)] for row in shares.tolist()]
+        shares = (totals / totals.sum(axis=1, keepdims=True)).tolist()
+        return [[{"label": label, "score": score} for label, score in zip(self._labels, row)] for row in shares]
 
     def _probabilities(self, encodings: Sequence) -> np.ndarray:
         width = max(1, *map(len, encodings))
