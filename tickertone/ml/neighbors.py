@@ -26,9 +26,9 @@ from tickertone.schemas import LONG, struct
 NEIGHBORS = 5
 
 # How far towards the exact bound the search looks for further cells. In many dimensions a neighbour
-# seldom lies straight across a cell's border, so less than half the way finds nearly all of them.
+# seldom lies straight across a cell's border, so about a third of the way finds some 97% of them.
 EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.45
+APPROXIMATE_REACH = 0.35
 
 CELL_ROWS = 512
 # Cells grow beyond CELL_ROWS rather than beyond about this number, which keeps the cell map small

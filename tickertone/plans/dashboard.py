@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.reports import dashboard
-from tickertone.runtime import map_concurrently
+from tickertone.runtime import run_concurrently
 from tickertone.schemas import EXPERIMENT_RESULTS, FEATURE_ROWS
 from tickertone.sources.stored_table import StoredTable
 from tickertone.sources.tables import read_input
@@ -27,14 +27,14 @@ def refresh_dashboard(spark: SparkSession, features_path: str, results_path: str
         table = publish("metrics", dashboard.metrics_table(results), *order)
         return publish("metric_bars", dashboard.metric_bars(table), *order)
 
-    steps = [
+    menus, *_ = run_concurrently(
+        spark,
         lambda: dashboard.menus(signals, results),
         lambda: publish("samples", dashboard.chart_samples(signals), "view_name", "draw_no"),
         lambda: publish("histograms", dashboard.sentiment_histograms(signals), "view_name", "bin_no"),
         lambda: publish("timelines", dashboard.ticker_timelines(signals), "ticker", "point_no"),
         publish_metrics,
-    ]
-    menus, *_ = map_concurrently(spark, lambda step: step(), steps)
+    )
     return publish("menus", menus, "menu", "menu_position")
 
 

@@ -20,7 +20,7 @@ from tickertone.plans.collection import open_archive
 from tickertone.plans.reporting import write_reports
 from tickertone.reports.quality import validate_hours, validate_signals
 from tickertone.reports.signals import feature_correlations, returns_and_horizons, target_balance
-from tickertone.runtime import materialize
+from tickertone.runtime import materialize, run_concurrently
 from tickertone.schemas import HOUR_KEY, POST_ARCHIVE
 from tickertone.sources.stored_table import StoredTable
 from tickertone.sources.tables import notes_of, read_input
@@ -42,21 +42,24 @@ def build_features(
     """
     revision = notes_of(spark, archive_path).get("revision", 0)
     hours = materialize(ticker_hours(read_input(spark, archive_path, POST_ARCHIVE), settings.period))
-    hours_profile = validate_hours(hours)
-    signals = materialize(signal_features(hours, settings))
-    signals_profile = validate_signals(signals)
-    log.info("Ticker-hours: %s. Signals: %s", hours_profile.asDict(), signals_profile.asDict())
+    hours_profile, signals = run_concurrently(
+        spark, lambda: validate_hours(hours), lambda: materialize(signal_features(hours, settings))
+    )
+    profile, vocabulary = run_concurrently(spark, lambda: validate_signals(signals), lambda: ticker_vocabulary(signals))
+    log.info("Ticker-hours: %s. Signals: %s", hours_profile.asDict(), profile.asDict())
+
     reports = {
         "target_balance": lambda: target_balance(signals),
         "returns_and_horizons": lambda: returns_and_horizons(signals),
         "high_correlations": lambda: feature_correlations(signals).where("is_high"),
     }
-    write_reports(spark, f"{output_dir}/reports", reports)
-
-    source = _source_notes(archive_path, revision, settings)
-    _hours_table(spark, output_dir).replace(hours, **source)
-    features = feature_table(spark, output_dir)
-    features.replace(_encoded(signals, ticker_vocabulary(signals)), **source)
+    features, source = feature_table(spark, output_dir), _source_notes(archive_path, revision, settings)
+    run_concurrently(
+        spark,
+        lambda: features.replace(_encoded(signals, vocabulary), **source),
+        lambda: _hours_table(spark, output_dir).replace(hours, **source),
+        lambda: write_reports(spark, f"{output_dir}/reports", reports),
+    )
     return features.read()
 
 
@@ -72,13 +75,13 @@ def refresh_features(
     hours, features = _hours_table(spark, output_dir), feature_table(spark, output_dir)
     archive_state = notes_of(spark, archive_path)
     same_archive = (archive_path, archive_state.get("seed_path"))
+    stored_states = hours.notes(), features.notes()
     continuable = all(
-        notes.get("settings") == repr(settings) and notes["archive_path"] in same_archive
-        for notes in (hours.notes(), features.notes())
+        notes.get("settings") == repr(settings) and notes["archive_path"] in same_archive for notes in stored_states
     )
     if not continuable or "revision" not in archive_state:
         return build_features(spark, archive_path, output_dir, settings)
-    seen_revision = features.notes()["archive_revision"]
+    seen_revision = min(notes["archive_revision"] for notes in stored_states)
     if seen_revision == archive_state["revision"]:
         return features.read()
 
@@ -86,14 +89,14 @@ def refresh_features(
     source = _source_notes(archive_path, archive_state["revision"], settings)
     touched = TouchedHours.of(archive.read().where(F.col("revision") > seen_revision))
     log.info("Refreshing %d ticker-hours", touched.size)
-    hours.upsert(ticker_hours(touched.select(archive.read(touched.days)), settings.period), touched.keys, **source)
+    hours.upsert(ticker_hours(archive.read(touched.days, touched.select), settings.period), touched.keys, **source)
 
     current_hours = hours.read()
     tails = touched.tails().from_last_market_hour(current_hours)
     context = tails.with_lead_in(current_hours, history_memory(settings.rolling_rows))
     rebuilt = materialize(tails.select(signal_features(context, settings)))
     validate_signals(rebuilt)
-    _swap_signals(features, tails.select(features.read()), rebuilt, source)
+    _swap_signals(features, features.read(only=tails.select), rebuilt, source)
     return features.read()
 
 

@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -84,3 +84,8 @@ def map_concurrently(
             return [task.result() for task in pending]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -1,6 +1,6 @@
 """Parquet tables that jobs replace, append to and upsert into, each step all or nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from tickertone.sources.location import Location
 
 TABLE_KIND = "table"
 
+# Keeps or drops rows by their key and ``ts`` alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 # Reading slows down as upserts pile up, so after this many they are folded into the table.
 COMPACT_AFTER = 64
 
@@ -45,15 +48,18 @@ class StoredTable:
         """The latest value of every note."""
         return self._state()["notes"]
 
-    def read(self, days: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, optionally only those whose ``ts`` has one of these day numbers."""
+    def read(self, days: Sequence[int] | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The current rows, optionally just those whose ``ts`` has one of the day numbers and that pass ``only``.
+
+        Both conditions apply before upserts are resolved, so rows that are not wanted are never shuffled.
+        """
         state = self._state()
         if state["schema"] is None:
             raise FileNotFoundError(f"No table is stored at {self.location.root}")
         schema = StructType.fromJson(state["schema"])
-        rows = self._scan(state["settled"], schema, days)
+        rows = only(self._scan(state["settled"], schema, days))
         if state["changes"]:
-            changes = self._scan(state["changes"], schema, days)
+            changes = only(self._scan(state["changes"], schema, days))
             rows = stack([without_keys(rows, changes, state["key"]), _net_effect(changes, state)])
         return rows.select(*schema.names)
 

@@ -1,6 +1,7 @@
 """The batch tables, kept current as files land.
 
 Posts can be dated years back, so no watermark could tell that an hour is complete, and none is used.
-State lives in stored tables instead of executor memory: a micro-batch reads only the days it touches and
-writes only the rows it changes. The tables end up the same for any batching and arrival order.
+State lives in stored tables instead of executor memory: a micro-batch reads posts only for the days it
+touches, and writes only the rows it can have changed. The tables end up the same for any batching and
+arrival order.
 """

@@ -68,7 +68,7 @@ def maintain_labels(
     def revise(hours: DataFrame, tails: Tails, batch_id: int) -> None:
         if lacks_batch(labels, batch_id):
             reach = tails.from_last_market_hour(hours)
-            superseded = reach.select(labels.read()) if labels.exists() else None
+            superseded = labels.read(only=reach.select) if labels.exists() else None
             labels.upsert(label_signals(reach.select(hours), settings.labels), superseded, batch_id=batch_id)
 
     return _follow_hours(spark, rows_dir, output_dir, pace, settings.period, revise)
@@ -85,7 +85,7 @@ def _follow_hours(
             posts.append(batch, batch_id=batch_id)
         touched = TouchedHours.of(batch)
         if lacks_batch(hours, batch_id):
-            hours.upsert(ticker_hours(touched.select(posts.read(touched.days)), period), batch_id=batch_id)
+            hours.upsert(ticker_hours(posts.read(touched.days, touched.select), period), batch_id=batch_id)
         if follower:
             follower(hours.read(), touched.tails(), batch_id)
 

@@ -59,7 +59,7 @@ def merge_streams(
             touched = TouchedHours.of(batch)
             arrived = batch.where(F.col("hit_id").isNotNull()).select(*post_stream.columns)
             posts = stack([arrived, _stored_rows(merged, touched, like=arrived)]).dropDuplicates(["hit_id"])
-            latest_bars = keep_last(touched.select(bars.read(touched.days)), HOUR_KEY, "bar_id")
+            latest_bars = keep_last(bars.read(touched.days, touched.select), HOUR_KEY, "bar_id")
             merged.upsert(merge_posts_with_bars(posts, latest_bars), batch_id=batch_id)
 
     return for_each_batch(post_stream.unionByName(bar_stream, allowMissingColumns=True), output_dir, pace, apply)
@@ -67,4 +67,4 @@ def merge_streams(
 
 def _stored_rows(table: StoredTable, touched: TouchedHours, like: DataFrame) -> DataFrame:
     """What the table already holds for the touched hours, in the columns of ``like``."""
-    return touched.select(table.read(touched.days)).select(*like.columns) if table.exists() else like.limit(0)
+    return table.read(touched.days, touched.select).select(*like.columns) if table.exists() else like.limit(0)
