@@ -25,10 +25,11 @@ def test_from_an_old_csv_and_unscored_hits_to_a_feature_export(spark, tmp_path,
     run("collect --hits @scored --bars @bars --seed @legacy/merged --archive @archive")
     run("compact --table @archive")
     run("features --archive @archive --output @dataset --threshold 0.05 --start 2024-11-01")
-    run("export --table @dataset/features --schema feature_rows --output @exchange")
+    run("export --table @dataset/features --schema feature_rows --indicator-columns --output @exchange")
     run("show --table @archive")
 
     assert "big gain|      0.5" in capsys.readouterr().out
+    assert "target_direction,ticker_AAA\n" in next((tmp_path / "exchange").rglob("*.csv")).read_text()
     (signal,) = read_input(spark, str(tmp_path / "exchange"), FEATURE_ROWS).collect()
     assert (signal.ts, signal.target_price, signal.target_direction) == (hour(0), 11.0, 1)
     assert StoredTable(spark, str(tmp_path / "legacy" / "quarantine")).read().first()[:3] == (3, "old.csv", "broken")
@@ -40,6 +41,11 @@ def test_a_stream_command_stops_when_it_has_caught_up(spark, tmp_path, run):
     assert StoredTable(spark, str(tmp_path / "out" / "posts")).read().count() == 2
 
 
+def test_a_query_runs_by_name(run, data_dir, capsys):
+    run(f"query sentiment_buckets --data {data_dir}")
+    assert "Neutral" in capsys.readouterr().out
+
+
 def test_unknown_choices_are_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["train", "--features", "a", "--output", "b", "--scopes", "weekly"])

@@ -32,6 +32,7 @@ def test_the_experiment_selects_by_validation_and_saves_winners_that_reproduce_t
         resamplings=("none", "upsample"),
         base_models={"forest": SMALL_FOREST, "boosting": SMALL_BOOSTING},
         tuned_models={"forest_tuned": SearchSpace(SMALL_FOREST, {"inputs_per_split": ("all",)})},
+        test_share=0.25,
     )
     results = train_and_select(spark, path, output, experiment)
 

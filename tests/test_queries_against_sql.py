@@ -5,13 +5,8 @@ import re
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tickertone.queries import collection, evaluation, features, modelling, reports, sql_for, sql_names, text
-
-MODULES = (collection, evaluation, features, modelling, reports, text)
-
-
-def query_named(name):
-    return next(getattr(module, name) for module in MODULES if callable(getattr(module, name, None)))
+from tickertone.queries import sql_for, sql_names
+from tickertone.queries.catalog import all_queries
 
 
 def plan_of(rows, capsys, mode="simple") -> str:
@@ -22,7 +17,7 @@ def plan_of(rows, capsys, mode="simple") -> str:
 
 @pytest.mark.parametrize("name", sql_names())
 def test_query_matches_its_sql(spark, data_dir, capsys, name):
-    result = query_named(name)(spark, data_dir)
+    result = all_queries()[name](spark, data_dir)
     plan = plan_of(result, capsys)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
@@ -31,7 +26,7 @@ def test_query_matches_its_sql(spark, data_dir, capsys, name):
 
 @pytest.mark.parametrize("name", ["hybrid_labels", "history_features"])
 def test_hourly_queries_scan_once_without_texts_and_shuffle_twice(spark, data_dir, capsys, name):
-    plan = plan_of(query_named(name)(spark, data_dir), capsys, "formatted")
+    plan = plan_of(all_queries()[name](spark, data_dir), capsys, "formatted")
     (read_schema,) = re.findall("ReadSchema: .*", plan)
     assert "text" not in read_schema
     assert re.search(r"PushedFilters: .*GreaterThan\(volume,0\)", plan)

@@ -9,8 +9,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tickertone.config import MODEL_SCOPES, RESAMPLINGS, FeatureSettings, LabelRules, Period
+from tickertone.ml.scaling import model_tickers
 from tickertone.ml.tuning import SEARCH_DRAWS, TUNED_MODELS
+from tickertone.operators.features import with_indicator_columns
 from tickertone.plans import audit, baseline, collection, dashboard, features, forecasts, modelling, scoring, tone
+from tickertone.queries.catalog import all_queries
 from tickertone.runtime import build_session
 from tickertone.schemas import POST_ARCHIVE, TABLES, TONE_WORDS
 from tickertone.sources.csv_files import export_csv
@@ -34,6 +37,7 @@ _LOCATIONS = {
     "results": "the result table of an experiment",
     "models": "the folder of saved models",
     "landing": "the folder where Parquet files land",
+    "data": "a folder of Parquet tables",
     "table": "a stored table",
     "output": "where to write",
 }
@@ -143,7 +147,19 @@ def _stream_scores(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export a table as CSV and print the folder of the files."""
-    print(export_csv(read_input(spark, options.table, TABLES[options.schema]), options.output))
+    rows = read_input(spark, options.table, TABLES[options.schema])
+    if options.indicator_columns:
+        rows = with_indicator_columns(rows, model_tickers(rows))
+    print(export_csv(rows, options.output))
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a data folder; store its result or print the first rows."""
+    result = all_queries()[options.name](spark, options.data)
+    if options.output:
+        StoredTable(spark, options.output).replace(result)
+    else:
+        result.show(truncate=False)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
@@ -201,7 +217,12 @@ def _parser() -> ArgumentParser:
         paced.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         paced.add_argument("--interval", help='such as "5 minutes"; without it the stream stops when caught up')
 
-    command("export", _export, "table", "output").add_argument("--schema", choices=TABLES, required=True)
+    query = command("query", _query, "data")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--output", metavar="PATH", help=_LOCATIONS["output"])
+    export = command("export", _export, "table", "output")
+    export.add_argument("--schema", choices=TABLES, required=True)
+    export.add_argument("--indicator-columns", action="store_true", help="add a 0/1 column per ticker")
     command("show", _show, "table").add_argument("--rows", type=int, default=5)
     command("compact", _compact, "table")
     return parser

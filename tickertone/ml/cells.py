@@ -35,10 +35,11 @@ class Points:
 class CellMap:
     """How the signals are divided: tickers into pools, and each pool into cells around its pivots.
 
-    Cells are numbered across pools; those of pool ``p`` start at ``first_cell[p]``.
+    Pools are in order of weight. Cells are numbered across them; those of pool ``p`` start at ``first_cell[p]``.
     """
 
     weights: np.ndarray
+    ticker_sizes: np.ndarray
     pool_of_ticker: np.ndarray
     lightest_in_pool: np.ndarray
     first_cell: np.ndarray
@@ -46,13 +47,15 @@ class CellMap:
 
     def home_cells(self, points: Points) -> np.ndarray:
         """For each point, the cell of the nearest pivot in its ticker's pool."""
-        pools = self.pool_of_ticker[points.tickers]
-        cells = self.first_cell[pools]
-        for pool in np.unique(pools):
-            pivots = self._pivots_of(pool)
-            for rows in _chunks(np.flatnonzero(pools == pool), len(pivots)):
-                cells[rows] += _squared_distances(points.vectors[rows], pivots).argmin(axis=1)
-        return cells
+        return self._nearest_cells(points, self.pool_of_ticker[points.tickers])
+
+    def start_cells(self, points: Points, count: int) -> np.ndarray:
+        """Where each point's search starts: at home, unless its ticker has fewer than ``count`` points.
+
+        Such a point needs other tickers anyway, and those of the first pool weigh least.
+        """
+        self_sufficient = self.ticker_sizes[points.tickers] >= count
+        return self._nearest_cells(points, np.where(self_sufficient, self.pool_of_ticker[points.tickers], 0))
 
     def cells_in_reach(
         self, points: Points, limits: np.ndarray, reach: float
@@ -97,6 +100,14 @@ class CellMap:
             found.append(pa.table(pairs | {"squared": exact[best]}))
         return pa.concat_tables(found)
 
+    def _nearest_cells(self, points: Points, pools: np.ndarray) -> np.ndarray:
+        cells = self.first_cell[pools]
+        for pool in np.unique(pools):
+            pivots = self._pivots_of(pool)
+            for rows in _chunks(np.flatnonzero(pools == pool), len(pivots)):
+                cells[rows] += _squared_distances(points.vectors[rows], pivots).argmin(axis=1)
+        return cells
+
     def _pivots_of(self, pool: int) -> np.ndarray:
         return self.pivots[self.first_cell[pool] : self.first_cell[pool + 1]]
 

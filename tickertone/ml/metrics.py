@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import ratio_or_zero
+from tickertone.operators import sketches
 from tickertone.operators.columns import record
 from tickertone.operators.ordering import running_totals
 from tickertone.schemas import LABEL
@@ -19,9 +20,8 @@ DECISION_THRESHOLD = 0.5
 CLASSES = (0, 1)
 
 # A sketched curve stands on this many evenly spaced quantiles per class. With the sketch's own error,
-# that puts each rate within 0.0006 and the area within 0.0012 of the exact one.
+# that puts each rate within 0.001 and the area within 0.002 of the exact one.
 _CURVE_QUANTILES = 1000
-_SKETCH_ACCURACY = 10_000
 
 
 def predicted_class() -> Column:
@@ -110,16 +110,13 @@ def sketched_roc_curve(scores: DataFrame, keys: Sequence[str], steps: int = 100)
     Each class is reduced to a fixed number of quantiles in one pass, and the curve is drawn from those.
     """
     size = _CURVE_QUANTILES
-    shares = F.expr(f"array({', '.join(f'{(no + 0.5) / size}D' for no in range(size))})")
-    sketches = [
-        F.percentile_approx(F.when(F.col(LABEL) == label, F.col("probability")), shares, _SKETCH_ACCURACY)
-        for label in CLASSES
-    ]
+    by_class = {f"class_{label}": F.when(F.col(LABEL) == label, F.col("probability")) for label in CLASSES}
+    shares = [(no + 0.5) / size for no in range(size)]
+    quantiles = F.array(*[sketches.sketched_quantiles(name, shares) for name in by_class])
     stand_ins = (
-        scores.groupBy(*keys)
-        .agg(F.array(*sketches).alias("quantiles"))
-        .where(F.col("quantiles")[0].isNotNull() & F.col("quantiles")[1].isNotNull())
-        .select(*keys, F.posexplode("quantiles").alias(LABEL, "of_class"))
+        sketches.sketch_groups(scores, keys, sketches.QUANTILES, by_class)
+        .where(F.least(*map(sketches.sketched_count, by_class)) > 0)
+        .select(*keys, F.posexplode(quantiles).alias(LABEL, "of_class"))
         .select(*keys, LABEL, F.explode("of_class").alias("probability"))
     )
     # From here on a candidate has at most two rows per quantile, so plain windows will do.

@@ -1,6 +1,6 @@
 """Nearest neighbours among standardised signals, without comparing all pairs.
 
-Signals are divided into cells (see :mod:`tickertone.ml.cells`). Each is first compared within its own
+Signals are divided into cells (see :mod:`tickertone.ml.cells`). Each is first compared within one
 cell, which bounds how far its true neighbours can be. It then visits only the cells that could hold
 something nearer. With many tickers a standardised indicator is large, so almost all other tickers are
 ruled out at once; within a busy ticker, pivots rule out the distant cells.
@@ -66,14 +66,14 @@ def nearest_neighbors(
 
     # Only the map's arrays are broadcast, since executors could not import its class.
     cell_map = rows.sparkSession.sparkContext.broadcast(vars(_draw_cells(candidates, scaler, cell_rows)))
-    members = materialize(_with_home_cell(candidates, cell_map))
-    queries = members.where(F.col("copy_no") == 1)
-    at_home = materialize(_closest(_compare(queries, members, cell_map, wanted, tile_rows), wanted))
-    limits = at_home.groupBy("point_id").agg(
+    members = materialize(_with_cells(candidates, cell_map, wanted))
+    queries = members.where(F.col("copy_no") == 1).select(*_POINT, F.col("start_cell").alias("cell"))
+    at_start = materialize(_closest(_compare(queries, members, cell_map, wanted, tile_rows), wanted))
+    limits = at_start.groupBy("point_id").agg(
         F.when(F.count("*") == wanted, F.max("squared")).otherwise(float("inf")).alias("limit")
     )
     visits = materialize(_visits(queries.join(limits, "point_id"), cell_map, reach))
-    found = _closest(at_home.unionByName(_compare(visits, members, cell_map, wanted, tile_rows)), wanted)
+    found = _closest(at_start.unionByName(_compare(visits, members, cell_map, wanted, tile_rows)), wanted)
 
     answers = found.groupBy("point_id").agg(
         F.sort_array(F.collect_list(F.struct("squared", "neighbor_id"))).alias("nearest")
@@ -116,6 +116,7 @@ def _draw_cells(points: DataFrame, scaler: Scaler, cell_rows: int) -> CellMap:
     pivots = [drawn if large and drawn else [origin] for drawn, large in zip(sampled, is_large)]
     return CellMap(
         weights=weights,
+        ticker_sizes=sizes,
         pool_of_ticker=pool_of_ticker,
         lightest_in_pool=weights[by_weight[lightest]],
         first_cell=np.cumsum([0, *map(len, pivots)]),
@@ -123,13 +124,17 @@ def _draw_cells(points: DataFrame, scaler: Scaler, cell_rows: int) -> CellMap:
     )
 
 
-def _with_home_cell(points: DataFrame, cell_map: Broadcast) -> DataFrame:
+def _with_cells(points: DataFrame, cell_map: Broadcast, count: int) -> DataFrame:
+    """Add the ``cell`` that each point is a member of, and the ``start_cell`` of its own search."""
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         geometry = CellMap(**cell_map.value)
         for batch in filter(len, batches):
-            yield batch.append_column("cell", pa.array(geometry.home_cells(Points.from_arrow(batch))))
+            batch_points = Points.from_arrow(batch)
+            placed = batch.append_column("cell", pa.array(geometry.home_cells(batch_points)))
+            yield placed.append_column("start_cell", pa.array(geometry.start_cells(batch_points, count)))
 
-    return points.mapInArrow(assign, StructType([*points.schema, *struct(cell=LONG)]))
+    return points.mapInArrow(assign, StructType([*points.schema, *struct(cell=LONG, start_cell=LONG)]))
 
 
 def _visits(queries: DataFrame, cell_map: Broadcast, reach: float) -> DataFrame:
@@ -138,9 +143,9 @@ def _visits(queries: DataFrame, cell_map: Broadcast, reach: float) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         geometry = CellMap(**cell_map.value)
         for batch in filter(len, batches):
-            homes, limits = batch["cell"].to_numpy(), batch["limit"].to_numpy()
+            starts, limits = batch["cell"].to_numpy(), batch["limit"].to_numpy()
             for rows, cells in geometry.cells_in_reach(Points.from_arrow(batch), limits, reach):
-                away = cells != homes[rows]
+                away = cells != starts[rows]
                 yield batch.select(_POINT).take(rows[away]).append_column("cell", pa.array(cells[away]))
 
     return queries.mapInArrow(route, queries.select(*_POINT, "cell").schema)

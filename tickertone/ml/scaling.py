@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.distributions import column_moments
-from tickertone.operators.features import INDICATOR_PREFIX
+from tickertone.operators.features import indicator_name
 from tickertone.runtime import local_frame
 from tickertone.schemas import BASE_FEATURES, DOUBLE, INT, OUTCOMES, STRING, struct
 
@@ -67,7 +67,7 @@ class Scaler:
     @property
     def input_names(self) -> list[str]:
         """The name of each input, in order."""
-        return [*self.features, *(INDICATOR_PREFIX + ticker.removeprefix("$") for ticker in self.tickers)]
+        return [*self.features, *map(indicator_name, self.tickers)]
 
     @property
     def indicator_heights(self) -> list[float]:

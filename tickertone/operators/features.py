@@ -1,5 +1,7 @@
 """The model-ready table: labelled signals with history, calendar and ticker features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,16 @@ def signal_features(hours: DataFrame, settings: FeatureSettings = FeatureSetting
     return with_calendar_features(signals).fillna(0.0, subset=list(HISTORY_FEATURES))
 
 
+def indicator_name(ticker: str) -> str:
+    """The name of a ticker's indicator as a model input."""
+    return INDICATOR_PREFIX + ticker.removeprefix("$")
+
+
+def with_indicator_columns(signals: DataFrame, tickers: Sequence[str]) -> DataFrame:
+    """Add a 0/1 column for each ticker. This suits exports to tools without sparse vectors, for few tickers."""
+    return signals.withColumns({indicator_name(ticker): (F.col("ticker") == ticker).cast("int") for ticker in tickers})
+
+
 def ticker_vocabulary(rows: DataFrame) -> Numbered:
     """The distinct tickers, with their zero-based ``ticker_index`` in ascending order."""
     return number_rows(rows.select("ticker").distinct(), ["ticker"], "ticker_index", start=0)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.runtime import materialize
@@ -26,7 +26,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def with_group_context(
-    rows: DataFrame, keys: Sequence[str], row_id: str, describe: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, keys: Sequence[str], row_id: Column | str, describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Work something out once per group and hand it to each of the group's rows.
 

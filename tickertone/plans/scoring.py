@@ -53,7 +53,8 @@ def rescore(
         if saved is None:
             log.warning("The %s scope has no saved model", scope)
             return score_if_fitted(None, signals).select(*SCORE_COLUMNS)
-        return saved.forecaster.score(split_in_order(in_scope(signals, scope)).test).select(*SCORE_COLUMNS)
+        split = split_in_order(in_scope(signals, scope), test_share=saved.test_share, validation_share=0)
+        return saved.forecaster.score(split.test).select(*SCORE_COLUMNS)
 
     table = score_table(spark, output_dir)
     table.replace(stack_scopes(dict(zip(scopes, map_concurrently(spark, score_test_rows, scopes)))))

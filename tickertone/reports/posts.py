@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.config import ALL_TICKERS, Period
 from tickertone.functions.numeric import clip
 from tickertone.functions.sentiment import is_negative, is_positive
+from tickertone.operators import sketches
 from tickertone.operators.columns import summary_rows
 from tickertone.operators.distributions import histogram
 from tickertone.operators.hourly import in_period
@@ -16,15 +17,10 @@ from tickertone.operators.ordering import number_rows, with_nearby_rows
 from tickertone.operators.series import in_time_order, latest_first, moving_average
 from tickertone.reports.quality import numeric_values
 from tickertone.runtime import materialize
-from tickertone.schemas import HOUR_KEY, MARKET_VALUES
+from tickertone.schemas import HOUR_KEY, MARKET_VALUES, POST_KEY
 
 NUMERIC_POST_COLUMNS = ("sentiment", "post_count", *MARKET_VALUES)
 
-# 2**14 registers give distinct counts a standard error of 0.8%.
-_SKETCH_BITS = 14
-# Estimated quantiles are off by at most one place in this many rows.
-_QUANTILE_ACCURACY = 4000
-
 
 def ticker_coverage(archive: DataFrame, top: int = 12) -> DataFrame:
     """Every ticker's rows, distinct hours and mean sentiment, ranked by rows, with the ``top`` marked."""
@@ -39,40 +35,23 @@ def ticker_coverage(archive: DataFrame, top: int = 12) -> DataFrame:
 
 
 def estimated_coverage(archive: DataFrame) -> DataFrame:
-    """Rows and estimated distinct hours and posts, per ticker and overall.
-
-    Only fixed-size sketches are shuffled. Hours and posts belong to one ticker each, so the overall
-    figures are plain sums.
-    """
-
-    def estimate(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
-
-    figures = {
-        "post_rows": F.count("*"),
-        "approx_ticker_hours": estimate("ticker", "ts"),
-        "approx_post_keys": estimate("ticker", "ts", "text"),
-    }
-    per_ticker = materialize(archive.groupBy("ticker").agg(*[value.alias(name) for name, value in figures.items()]))
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in figures]
-    return stack([per_ticker, per_ticker.agg(F.lit(ALL_TICKERS).alias("ticker"), *totals)])
+    """Rows and estimated distinct hours and posts, per ticker and overall. No text is shuffled."""
+    counted = {"approx_ticker_hours": F.struct(*HOUR_KEY), "approx_post_keys": F.struct(*POST_KEY)}
+    estimates = [F.hll_sketch_estimate(name).alias(name) for name in counted]
+    views = _sketch_views(archive, sketches.DISTINCT, counted)
+    return views.select("ticker", F.col("group_rows").alias("post_rows"), *estimates)
 
 
 def estimated_quartiles(archive: DataFrame, columns: Sequence[str] = NUMERIC_POST_COLUMNS) -> DataFrame:
-    """Quartiles from mergeable sketches, per ticker and overall. Each is a value that occurs."""
-    sketches = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("value_count"),
-                F.percentile_approx(F.col(name).cast("double"), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("values"),
-            )
-            for name in columns
-        ]
-    ).alias("sketches")
-    views = stack([archive.groupBy("ticker").agg(sketches), archive.agg(F.lit(ALL_TICKERS).alias("ticker"), sketches)])
-    quartiles = [F.get("values", place).alias(name) for place, name in enumerate(("p25", "p50", "p75"))]
-    return views.select("ticker", F.inline("sketches")).select("ticker", "column_name", "value_count", *quartiles)
+    """Estimated quartiles per ticker and overall. Each is a value that occurs."""
+    views = _sketch_views(archive, sketches.QUANTILES, {name: F.col(name) for name in columns})
+    quartiles = sketches.sketched_quantiles("sketch", (0.25, 0.5, 0.75))
+    return views.unpivot("ticker", list(columns), "column_name", "sketch").select(
+        "ticker",
+        "column_name",
+        sketches.sketched_count("sketch").alias("value_count"),
+        *[F.get(quartiles, place).alias(name) for place, name in enumerate(("p25", "p50", "p75"))],
+    )
 
 
 def monthly_activity(archive: DataFrame, period: Period = Period()) -> DataFrame:
@@ -138,3 +117,10 @@ def smoothed_post_sentiment(archive: DataFrame, posts: int = 5) -> DataFrame:
         lambda ordered: {f"sentiment_ma_{posts}": moving_average("sentiment", ordered, posts)},
         before=posts - 1,
     ).drop("sentiment")
+
+
+def _sketch_views(archive: DataFrame, kind: sketches.SketchKind, values: dict[str, Column]) -> DataFrame:
+    """Sketches for each ticker and, merged from those, for all together."""
+    per_ticker = materialize(sketches.sketch_groups(archive, ["ticker"], kind, values))
+    overall = sketches.merge_groups(per_ticker, [], kind, list(values)).withColumn("ticker", F.lit(ALL_TICKERS))
+    return stack([per_ticker, overall])

@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +34,7 @@ SESSION_DEFAULTS = {
 }
 
 _setup_lock = threading.Lock()
+_folder_in_use: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "tickertone", settings: dict[str, str] | None = None) -> SparkSession:
@@ -47,13 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _folder_in_use.get(context) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="tickertone-")
-        if context.getCheckpointDir() is None:
+        if _folder_in_use.get(context) != folder:
             context.setCheckpointDir(folder)
+            _folder_in_use[context] = folder
     return folder.rstrip("/")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.numeric import ratio_or_zero
 from tickertone.functions.sentiment import class_score, net_sentiment
 from tickertone.functions.text import word_count, words
+from tickertone.operators.joins import with_group_context
 from tickertone.schemas import CLASS_SCORES
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -88,12 +89,16 @@ def _count_in_place(tokenised: DataFrame, listed: Sequence[Row]) -> DataFrame:
 
 
 def _count_by_join(tokenised: DataFrame, tone_words: DataFrame) -> DataFrame:
-    keyed = tokenised.withColumn("_text_id", F.sha2("text", 256))
-    counts = (
-        keyed.dropDuplicates(["_text_id"])
-        .select("_text_id", F.explode("_words").alias("word"))
-        .join(tone_words, "word")
-        .groupBy("_text_id")
-        .agg(*[F.count_if(F.col("tone") == tone).alias(f"_{tone}") for tone in ("positive", "negative")])
-    )
-    return keyed.join(counts, "_text_id", "left").drop("_text_id")
+    """Count once per distinct wording, then hand the counts to all posts that have it."""
+
+    def counted(wordings: DataFrame) -> DataFrame:
+        keyed = wordings.withColumn("_wording", F.sha2(F.array_join("_words", " "), 256))
+        counts = (
+            keyed.select("_wording", F.explode("_words").alias("word"))
+            .join(tone_words, "word")
+            .groupBy("_wording")
+            .agg(*[F.count_if(F.col("tone") == tone).alias(f"_{tone}") for tone in ("positive", "negative")])
+        )
+        return keyed.join(counts, "_wording", "left").drop("_wording", "group_rows")
+
+    return with_group_context(tokenised, ["_words"], F.struct(*tokenised.columns), counted)
