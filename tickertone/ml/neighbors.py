@@ -46,14 +46,16 @@ def nearest_neighbors(
     scaler: Scaler,
     count: int = NEIGHBORS,
     *,
+    only: DataFrame | None = None,
     reach: float = EXACT_REACH,
     cell_rows: int = CELL_ROWS,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each row's ``count`` nearest other rows by Euclidean distance over all inputs, ties to the lower id.
 
-    ``rows`` come from :meth:`Scaler.standardise`. Distances are always true ones; with a ``reach``
-    below 1, a few neighbours are near ones rather than the nearest.
+    ``rows`` come from :meth:`Scaler.standardise`; ``only`` may list the ``sample_id`` of those that need an
+    answer. Distances are always true ones; with a ``reach`` below 1, a few neighbours are near ones rather
+    than the nearest.
     """
     ticker_no = F.get(F.map_keys("indicators"), 0)
     points = rows.select(F.col("sample_id").alias("point_id"), ticker_no.alias("ticker_no"), "scaled")
@@ -68,16 +70,11 @@ def nearest_neighbors(
     cell_map = rows.sparkSession.sparkContext.broadcast(vars(_draw_cells(candidates, scaler, cell_rows)))
     members = materialize(_with_cells(candidates, cell_map, wanted))
     queries = members.where(F.col("copy_no") == 1).select(*_POINT, F.col("start_cell").alias("cell"))
-    at_start = materialize(_closest(_compare(queries, members, cell_map, wanted, tile_rows), wanted))
-    limits = at_start.groupBy("point_id").agg(
-        F.when(F.count("*") == wanted, F.max("squared")).otherwise(float("inf")).alias("limit")
-    )
-    visits = materialize(_visits(queries.join(limits, "point_id"), cell_map, reach))
-    found = _closest(at_start.unionByName(_compare(visits, members, cell_map, wanted, tile_rows)), wanted)
+    if only is not None:
+        points = points.join(only.select(F.col("sample_id").alias("point_id")), "point_id", "left_semi")
+        queries = materialize(queries.join(points.select(*position).distinct(), position, "left_semi"))
+    answers = _search(queries, members, cell_map, wanted, reach, tile_rows)
 
-    answers = found.groupBy("point_id").agg(
-        F.sort_array(F.collect_list(F.struct("squared", "neighbor_id"))).alias("nearest")
-    )
     by_position = queries.join(answers, "point_id").select(*position, "nearest")
     others = F.slice(F.filter("nearest", lambda entry: entry["neighbor_id"] != F.col("point_id")), 1, count)
     return (
@@ -92,6 +89,20 @@ def nearest_neighbors(
     )
 
 
+def _search(
+    queries: DataFrame, members: DataFrame, cell_map: Broadcast, count: int, reach: float, tile_rows: int
+) -> DataFrame:
+    """For each query, the sorted list of its ``count`` ``nearest`` members."""
+    at_start = materialize(_closest(_compare(queries, members, cell_map, count, tile_rows), count))
+    limits = at_start.groupBy("point_id").agg(
+        F.when(F.count("*") == count, F.max("squared")).otherwise(float("inf")).alias("limit")
+    )
+    visits = materialize(_visits(queries.join(limits, "point_id"), cell_map, reach))
+    found = _closest(at_start.unionByName(_compare(visits, members, cell_map, count, tile_rows)), count)
+    nearest = F.sort_array(F.collect_list(F.struct("squared", "neighbor_id")))
+    return found.groupBy("point_id").agg(nearest.alias("nearest"))
+
+
 def _draw_cells(points: DataFrame, scaler: Scaler, cell_rows: int) -> CellMap:
     """Pack small tickers of similar weight into pools of one cell, and give large pools sampled pivots."""
     weights = np.square(scaler.indicator_heights)

@@ -90,9 +90,9 @@ def synthetic_minority(train: DataFrame, scaler: Scaler, seed: int = SEED, reach
     def between(start: Column, end: Column) -> Column:
         return F.zeroifnull(start) + F.col("gap") * (F.zeroifnull(end) - F.zeroifnull(start))
 
+    drawn = draws.join(bases, "_place")
     return (
-        draws.join(bases, "_place")
-        .join(nearest_neighbors(bases, scaler, reach=reach), ["sample_id", "neighbor_rank"])
+        drawn.join(nearest_neighbors(bases, scaler, only=drawn, reach=reach), ["sample_id", "neighbor_rank"])
         .join(targets, "neighbor_id")
         .select(
             "synthetic_no",
