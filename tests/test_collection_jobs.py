@@ -56,3 +56,11 @@ def test_scheduled_runs_resume_at_the_first_unfinished_one(spark, tmp_path):
     assert collect_runs(spark, *inputs, path) == [3, 4]
     assert stored() == [("only once", 1, 2), ("post", 3, 1)]
     assert collect_runs(spark, *inputs, path) == []
+
+
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_a_run(spark, tmp_path):
+    landed = hits({}, {"created_at": "9999-12-31T23:59:59-05:00"}, {"created_at": "0001-01-01T00:00:00+09:00"})
+    runs = land(tmp_path / "runs", table(COLLECTION_RUNS, [{}], started_at=hour(1)))
+    path = str(tmp_path / "archive")
+    collect_runs(spark, runs, land(tmp_path / "hits", landed), land(tmp_path / "bars", bars({})), path)
+    assert open_archive(spark, path).count() == 3

@@ -40,6 +40,13 @@ def test_reports_with_fixed_rows_have_them_for_an_empty_archive(spark):
     assert [row[2:] for row in threshold_sweep(ticker_hours(nothing)).collect()] == [(0, 0, 0, None)] * 10
 
 
+def test_any_mix_of_columns_can_be_described(spark):
+    numbers = quality.describe(spark.range(1, 5)).first()
+    assert (numbers.p25, numbers.p50, numbers.p75, numbers.min_text) == (2, 3, 3, None)
+    texts = quality.describe(spark.createDataFrame(archive({"text": "é"}, {"text": "z"})).select("text")).first()
+    assert (texts.min_text, texts.max_text, texts.p50) == ("z", "é", None)
+
+
 def test_validation_refuses_broken_hours(spark):
     hours = ticker_hours(spark.createDataFrame(archive({}, {"ts": hour(1)})))
     assert quality.validate_hours(hours).ticker_hours == 2

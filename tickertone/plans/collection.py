@@ -85,12 +85,14 @@ def collect_runs(
     pending = sorted({run.run_id for run in runs.select("run_id").collect()} - set(finished))
     hits = read_input(spark, hits_path, SEARCH_HITS).where(F.col("run_id").isin(pending))
     bars = read_input(spark, bars_path, PRICE_BARS)
-    windows = {window.run_id: window for window in fetch_windows(runs, hits, bars, history_days).collect()}
+    # Dates are fetched as text, because a post's clock may lie beyond the years that Python can hold.
+    dates = [F.col(name).cast("string") for name in ("start_date", "end_date")]
+    with_bars = fetch_windows(runs, hits, bars, history_days).where(F.col("bar_rows") > 0)
+    windows = {run_id: window for run_id, *window in with_bars.select("run_id", *dates).collect()}
     for run_id in pending:
         finished = [*finished, run_id]
-        window = windows.get(run_id)
-        if window and window.bar_rows:
-            run_bars = bars_between(bars, window.start_date, window.end_date)
+        if run_id in windows:
+            run_bars = bars_between(bars, *windows[run_id])
             rows, notes = _new_rows(hits.where(F.col("run_id") == run_id), run_bars, archive.notes(), run_id)
             archive.upsert(_without_repeats(rows), finished_runs=finished, **notes)
             log.info("Applied run %d", run_id)

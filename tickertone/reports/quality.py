@@ -13,12 +13,20 @@ from tickertone.operators.columns import summary_rows
 from tickertone.operators.hourly import in_period, is_complete, ticker_hours
 from tickertone.operators.joins import stack
 from tickertone.operators.quantiles import Quantile, exact_quantiles
-from tickertone.schemas import BASE_FEATURES, HOUR_KEY, POST_KEY, SIGNAL_KEY
+from tickertone.schemas import BASE_FEATURES, DOUBLE, HOUR_KEY, LONG, POST_KEY, SIGNAL_KEY, STRING, conform, struct
 
 # Engineered features whose means show at a glance whether history was computed sensibly.
 WATCHED_FEATURES = ("close_return_1", "close_return_24", "volume_z_24", "sentiment_z_24", "post_count_z_24")
 
 _QUARTILES = {f"p{percent}": Quantile(percent / 100, interpolate=False) for percent in (25, 50, 75)}
+_DESCRIPTION = struct(
+    column_name=STRING,
+    value_count=LONG,
+    null_count=LONG,
+    **dict.fromkeys(("mean_value", "std_value", "min_value", *_QUARTILES, "max_value"), DOUBLE),
+    min_text=STRING,
+    max_text=STRING,
+)
 
 
 class DataQualityError(ValueError):
@@ -44,23 +52,13 @@ def describe(rows: DataFrame) -> DataFrame:
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     others = [name for name in rows.columns if name not in numeric]
     # Extremes of strings need a slower kind of aggregation, which the numbers are kept out of.
-    moments = _per_column(rows, numeric, _number_summary).unionByName(
-        _per_column(rows, others, _text_summary), allowMissingColumns=True
-    )
+    kinds = ((numeric, _number_summary), (others, _text_summary))
+    described = stack([conform(_per_column(rows, names, summary), _DESCRIPTION) for names, summary in kinds if names])
+    if not numeric:
+        return described
     # One row per numeric column.
-    quartiles = exact_quantiles(numeric_values(rows, numeric), ["column_name"], "value", _QUARTILES)
-    return moments.join(F.broadcast(quartiles.drop("value_count")), "column_name", "left").select(
-        "column_name",
-        "value_count",
-        "null_count",
-        "mean_value",
-        "std_value",
-        "min_value",
-        *_QUARTILES,
-        "max_value",
-        "min_text",
-        "max_text",
-    )
+    quartiles = exact_quantiles(numeric_values(rows, numeric), ["column_name"], "value", _QUARTILES).drop("value_count")
+    return conform(described.drop(*_QUARTILES).join(F.broadcast(quartiles), "column_name", "left"), _DESCRIPTION)
 
 
 def numeric_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

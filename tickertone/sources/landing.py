@@ -1,7 +1,5 @@
 """Turning what the post search and the market data source delivered into clean posts and bars."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +49,9 @@ def hourly_bars(delivered: DataFrame) -> DataFrame:
     return keep_last(utc_bars(delivered), HOUR_KEY, "bar_id")
 
 
-def bars_between(delivered: DataFrame, start: date, end: date) -> DataFrame:
-    """The delivered bars whose exchange date is on or after ``start`` and before ``end``."""
-    return delivered.where((_bar_date() >= F.lit(start)) & (_bar_date() < F.lit(end)))
+def bars_between(delivered: DataFrame, start: str, end: str) -> DataFrame:
+    """The delivered bars whose exchange date is on or after ``start`` and before ``end``, both ``YYYY-MM-DD``."""
+    return delivered.where((_bar_date() >= F.lit(start).cast("date")) & (_bar_date() < F.lit(end).cast("date")))
 
 
 def fetch_windows(
