@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.market_clock import is_market_hour
 from tickertone.functions.times import day_number
-from tickertone.operators.joins import as_lookup, broadcast_if_small, stack
+from tickertone.operators.joins import broadcast_if_small, stack
 from tickertone.operators.series import latest_first
 from tickertone.runtime import materialize
 from tickertone.schemas import HOUR_KEY
@@ -19,34 +19,31 @@ from tickertone.schemas import HOUR_KEY
 
 @dataclass(frozen=True)
 class Tails:
-    """For some tickers, the hour from which their series must be redone: ``ticker`` and ``_since``."""
+    """For ``size`` tickers, the hour from which their series must be redone: ``ticker`` and ``_since``."""
 
     starts: DataFrame
+    size: int
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in a tail."""
-        return rows.join(self.starts, "ticker").where(F.col("ts") >= F.col("_since")).select(*rows.columns)
+        return self._with_start(rows).where(F.col("ts") >= F.col("_since")).select(*rows.columns)
 
     def with_lead_in(self, hours: DataFrame, lead_in_rows: int) -> DataFrame:
         """The hours of the tails, each preceded by its ticker's last ``lead_in_rows`` earlier hours."""
-        lead_in = (
-            hours.join(self.starts, "ticker")
-            .where(F.col("ts") < F.col("_since"))
-            .withColumn("_age", F.row_number().over(latest_first()))
-            .where(F.col("_age") <= lead_in_rows)
-        )
-        return stack([self.select(hours), lead_in.select(*hours.columns)])
+        aged = self._before(hours).withColumn("_age", F.row_number().over(latest_first()))
+        return stack([self.select(hours), aged.where(F.col("_age") <= lead_in_rows).select(*hours.columns)])
 
     def from_last_market_hour(self, hours: DataFrame) -> "Tails":
         """Extend each tail back to the last market hour before it, where the affected price moves start."""
-        earlier = (
-            hours.join(self.starts, "ticker")
-            .where(is_market_hour("ts") & (F.col("ts") < F.col("_since")))
-            .groupBy("ticker")
-            .agg(F.max("ts").alias("_earlier"))
-        )
-        extended = self.starts.join(earlier, "ticker", "left")
-        return Tails(as_lookup(extended.select("ticker", F.coalesce("_earlier", "_since").alias("_since"))))
+        earlier = self._before(hours).where(is_market_hour("ts")).groupBy("ticker").agg(F.max("ts").alias("_since"))
+        extended = materialize(stack([self.starts, earlier]).groupBy("ticker").agg(F.min("_since").alias("_since")))
+        return Tails(extended, extended.count())
+
+    def _before(self, rows: DataFrame) -> DataFrame:
+        return self._with_start(rows).where(F.col("ts") < F.col("_since"))
+
+    def _with_start(self, rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(self.starts, self.size), "ticker")
 
 
 @dataclass(frozen=True)
@@ -70,4 +67,5 @@ class TouchedHours:
 
     def tails(self) -> Tails:
         """Each touched ticker's series from its first touched hour on."""
-        return Tails(broadcast_if_small(self.keys.groupBy("ticker").agg(F.min("ts").alias("_since")), self.size))
+        starts = materialize(self.keys.groupBy("ticker").agg(F.min("ts").alias("_since")))
+        return Tails(starts, starts.count())
