@@ -51,7 +51,9 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All the ranges ``start, ..., start + length - 1`` in a row."""
     bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+    places = np.repeat(starts - bounds[:-1], lengths)
+    places += np.arange(len(places))
+    return places
 
 
 def cut_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:

@@ -36,50 +36,56 @@ _KINDS = bytes(_kind(bytes([byte])) for byte in range(256))
 
 @dataclass
 class PretokenTable:
-    """An open-addressing hash table from a piece's 128-bit digest to its length in tokens and their ids."""
+    """An open-addressing hash table from a piece's 128-bit digest to its length in tokens and their ids.
 
+    Only ``slots`` is sparse: it holds entry numbers, or -1. An entry's ids lie between two of the ``bounds``.
+    """
+
+    slots: np.ndarray
     digests: np.ndarray
-    lengths: np.ndarray
-    starts: np.ndarray
+    bounds: np.ndarray
     ids: np.ndarray
     entries: int = 0
-    ids_used: int = 0
 
     @classmethod
-    def with_capacity(cls, entries: int) -> "PretokenTable":
-        """An empty table. A free slot has length -1, and at least half the slots stay free."""
-        slots = 2 * max(entries, 1)
-        ids = np.zeros(_IDS_PER_ENTRY * entries, np.int32)
-        return cls(np.zeros((slots, 2), np.uint64), np.full(slots, -1, np.int32), np.zeros(slots, np.int32), ids)
-
-    def slots_of(self, digests: np.ndarray) -> np.ndarray:
-        """For each digest the slot that holds it, or else the free slot where it would go."""
-        slots = (digests[:, 0] % len(self.lengths)).astype(np.intp)
-        probing = np.arange(len(digests))
-        while probing.size:
-            at = slots[probing]
-            differs = self.digests.take(at, axis=0) != digests.take(probing, axis=0)
-            probing = probing[(self.lengths[at] >= 0) & (differs[:, 0] | differs[:, 1])]
-            slots[probing] = (slots[probing] + 1) % len(self.lengths)
-        return slots
+    def with_capacity(cls, entries: int, id_type: np.dtype = np.int32) -> "PretokenTable":
+        """An empty table, at least half of whose slots stay free."""
+        slots, ids = np.full(2 * max(entries, 1), -1, np.int32), np.zeros(_IDS_PER_ENTRY * entries, id_type)
+        return cls(slots, np.zeros((entries, 2), np.uint64), np.zeros(entries + 1, np.int32), ids)
+
+    def find(self, digests: np.ndarray) -> np.ndarray:
+        """Each digest's entry number, or -1."""
+        return self.slots[self._slots_of(digests)]
 
     def add(self, digests: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Store new, distinct pieces, or the first of them that fit. A full table is emptied to make room."""
-        capacity = len(self.lengths) // 2
-        if self.entries + len(digests) > capacity or self.ids_used + len(ids) > len(self.ids):
-            self.lengths.fill(-1)
-            self.entries = self.ids_used = 0
-        bounds = bounds_of(lengths)
-        fitting = min(capacity, int(np.searchsorted(bounds, len(self.ids), "right")) - 1)
-        waiting = np.arange(fitting)
-        while waiting.size:
-            slots, winners = np.unique(self.slots_of(digests[waiting]), return_index=True)
-            placed, waiting = waiting[winners], np.delete(waiting, winners)
-            self.digests[slots], self.lengths[slots] = digests[placed], lengths[placed]
-            self.starts[slots] = self.ids_used + bounds[placed]
-        self.ids[self.ids_used : self.ids_used + bounds[fitting]] = ids[: bounds[fitting]]
+        if self.entries + len(digests) > len(self.digests) or self.bounds[self.entries] + len(ids) > len(self.ids):
+            self.slots.fill(-1)
+            self.entries = 0
+        first, used = self.entries, int(self.bounds[self.entries])
+        ends = used + np.cumsum(lengths)
+        fitting = min(len(self.digests), int(np.searchsorted(ends, len(self.ids), "right")))
         self.entries += fitting
-        self.ids_used += int(bounds[fitting])
+        self.digests[first : self.entries] = digests[:fitting]
+        self.bounds[first + 1 : self.entries + 1] = ends[:fitting]
+        self.ids[used : self.bounds[self.entries]] = ids[: self.bounds[self.entries] - used]
+        waiting = np.arange(first, self.entries)
+        while waiting.size:
+            slots = self._slots_of(self.digests[waiting])
+            self.slots[slots] = waiting
+            waiting = waiting[self.slots[slots] != waiting]
+
+    def _slots_of(self, digests: np.ndarray) -> np.ndarray:
+        """For each digest the slot that leads to it, or else the free slot where it would go."""
+        slots = (digests[:, 0] % len(self.slots)).astype(np.intp)
+        probing = np.arange(len(digests))
+        while probing.size:
+            entries = self.slots[slots[probing]]
+            probing, entries = probing[entries >= 0], entries[entries >= 0]
+            differs = self.digests.take(entries, axis=0) != digests.take(probing, axis=0)
+            probing = probing[differs[:, 0] | differs[:, 1]]
+            slots[probing] = (slots[probing] + 1) % len(self.slots)
+        return slots
 
 
 class LookupEncoder:
@@ -88,7 +94,7 @@ class LookupEncoder:
     def __init__(self, tokenizer: tokenizers.Tokenizer, frequent: PretokenTable, cache_entries: int):
         self._tokenizer = tokenizer
         self._frequent = frequent
-        self._cache = PretokenTable.with_capacity(cache_entries)
+        self._cache = PretokenTable.with_capacity(cache_entries, frequent.ids.dtype)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -110,12 +116,11 @@ class LookupEncoder:
         starts, lengths = np.empty((2, len(pieces)), np.int64)
         missing, order, ids = np.arange(len(pieces)), [], []
         for table in (self._frequent, self._cache):
-            slots = table.slots_of(digests[missing])
-            known = table.lengths[slots] >= 0
-            found, slots, missing = missing[known], slots[known], missing[~known]
-            lengths[found] = table.lengths[slots]
+            entries = table.find(digests[missing])
+            found, entries, missing = missing[entries >= 0], entries[entries >= 0], missing[entries < 0]
+            lengths[found] = table.bounds[entries + 1] - table.bounds[entries]
             order.append(found)
-            ids.append(table.ids[ranges(table.starts[slots], lengths[found])])
+            ids.append(table.ids[ranges(table.bounds[entries], lengths[found])])
         new_ids, lengths[missing] = _encode_pieces(self._tokenizer, pieces[missing])
         self._cache.add(digests[missing], new_ids, lengths[missing])
         order = np.concatenate([*order, missing])
@@ -145,7 +150,7 @@ def frequent_table(tokenizer: tokenizers.Tokenizer, texts: pa.Array, entries: in
     counts = np.bincount(pieces.codes)
     commonest = np.argsort(-counts, kind="stable")[: min(entries, np.count_nonzero(counts > 1))]
     frequent = pieces.distinct.take(commonest).to_pylist()
-    table = PretokenTable.with_capacity(len(frequent))
+    table = PretokenTable.with_capacity(len(frequent), np.min_scalar_type(max(tokenizer.get_vocab().values())))
     table.add(_digests(frequent), *_encode_pieces(tokenizer, frequent))
     return table
 

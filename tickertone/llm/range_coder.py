@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 
-from tickertone.llm.batches import bounds_of, ranges
+from tickertone.llm.batches import bounds_of
 
 MAX_VOCABULARY = 1 << 19
 
@@ -125,7 +125,8 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray
     for _ in range(2):
         shift_out(np.arange(lanes))
 
-    words = written[ranges(np.zeros(lanes, np.int64), lane_words) * lanes + np.repeat(np.arange(lanes), lane_words)]
+    by_lane = written[: lane_words.max() * lanes].reshape(-1, lanes).T
+    words = by_lane[np.arange(by_lane.shape[1]) < lane_words[:, None]]
     # A word's 33rd bit is a carry into the word before it. A lane's first word never has one.
     while (carries := words >> 32).any():
         words &= 0xFFFFFFFF
@@ -154,7 +155,7 @@ def decode_ids(words: np.ndarray, lane_words: np.ndarray, count: int, vocabulary
         width[narrow] <<= 32
         cursor[narrow] += 1
         model.learn(step_ids)
-    return by_step.T.ravel()[:count]
+    return np.ascontiguousarray(by_step.T, "<u4").ravel()[:count]
 
 
 def _shape(count: int) -> tuple[int, int]:

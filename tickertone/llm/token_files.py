@@ -60,7 +60,7 @@ def write_token_files(
     tokenizer: SharedTokenizer,
     *,
     end_id: int,
-    block_ids: int = 1 << 22,
+    block_ids: int = 1 << 21,
     blocks_per_file: int = 8,
 ) -> None:
     """Tokenise every document, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
@@ -72,21 +72,24 @@ def write_token_files(
     if end_id < 0 or vocabulary > MAX_VOCABULARY:
         raise ValueError(f"Ids must lie from 0 to {MAX_VOCABULARY - 1}")
 
-    def frame_of(pending: list[Block]) -> pa.RecordBatch:
-        return pa.record_batch({"frame": [pack_block(Block(*map(np.concatenate, zip(*pending))), vocabulary)]})
+    def close_block(pending: list[Block]) -> pa.RecordBatch:
+        block = Block(*map(np.concatenate, zip(*pending)))
+        # The coder's buffers take the place of what tokenising has left behind.
+        pending.clear()
+        pa.default_memory_pool().release_unused()
+        return pa.record_batch({"frame": [pack_block(block, vocabulary)]})
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
             for rows in text_slices(batch["text"], min(TEXT_BYTES_PER_STEP, block_ids)):
                 ids, lengths = tokenizer.encoder().encode(batch["text"][rows])
-                ended = np.insert(ids, np.cumsum(lengths), end_id)
-                pending.append(Block(batch["doc_id"][rows].to_numpy().copy(), lengths + 1, ended))
+                ids = np.insert(ids.astype(np.min_scalar_type(vocabulary)), np.cumsum(lengths), end_id)
+                pending.append(Block(batch["doc_id"][rows].to_numpy().copy(), lengths + 1, ids))
                 if sum(len(part.ids) for part in pending) >= block_ids:
-                    yield frame_of(pending)
-                    pending = []
+                    yield close_block(pending)
         if pending:
-            yield frame_of(pending)
+            yield close_block(pending)
 
     in_order = texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write_frames(in_order.mapInArrow(compress, "frame binary"), path, "tokens-{:08d}.bin", blocks_per_file)
@@ -137,7 +140,7 @@ def unpack_blocks(file: bytes) -> Iterator[Block]:
         numbers = np.frombuffer(zlib.decompress(body[: header.directory_bytes]), "<i8")
         id_steps, lengths, lane_words = np.split(numbers, [header.documents, 2 * header.documents])
         words = np.frombuffer(body[header.directory_bytes :], "<u4")
-        ids = decode_ids(words, lane_words, header.id_count, header.vocabulary).astype("<u4")
+        ids = decode_ids(words, lane_words, header.id_count, header.vocabulary)
         if zlib.crc32(ids) != header.ids_crc:
             raise ValueError("A token block does not decode to the ids that were written")
         yield Block(np.cumsum(id_steps), lengths, ids)
