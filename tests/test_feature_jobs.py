@@ -1,13 +1,19 @@
+from unittest.mock import patch
+
 import pytest
 
-from tests.builders import archive, bars, hits, hour, land, prices
+from tests.builders import archive, bars, column, hits, hour, land, prices
 from tests.compare import assert_same_rows, run_sql
 from tests.failures import stopped_before_commit
 from tickertone.config import FeatureSettings, LabelRules, Period
+from tickertone.operators.hourly import ticker_hours
+from tickertone.operators.revisions import TouchedHours
 from tickertone.plans.collection import collect, open_archive, seed_archive
 from tickertone.plans.features import build_features, feature_table, refresh_features
 from tickertone.queries import sql_for
 from tickertone.queries.features import refresh_features_after_collection
+from tickertone.sources.hour_store import HourStore
+from tickertone.streaming.posts import upsert_archive
 
 
 def hourly_posts(ticker, offsets):
@@ -59,6 +65,38 @@ def test_refreshes_insert_change_and_delete_signals_and_survive_a_stop(spark, tm
     assert features.location.current() == settled
 
 
+def test_only_changes_beyond_the_recent_hours_read_the_past(spark, tmp_path):
+    def hours_at(*offsets):
+        return ticker_hours(spark.createDataFrame(archive(*hourly_posts("$AAA", offsets))), median=False)
+
+    def update(fresh, touched):
+        with patch.object(store.hours, "read", wraps=store.hours.read) as read:
+            series = store.update(hours_at(*fresh), TouchedHours.of(hours_at(*touched)), lead_in_rows=2)
+        return column(series, "ts", "ts"), read.called
+
+    store, weekly = HourStore(spark, str(tmp_path)), list(range(0, 1680, 168))
+    store.replace(hours_at(*weekly[:8]))
+    update(weekly[8:9], weekly[8:9])
+    assert update(weekly[9:], weekly[9:]) == (list(map(hour, weekly[5:])), False)
+    assert update([1], [1]) == (sorted(map(hour, [*weekly, 1])), True)
+    assert update([], weekly[9:]) == (sorted(map(hour, [*weekly[:9], 1])), True)
+
+
+def test_a_streamed_archive_takes_collections_and_incremental_refreshes(spark, tmp_path, data_dir):
+    archive_path, output_dir = str(tmp_path / "stream" / "archive"), str(tmp_path / "dataset")
+    posts = archive(*hourly_posts("$AAA", range(30)))
+    upsert_archive(spark, land(tmp_path / "in", posts.slice(0, 26)), str(tmp_path / "stream")).awaitTermination()
+    refresh_features(spark, archive_path, output_dir)
+    upsert_archive(spark, land(tmp_path / "in", posts.slice(26)), str(tmp_path / "stream")).awaitTermination()
+    landed, delivered = hits({"created_at": hour(48).isoformat()}), bars({"local_start": hour(48)})
+    assert collect(spark, land(tmp_path / "hits", landed), land(tmp_path / "bars", delivered), archive_path) == 31
+    stored = refresh_features(spark, archive_path, output_dir)
+    collected = open_archive(spark, archive_path).read().toArrow()
+    expected = run_sql(data_dir, sql_for("build_feature_dataset"), post_archive=collected)
+    assert_same_rows(stored.select(*expected.column_names), expected)
+    assert feature_table(spark, output_dir).location.current()["changes"]
+
+
 def test_settings_shape_the_table_and_reports_come_with_it(spark, tmp_path):
     path = land(tmp_path / "archive", archive(*hourly_posts("$AAA", range(60))))
     settings = FeatureSettings(Period(hour(1), hour(5)), LabelRules(threshold=0.02))

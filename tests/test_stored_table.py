@@ -34,11 +34,11 @@ def test_upserts_replace_insert_and_withdraw_by_key(spark, tmp_path, rows):
 
 
 def test_piled_up_upserts_are_compacted_without_changing_rows_or_notes(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path), ["row_id"], compact_after=2)
+    table = StoredTable(spark, str(tmp_path), ["row_id"], compact_after=3)
     table.upsert(rows({"text": "a"}, {"text": "b"}), first=True)
     table.upsert(rows({"text": "x"}))
     table.upsert(rows({"text": "c"}), second=True)
-    assert table.location.current()["changes"] == []
+    assert table.location.current()["changes"] == {}
     assert column(table.read(), "text", "row_id") == ["c", "b"]
     assert table.notes() == {"first": True, "second": True}
 
@@ -52,6 +52,32 @@ def test_reading_can_be_limited_to_days(spark, tmp_path, rows):
     assert table.read([]).count() == 0
 
 
+def test_a_one_day_batch_opens_compares_and_rewrites_only_its_partition(spark, tmp_path, rows):
+    def files_on(offset):
+        return set(table.read([(hour(offset).date() - date(1970, 1, 1)).days]).inputFiles())
+
+    table = StoredTable(spark, str(tmp_path), ["row_id"], compact_after=3)
+    table.replace(rows({}, {"ts": hour(-2400)}, {"ts": hour(2400)}))
+    untouched = files_on(-2400) | files_on(2400)
+    assert len(untouched) == 2 and not untouched & files_on(0)
+    table.upsert(rows({"text": "second"}))
+    assert len(files_on(0)) == 2
+    later = table.read(from_day=(hour(2000).date() - date(1970, 1, 1)).days)
+    assert "Join" not in later._jdf.queryExecution().optimizedPlan().toString() and later.count() == 1
+    table.upsert(rows({"text": "third"}))
+    assert len(files_on(0)) == 1 and files_on(-2400) | files_on(2400) == untouched
+    assert column(table.read(), "text", "row_id") == ["third", "post", "post"]
+
+
+@pytest.mark.parametrize("appends", [9, pytest.param(200, marks=pytest.mark.slow)])
+def test_appends_leave_a_bounded_number_of_live_folders(spark, tmp_path, rows, appends):
+    table = StoredTable(spark, str(tmp_path), ["row_id"], compact_after=4)
+    for row_id in range(appends):
+        table.append(rows({"row_id": row_id}))
+        assert len(table.location.current()["settled"]) < 4
+    assert column(table.read(), "row_id", "row_id") == list(range(appends))
+
+
 def test_a_failed_write_leaves_the_old_rows_and_notes(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path))
     table.replace(rows({}), step=1)

@@ -12,6 +12,7 @@ from tickertone.functions.sentiment import is_negative, is_positive
 from tickertone.functions.times import utc_literal
 from tickertone.operators.joins import as_lookup
 from tickertone.operators.quantiles import MEDIAN, exact_quantiles
+from tickertone.runtime import materialize
 from tickertone.schemas import HOUR_KEY, HOUR_VALUES, MARKET_VALUES, POST_COUNTS, PRICES
 
 # Above about this many posts, an hour's median is no longer computed inside one task.
@@ -59,7 +60,7 @@ def ticker_hours(
     posts = valid_posts(archive, period)
     if not median:
         return _aggregate(posts, F.lit(None).cast("double"))
-    viral = _viral_hours(archive, viral_posts)
+    viral = materialize(_viral_hours(archive.where(in_period(period)), viral_posts))
     if viral.isEmpty():
         return _aggregate(posts, F.median("sentiment"))
 

@@ -16,6 +16,9 @@ from tickertone.operators.series import latest_first
 from tickertone.runtime import materialize
 from tickertone.schemas import HOUR_KEY
 
+# A day number after every date.
+_NEVER = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Tails:
@@ -23,6 +26,14 @@ class Tails:
 
     starts: DataFrame
     size: int
+    first_day: int
+
+    @classmethod
+    def of(cls, starts: DataFrame) -> "Tails":
+        """The tails that begin at each ticker's earliest ``_since``."""
+        starts = materialize(starts.groupBy("ticker").agg(F.min("_since").alias("_since")))
+        first_day = F.coalesce(day_number(F.min("_since")), F.lit(_NEVER))
+        return cls(starts, *starts.agg(F.count("*"), first_day).first())
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in a tail."""
@@ -36,8 +47,7 @@ class Tails:
     def from_last_market_hour(self, hours: DataFrame) -> "Tails":
         """Extend each tail back to the last market hour before it, where the affected price moves start."""
         earlier = self._before(hours).where(is_market_hour("ts")).groupBy("ticker").agg(F.max("ts").alias("_since"))
-        extended = materialize(stack([self.starts, earlier]).groupBy("ticker").agg(F.min("_since").alias("_since")))
-        return Tails(extended, extended.count())
+        return Tails.of(stack([self.starts, earlier]))
 
     def _before(self, rows: DataFrame) -> DataFrame:
         return self._with_start(rows).where(F.col("ts") < F.col("_since"))
@@ -67,5 +77,4 @@ class TouchedHours:
 
     def tails(self) -> Tails:
         """Each touched ticker's series from its first touched hour on."""
-        starts = materialize(self.keys.groupBy("ticker").agg(F.min("ts").alias("_since")))
-        return Tails(starts, starts.count())
+        return Tails.of(self.keys.withColumnRenamed("ts", "_since"))

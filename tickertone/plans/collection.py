@@ -29,6 +29,17 @@ def open_archive(spark: SparkSession, archive_path: str) -> StoredTable:
     return StoredTable(spark, archive_path, POST_KEY)
 
 
+def as_archived(rows: DataFrame, revision: int, run_id: int | None = None) -> DataFrame:
+    """Rows of ``POST_ARCHIVE`` with the two columns that the stored archive adds."""
+    return rows.withColumns({"run_id": F.lit(run_id).cast("long"), "revision": F.lit(revision)})
+
+
+def next_revision(notes: dict, highest_row_id: int | None) -> dict:
+    """The notes of an archive after a write whose rows reach up to ``highest_row_id``."""
+    known_ids = [row_id for row_id in (notes.get("last_row_id"), highest_row_id) if row_id is not None]
+    return {"revision": notes.get("revision", 0) + 1, "last_row_id": max(known_ids, default=None)}
+
+
 def seed_archive(spark: SparkSession, seed_path: str, archive_path: str) -> None:
     """Start the archive from an older file, keeping the last version of each post.
 
@@ -124,7 +135,7 @@ def _read_seed(spark: SparkSession, seed_path: str) -> tuple[DataFrame, dict]:
     """An older file's rows as revision 0, and the notes of an archive that starts from them."""
     seed = read_input(spark, seed_path, POST_ARCHIVE, missing_ok=True)
     notes = {"seed_path": seed_path, "revision": 1, "last_row_id": seed.agg(F.max("row_id")).first()[0]}
-    return seed.withColumns({"run_id": F.lit(None).cast("long"), "revision": F.lit(0)}), notes
+    return as_archived(seed, 0), notes
 
 
 def _new_rows(hits: DataFrame, bars: DataFrame, notes: dict, run_id: int | None = None) -> tuple[DataFrame, dict]:
@@ -133,14 +144,13 @@ def _new_rows(hits: DataFrame, bars: DataFrame, notes: dict, run_id: int | None
     Row ids are hit ids, moved up if needed so that new rows come after all stored ones.
     """
     first_hit, last_hit = hits.agg(F.min("hit_id"), F.max("hit_id")).first()
-    shift, revision = id_shift(first_hit, after=notes.get("last_row_id")), notes.get("revision", 0) + 1
-    rows = posts_with_market_context(clean_posts(hits), hourly_bars(bars)).select(
-        (F.col("hit_id") + shift).alias("row_id"),
-        *POST_COLUMNS,
-        F.lit(run_id).cast("long").alias("run_id"),
-        F.lit(revision).alias("revision"),
-    )
-    return rows, {"revision": revision, "last_row_id": last_hit + shift}
+    shift = id_shift(first_hit, after=notes.get("last_row_id"))
+    notes = next_revision(notes, last_hit + shift)
+    # The posts are used twice, for their hours and as rows, but parsed only once.
+    posts = materialize(clean_posts(hits).select("hit_id", *POST_KEY, "sentiment"))
+    row_id = (F.col("hit_id") + shift).alias("row_id")
+    rows = posts_with_market_context(posts, hourly_bars(bars)).select(row_id, *POST_COLUMNS)
+    return as_archived(rows, notes["revision"], run_id), notes
 
 
 def _without_repeats(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From the post archive to the validated, stored feature table.
 
-The output folder holds the tables ``ticker_hours`` and ``features``, and CSV ``reports``.
+The output folder holds the tables of an :class:`HourStore`, the table ``features``, and CSV ``reports``.
 """
 
 import logging
@@ -22,6 +22,7 @@ from tickertone.reports.quality import validate_hours, validate_signals
 from tickertone.reports.signals import feature_correlations, returns_and_horizons, target_balance
 from tickertone.runtime import materialize, run_concurrently
 from tickertone.schemas import HOUR_KEY, POST_ARCHIVE
+from tickertone.sources.hour_store import HourStore
 from tickertone.sources.stored_table import StoredTable
 from tickertone.sources.tables import notes_of, read_input
 
@@ -56,8 +57,8 @@ def build_features(
     features, source = feature_table(spark, output_dir), _source_notes(archive_path, revision, settings)
     run_concurrently(
         spark,
-        lambda: features.replace(_encoded(signals, vocabulary), **source),
-        lambda: _hours_table(spark, output_dir).replace(hours, **source),
+        lambda: _replace_signals(features, signals, vocabulary, source),
+        lambda: HourStore(spark, output_dir).replace(hours, **source),
         lambda: write_reports(spark, f"{output_dir}/reports", reports),
     )
     return features.read()
@@ -72,10 +73,10 @@ def refresh_features(
     again, and only the signals they can reach are redone. Tables that were built from another archive or
     with other settings are rebuilt in full.
     """
-    hours, features = _hours_table(spark, output_dir), feature_table(spark, output_dir)
+    store, features = HourStore(spark, output_dir), feature_table(spark, output_dir)
     archive_state = notes_of(spark, archive_path)
     same_archive = (archive_path, archive_state.get("seed_path"))
-    stored_states = hours.notes(), features.notes()
+    stored_states = store.hours.notes(), features.notes()
     continuable = all(
         notes.get("settings") == repr(settings) and notes["archive_path"] in same_archive for notes in stored_states
     )
@@ -87,29 +88,49 @@ def refresh_features(
 
     archive = open_archive(spark, archive_path)
     source = _source_notes(archive_path, archive_state["revision"], settings)
-    touched = TouchedHours.of(archive.read().where(F.col("revision") > seen_revision))
+    touched = TouchedHours.of(archive.read(only=lambda rows: rows.where(F.col("revision") > seen_revision)))
     log.info("Refreshing %d ticker-hours", touched.size)
-    hours.upsert(ticker_hours(archive.read(touched.days, touched.select), settings.period), touched.keys, **source)
+    fresh = ticker_hours(archive.read(touched.days, touched.select), settings.period)
+    memory = history_memory(settings.rolling_rows)
+    hours = store.update(fresh, touched, memory, **source)
 
-    current_hours = hours.read()
-    tails = touched.tails().from_last_market_hour(current_hours)
-    context = tails.with_lead_in(current_hours, history_memory(settings.rolling_rows))
-    rebuilt = materialize(tails.select(signal_features(context, settings)))
+    tails = touched.tails().from_last_market_hour(hours)
+    rebuilt = materialize(tails.select(signal_features(tails.with_lead_in(hours, memory), settings)))
     validate_signals(rebuilt)
-    _swap_signals(features, features.read(only=tails.select), rebuilt, source)
+    _swap_signals(features, features.read(only=tails.select, from_day=tails.first_day), rebuilt, source)
     return features.read()
 
 
+def _replace_signals(features: StoredTable, signals: DataFrame, vocabulary: Numbered, notes: dict) -> None:
+    """Store the signals, and with them the vocabulary that they are encoded by."""
+    folder = features.location.new_folder()
+    vocabulary.rows.write.parquet(features.location.path(folder))
+    features.replace(_encoded(signals, vocabulary), vocabulary=folder, tickers=vocabulary.size, **notes)
+
+
 def _swap_signals(features: StoredTable, superseded: DataFrame, rebuilt: DataFrame, notes: dict) -> None:
     """Put ``rebuilt`` in place of ``superseded``. If that changes the set of tickers, all rows are encoded anew."""
-    stored = features.read()
-    signals = stack([without_keys(stored, superseded, HOUR_KEY).select(*rebuilt.columns), rebuilt])
-    vocabulary = ticker_vocabulary(signals)
-    encodings = vocabulary.rows.withColumn("indicator_count", F.lit(vocabulary.size))
-    if stored.select(*encodings.columns).distinct().subtract(encodings).isEmpty():
+    stored = features.notes()
+    vocabulary = Numbered(features.spark.read.parquet(features.location.path(stored["vocabulary"])), stored["tickers"])
+
+    def others() -> DataFrame:
+        return without_keys(features.read(), superseded, HOUR_KEY)
+
+    all_stay = _covers_tickers(rebuilt, superseded) or _covers_tickers(others(), _lacking(superseded, rebuilt))
+    if all_stay and _covers_tickers(vocabulary.rows, rebuilt):
         features.upsert(_encoded(rebuilt, vocabulary), superseded, **notes)
     else:
-        features.replace(_encoded(signals, vocabulary), **notes)
+        signals = stack([others().select(*rebuilt.columns), rebuilt])
+        _replace_signals(features, signals, ticker_vocabulary(signals), notes)
+
+
+def _lacking(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The tickers of ``rows`` that ``others`` do not have."""
+    return rows.select("ticker").subtract(others.select("ticker"))
+
+
+def _covers_tickers(rows: DataFrame, wanted: DataFrame) -> bool:
+    return _lacking(wanted, rows).isEmpty()
 
 
 def _encoded(signals: DataFrame, vocabulary: Numbered) -> DataFrame:
@@ -121,9 +142,5 @@ def _encoded(signals: DataFrame, vocabulary: Numbered) -> DataFrame:
     )
 
 
-def _hours_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/ticker_hours", HOUR_KEY)
-
-
 def _source_notes(archive_path: str, revision: int, settings: FeatureSettings) -> dict:
     return {"archive_path": archive_path, "archive_revision": revision, "settings": repr(settings)}

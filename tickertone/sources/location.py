@@ -35,14 +35,29 @@ class Location:
 
         A root that holds other files is refused, since the first record would hide them from readers.
         """
-        files, root = self._files(), self._hadoop_path(self.root)
-        names = [entry.getPath().getName() for entry in files.listStatus(root)] if files.exists(root) else []
-        if any(name != "data" and not name.startswith(("_", ".")) for name in names):
+        if set(self.visible_names()) - {"data"}:
             raise ValueError(f"{self.root} already holds other files; choose a new or empty folder")
-        name = f"data/{uuid.uuid4().hex}"
+        return self.own_folder("data")
+
+    def own_folder(self, parent: str) -> str:
+        """The name of an unused folder under ``parent``, which this process may discard again."""
+        name = f"{parent}/{uuid.uuid4().hex}"
         _own_folders.add(self.path(name))
         return name
 
+    def visible_names(self, folder: str = "") -> list[str]:
+        """What a folder of the location holds, but for the names that Spark's readers skip."""
+        files, path = self._files(), self._hadoop_path(self.path(folder))
+        names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file an unused name within the location."""
+        files, target = self._files(), self._hadoop_path(self.path(new_name))
+        files.mkdirs(target.getParent())
+        if files.exists(target) or not files.rename(self._hadoop_path(self.path(name)), target):
+            raise RuntimeError(f"Another job wrote to {self.root} in the meantime")
+
     def discard_if_own(self, name: str) -> None:
         """Remove a superseded folder if this process made it. Older ones are left to retention rules."""
         folder = self.path(name)
@@ -65,15 +80,13 @@ class Location:
     def commit(self, record: dict, after: dict | None) -> None:
         """Make ``record`` current. ``after`` is the record it was based on; it must still be the latest."""
         version = after["version"] + 1 if after else 1
-        files, target = self._files(), self._hadoop_path(self.path(f"_commits/{version:010d}.json"))
-        draft = self._hadoop_path(self.path(f"_commits/draft-{uuid.uuid4().hex}"))
-        stream = files.create(draft, False)
+        draft = f"_commits/draft-{uuid.uuid4().hex}"
+        stream = self._files().create(self._hadoop_path(self.path(draft)), False)
         try:
             stream.write(json.dumps(record | {"version": version}).encode())
         finally:
             stream.close()
-        if files.exists(target) or not files.rename(draft, target):
-            raise RuntimeError(f"Another job wrote to {self.root} in the meantime")
+        self.move(draft, f"_commits/{version:010d}.json")
 
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)

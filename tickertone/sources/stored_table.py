@@ -1,8 +1,9 @@
 """Parquet tables that jobs replace, append to and upsert into, each step all or nothing."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,21 +15,25 @@ from tickertone.sources.location import Location
 
 TABLE_KIND = "table"
 
-# Keeps or drops rows by their key and ``ts`` alone.
+# Keeps or drops rows, and never keeps an older version of a key without the newer ones.
 KeyFilter = Callable[[DataFrame], DataFrame]
+# Written folders, each with those of its periods that still count.
+Folders = dict[str, list[int]]
 
-# Reading slows down as upserts pile up, so after this many they are folded into the table.
-COMPACT_AFTER = 64
+PERIOD_DAYS = 32
+# Reading slows down as writes pile up, so a period that lies in this many folders is rewritten into one.
+COMPACT_AFTER = 16
 
 _BOOKKEEPING = struct(_day=INT, _change_no=LONG, _withdrawn=BOOLEAN)
+_PERIOD_PREFIX = "period="
 
 
 class StoredTable:
     """A table at a :class:`Location`.
 
-    An upsert writes only the changed rows; reading lays them over the older ones by ``key``. Keyed
-    tables with a ``ts`` column are stored in date order, so that a reader can skip the dates it does not
-    need; the key must determine ``ts``.
+    A table with a ``key`` and a ``ts`` column, which the key must determine, is partitioned into periods of
+    ``PERIOD_DAYS`` and sorted by date within them; any other has a single period. An upsert writes only the
+    changed rows. Reading opens only the periods asked for, and compares keys only in those with changes.
 
     Every write takes ``notes``, such as the last run or batch it contains. They are committed with the
     rows, which is what lets a job resume exactly where it stopped.
@@ -48,41 +53,38 @@ class StoredTable:
         """The latest value of every note."""
         return self._state()["notes"]
 
-    def read(self, days: Sequence[int] | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
-        """The current rows, optionally just those whose ``ts`` has one of the day numbers and that pass ``only``.
+    def read(
+        self, days: Sequence[int] | None = None, only: KeyFilter = lambda rows: rows, from_day: int | None = None
+    ) -> DataFrame:
+        """The current rows, optionally just those on certain day numbers or ``from_day`` on, and that pass ``only``.
 
-        Both conditions apply before upserts are resolved, so rows that are not wanted are never shuffled.
+        The conditions apply before upserts are resolved, so rows that are not wanted are never shuffled.
         """
         state = self._state()
-        if state["schema"] is None:
-            raise FileNotFoundError(f"No table is stored at {self.location.root}")
-        schema = StructType.fromJson(state["schema"])
-        rows = only(self._scan(state["settled"], schema, days))
-        if state["changes"]:
-            changes = only(self._scan(state["changes"], schema, days))
-            rows = stack([without_keys(rows, changes, state["key"]), _net_effect(changes, state)])
-        return rows.select(*schema.names)
+        periods, wanted = set(_folder_counts(state["settled"] | state["changes"])), F.lit(True)
+        if days is not None:
+            periods &= {day // PERIOD_DAYS for day in days}
+            wanted &= F.expr(f"_day IN ({', '.join(map(str, days))})" if days else "false")
+        if from_day is not None:
+            periods = {period for period in periods if period >= from_day // PERIOD_DAYS}
+            wanted &= F.col("_day") >= from_day
+        return self._resolved(state, periods, lambda rows: only(rows.where(wanted)))
 
     def count(self) -> int:
-        """The number of rows. Keys are compared only on days with changes; the rest is just counted."""
-        state = self._state()
-        if not state["changes"] or "ts" not in state["key"]:
-            return self.read().count()
-        schema = StructType.fromJson(state["schema"])
-        days = [day for (day,) in self._scan(state["changes"], schema).select("_day").distinct().collect()]
-        elsewhere = self._scan(state["settled"], schema).where(~_on_days(days))
-        return elsewhere.count() + self.read(days).count()
+        """The number of rows."""
+        return self.read().count()
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
         state = self._state()
-        self._commit(state, notes, schema=rows.schema.jsonValue(), settled=[self._write(state, rows)], changes=[])
+        self._commit(state, notes, schema=rows.schema.jsonValue(), settled=self._write(state, rows), changes={})
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows whose keys, if the table has any, have never been in it."""
         state = self._state()
         schema = _same_schema(state, rows)
-        self._commit(state, notes, schema=schema, settled=[*state["settled"], self._write(state, rows)])
+        self._commit(state, notes, schema=schema, settled=state["settled"] | self._write(state, rows))
+        self.compact(self._compact_after)
 
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, **notes) -> None:
         """Remove the keys of ``withdrawn``, then insert or replace ``rows``, which have one row per key."""
@@ -99,24 +101,37 @@ class StoredTable:
             identity = [name for name in rows.columns if name in (*state["key"], "ts")]
             removals = withdrawn.select(*identity).withColumns({"_change_no": change_no, "_withdrawn": F.lit(True)})
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folders = [*state["changes"], self._write(state, changes)]
-        self._commit(state, notes, schema=schema, changes=folders)
-        if len(folders) >= self._compact_after:
-            self.compact()
+        self._commit(state, notes, schema=schema, changes=state["changes"] | self._write(state, changes))
+        self.compact(self._compact_after)
 
     def annotate(self, **notes) -> None:
         """Commit notes and leave the rows untouched."""
         self._commit(self._state(), notes)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder with the same rows."""
-        rows, key = self.read(), self._state()["key"]
-        if "ts" in rows.columns:
-            rows = rows.repartitionByRange("ts", F.xxhash64(*(key or rows.columns)))
-        self.replace(rows)
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite the periods that lie in at least ``min_folders`` folders. The others are not touched."""
+        state = self._state()
+        counts = _folder_counts(state["settled"] | state["changes"])
+        if due := {period for period, folders in counts.items() if folders >= min_folders}:
+            rewritten, rest = self._write(state, self._resolved(state, due)), counts.keys() - due
+            settled, changes = _within(state["settled"], rest), _within(state["changes"], rest)
+            self._commit(state, {}, settled=settled | rewritten, changes=changes)
+
+    def _resolved(self, state: dict, periods: set[int], only: KeyFilter = lambda rows: rows) -> DataFrame:
+        if state["schema"] is None:
+            raise FileNotFoundError(f"No table is stored at {self.location.root}")
+        schema = StructType.fromJson(state["schema"])
+        upserts = _within(state["changes"], periods)
+        changed = set(_folder_counts(upserts))
+        rows = only(self._scan(_within(state["settled"], periods - changed), schema))
+        if upserts:
+            older, changes = (only(self._scan(part, schema)) for part in (_within(state["settled"], changed), upserts))
+            latest = _latest_changes(changes, state["key"]) if len(upserts) > 1 else changes
+            rows = stack([rows, without_keys(older, changes, state["key"]), latest.where(~F.col("_withdrawn"))])
+        return rows.select(*schema.names)
 
     def _state(self) -> dict:
-        blank = {"kind": TABLE_KIND, "version": 0, "schema": None, "key": [], "settled": [], "changes": [], "notes": {}}
+        blank = {"kind": TABLE_KIND, "version": 0, "schema": None, "key": [], "settled": {}, "changes": {}, "notes": {}}
         state = self.location.current() or blank
         if state["kind"] != TABLE_KIND:
             raise ValueError(f"{self.location.root} does not hold a table")
@@ -125,32 +140,39 @@ class StoredTable:
     def _commit(self, state: dict, notes: dict, **content) -> None:
         self.location.commit(state | content | {"notes": state["notes"] | notes}, after=state)
 
-    def _write(self, state: dict, rows: DataFrame) -> str:
-        if "ts" in rows.columns:
-            rows = rows.withColumn("_day", day_number(F.col("ts")))
-            rows = rows.sortWithinPartitions("_day") if state["key"] else rows
+    def _write(self, state: dict, rows: DataFrame) -> Folders:
         folder = self.location.new_folder()
-        rows.write.parquet(self.location.path(folder))
-        return folder
-
-    def _scan(self, folders: Sequence[str], schema: StructType, days: Sequence[int] | None = None) -> DataFrame:
+        if not state["key"] or "ts" not in rows.columns:
+            rows.write.parquet(self.location.path(f"{folder}/{_PERIOD_PREFIX}0"))
+            return {folder: [0]}
+        day = day_number(F.col("ts"))
+        dated = rows.withColumns({"_day": day, "period": F.floor(day / PERIOD_DAYS)})
+        # Rebalancing joins small periods into one task and splits large ones over many.
+        placed = dated.hint("rebalance", "period").sortWithinPartitions("period", "_day")
+        placed.write.partitionBy("period").parquet(self.location.path(folder))
+        periods = [int(name.removeprefix(_PERIOD_PREFIX)) for name in self.location.visible_names(folder)]
+        return {folder: periods} if periods else {}
+
+    def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
         stored_schema = StructType([*schema, *_BOOKKEEPING])
-        if not folders:
+        names = [f"{folder}/{_PERIOD_PREFIX}{period}" for folder, periods in folders.items() for period in periods]
+        if not names:
             return local_frame(self.spark, [], stored_schema)
-        rows = self.spark.read.schema(stored_schema).parquet(*map(self.location.path, folders))
-        return rows if days is None else rows.where(_on_days(days))
+        return self.spark.read.schema(stored_schema).parquet(*map(self.location.path, names))
+
+
+def _folder_counts(folders: Folders) -> Counter:
+    return Counter(period for periods in folders.values() for period in periods)
 
 
-def _on_days(days: Sequence[int]) -> Column:
-    return F.expr(f"_day IN ({', '.join(map(str, days))})" if days else "false")
+def _within(folders: Folders, wanted: set[int]) -> Folders:
+    return {folder: kept for folder, periods in folders.items() if (kept := sorted(wanted.intersection(periods)))}
 
 
-def _net_effect(changes: DataFrame, state: dict) -> DataFrame:
-    """The rows that the upserts leave behind. A key has at most two changes per upsert, so windows are small."""
-    if len(state["changes"]) > 1:
-        age = F.row_number().over(Window.partitionBy(*state["key"]).orderBy(F.col("_change_no").desc()))
-        changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-    return changes.where(~F.col("_withdrawn"))
+def _latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's last change. A key has at most two changes per upsert, so windows are small."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_change_no").desc()))
+    return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def _same_schema(state: dict, rows: DataFrame) -> dict:

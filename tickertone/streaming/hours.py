@@ -1,6 +1,6 @@
 """Streams that keep ticker-hour tables current as archive rows land.
 
-Each needs an output folder of its own. Besides its result it keeps ``ticker_hours`` there, and
+Each needs an output folder of its own. Besides its result it keeps an :class:`HourStore` there, and
 ``valid_posts`` without their texts, because an exact median needs all of an hour's values again.
 """
 
@@ -9,16 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.config import FeatureSettings, Period
+from tickertone.config import FeatureSettings
 from tickertone.operators.history import HISTORY_FEATURES, history_memory, with_history
 from tickertone.operators.hourly import ticker_hours, valid_posts
 from tickertone.operators.labels import label_signals
 from tickertone.operators.revisions import Tails, TouchedHours
 from tickertone.schemas import HOUR_KEY, POST_ARCHIVE
+from tickertone.sources.hour_store import HourStore
 from tickertone.sources.stored_table import StoredTable
 from tickertone.streaming.micro_batches import Pace, for_each_batch, lacks_batch, read_landing
 
-# Called with all current ticker-hours, the tails that a batch changed, and the batch's number.
+# Called with the ticker-hours within reach of a batch, the tails that it changed, and the batch's number.
 _Follower = Callable[[DataFrame, Tails, int], None]
 
 
@@ -30,7 +31,7 @@ def maintain_ticker_hours(
     settings: FeatureSettings = FeatureSettings(),
 ) -> StreamingQuery:
     """Keep the table ``ticker_hours`` current. A late row corrects its hour."""
-    return _follow_hours(spark, rows_dir, output_dir, pace, settings.period)
+    return _follow_hours(spark, rows_dir, output_dir, pace, settings)
 
 
 def maintain_history(
@@ -49,7 +50,7 @@ def maintain_history(
             revised = tails.select(with_history(context, settings.rolling_rows))
             history.upsert(revised.select(*HOUR_KEY, *HISTORY_FEATURES), batch_id=batch_id)
 
-    return _follow_hours(spark, rows_dir, output_dir, pace, settings.period, revise)
+    return _follow_hours(spark, rows_dir, output_dir, pace, settings, revise)
 
 
 def maintain_labels(
@@ -68,26 +69,31 @@ def maintain_labels(
     def revise(hours: DataFrame, tails: Tails, batch_id: int) -> None:
         if lacks_batch(labels, batch_id):
             reach = tails.from_last_market_hour(hours)
-            superseded = labels.read(only=reach.select) if labels.exists() else None
+            superseded = labels.read(only=reach.select, from_day=reach.first_day) if labels.exists() else None
             labels.upsert(label_signals(reach.select(hours), settings.labels), superseded, batch_id=batch_id)
 
-    return _follow_hours(spark, rows_dir, output_dir, pace, settings.period, revise)
+    return _follow_hours(spark, rows_dir, output_dir, pace, settings, revise)
 
 
 def _follow_hours(
-    spark: SparkSession, rows_dir: str, output_dir: str, pace: Pace, period: Period, follower: _Follower | None = None
+    spark: SparkSession,
+    rows_dir: str,
+    output_dir: str,
+    pace: Pace,
+    settings: FeatureSettings,
+    follower: _Follower | None = None,
 ) -> StreamingQuery:
-    posts = StoredTable(spark, f"{output_dir}/valid_posts", ["row_id"])
-    hours = StoredTable(spark, f"{output_dir}/ticker_hours", HOUR_KEY)
+    posts, store = StoredTable(spark, f"{output_dir}/valid_posts", ["row_id"]), HourStore(spark, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(posts, batch_id):
             posts.append(batch, batch_id=batch_id)
         touched = TouchedHours.of(batch)
-        if lacks_batch(hours, batch_id):
-            hours.upsert(ticker_hours(posts.read(touched.days, touched.select), period), batch_id=batch_id)
+        fresh = ticker_hours(posts.read(touched.days, touched.select), settings.period)
         if follower:
-            follower(hours.read(), touched.tails(), batch_id)
+            follower(store.update(fresh, touched, history_memory(settings.rolling_rows)), touched.tails(), batch_id)
+        else:
+            store.hours.upsert(fresh)
 
-    stream = valid_posts(read_landing(spark, rows_dir, POST_ARCHIVE, pace), period).drop("text", "post_count")
+    stream = valid_posts(read_landing(spark, rows_dir, POST_ARCHIVE, pace), settings.period).drop("text", "post_count")
     return for_each_batch(stream, output_dir, pace, apply)

@@ -8,6 +8,7 @@ from tickertone.operators.dedupe import keep_last
 from tickertone.operators.joins import stack
 from tickertone.operators.market_context import merge_posts_with_bars
 from tickertone.operators.revisions import TouchedHours
+from tickertone.plans.collection import as_archived, next_revision, open_archive
 from tickertone.schemas import HOUR_KEY, POST_ARCHIVE, POST_KEY, PRICE_BARS, SEARCH_HITS
 from tickertone.sources.landing import readable_hits, utc_bars
 from tickertone.sources.stored_table import StoredTable
@@ -27,14 +28,19 @@ def ingest_posts(spark: SparkSession, hits_dir: str, output_dir: str, pace: Pace
 
 
 def upsert_archive(spark: SparkSession, rows_dir: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep the table ``archive`` at the highest ``row_id`` of each post, in whatever order versions arrive."""
-    archive = StoredTable(spark, f"{output_dir}/archive", POST_KEY)
+    """Keep the table ``archive`` at the highest ``row_id`` of each post, in whatever order versions arrive.
+
+    It is the archive of the batch jobs: a collection can go on from it, and a refresh sees what each batch changed.
+    """
+    archive = open_archive(spark, f"{output_dir}/archive")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(archive, batch_id):
             rivals = _stored_rows(archive, TouchedHours.of(batch), like=batch)
             versions = stack([batch.withColumn("_new", F.lit(True)), rivals.withColumn("_new", F.lit(False))])
-            archive.upsert(keep_last(versions, POST_KEY, "row_id").where("_new").drop("_new"), batch_id=batch_id)
+            notes = next_revision(archive.notes(), batch.agg(F.max("row_id")).first()[0])
+            winners = keep_last(versions, POST_KEY, "row_id").where("_new").drop("_new")
+            archive.upsert(as_archived(winners, notes["revision"]), batch_id=batch_id, **notes)
 
     return for_each_batch(read_landing(spark, rows_dir, POST_ARCHIVE, pace), output_dir, pace, apply)
 
