@@ -32,7 +32,7 @@ class LogisticProblem:
         self.names = [*standardised.columns, "intercept"]
         self._design = standardised.assign(intercept=1.0).to_numpy()
         is_train = (rows["split_name"] == "train").to_numpy()
-        self._train, self._labels = self._design[is_train], rows["target_direction"].to_numpy(int)[is_train]
+        self._train, self._labels = self._design[is_train], rows["target_direction"][is_train].to_numpy(int)
         self._weights = len(self._labels) / (2 * np.bincount(self._labels))[self._labels]
         self._penalty = np.append(np.ones(standardised.shape[1]), 0.0)
 

@@ -13,7 +13,7 @@ from tickertone.plans.collection import open_archive
 from tickertone.plans.dashboard import refresh_dashboard
 from tickertone.plans.forecasts import run_forecasts
 from tickertone.plans.modelling import Experiment, compare_base_models, train_and_select
-from tickertone.plans.scoring import rescore
+from tickertone.plans.scoring import rescore, save_logistic_models
 from tickertone.queries import sql_for
 from tickertone.queries.modelling import baseline_post_model, rescore_saved_model
 from tickertone.schemas import BASELINE_FEATURES, METRICS
@@ -88,6 +88,14 @@ def test_saved_logistic_models_score_each_scopes_test_rows(spark, tmp_path):
     assert_close_probabilities(scores, expected[expected["split_name"] == "test"], ["model_scope", "sample_id"])
 
 
+def test_a_refit_without_both_classes_retires_the_earlier_model(spark, tmp_path):
+    models_dir, rows = str(tmp_path / "models"), signals(60)
+    for name, version in (("both", rows), ("one", rows.assign(target_direction=1))):
+        save_logistic_models(spark, land(tmp_path / name, signal_table(version)), models_dir, ["combined"])
+        assert (load_model(spark, models_dir, "combined") is None) == (name == "one")
+    assert rescore(spark, str(tmp_path / "one"), models_dir, str(tmp_path / "out"), ["combined"]).count() == 0
+
+
 def test_the_post_level_baseline_is_the_exact_minimiser(spark, data_dir):
     posts = run_sql(data_dir, sql_for("baseline_next_close")).to_pandas().dropna()
     split = brute_force.split(posts, ["ticker", "ts", "row_id"], validation=False)

@@ -52,9 +52,36 @@ def test_neither_held_out_labels_nor_row_order_affect_a_model(spark, settings):
     assert_same_rows(*scores)
 
 
-def test_boosting_runs_to_the_end_without_rows_set_aside(spark):
-    forecaster = study_of(spark, signals(200)).fit(Boosting(max_rounds=6, max_leaves=2, stopping_share=0))
-    assert forecaster.model.getNumTrees == 6
+@pytest.mark.parametrize("size", [200, 30], ids=["enough rows", "too few to split"])
+def test_boosting_runs_all_rounds_on_all_train_rows(spark, size):
+    study = study_of(spark, signals(size))
+    model = study.fit(Boosting(max_rounds=6, max_leaves=2)).model
+    assert model.getNumTrees == 6
+    assert {tree._java_obj.rootNode().impurityStats().rawCount() for tree in model.trees} == {study.split.train_size}
+
+
+def test_every_searched_boosting_value_gives_another_estimator(spark):
+    for name, values in BOOSTING_SPACE.choices.items():
+        estimators = [replace(Boosting(), **{name: value}).estimator() for value in values]
+        assert len({estimator.explainParams() for estimator in estimators}) == len(values)
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows, scores = signals(10_000), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        study = combined_study(spark.createDataFrame(signal_table(rows)).repartition(cores))
+        forest = study.fit(Forest(tree_count=3, max_depth=3))
+        scores.append(forest.score(study.split.train).select("sample_id", "probability"))
+    assert_same_rows(*scores)
+
+
+def test_among_hundreds_of_tickers_the_one_that_drives_the_label_is_the_most_important(spark):
+    rows = signals(3000, tickers=700)
+    rows["target_direction"] = (rows["ticker"] == "$AAA").astype("int32")
+    forecaster = study_of(spark, rows).fit(Forest(tree_count=40, max_depth=5))
+    assert forecaster.model.numFeatures == 32 + rows["ticker"].nunique() > 632
+    assert forecaster.importances(spark).first().input_name == "ticker_AAA"
 
 
 def test_the_feature_that_drives_the_label_is_the_most_important(spark, tmp_path):

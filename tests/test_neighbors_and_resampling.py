@@ -29,8 +29,14 @@ def assert_same_neighbors(found, expected):
 
 @pytest.mark.parametrize(
     ("size", "tickers", "options"),
-    [(900, 6, {"cell_rows": 30, "tile_rows": 50}), (300, 150, {"cell_rows": 4}), (4, 3, {}), (1, 1, {})],
-    ids=["hot ticker and copies", "many tiny tickers", "fewer than five", "alone"],
+    [
+        (900, 6, {"cell_rows": 30, "tile_rows": 50}),
+        (600, 2, {"cell_rows": 15, "tile_rows": 60}),
+        (300, 150, {"cell_rows": 4}),
+        (4, 3, {}),
+        (1, 1, {}),
+    ],
+    ids=["hot ticker and copies", "bundled cells", "many tiny tickers", "fewer than five", "alone"],
 )
 def test_the_exact_search_equals_comparing_all_pairs(spark, size, tickers, options):
     rows, scaler, dense = standardised(spark, signals(size, tickers=tickers))
@@ -42,7 +48,7 @@ def test_pruning_stays_exact_on_a_grid_full_of_ties(spark):
     grid = grid.assign(sample_id=np.arange(400)[::-1], volume=np.arange(400) % 20, post_count=np.arange(400) // 40)
     frame = spark.createDataFrame(signal_table(grid))
     scaler = Scaler(("volume", "post_count"), (grid["ticker"][0],), (0.0, 0.0, 1.0), (1.0, 1.0, 1.0))
-    found = nearest_neighbors(scaler.standardise(frame), scaler, cell_rows=12).toPandas()
+    found = nearest_neighbors(scaler.standardise(frame), scaler, cell_rows=12, tile_rows=24).toPandas()
     assert_same_neighbors(found, brute_force.neighbors(grid.set_index("sample_id")[["volume", "post_count"]]))
 
 

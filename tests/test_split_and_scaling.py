@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -79,12 +81,14 @@ def test_an_unseen_ticker_sets_no_indicator(spark):
     assert [list(vector) for (vector,) in vectors] == [[2, 0, 2.5], [3, 0, 0]]
 
 
-def test_thousands_of_tickers_get_distinct_narrow_codes(spark):
-    layout = TreeInputs(features=1, tickers=3000)
-    rows = spark.range(3000).selectExpr("array(0.5D) AS scaled", "map(int(id), 1D) AS indicators")
-    assert layout.width == 1 + 2 * 55
-    assert len({tuple(vector.indices) for (vector,) in rows.select(layout.vector()).collect()}) == 3000
-    (mixed,) = rows.selectExpr("scaled", "map(1, 0.25D, 0, 0.75D) AS indicators").select(layout.vector()).first()
-    assert dict(zip(mixed.indices, mixed.values)) == {0: 0.5, 1: 1.0, 56: 0.75, 57: 0.25}
-    shares = layout.per_input(np.full(layout.width, 1 / layout.width))
-    assert (len(shares), shares.sum()) == (3001, pytest.approx(1))
+def test_every_one_of_thousands_of_tickers_has_its_own_indicator(spark):
+    layout = TreeInputs(features=1, tickers=30_000)
+    row = spark.range(1).selectExpr("array(0.5D) AS scaled", "map(29999, 0.25D, 0, 0.75D) AS indicators")
+    (vector,) = row.select(layout.vector()).first()
+    assert (vector.size, dict(zip(vector.indices, vector.values))) == (30_001, {0: 0.5, 1: 0.75, 30_000: 0.25})
+
+
+def test_the_end_of_the_train_rows_reaches_the_scan(spark, tmp_path, capsys):
+    split = split_in_order(spark.read.parquet(data_folder(tmp_path, signals(50)) + "/feature_rows.parquet"))
+    split.train.explain("formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts,", capsys.readouterr().out)

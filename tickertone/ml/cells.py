@@ -36,6 +36,7 @@ class CellMap:
     """How the signals are divided: tickers into pools, and each pool into cells around its pivots.
 
     Pools are in order of weight. Cells are numbered across them; those of pool ``p`` start at ``first_cell[p]``.
+    Every ``bundle`` consecutive cells of a pool are searched as one, under the number of the first.
     """
 
     weights: np.ndarray
@@ -44,6 +45,7 @@ class CellMap:
     lightest_in_pool: np.ndarray
     first_cell: np.ndarray
     pivots: np.ndarray
+    bundle: int
 
     def home_cells(self, points: Points) -> np.ndarray:
         """For each point, the cell of the nearest pivot in its ticker's pool."""
@@ -75,8 +77,9 @@ class CellMap:
                 to_pivots = _squared_distances(points.vectors[rows], pivots)
                 spacing = np.sqrt(_squared_distances(pivots[to_pivots.argmin(axis=1)], pivots) + _SLACK)
                 lead = to_pivots * (1 - _SLACK) - to_pivots.min(axis=1, keepdims=True)
-                hits, cells = np.nonzero(lead / (2 * spacing) <= reach * np.sqrt(room[rows, None]))
-                yield rows[hits], cells + self.first_cell[pool]
+                in_reach = lead / (2 * spacing) <= reach * np.sqrt(room[rows, None])
+                hits, bundles = np.nonzero(np.logical_or.reduceat(in_reach, range(0, len(pivots), self.bundle), axis=1))
+                yield rows[hits], bundles * self.bundle + self.first_cell[pool]
 
     def nearest(self, queries: Points, members: Points, count: int) -> pa.Table:
         """For each query, the ``count`` nearest members by squared distance, ties to the lower id.
@@ -105,7 +108,8 @@ class CellMap:
         for pool in np.unique(pools):
             pivots = self._pivots_of(pool)
             for rows in _chunks(np.flatnonzero(pools == pool), len(pivots)):
-                cells[rows] += _squared_distances(points.vectors[rows], pivots).argmin(axis=1)
+                nearest = _squared_distances(points.vectors[rows], pivots).argmin(axis=1)
+                cells[rows] += nearest - nearest % self.bundle
         return cells
 
     def _pivots_of(self, pool: int) -> np.ndarray:

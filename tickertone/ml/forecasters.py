@@ -50,16 +50,23 @@ class TreeForecaster:
 
     def score(self, signals: DataFrame) -> DataFrame:
         """Add ``probability`` of an upward move and ``prediction``. Works on streams as on batches."""
-        vectors = self.scaler.standardise(signals).withColumn("features", TreeInputs.of(self.scaler).vector())
         of_class_one = vector_to_array(F.col("probability"))[1]
-        return _with_probability(self.model.transform(vectors), of_class_one, signals.columns)
+        return _with_probability(self.model.transform(self._vectors(signals)), of_class_one, signals.columns)
+
+    def losses_by_round(self, signals: DataFrame) -> list[float]:
+        """For a boosted model, the mean log loss of its first tree, of its first two trees, and so on."""
+        # MLlib's loss is twice the negative log likelihood.
+        return [loss / 2 for loss in self.model.evaluateEachIteration(self._vectors(signals))]
 
     def importances(self, spark: SparkSession, top: int = 20) -> DataFrame:
         """The ``top`` inputs by their share of the impurity decrease."""
-        shares = TreeInputs.of(self.scaler).per_input(self.model.featureImportances.toArray()).tolist()
+        shares = self.model.featureImportances.toArray().tolist()
         leading = sorted(zip(self.scaler.input_names, shares), key=lambda entry: (-entry[1], entry[0]))[:top]
         return local_frame(spark, [(rank, *entry) for rank, entry in enumerate(leading, 1)], IMPORTANCES_SCHEMA)
 
+    def _vectors(self, signals: DataFrame) -> DataFrame:
+        return self.scaler.standardise(signals).withColumn("features", TreeInputs.of(self.scaler).vector())
+
 
 Forecaster = LinearForecaster | TreeForecaster
 

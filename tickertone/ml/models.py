@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import SEED
-from tickertone.functions.numeric import hashed_fraction
 from tickertone.ml.forecasters import LinearForecaster, TreeForecaster
 from tickertone.ml.logistic import fit_coefficients
+from tickertone.ml.neighbors import EXACT_REACH
 from tickertone.ml.resampling import ClassSizes, resample
 from tickertone.ml.scaling import Scaler
 from tickertone.ml.tree_inputs import TreeInputs
@@ -25,16 +25,17 @@ from tickertone.schemas import LABEL
 _DEEPEST_TREE = 30
 # Trees hold rows densely, so partitions are sized by rows times columns; this many take 128 MB.
 _CELLS_PER_PARTITION = 32_000_000
-# Trees take a pass per level; below this many rows a task costs more to start than to run.
+# Trees take a pass per level, and starting a task costs about as much as this many rows. Tasks start one after
+# another but run side by side, so the best number of them grows with the square root of the rows.
 _ROWS_WORTH_A_TASK = 2000
 
 
 class TrainingSet:
     """Standardised, resampled train rows with class-balancing weights, shared by any number of fits."""
 
-    def __init__(self, train: DataFrame, scaler: Scaler, resampling: str):
+    def __init__(self, train: DataFrame, scaler: Scaler, resampling: str, reach: float = EXACT_REACH):
         standardised = scaler.standardise(train).select("sample_id", LABEL, "scaled", "indicators")
-        examples = materialize(resample(standardised, scaler, resampling))
+        examples = materialize(resample(standardised, scaler, resampling, reach=reach))
         self.scaler = scaler
         self.sizes = ClassSizes.of(examples)
         self.examples = examples.withColumn("weight", F.try_divide(F.lit(sum(self.sizes) / 2), self.sizes.for_label()))
@@ -59,9 +60,10 @@ class TrainingSet:
             return self._vectors
 
     def _partitions(self) -> int:
-        rows, cores = sum(self.sizes), self.examples.sparkSession.sparkContext.defaultParallelism
+        """Follows from the data alone, so that a seed gives the same model on any cluster."""
+        rows = sum(self.sizes)
         cells = rows * TreeInputs.of(self.scaler).width
-        return max(2, min(cores, rows // _ROWS_WORTH_A_TASK), cells // _CELLS_PER_PARTITION)
+        return math.ceil(max(math.sqrt(rows / _ROWS_WORTH_A_TASK), cells / _CELLS_PER_PARTITION))
 
 
 @dataclass(frozen=True)
@@ -108,12 +110,9 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees on binned inputs, with log loss and unweighted rows.
 
-    MLlib grows trees level by level and does not penalise leaf values, so two settings are met by near
-    equivalents. ``max_leaves`` becomes the depth that has room for that many leaves. ``l2_penalty``
-    damps a leaf like ``4 * l2_penalty`` extra rows would, so it raises the minimum leaf size by as many.
-
-    ``stopping_share`` of the train rows are set aside, and boosting ends before ``max_rounds`` once the
-    loss on them no longer falls. With a share of 0 it runs to the end on all train rows.
+    It runs all ``max_rounds`` on all train rows. MLlib grows trees level by level and does not penalise leaf
+    values, so two settings are met by near equivalents. ``max_leaves`` becomes the depth that has room for
+    that many leaves. ``l2_penalty``, which damps small leaves, raises the minimum leaf size by that share.
     """
 
     learning_rate: float = 0.06
@@ -121,27 +120,22 @@ class Boosting:
     max_leaves: int = 31
     l2_penalty: float = 0.05
     min_leaf_rows: int = 20
-    stopping_share: float = 0.1
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> TreeForecaster:
-        """Fit the model."""
-        leaf_rows = self.min_leaf_rows + math.ceil(4 * self.l2_penalty)
-        can_split = sum(training.sizes) >= 2 * leaf_rows
-        estimator = GBTClassifier(
+    def estimator(self) -> GBTClassifier:
+        """The MLlib estimator for these settings."""
+        return GBTClassifier(
             labelCol=LABEL,
             stepSize=self.learning_rate,
-            maxIter=self.max_rounds if can_split else 1,
+            maxIter=self.max_rounds,
             maxDepth=math.ceil(math.log2(self.max_leaves)),
-            minInstancesPerNode=leaf_rows,
-            validationTol=0.0,
+            minInstancesPerNode=round(self.min_leaf_rows * (1 + self.l2_penalty)),
             seed=self.seed,
         )
-        set_aside = hashed_fraction(self.seed, "stop", "example_id") < self.stopping_share
-        rows = training.vectors().withColumn("set_aside", set_aside)
-        if rows.select("set_aside").distinct().count() == 2:
-            estimator.setValidationIndicatorCol("set_aside")
-        return TreeForecaster(training.scaler, estimator.fit(rows))
+
+    def fit(self, training: TrainingSet) -> TreeForecaster:
+        """Fit the model."""
+        return TreeForecaster(training.scaler, self.estimator().fit(training.vectors()))
 
 
 ModelSettings = Logistic | Forest | Boosting

@@ -20,6 +20,7 @@ from tickertone.config import SEED
 from tickertone.functions.numeric import hashed_choice, hashed_fraction
 from tickertone.ml.cells import CellMap, Points
 from tickertone.ml.scaling import Scaler
+from tickertone.operators.joins import with_group_context
 from tickertone.runtime import materialize
 from tickertone.schemas import LONG, struct
 
@@ -66,8 +67,10 @@ def nearest_neighbors(
     copy_no = F.row_number().over(Window.partitionBy(*position).orderBy("point_id"))
     candidates = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted))
 
+    # An exact search visits so many of a busy ticker's cells that a query is better sent to a tile's worth at once.
+    bundle = max(1, tile_rows // cell_rows) if reach >= EXACT_REACH else 1
     # Only the map's arrays are broadcast, since executors could not import its class.
-    cell_map = rows.sparkSession.sparkContext.broadcast(vars(_draw_cells(candidates, scaler, cell_rows)))
+    cell_map = rows.sparkSession.sparkContext.broadcast(vars(_draw_cells(candidates, scaler, cell_rows, bundle)))
     members = materialize(_with_cells(candidates, cell_map, wanted))
     queries = members.where(F.col("copy_no") == 1).select(*_POINT, F.col("start_cell").alias("cell"))
     if only is not None:
@@ -76,16 +79,13 @@ def nearest_neighbors(
     answers = _search(queries, members, cell_map, wanted, reach, tile_rows)
 
     by_position = queries.join(answers, "point_id").select(*position, "nearest")
+    answered = with_group_context(points, position, "point_id", lambda places: places.join(by_position, position))
     others = F.slice(F.filter("nearest", lambda entry: entry["neighbor_id"] != F.col("point_id")), 1, count)
-    return (
-        points.join(by_position, position)
-        .select("point_id", F.posexplode(others))
-        .select(
-            F.col("point_id").alias("sample_id"),
-            (F.col("pos") + 1).alias("neighbor_rank"),
-            F.col("col.neighbor_id"),
-            F.sqrt("col.squared").alias("distance"),
-        )
+    return answered.select("point_id", F.posexplode(others)).select(
+        F.col("point_id").alias("sample_id"),
+        (F.col("pos") + 1).alias("neighbor_rank"),
+        F.col("col.neighbor_id"),
+        F.sqrt("col.squared").alias("distance"),
     )
 
 
@@ -97,13 +97,14 @@ def _search(
     limits = at_start.groupBy("point_id").agg(
         F.when(F.count("*") == count, F.max("squared")).otherwise(float("inf")).alias("limit")
     )
-    visits = materialize(_visits(queries.join(limits, "point_id"), cell_map, reach))
+    # Routing is cheap, so it is done once to size the tiles and once to fill them, and never stored.
+    visits = _visits(materialize(queries.join(limits, "point_id")), cell_map, reach)
     found = _closest(at_start.unionByName(_compare(visits, members, cell_map, count, tile_rows)), count)
     nearest = F.sort_array(F.collect_list(F.struct("squared", "neighbor_id")))
     return found.groupBy("point_id").agg(nearest.alias("nearest"))
 
 
-def _draw_cells(points: DataFrame, scaler: Scaler, cell_rows: int) -> CellMap:
+def _draw_cells(points: DataFrame, scaler: Scaler, cell_rows: int, bundle: int) -> CellMap:
     """Pack small tickers of similar weight into pools of one cell, and give large pools sampled pivots."""
     weights = np.square(scaler.indicator_heights)
     sizes = np.zeros(len(weights), dtype=np.int64)
@@ -132,6 +133,7 @@ def _draw_cells(points: DataFrame, scaler: Scaler, cell_rows: int) -> CellMap:
         lightest_in_pool=weights[by_weight[lightest]],
         first_cell=np.cumsum([0, *map(len, pivots)]),
         pivots=np.array([pivot for pool in pivots for pivot in pool]),
+        bundle=bundle,
     )
 
 

@@ -113,7 +113,9 @@ def check_resampling(resampling: str) -> str:
     return resampling
 
 
-def resample(train: DataFrame, scaler: Scaler, resampling: str, seed: int = SEED) -> DataFrame:
+def resample(
+    train: DataFrame, scaler: Scaler, resampling: str, seed: int = SEED, reach: float = EXACT_REACH
+) -> DataFrame:
     """The examples to fit on, as ``EXAMPLE_COLUMNS``, from standardised train rows.
 
     Copies of one row share an ``example_id``, so that they stay on one side of any later cut.
@@ -122,5 +124,6 @@ def resample(train: DataFrame, scaler: Scaler, resampling: str, seed: int = SEED
     examples = drawn.withColumn("example_id", F.xxhash64("sample_id")).select(*EXAMPLE_COLUMNS)
     if resampling != "smote":
         return examples
-    synthetic = synthetic_minority(train, scaler, seed).withColumn("example_id", F.xxhash64("base_id", "synthetic_no"))
+    synthetic = synthetic_minority(train, scaler, seed, reach)
+    synthetic = synthetic.withColumn("example_id", F.xxhash64("base_id", "synthetic_no"))
     return examples.unionByName(synthetic.select(*EXAMPLE_COLUMNS))

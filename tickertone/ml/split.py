@@ -133,7 +133,8 @@ def split_in_order(
     up_to_row = {0: F.lit(False)}
     for row_no, *values in at_cuts.collect():
         last = [F.lit(value).cast(rows.schema[name].dataType).alias(name) for name, value in zip(order, values)]
-        up_to_row[row_no] = F.struct(*order) <= F.struct(*last)
+        # The plain bound on the leading column adds nothing, but a scan can use it to skip files.
+        up_to_row[row_no] = (F.col(order[0]) <= last[0]) & (F.struct(*order) <= F.struct(*last))
     return Split(rows, numbered, train_size, validation_size, test_size, folds, up_to_row)
 
 

@@ -5,10 +5,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone.config import MODEL_SCOPES, TEST_SHARE, VALIDATION_SHARE
 from tickertone.ml.forecasters import Forecaster
 from tickertone.ml.models import ModelSettings, TrainingSet
+from tickertone.ml.neighbors import EXACT_REACH
 from tickertone.ml.resampling import check_resampling
 from tickertone.ml.scaling import Scaler, check_inputs, model_tickers
 from tickertone.ml.split import SIGNAL_ORDER, Fold, Split, in_scope, split_in_order
@@ -17,10 +19,20 @@ from tickertone.schemas import BASE_FEATURES
 
 
 class Study:
-    """A split with the scaling of its train rows. Threads may fit models on it side by side."""
+    """A split with the scaling of its train rows. Threads may fit models on it side by side.
 
-    def __init__(self, split: Split, features: Sequence[str] = BASE_FEATURES, tickers: Sequence[str] = ()):
+    ``reach`` is that of the neighbour search behind synthetic oversampling.
+    """
+
+    def __init__(
+        self,
+        split: Split,
+        features: Sequence[str] = BASE_FEATURES,
+        tickers: Sequence[str] = (),
+        reach: float = EXACT_REACH,
+    ):
         self.split = split
+        self._reach = reach
         self.scaler = Scaler.fit(split.train, features, tickers)
         self._training_sets: dict[tuple, TrainingSet] = {}
         self._locks: dict[tuple, threading.Lock] = defaultdict(threading.Lock)
@@ -34,16 +46,21 @@ class Study:
         with self._locks[key]:
             if key not in self._training_sets:
                 rows = self.split.fit_rows(fold) if fold else self.split.train
-                self._training_sets[key] = TrainingSet(rows, self.scaler, resampling)
+                self._training_sets[key] = TrainingSet(rows, self.scaler, resampling, self._reach)
         training = self._training_sets[key]
         return settings.fit(training) if training.has_both_classes else None
 
+    def trained_until(self) -> str | None:
+        """The time of the last outcome among the train rows."""
+        return self.split.train.agg(F.max("target_ts").cast("string")).first()[0]
+
 
 def scope_studies(
     signals: DataFrame,
     scopes: Sequence[str] = MODEL_SCOPES,
     test_share: float = TEST_SHARE,
     validation_share: float = VALIDATION_SHARE,
+    reach: float = EXACT_REACH,
 ) -> dict[str, Study]:
     """A study per scope. All have the same inputs: the base features and every ticker of the table."""
     check_inputs(signals, BASE_FEATURES)
@@ -51,7 +68,7 @@ def scope_studies(
 
     def study(scope: str) -> Study:
         split = split_in_order(in_scope(signals, scope), SIGNAL_ORDER, test_share, validation_share)
-        return Study(split, BASE_FEATURES, tickers)
+        return Study(split, BASE_FEATURES, tickers, reach)
 
     return dict(zip(scopes, map_concurrently(signals.sparkSession, study, scopes)))
 

@@ -1,26 +1,17 @@
-"""The vectors that tree ensembles see.
+"""The vectors that tree ensembles see."""
 
-MLlib's trees hold every row densely, at four bytes per column, so 30,000 indicators would take 120 kB a
-row. Beyond ``MAX_PLAIN_INDICATORS`` the tickers are therefore laid out on a square grid, and a ticker sets
-the columns of its grid row and grid column. Every ticker keeps a code of its own, which two splits isolate.
-"""
-
-import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickertone.functions.numeric import sparse_vector
 from tickertone.ml.scaling import Scaler
 
-MAX_PLAIN_INDICATORS = 512
-
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """The layout of a vector: the features, then the columns that encode the ticker."""
+    """The layout of a vector: the features, then one indicator per ticker, however many there are."""
 
     features: int
     tickers: int
@@ -33,34 +24,11 @@ class TreeInputs:
     @property
     def width(self) -> int:
         """The length of the vector."""
-        return self.features + (2 * self._grid_side or self.tickers)
+        return self.features + self.tickers
 
     def vector(self) -> Column:
         """The sparse vector of a row that has ``scaled`` and ``indicators``."""
-        entries = F.map_entries("indicators")
-        columns = F.sort_array(F.array_distinct(F.flatten(F.transform(entries["key"], self._columns_of))))
-
-        def value_at(column: Column) -> Column:
-            setting_it = F.filter(entries, lambda entry: F.array_contains(self._columns_of(entry["key"]), column))
-            return F.aggregate(setting_it["value"], F.lit(0.0), lambda total, value: total + value)
-
-        places = F.concat(F.sequence(F.lit(0), F.lit(self.features - 1)), columns)
-        return sparse_vector(self.width, places, F.concat("scaled", F.transform(columns, value_at)))
-
-    def per_input(self, per_column: np.ndarray) -> np.ndarray:
-        """Amounts per vector column as amounts per model input. A shared column is divided among its tickers."""
-        if not self._grid_side:
-            return per_column
-        on_rows, on_columns = per_column[self.features :].reshape(2, -1)
-        rows, columns = np.divmod(np.arange(self.tickers), self._grid_side)
-        per_ticker = on_rows[rows] / np.bincount(rows)[rows] + on_columns[columns] / np.bincount(columns)[columns]
-        return np.concatenate([per_column[: self.features], per_ticker])
-
-    @property
-    def _grid_side(self) -> int:
-        return math.ceil(math.sqrt(self.tickers)) if self.tickers > MAX_PLAIN_INDICATORS else 0
-
-    def _columns_of(self, place: Column) -> Column:
-        side = self._grid_side
-        codes = [(place / side).cast("int"), side + place % side] if side else [place]
-        return F.array(*[self.features + code for code in codes])
+        entries = F.sort_array(F.map_entries("indicators"))
+        ticker_places = F.transform(entries["key"], lambda place: place + self.features)
+        places = F.concat(F.sequence(F.lit(0), F.lit(self.features - 1)), ticker_places)
+        return sparse_vector(self.width, places, F.concat("scaled", entries["value"]))

@@ -9,7 +9,7 @@ from tickertone.config import MODEL_SCOPES
 from tickertone.ml.forecasters import score_if_fitted
 from tickertone.ml.metrics import classifier_metrics, confusion_matrix, roc_curve
 from tickertone.ml.models import Logistic
-from tickertone.ml.saved_models import SavedModel, load_model, save_model
+from tickertone.ml.saved_models import SavedModel, load_model, retire_model, save_model
 from tickertone.ml.split import in_scope, split_in_order, stack_scopes
 from tickertone.ml.study import scope_studies
 from tickertone.plans.reporting import write_reports
@@ -26,13 +26,15 @@ SCORE_COLUMNS = ("sample_id", *HOUR_KEY, "target_type", "target_return", LABEL,
 def save_logistic_models(
     spark: SparkSession, features_path: str, models_dir: str, scopes: Sequence[str] = MODEL_SCOPES
 ) -> None:
-    """Fit the logistic baseline on each scope's train rows and save it, unless they lack a class."""
+    """Fit the logistic baseline on each scope's train rows and save it. If they lack a class, it has no model."""
     studies = scope_studies(read_input(spark, features_path, FEATURE_ROWS), scopes)
 
     def fit_and_save(scope: str) -> None:
         if forecaster := studies[scope].fit(Logistic()):
-            save_model(spark, models_dir, SavedModel(scope, "logistic_regression", "none", forecaster))
+            candidate, trained_until = (scope, "logistic_regression", "none"), studies[scope].trained_until()
+            save_model(spark, models_dir, SavedModel(*candidate, forecaster, trained_until=trained_until))
         else:
+            retire_model(spark, models_dir, scope)
             log.warning("The train rows of the %s scope lack a class, so no model was fitted", scope)
 
     map_concurrently(spark, fit_and_save, scopes)
