@@ -1,14 +1,14 @@
 import random
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from tests.builders import archive, column, table
 from tests.compare import assert_same_rows
+from tests.failures import stopped_before_commit
 from tickertone.queries.collection import legacy_bad_lines, load_merged_csv
 from tickertone.schemas import EXPERIMENT_RESULTS, FEATURE_ROWS, LEGACY_LINES, POST_ARCHIVE
-from tickertone.sources import legacy_csv
+from tickertone.sources import legacy_csv, location
 from tickertone.sources.csv_files import export_csv, load_csv
 from tickertone.sources.tables import read_input, read_table
 
@@ -29,15 +29,35 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
 
 def test_exporting_twice_leaves_one_copy_in_the_exchange_format(spark, tmp_path):
     export_csv(spark.createDataFrame(archive({}, {})), str(tmp_path))
-    folder = export_csv(spark.createDataFrame(archive({"text": 'say "hi"'})), str(tmp_path))
+    export_csv(spark.createDataFrame(archive({"text": 'say "hi"'})), str(tmp_path))
     (written,) = tmp_path.rglob("*.csv")
-    assert written.parent == Path(folder)
+    assert written.parent == tmp_path
     assert written.read_text().splitlines() == [
         ",".join(POST_ARCHIVE.names),
         '1,$AAA,2024-11-18T15:00:00.000000+0000,"say ""hi""",0.0,1,10.0,10.0,10.0,10.0,100',
     ]
 
 
+def test_any_reader_finds_one_ordered_copy_after_exports_by_two_processes(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame(archive(*[{"volume": -no} for no in range(40)]))
+    export_csv(rows, str(tmp_path))
+    monkeypatch.setattr(location, "_own_folders", set())
+    export_csv(rows.where("row_id <= 30"), str(tmp_path), ["volume"])
+    records = [line for file in sorted(tmp_path.rglob("*.csv")) for line in file.read_text().splitlines()[1:]]
+    assert [int(record.partition(",")[0]) for record in records] == list(range(30, 0, -1))
+    assert spark.read.csv(str(tmp_path), header=True).count() == 30
+
+
+def test_an_unfinished_export_is_refused_until_it_is_repeated(spark, tmp_path):
+    rows = spark.createDataFrame(archive({}))
+    with stopped_before_commit(tmp_path.name, passing=1):
+        export_csv(rows, str(tmp_path))
+    with pytest.raises(ValueError, match="not finished"):
+        load_csv(spark, str(tmp_path), POST_ARCHIVE)
+    export_csv(rows, str(tmp_path))
+    assert_same_rows(load_csv(spark, str(tmp_path), POST_ARCHIVE), rows)
+
+
 def test_an_export_never_touches_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="other files"):

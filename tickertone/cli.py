@@ -9,10 +9,14 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tickertone.config import MODEL_SCOPES, RESAMPLINGS, FeatureSettings, LabelRules, Period
+from tickertone.ml.neighbors import APPROXIMATE_REACH, EXACT_REACH
 from tickertone.ml.scaling import model_tickers
 from tickertone.ml.tuning import SEARCH_DRAWS, TUNED_MODELS
 from tickertone.operators.features import with_indicator_columns
+from tickertone.operators.ordering import first_rows
 from tickertone.plans import audit, baseline, collection, dashboard, features, forecasts, modelling, scoring, tone
+from tickertone.plans.publishing import publish
+from tickertone.plans.studies import run_ablation, run_backtest, run_learning_curve
 from tickertone.queries.catalog import all_queries
 from tickertone.runtime import build_session
 from tickertone.schemas import POST_ARCHIVE, TABLES, TONE_WORDS
@@ -50,6 +54,9 @@ _SINGLE_SOURCE_STREAMS = {
     "labels": maintain_labels,
 }
 
+_NEIGHBOR_SEARCHES = {"exact": EXACT_REACH, "approximate": APPROXIMATE_REACH}
+_STUDIES = {"ablation": run_ablation, "backtest": run_backtest, "learning-curve": run_learning_curve}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
@@ -108,6 +115,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         resamplings=options.resamplings,
         tuned_models=TUNED_MODELS if options.tuning else {},
         search_draws=options.draws,
+        neighbor_reach=_NEIGHBOR_SEARCHES[options.neighbors],
     )
     results = modelling.train_and_select(spark, options.features, options.output, experiment)
     results.where("selected").show(truncate=False)
@@ -129,6 +137,21 @@ def _forecasts(spark: SparkSession, options: Namespace) -> None:
     forecasts.run_forecasts(spark, options.hits, options.bars, options.seed, options.output, settings)
 
 
+def _hourly_forecasts(spark: SparkSession, options: Namespace) -> None:
+    """Forecast every ticker-hour that the saved combined model has not seen the outcome of."""
+    forecasts.issue_hourly_forecasts(spark, options.archive, options.models, options.output, _feature_settings(options))
+
+
+def _study(spark: SparkSession, options: Namespace) -> None:
+    """Study what forecasts owe to social inputs, how they hold up month by month, or how boosting converges."""
+    _STUDIES[options.kind](spark, options.features, options.output)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish the archive, the labelled file and the result tables as ordered CSV."""
+    publish(spark, options.archive, options.features, options.results, options.output)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current: posts from landing hits, any other from landing archive rows."""
     _SINGLE_SOURCE_STREAMS[options.keep](spark, options.landing, options.output, _pace(options)).awaitTermination()
@@ -146,11 +169,11 @@ def _stream_scores(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Export a table as CSV and print the folder of the files."""
+    """Export a table as CSV."""
     rows = read_input(spark, options.table, TABLES[options.schema])
     if options.indicator_columns:
         rows = with_indicator_columns(rows, model_tickers(rows))
-    print(export_csv(rows, options.output))
+    export_csv(rows, options.output, options.order)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +187,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print the first rows of a stored table."""
-    StoredTable(spark, options.table).read().show(options.rows)
+    rows = StoredTable(spark, options.table).read()
+    first_rows(rows, options.order or rows.columns, options.rows).show(options.rows, truncate=False)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -202,6 +226,7 @@ def _parser() -> ArgumentParser:
     train.add_argument("--tuning", action=argparse.BooleanOptionalAction, default=True)
     train.add_argument("--draws", type=int, default=SEARCH_DRAWS, help="settings to try per search")
     train.add_argument("--resamplings", nargs="+", choices=RESAMPLINGS, default=RESAMPLINGS)
+    train.add_argument("--neighbors", choices=_NEIGHBOR_SEARCHES, default="exact", help="the search behind smote")
     train.add_argument("--experiment-id", type=int, default=1)
     for with_scopes in (train, command("rescore", _rescore, "features", "models", "output")):
         with_scopes.add_argument("--scopes", nargs="+", choices=MODEL_SCOPES, default=MODEL_SCOPES)
@@ -209,6 +234,10 @@ def _parser() -> ArgumentParser:
     command("dashboard", _dashboard, "features", "results", "output")
     _add_feature_options(command("forecasts", _forecasts, "hits", "bars", "seed", "output"))
 
+    _add_feature_options(command("hourly-forecasts", _hourly_forecasts, "archive", "models", "output"))
+    command("study", _study, "features", "output").add_argument("kind", choices=_STUDIES)
+    command("publish", _publish, "archive", "features", "results", "output")
+
     stream = command("stream", _stream, "landing", "output")
     stream.add_argument("keep", choices=_SINGLE_SOURCE_STREAMS)
     stream_scores = command("stream-scores", _stream_scores, "landing", "models", "output")
@@ -223,7 +252,10 @@ def _parser() -> ArgumentParser:
     export = command("export", _export, "table", "output")
     export.add_argument("--schema", choices=TABLES, required=True)
     export.add_argument("--indicator-columns", action="store_true", help="add a 0/1 column per ticker")
-    command("show", _show, "table").add_argument("--rows", type=int, default=5)
+    show = command("show", _show, "table")
+    show.add_argument("--rows", type=int, default=5)
+    for ordered in (export, show):
+        ordered.add_argument("--order", nargs="+", default=(), metavar="COLUMN", help="the columns to sort by")
     command("compact", _compact, "table")
     return parser
 

@@ -35,6 +35,16 @@ def is_market_hour(time: Column | str) -> Column:
     return (market_weekday(time) <= _FRIDAY) & market_hour(time).between(MARKET_OPEN_HOUR, MARKET_CLOSE_HOUR - 1)
 
 
+def next_market_hour(time: Column) -> Column:
+    """The first hour of a regular session after this whole hour, in UTC."""
+    next_hour = time + F.expr("INTERVAL 1 HOUR")
+    day = F.date_add(market_date(time), (market_hour(time) >= MARKET_OPEN_HOUR).cast("int"))
+    weekday = F.when(F.weekday(day) < _FRIDAY, day).otherwise(F.next_day(day, "Monday"))
+    opening = weekday.cast("timestamp_ntz") + F.expr(f"INTERVAL {MARKET_OPEN_HOUR} HOURS")
+    next_opening = F.convert_timezone(F.lit(MARKET_ZONE), F.lit("UTC"), opening)
+    return F.when(is_market_hour(next_hour), next_hour).otherwise(next_opening)
+
+
 def cyclic_encodings(hour: Column, weekday: Column) -> dict[str, Column]:
     """Hour and weekday as points on a circle, so that 23:00 lies next to 00:00 and Sunday to Monday."""
     angles = {"signal_hour": hour * math.tau / 24, "signal_weekday": weekday * math.tau / 7}

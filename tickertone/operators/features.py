@@ -11,7 +11,7 @@ from tickertone.functions.numeric import sparse_vector
 from tickertone.functions.text import to_symbol
 from tickertone.operators.history import HISTORY_FEATURES, with_history
 from tickertone.operators.joins import broadcast_if_small
-from tickertone.operators.labels import label_signals
+from tickertone.operators.labels import label_signals, open_signals
 from tickertone.operators.ordering import Numbered, number_rows
 
 INDICATOR_PREFIX = "ticker_"
@@ -62,6 +62,12 @@ def signal_features(hours: DataFrame, settings: FeatureSettings = FeatureSetting
     return with_calendar_features(signals).fillna(0.0, subset=list(HISTORY_FEATURES))
 
 
+def open_signal_features(hours: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """The same features for the :func:`open_signals`, whose outcomes need not be known yet."""
+    signals = open_signals(with_history(hours, settings.rolling_rows))
+    return with_calendar_features(signals).fillna(0.0, subset=list(HISTORY_FEATURES))
+
+
 def indicator_name(ticker: str) -> str:
     """The name of a ticker's indicator as a model input."""
     return INDICATOR_PREFIX + ticker.removeprefix("$")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickertone.config import LabelRules
-from tickertone.functions.market_clock import is_market_hour, market_date
+from tickertone.functions.market_clock import is_market_hour, market_date, next_market_hour
 from tickertone.functions.times import hours_between
 from tickertone.operators.hourly import with_bullishness
 from tickertone.operators.ordering import with_nearby_rows
@@ -100,6 +100,28 @@ def label_overnight(hours: DataFrame, rules: LabelRules = LabelRules()) -> DataF
     return label_signals(hours, rules).where(F.col("target_type") == "overnight")
 
 
+def open_signals(hours: DataFrame) -> DataFrame:
+    """Each hour as the signal that it was at the time, aimed at the calendar's next market hour and without outcome.
+
+    An off-market hour pools its night so far. A session's last hour is no signal, and neither is any hour before
+    the ticker's first session. Nothing here looks at later hours.
+    """
+    ts, in_session = F.col("ts"), is_market_hour("ts")
+    last_session = latest_known(F.when(in_session, F.struct("ts", "close_price", "volume")))
+    aimed = hours.withColumn("_start", last_session).select(
+        *hours.columns,
+        F.when(in_session, "intraday").otherwise("overnight").alias("target_type"),
+        F.col("_start.ts").alias("reference_ts"),
+        F.col("_start.close_price").alias("reference_price"),
+        F.col("_start.volume").alias("reference_volume"),
+        next_market_hour(ts).alias("target_ts"),
+    )
+    horizon = hours_between(ts, F.col("target_ts"))
+    signals = aimed.where(F.col("reference_ts").isNotNull() & (~in_session | (horizon == 1)))
+    night_so_far = Window.partitionBy("ticker", "reference_ts", "target_type").orderBy("ts")
+    return with_bullishness(signals.withColumns(_pooled_at_night(night_so_far) | {"target_horizon_hours": horizon}))
+
+
 def label_posts_by_next_close(archive: DataFrame, inputs: Sequence[str] = BASELINE_FEATURES) -> DataFrame:
     """The naive post-level label: whether the ticker's next archived row closes higher.
 
@@ -147,10 +169,13 @@ def _with_price_move(hours: DataFrame) -> DataFrame:
 def _pool_signal_hours(hours: DataFrame) -> DataFrame:
     """Reduce the hours that share a price move to their last one, which gets the pooled values."""
     pool = Window.partitionBy("ticker", "target_ts", "target_type")
-    overnight = F.col("target_type") == "overnight"
-    pooled = {name: F.when(overnight, value).otherwise(F.col(name)) for name, value in _night_values(pool).items()}
     span = {"signal_start": F.min("ts").over(pool), "signal_end": F.max("ts").over(pool)}
-    return with_bullishness(hours.withColumns(pooled | span).where(F.col("ts") == F.col("signal_end")))
+    return with_bullishness(hours.withColumns(_pooled_at_night(pool) | span).where(F.col("ts") == F.col("signal_end")))
+
+
+def _pooled_at_night(pool: WindowSpec) -> dict[str, Column]:
+    overnight = F.col("target_type") == "overnight"
+    return {name: F.when(overnight, value).otherwise(F.col(name)) for name, value in _night_values(pool).items()}
 
 
 def _night_values(pool: WindowSpec) -> dict[str, Column]:
@@ -160,7 +185,7 @@ def _night_values(pool: WindowSpec) -> dict[str, Column]:
         **dict.fromkeys(PRICES, F.col("reference_price")),
         "volume": F.col("reference_volume"),
         "sentiment_mean": F.sum(F.col("sentiment_mean") * posts).over(pool) / F.sum(posts).over(pool),
-        "sentiment_median": F.median("sentiment_median").over(pool),
+        "sentiment_median": F.percentile("sentiment_median", 0.5).over(pool),
         "sentiment_std": F.coalesce(F.stddev_samp("sentiment_mean").over(pool), F.lit(0.0)),
         "sentiment_min": F.min("sentiment_min").over(pool),
         "sentiment_max": F.max("sentiment_max").over(pool),

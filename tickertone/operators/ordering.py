@@ -25,6 +25,12 @@ class Numbered(NamedTuple):
     size: int
 
 
+def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows along ``order``, led by their ``row_no``. Each task hands on only its own first."""
+    row_no = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Numbered:
     """Number all rows from ``start`` along ``order``, which must leave no ties, in one shuffle."""
     ranges = materialize(

@@ -41,9 +41,9 @@ def run_audit(
         "example_timeline": example_timeline,
         "up_rate_by_quintile": lambda: signals.up_rate_by_quintile(labelled),
         "sentiment_density": lambda: density_curve(archive, "sentiment"),
-        "monthly_activity": lambda: posts.monthly_activity(archive, period),
+        "monthly_activity": lambda: posts.monthly_activity(archive, period).orderBy("month_start"),
         "null_counts": lambda: quality.null_counts(archive.drop("row_id")),
-        "ticker_coverage": lambda: coverage,
+        "ticker_coverage": lambda: coverage.orderBy("coverage_rank"),
         "sentiment_buckets": lambda: posts.sentiment_buckets(archive),
         "target_balance": lambda: signals.target_balance(labelled),
     }

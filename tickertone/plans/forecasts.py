@@ -1,17 +1,26 @@
-"""Collection, feature building and training in one go."""
+"""Forecasting: collection, feature building and training in one go, and hourly forecasts from a saved model."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.config import FeatureSettings
+from tickertone.ml.forecasters import score_if_fitted
+from tickertone.ml.saved_models import load_model
+from tickertone.operators.features import open_signal_features
+from tickertone.operators.hourly import ticker_hours
 from tickertone.plans.collection import collect, seed_archive
 from tickertone.plans.features import feature_table, refresh_features
 from tickertone.plans.scoring import rescore, save_logistic_models, score_table
+from tickertone.schemas import HOUR_KEY, POST_ARCHIVE
 from tickertone.sources.stored_table import StoredTable
+from tickertone.sources.tables import read_input
 
 log = logging.getLogger(__name__)
 
+FORECAST_COLUMNS = (*HOUR_KEY, "target_type", "target_ts", "reference_price", "post_count", "probability", "prediction")
+
 
 def run_forecasts(
     spark: SparkSession,
@@ -47,3 +56,25 @@ def run_forecasts(
         stages[number]()
         progress.annotate(next_stage=(number + 1) % len(stages))
     return score_table(spark, output_dir).read().drop("model_scope", "sample_id")
+
+
+def issue_hourly_forecasts(
+    spark: SparkSession,
+    archive_path: str,
+    models_dir: str,
+    output_path: str,
+    settings: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
+    """Store and return a forecast for every ticker-hour after the last outcome that the combined model has seen.
+
+    Nothing is fitted, no outcome is needed, and a forecast uses only what was known in its hour. Without a saved
+    model there are no forecasts.
+    """
+    saved = load_model(spark, models_dir, "combined")
+    hours = ticker_hours(read_input(spark, archive_path, POST_ARCHIVE), settings.period)
+    signals = open_signal_features(hours, settings)
+    if saved and saved.trained_until:
+        signals = signals.where(F.col("ts") > F.lit(saved.trained_until).cast("timestamp_ntz"))
+    table = StoredTable(spark, output_path, HOUR_KEY)
+    table.replace(score_if_fitted(saved and saved.forecaster, signals).select(*FORECAST_COLUMNS))
+    return table.read()

@@ -1,12 +1,13 @@
 """CSV for exchange with other tools, written so that reading it back loses nothing."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.operators.ordering import number_rows
+from tickertone.operators.ordering import Numbered, Order, number_rows
 from tickertone.runtime import local_frame
 from tickertone.schemas import STRING, conform, struct
 from tickertone.sources.location import Location
@@ -16,6 +17,9 @@ CSV_KIND = "csv"
 # Texts may span lines, and Spark cannot split such a file among tasks, so files are kept short.
 ROWS_PER_FILE = 1_000_000
 
+_EXPORTED_FILE = re.compile(r"part-\d{6,}\.csv")
+_SPARK_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
+
 # RFC 4180 quoting, with UTC times such as 2024-11-04T14:00:00.000000+0000.
 _DIALECT = {
     "header": True,
@@ -44,21 +48,34 @@ _OLDER_HEADERS = {
 }
 
 
-def export_csv(rows: DataFrame, path: str) -> str:
-    """Replace the export at ``path`` by ``rows`` and return the folder that holds the CSV files.
+def export_csv(rows: DataFrame, path: str, order: Order = ()) -> None:
+    """Write CSV files directly into the folder ``path``. Taken by name, they hold the rows in ``order``.
 
-    Null is written as an empty field and empty text as ``""``. The earlier export stays current until
-    the new one is complete.
+    Null is written as an empty field and empty text as ``""``. Once the new files are complete they take the
+    place of an earlier export's, which go to the hidden folder ``_superseded``. Should the job stop in between,
+    :func:`load_csv` refuses the folder until it is exported again. A folder with other content is refused.
     """
     location = Location(rows.sparkSession, path)
-    earlier, folder = location.current(), location.new_folder()
+    earlier, present = location.current(), location.visible_names()
     if earlier and earlier["kind"] != CSV_KIND:
         raise ValueError(f"{path} holds something other than a CSV export")
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(location.path(folder))
-    location.commit({"kind": CSV_KIND, "folder": folder}, after=earlier)
-    if earlier:
-        location.discard_if_own(earlier["folder"])
-    return location.path(folder)
+    if not all(earlier and _EXPORTED_FILE.fullmatch(name) for name in present):
+        raise ValueError(f"{path} already holds other files; choose a new or empty folder")
+    draft = location.own_folder("_drafts")
+    writer = (rows.orderBy(*order) if order else rows).write
+    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(location.path(draft))
+    parts = sorted(map(_SPARK_FILE.fullmatch, location.visible_names(draft)), key=lambda m: (int(m[1]), int(m[2])))
+
+    record = {"kind": CSV_KIND, "when_superseded": location.own_folder("_superseded")}
+    location.commit(record | {"complete": False}, after=earlier)
+    for name in present:
+        location.move(name, f"{earlier['when_superseded']}/{name}.old")
+    for number, part in enumerate(parts):
+        location.move(f"{draft}/{part[0]}", f"part-{number:06d}.csv")
+    location.commit(record | {"complete": True}, after=location.current())
+    location.discard_if_own(draft)
+    if present:
+        location.discard_if_own(earlier["when_superseded"])
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -72,8 +89,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not location.exists():
         return local_frame(spark, [], schema)
     export = location.current()
-    if export:
-        path = location.path(export["folder"])
+    if export and not export.get("complete"):
+        raise ValueError(f"The export to {path} was not finished")
     # Spark reads an empty field as its null marker, and then any text equal to the marker as null. The
     # default marker would swallow empty text; a random one matches no text at all.
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
@@ -84,15 +101,16 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = reader.schema(struct(**{name: declared.get(name, STRING) for name in header})).csv(path)
     id_column = schema.names[0]
     if id_column.endswith("_id") and id_column not in header:
-        rows = number_in_file_order(rows, id_column)
+        rows = number_in_file_order(rows, id_column).rows
     return conform(rows, schema)
 
 
-def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+def number_in_file_order(rows: DataFrame, name: str) -> Numbered:
     """Number the rows of a file scan from 1, by file name and then by place in the file."""
     place = {
         "_file": F.col("_metadata.file_path"),
         "_block": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    return number_rows(rows.withColumns(place), list(place), name).rows.drop(*place)
+    numbered, size = number_rows(rows.withColumns(place), list(place), name)
+    return Numbered(numbered.drop(*place), size)

@@ -27,7 +27,7 @@ _LEADING_FIELDS = rf'^({_TEXT}),"?(.{{19}})[^,]*+,({_TEXT})'
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of CSV files, with a ``line_id`` that follows file name and then place in the file."""
     lines = spark.read.text(path).select(F.col("value").alias("raw_line"), F.col("_metadata.file_name"))
-    return number_in_file_order(lines, "line_id").select(*LEGACY_LINES.names)
+    return number_in_file_order(lines, "line_id").rows.select(*LEGACY_LINES.names)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
