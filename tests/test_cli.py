@@ -2,6 +2,7 @@ import pytest
 
 from tests.builders import bars, hits, hour, land, prices, table
 from tickertone.cli import main
+from tickertone.queries.catalog import all_queries
 from tickertone.schemas import FEATURE_ROWS, TONE_WORDS
 from tickertone.sources.legacy_csv import HEADER
 from tickertone.sources.stored_table import StoredTable
@@ -26,9 +27,10 @@ def test_from_an_old_csv_and_unscored_hits_to_a_feature_export(spark, tmp_path,
     run("compact --table @archive")
     run("features --archive @archive --output @dataset --threshold 0.05 --start 2024-11-01")
     run("export --table @dataset/features --schema feature_rows --indicator-columns --output @exchange")
-    run("show --table @archive")
+    run("show --table @archive --order text --rows 1")
 
-    assert "big gain|      0.5" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "|big gain|0.5 " in shown and "|old" not in shown
     assert "target_direction,ticker_AAA\n" in next((tmp_path / "exchange").rglob("*.csv")).read_text()
     (signal,) = read_input(spark, str(tmp_path / "exchange"), FEATURE_ROWS).collect()
     assert (signal.ts, signal.target_price, signal.target_direction) == (hour(0), 11.0, 1)
@@ -46,6 +48,10 @@ def test_a_query_runs_by_name(run, data_dir, capsys):
     assert "Neutral" in capsys.readouterr().out
 
 
+def test_helpers_are_not_offered_as_queries():
+    assert "hours_without_median" not in all_queries()
+
+
 def test_unknown_choices_are_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["train", "--features", "a", "--output", "b", "--scopes", "weekly"])

@@ -1,4 +1,4 @@
-"""The tokenising, windowing and pooling around a classifier, with a made-up network in place of real weights."""
+"""Scoring with the sample classifier, and windowing and pooling around a made-up network."""
 
 import json
 from types import SimpleNamespace
@@ -6,6 +6,10 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from tests.builders import sample
+from tests.compare import run_sql
+from tickertone.queries import sql_for
+from tickertone.queries.text import score_posts_pretrained
 from tickertone.text.pretrained import OnnxClassifier
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -40,3 +44,18 @@ def test_every_window_of_a_long_text_counts_by_its_length(monkeypatch):
     scored = OnnxClassifier(files, batch_size=2)(["gain", "", "a b c d e f gain"])
     assert [entry["label"] for entry in scored[0]] == ["neutral", "positive"]
     assert [entries[1]["score"] for entries in scored] == pytest.approx([1, 0, 2 / 10])
+
+
+def test_batched_scores_equal_those_of_each_whole_post_alone(spark, data_dir):
+    files = dict(zip(*sample(data_dir, "text_model").select(["file_name", "content"]).to_pydict().values()))
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+    network, place = onnxruntime.InferenceSession(files["model.onnx"]), json.loads(files["config.json"])["label2id"]
+
+    def sentiment(text):
+        ids = np.array([tokenizer.encode(text).ids])
+        odds = np.exp(network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0])
+        return (odds[place["positive"]] - odds[place["negative"]]) / odds.sum()
+
+    expected = {row["hit_id"]: sentiment(row["text"]) for row in run_sql(data_dir, sql_for("read_posts")).to_pylist()}
+    scored = score_posts_pretrained(spark, data_dir).select("hit_id", "sentiment")
+    assert dict(scored.collect()) == pytest.approx(expected, abs=1e-4)

@@ -17,5 +17,5 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in (collection, text, features, reports, evaluation, modelling)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and function.__annotations__ == signature
+        if not name.startswith("_") and function.__module__ == module.__name__ and function.__annotations__ == signature
     }

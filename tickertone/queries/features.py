@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.operators import features, history, hourly, labels
 from tickertone.plans.features import build_features, refresh_features
 from tickertone.queries.collection import collected_archive
+from tickertone.queries.inputs import hours_without_median
 from tickertone.runtime import scratch_folder
 from tickertone.schemas import HOUR_KEY
 from tickertone.sources.tables import read_table, table_path
@@ -23,11 +24,6 @@ def clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.ticker_hours(read_table(spark, data_dir, "post_archive"))
 
 
-def hours_without_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticker-hours for queries that do not show the median, which is the costly statistic."""
-    return hourly.ticker_hours(read_table(spark, data_dir, "post_archive"), median=False)
-
-
 def market_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived ticker-hour on the exchange's calendar."""
     return features.with_market_calendar(read_table(spark, data_dir, "post_archive").select(*HOUR_KEY).distinct())

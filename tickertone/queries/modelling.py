@@ -8,9 +8,11 @@ from tickertone.ml.forecasters import COEFFICIENTS_SCHEMA, IMPORTANCES_SCHEMA, s
 from tickertone.ml.split import Split, fold_members, split_in_order, split_scopes, stack_scopes
 from tickertone.ml.study import Study, combined_study, scope_studies
 from tickertone.plans.baseline import run_baseline
-from tickertone.plans.forecasts import run_forecasts
+from tickertone.plans.features import build_features, feature_table
+from tickertone.plans.forecasts import issue_hourly_forecasts, run_forecasts
 from tickertone.plans.modelling import compare_base_models, train_and_select
 from tickertone.plans.scoring import rescore, save_logistic_models
+from tickertone.plans.studies import run_ablation, run_backtest, run_learning_curve
 from tickertone.runtime import local_frame, scratch_folder
 from tickertone.schemas import LABEL
 from tickertone.sources.tables import read_table, table_path
@@ -134,6 +136,29 @@ def posts_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_forecasts(spark, *inputs, scratch_folder(spark, "forecasts"))
 
 
+def hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast for every ticker-hour after the train rows of the archive's own feature table."""
+    archive_path, output_dir = table_path(data_dir, "post_archive"), scratch_folder(spark, "hourly")
+    build_features(spark, archive_path, output_dir)
+    save_logistic_models(spark, feature_table(spark, output_dir).location.root, f"{output_dir}/models", ["combined"])
+    return issue_hourly_forecasts(spark, archive_path, f"{output_dir}/models", f"{output_dir}/forecasts")
+
+
+def sentiment_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out metrics of the logistic model with all inputs, without social or market ones, and of guessing."""
+    return run_ablation(spark, table_path(data_dir, "feature_rows"), scratch_folder(spark, "ablation"))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every signal as scored by a model of the outcomes known before its month."""
+    return run_backtest(spark, table_path(data_dir, "feature_rows"), scratch_folder(spark, "backtest"))
+
+
+def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train and validation loss after each round of boosting."""
+    return run_learning_curve(spark, table_path(data_dir, "feature_rows"), scratch_folder(spark, "curve"))
+
+
 def _splits(spark: SparkSession, data_dir: str) -> dict[str, Split]:
     return split_scopes(read_table(spark, data_dir, "feature_rows"))
 

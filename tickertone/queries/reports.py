@@ -3,17 +3,36 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators.distributions import density_curve
+from tickertone.operators.hourly import ticker_hours
+from tickertone.operators.joins import stack
+from tickertone.operators.labels import label_signals
+from tickertone.operators.ordering import first_rows
 from tickertone.plans.audit import run_audit
 from tickertone.plans.dashboard import refresh_dashboard
-from tickertone.queries.features import hours_without_median
-from tickertone.reports import dashboard, posts, quality, signals
+from tickertone.plans.publishing import FEATURE_ORDER, publish
+from tickertone.queries.inputs import hours_without_median
+from tickertone.reports import dashboard, posts, quality, signals, timing
 from tickertone.runtime import scratch_folder
+from tickertone.schemas import DOUBLE, HOUR_KEY, INT, LONG, STRING, TIME, conform, struct
 from tickertone.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+_PREVIEW = struct(
+    stage=STRING,
+    row_no=INT,
+    ticker=STRING,
+    ts=TIME,
+    target_type=STRING,
+    close_price=DOUBLE,
+    volume=LONG,
+    sentiment=DOUBLE,
+    post_count=LONG,
+)
+
 
 def hourly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every archive row went, and the health of the resulting ticker-hours."""
@@ -160,6 +179,31 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(spark, *inputs, scratch_folder(spark, "dashboard"))
 
 
+def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a market hour's sentiment correlates with the returns up to six market hours before and after it."""
+    return timing.lead_lag_correlations(hours_without_median(spark, data_dir))
+
+
+def ordered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the archive, the ticker-hours, the labels and the labelled file."""
+    archive = _archive(spark, data_dir)
+    hours = ticker_hours(archive)
+    stages = {
+        "archive": (archive, ["row_id"]),
+        "hourly": (hours, HOUR_KEY),
+        "labels": (label_signals(hours), HOUR_KEY),
+        "features": (read_table(spark, data_dir, "feature_rows"), FEATURE_ORDER),
+    }
+    previews = [first_rows(rows, order, 5).withColumn("stage", F.lit(stage)) for stage, (rows, order) in stages.items()]
+    return stack([conform(rows.withColumnRenamed("sentiment_mean", "sentiment"), _PREVIEW) for rows in previews])
+
+
+def publish_ordered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the six published CSV folders, with its place as found there."""
+    inputs = [table_path(data_dir, name) for name in ("post_archive", "feature_rows", "experiment_results")]
+    return publish(spark, *inputs, scratch_folder(spark, "published"))
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_archive")
 

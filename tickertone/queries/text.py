@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.schemas import POST_KEY
+from tickertone.sources.landing import clean_posts
 from tickertone.sources.tables import read_table
-from tickertone.text import learned, linking, scoring
+from tickertone.text import learned, linking, pretrained, scoring
 
 
 def link_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,10 @@ def score_posts_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_posts_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every post according to a scorer learned from the scored ones."""
     return learned.learn_and_score(read_table(spark, data_dir, "search_hits"))
+
+
+def score_posts_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class scores and the sentiment of every cleaned post according to the folder's pretrained classifier."""
+    posts = clean_posts(read_table(spark, data_dir, "search_hits")).select("hit_id", *POST_KEY)
+    scorer = pretrained.scorer_from_files(read_table(spark, data_dir, "text_model"))
+    return scoring.with_tone(posts, scorer).drop("text", "scores")

@@ -13,7 +13,7 @@ from tickertone.operators.columns import summary_rows
 from tickertone.operators.hourly import in_period, is_complete, ticker_hours
 from tickertone.operators.joins import stack
 from tickertone.operators.quantiles import Quantile, exact_quantiles
-from tickertone.schemas import BASE_FEATURES, DOUBLE, HOUR_KEY, LONG, POST_KEY, SIGNAL_KEY, STRING, conform, struct
+from tickertone.schemas import BASE_FEATURES, DOUBLE, HOUR_KEY, LONG, SIGNAL_KEY, STRING, conform, struct
 
 # Engineered features whose means show at a glance whether history was computed sensibly.
 WATCHED_FEATURES = ("close_return_1", "close_return_24", "volume_z_24", "sentiment_z_24", "post_count_z_24")
@@ -69,9 +69,10 @@ def numeric_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def audit_summary(archive: DataFrame, signals: DataFrame, period: Period = Period()) -> DataFrame:
     """The headline figures of the archive and the labelled file, one row per check.
 
-    The three distinct counts are nested, so one scan narrows from posts to hours to tickers.
+    The three distinct counts are nested, so one scan narrows from posts to hours to tickers. Texts are compared
+    by their SHA-256 and never shuffled.
     """
-    posts = archive.groupBy(*POST_KEY).agg(
+    posts = archive.groupBy(*HOUR_KEY, F.unhex(F.sha2("text", 256)).alias("digest")).agg(
         F.count("*").alias("rows"), F.bool_or(in_period(period) & is_complete()).alias("clean")
     )
     hours = posts.groupBy(*HOUR_KEY).agg(

@@ -110,6 +110,7 @@ EXPERIMENT_RESULTS = struct(
 COLLECTION_RUNS = struct(run_id=LONG, started_at=TIME)
 WATCHLIST = struct(ticker=STRING)
 TONE_WORDS = struct(word=STRING, tone=STRING)
+TEXT_MODEL = struct(file_name=STRING, content=T.BinaryType())
 
 TABLES = {
     "search_hits": SEARCH_HITS,
@@ -122,4 +123,5 @@ TABLES = {
     "collection_runs": COLLECTION_RUNS,
     "watchlist": WATCHLIST,
     "tone_words": TONE_WORDS,
+    "text_model": TEXT_MODEL,
 }

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from itertools import batched
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.text.scoring import MODEL_BATCH, Scorer, model_scorer
 
@@ -24,19 +25,27 @@ _DEVICES = ("CUDAExecutionProvider", "CPUExecutionProvider")
 def pretrained_scorer(spark: SparkSession, model_dir: str, batch_size: int = MODEL_BATCH) -> Scorer:
     """A scorer that runs the exported classifier in ``model_dir``, on any file system Spark can read."""
     files = spark.read.format("binaryFile").load([f"{model_dir}/{name}" for name in MODEL_FILES])
-    size = sum(row.length for row in files.select("length").collect())
+    return scorer_from_files(files.select(F.substring_index("path", "/", -1).alias("file_name"), "content"), batch_size)
+
+
+def scorer_from_files(files: DataFrame, batch_size: int = MODEL_BATCH) -> Scorer:
+    """A scorer that runs the exported classifier whose files are the rows ``file_name`` and ``content`` of a table."""
+    files = files.where(F.col("file_name").isin(*MODEL_FILES)).select("file_name", "content")
+    size = files.agg(F.sum(F.length("content"))).first()[0] or 0
     if size > MAX_MODEL_BYTES:
         raise ValueError(f"The model has {size} bytes; install it on the executors and use model_scorer instead")
-    contents = {row.path.rsplit("/", 1)[1]: bytes(row.content) for row in files.select("path", "content").collect()}
-    shared = spark.sparkContext.broadcast(contents)
+    contents = {name: bytes(content) for name, content in files.collect()}
+    if missing := [name for name in MODEL_FILES if name not in contents]:
+        raise FileNotFoundError(f"The model lacks {', '.join(missing)}")
+    shared = files.sparkSession.sparkContext.broadcast(contents)
     return model_scorer(lambda: OnnxClassifier(shared.value, batch_size), batch_size)
 
 
 class OnnxClassifier:
     """Class probabilities for texts of any length.
 
-    A text that exceeds the model's context is cut into consecutive windows. All are scored, and their
-    probabilities are averaged by their number of tokens.
+    A text that exceeds the model's context, if it has one, is cut into consecutive windows. All are scored,
+    and their probabilities are averaged by their number of tokens.
     """
 
     def __init__(self, files: Mapping[str, bytes], batch_size: int = MODEL_BATCH):
@@ -49,7 +58,7 @@ class OnnxClassifier:
         self._batch_size = batch_size
         self._tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
         self._tokenizer.no_padding()
-        if self._tokenizer.truncation is None:
+        if self._tokenizer.truncation is None and "max_position_embeddings" in config:
             self._tokenizer.enable_truncation(config["max_position_embeddings"])
         # Spark already runs a task per core.
         options = onnxruntime.SessionOptions()
