@@ -14,6 +14,7 @@ A line needs only one earlier match to go, so groups of similar lines are never
 4. Only the lines still open are joined with every plausible earlier line.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,9 +24,12 @@ from tickertone.llm.staging import attach, identified, measured, stage, uniform_
 from tickertone.runtime import materialize
 
 _LINE = ("doc_id", "line_no")
-_POSTING = (*_LINE, "size", "even_bits", "odd_bits", "position")
+_POSTING = (*_LINE, "size", "all_bits", "odd_bits", "position")
 
 _HASH_BITS = 56
+# A line with a longer prefix may differ from a match in so many words that 64 parity bits rule out too little.
+# It gets 64 more, for the words with an odd hash alone.
+_NARROW_PREFIX = 13
 _SALTS = 64
 # A word in more prefixes than this skips the semi-join, which would hold its list in one task. Such words
 # are found in a sample; this only picks their route, and all of them go through the later steps.
@@ -71,7 +75,8 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
 
     postings = stage(_with_plausible_partner(marked.where(~is_repeat), threshold), "line-postings")
     involved = lines.join(measured(postings.select(*_LINE).distinct()), list(_LINE), "left_semi")
-    words = stage(involved.select(*_LINE, F.array_distinct(_words("line")).alias("words")), "line-words")
+    word_set = F.array_distinct(F.array_remove(_split("line"), ""))
+    words = stage(involved.select(*_LINE, word_set.alias("words")), "line-words")
 
     settled = materialize(_verified(_predecessor_pairs(postings), words, threshold))
     still_open = postings.join(settled, list(_LINE), "left_anti")
@@ -79,25 +84,30 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
     return marked.where(is_repeat).select(*_LINE).unionByName(settled).unionByName(rest)
 
 
-def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
+def _split(text: str) -> Column:
+    """What lies between the white space characters: words, and empty strings where two of those meet."""
+    spaced = F.lower(text)
+    # Splitting at one plain character is faster than at a pattern.
+    for white in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(white), F.lit(" "))
+    return F.split(spaced, " ")
 
 
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.hash(word).bitwiseAND(buckets - 1)
 
 
 def _frequency_levels(texts: DataFrame, rarity_bits: int) -> bytes:
     """One byte per hash bucket: twice the binary logarithm of how often its words occur in the whole corpus."""
     levels = bytearray(1 << rarity_bits)
     buckets_by_level = (
-        texts.select(F.explode(_words("text")).alias("word"))
-        .groupBy(_word_hash(F.col("word")).bitwiseAND(len(levels) - 1).alias("bucket"))
+        texts.select(F.explode(_split("text")).alias("word"))
+        .groupBy(_bucket(F.col("word"), len(levels)).alias("bucket"))
         .agg(F.floor(2 * F.log2(F.count("*"))).alias("level"))
-        .groupBy("level")
+        .groupBy("level", F.col("bucket") % _SALTS)
         .agg(F.collect_list("bucket"))
     )
-    for level, buckets in buckets_by_level.collect():
+    for level, _, buckets in buckets_by_level.collect():
         for bucket in buckets:
             levels[bucket] = level
     return bytes(levels)
@@ -106,31 +116,30 @@ def _frequency_levels(texts: DataFrame, rarity_bits: int) -> bytes:
 def _summarise(lines: DataFrame, levels: bytes, threshold: Fraction) -> DataFrame:
     """All that the filters need of a line: a digest, its number of distinct words, their bitmap and their prefix."""
 
-    def rank(word_hash: Column) -> Column:
-        bucket = word_hash.bitwiseAND(len(levels) - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), bucket + 1, F.lit(1)).cast("string"))
+    def rank(word: Column) -> Column:
+        level = F.ascii(F.substring(F.lit(levels), _bucket(word, len(levels)) + 1, F.lit(1)).cast("string"))
+        word_hash = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
         return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(word_hash)
 
-    def parity_bits(half: int) -> Column:
+    def parity_bits(counts_as: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
             place = F.shiftright(word, 1).bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", word.bitwiseAND(1).bitwiseXOR(1 - half), place))
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts_as(word), place))
 
         return F.aggregate("ranked", F.lit(0).cast("long"), flip)
 
+    # Spark interprets lambdas and all that feeds them, so the other array functions are applied to the ranks.
+    ranked = F.sort_array(F.array_distinct(F.array_remove(F.transform(_split("line"), rank), rank(F.lit("")))))
     size = F.size("ranked").cast("long")
     prefix_size = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator) + 1
     prefix = F.slice("ranked", 1, prefix_size.cast("int"))
-    return lines.select(
-        *_LINE,
-        F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("digest"),
-        F.sort_array(F.transform(F.array_distinct(F.transform(_words("line"), _word_hash)), rank)).alias("ranked"),
-    ).select(
+    digest = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    return lines.select(*_LINE, digest.alias("digest"), ranked.alias("ranked")).select(
         *_LINE,
         "digest",
         size.alias("size"),
-        parity_bits(0).alias("even_bits"),
-        parity_bits(1).alias("odd_bits"),
+        parity_bits(lambda _: F.lit(1).cast("long")).alias("all_bits"),
+        F.when(prefix_size > _NARROW_PREFIX, parity_bits(lambda word: word.bitwiseAND(1))).alias("odd_bits"),
         F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
     )
 
@@ -165,9 +174,10 @@ def _plausible(threshold: Fraction, own: str = "", other: str = "other_") -> Col
     needed, whole = threshold.as_integer_ratio()
     size, other_size = F.col(own + "size"), F.col(other + "size")
     words_left = F.least(size - F.col(own + "position"), other_size - F.col(other + "position"))
-    even, odd = (F.bit_count(F.col(own + half).bitwiseXOR(F.col(other + half))) for half in ("even_bits", "odd_bits"))
+    flipped, odd = (F.col(own + bits).bitwiseXOR(F.col(other + bits)) for bits in ("all_bits", "odd_bits"))
+    words_apart = F.bit_count(flipped.bitwiseXOR(F.zeroifnull(odd))) + F.bit_count(F.zeroifnull(odd))
     return (
-        ((even + odd) * (whole + needed) <= (size + other_size) * (whole - needed))
+        (words_apart * (whole + needed) <= (size + other_size) * (whole - needed))
         & (F.least(size, other_size) * whole >= F.greatest(size, other_size) * needed)
         & (words_left * (whole + needed) >= (size + other_size) * needed)
     )
