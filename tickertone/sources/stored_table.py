@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from tickertone.functions.times import day_number
 from tickertone.operators.joins import stack, without_keys
-from tickertone.runtime import local_frame
-from tickertone.schemas import BOOLEAN, INT, LONG, struct
+from tickertone.schemas import BOOLEAN, INT, LONG, conform, struct
 from tickertone.sources.location import Location
 
 TABLE_KIND = "table"
@@ -157,7 +156,7 @@ class StoredTable:
         stored_schema = StructType([*schema, *_BOOKKEEPING])
         names = [f"{folder}/{_PERIOD_PREFIX}{period}" for folder, periods in folders.items() for period in periods]
         if not names:
-            return local_frame(self.spark, [], stored_schema)
+            return conform(self.spark.range(0).drop("id"), stored_schema).limit(0)
         return self.spark.read.schema(stored_schema).parquet(*map(self.location.path, names))
 
 
