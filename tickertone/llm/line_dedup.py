@@ -9,11 +9,12 @@ A line needs only one earlier match to go, so groups of similar lines are never
 
 1. Verbatim repeats collapse onto their first occurrence.
 2. A semi-join, which stops at the first plausible partner, discards the many prefix words that have none.
-3. Each line is tried against its predecessors in salted slices of its words' lists. That settles all but the
-   earliest lines of a large group.
+3. Each line is tried against the closest of its predecessors in salted slices of its words' lists. That settles
+   all but the earliest lines of a large group.
 4. Only the lines still open are joined with every plausible earlier line.
 """
 
+import string
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -24,11 +25,12 @@ from tickertone.llm.staging import attach, identified, measured, stage, uniform_
 from tickertone.runtime import materialize
 
 _LINE = ("doc_id", "line_no")
-_POSTING = (*_LINE, "size", "all_bits", "odd_bits", "position")
+_OTHER_LINE = ("other_doc_id", "other_line_no")
+_POSTING = (*_LINE, "size", "all_bits", "half_bits", "position")
 
 _HASH_BITS = 56
 # A line with a longer prefix may differ from a match in so many words that 64 parity bits rule out too little.
-# It gets 64 more, for the words with an odd hash alone.
+# It gets 64 more, for one half of the words alone.
 _NARROW_PREFIX = 13
 _SALTS = 64
 # A word in more prefixes than this skips the semi-join, which would hold its list in one task. Such words
@@ -66,7 +68,7 @@ def remove_similar_lines(docs: DataFrame, *, threshold: float = 0.8, rarity_bits
 def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> DataFrame:
     """The lines that have an earlier similar line."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S"))
+    lines = lines.where(F.ltrim("line", F.lit(string.whitespace)) != "")
     summaries = stage(_summarise(lines, _frequency_levels(texts, rarity_bits), threshold), "line-summaries")
 
     repeated = summaries.groupBy("digest").agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("rows"))
@@ -74,23 +76,18 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
     is_repeat = F.coalesce(F.col("first") != F.struct(*_LINE), F.lit(False))
 
     postings = stage(_with_plausible_partner(marked.where(~is_repeat), threshold), "line-postings")
-    involved = lines.join(measured(postings.select(*_LINE).distinct()), list(_LINE), "left_semi")
-    word_set = F.array_distinct(F.array_remove(_split("line"), ""))
-    words = stage(involved.select(*_LINE, word_set.alias("words")), "line-words")
+    words = stage(_word_sets(texts, postings), "line-words")
 
-    settled = materialize(_verified(_predecessor_pairs(postings), words, threshold))
+    settled = materialize(_verified(_likeliest_predecessors(postings, threshold), words, threshold))
     still_open = postings.join(settled, list(_LINE), "left_anti")
-    rest = _verified(still_open.join(_as_other(postings), "token"), words, threshold)
+    candidates = _candidates(still_open.join(_as_other(postings), "token"), threshold)
+    rest = _verified(candidates.select(*_LINE, *_OTHER_LINE).distinct(), words, threshold)
     return marked.where(is_repeat).select(*_LINE).unionByName(settled).unionByName(rest)
 
 
 def _split(text: str) -> Column:
-    """What lies between the white space characters: words, and empty strings where two of those meet."""
-    spaced = F.lower(text)
-    # Splitting at one plain character is faster than at a pattern.
-    for white in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(white), F.lit(" "))
-    return F.split(spaced, " ")
+    """The words, and an empty one where the text begins or ends with white space."""
+    return F.split(F.lower(text), r"\s+")
 
 
 def _bucket(word: Column, buckets: int) -> Column:
@@ -117,14 +114,14 @@ def _summarise(lines: DataFrame, levels: bytes, threshold: Fraction) -> DataFram
     """All that the filters need of a line: a digest, its number of distinct words, their bitmap and their prefix."""
 
     def rank(word: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), _bucket(word, len(levels)) + 1, F.lit(1)).cast("string"))
+        # Places count from 1, so bucket 0 gets the level of bucket 1. Any fixed order of words gives the same lines.
+        level = F.ascii(F.substring(F.lit(levels[1:]), _bucket(word, len(levels)), F.lit(1)).cast("string"))
         word_hash = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
         return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(word_hash)
 
     def parity_bits(counts_as: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            place = F.shiftright(word, 1).bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", counts_as(word), place))
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts_as(word), word.bitwiseAND(63).cast("int")))
 
         return F.aggregate("ranked", F.lit(0).cast("long"), flip)
 
@@ -133,13 +130,14 @@ def _summarise(lines: DataFrame, levels: bytes, threshold: Fraction) -> DataFram
     size = F.size("ranked").cast("long")
     prefix_size = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator) + 1
     prefix = F.slice("ranked", 1, prefix_size.cast("int"))
+    half_bits = parity_bits(lambda word: F.shiftright(word, 6).bitwiseAND(1))
     digest = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     return lines.select(*_LINE, digest.alias("digest"), ranked.alias("ranked")).select(
         *_LINE,
         "digest",
         size.alias("size"),
         parity_bits(lambda _: F.lit(1).cast("long")).alias("all_bits"),
-        F.when(prefix_size > _NARROW_PREFIX, parity_bits(lambda word: word.bitwiseAND(1))).alias("odd_bits"),
+        F.when(prefix_size > _NARROW_PREFIX, half_bits).alias("half_bits"),
         F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
     )
 
@@ -166,6 +164,12 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in (*_POSTING, "words")})
 
 
+def _words_apart(own: str = "", other: str = "other_") -> Column:
+    """A lower bound on the number of words that only one of two lines has."""
+    flipped, half = (F.col(own + bits).bitwiseXOR(F.col(other + bits)) for bits in ("all_bits", "half_bits"))
+    return F.bit_count(flipped.bitwiseXOR(F.zeroifnull(half))) + F.bit_count(F.zeroifnull(half))
+
+
 def _plausible(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
     """The bitmap, length and positional filters on two postings, whose columns begin with ``own`` and ``other``.
 
@@ -174,34 +178,44 @@ def _plausible(threshold: Fraction, own: str = "", other: str = "other_") -> Col
     needed, whole = threshold.as_integer_ratio()
     size, other_size = F.col(own + "size"), F.col(other + "size")
     words_left = F.least(size - F.col(own + "position"), other_size - F.col(other + "position"))
-    flipped, odd = (F.col(own + bits).bitwiseXOR(F.col(other + bits)) for bits in ("all_bits", "odd_bits"))
-    words_apart = F.bit_count(flipped.bitwiseXOR(F.zeroifnull(odd))) + F.bit_count(F.zeroifnull(odd))
     return (
-        (words_apart * (whole + needed) <= (size + other_size) * (whole - needed))
+        (_words_apart(own, other) * (whole + needed) <= (size + other_size) * (whole - needed))
         & (F.least(size, other_size) * whole >= F.greatest(size, other_size) * needed)
         & (words_left * (whole + needed) >= (size + other_size) * needed)
     )
 
 
-def _predecessor_pairs(postings: DataFrame) -> DataFrame:
+def _candidates(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of postings that pass the filters and whose other line is the earlier."""
+    doc_id, other_doc_id = F.col("doc_id"), F.col("other_doc_id")
+    is_earlier = (other_doc_id < doc_id) | ((other_doc_id == doc_id) & (F.col("other_line_no") < F.col("line_no")))
+    return pairs.where(_plausible(threshold) & is_earlier)
+
+
+def _likeliest_predecessors(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line with the closest of the lines that come just before it in a slice."""
     salt = F.pmod(F.xxhash64("token", *_LINE), F.lit(_SALTS))
     in_slice = Window.partitionBy("token", "salt").orderBy(*_LINE)
-    return postings.withColumn("salt", salt).withColumns({f"other_{c}": F.lag(c).over(in_slice) for c in _POSTING})
+    pairs = postings.withColumn("salt", salt).withColumns({f"other_{c}": F.lag(c).over(in_slice) for c in _POSTING})
+    closest = F.min(F.struct(_words_apart().alias("words_apart"), *_OTHER_LINE)).alias("closest")
+    return _candidates(pairs, threshold).groupBy(*_LINE).agg(closest).select(*_LINE, "closest.*")
+
+
+def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct ``words`` of the wanted lines. Documents that have none of them are not split."""
+    line_numbers = measured(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers")))
+    split = texts.join(line_numbers, "doc_id").withColumn("lines", F.split("text", "\n"))
+    lines = split.withColumn("line_no", F.explode("line_numbers")).withColumn("line", F.get("lines", "line_no"))
+    return lines.select(*_LINE, F.array_distinct(F.array_remove(_split("line"), "")).alias("words"))
 
 
 def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines of ``pairs`` whose other line is earlier and truly similar."""
-    other_line = [f"other_{name}" for name in _LINE]
-    doc_id, other_doc_id = F.col("doc_id"), F.col("other_doc_id")
-    is_earlier = (other_doc_id < doc_id) | ((other_doc_id == doc_id) & (F.col("other_line_no") < F.col("line_no")))
+    """The lines of ``pairs`` that are truly similar to their other line."""
     needed, whole = threshold.as_integer_ratio()
     shared = F.size(F.array_intersect("words", "other_words")).cast("long")
     return (
-        pairs.where(_plausible(threshold) & is_earlier)
-        .select(*_LINE, *other_line)
-        .distinct()
-        .join(words, list(_LINE))
-        .join(_as_other(words), other_line)
+        pairs.join(words, list(_LINE))
+        .join(_as_other(words), list(_OTHER_LINE))
         .where(shared * (whole + needed) >= (F.size("words") + F.size("other_words")).cast("long") * needed)
         .select(*_LINE)
         .distinct()
