@@ -15,6 +15,7 @@ A line needs only one earlier match to go, so groups of similar lines are never
 """
 
 import string
+import struct
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -102,10 +103,10 @@ def _frequency_levels(texts: DataFrame, rarity_bits: int) -> bytes:
         .groupBy(_bucket(F.col("word"), len(levels)).alias("bucket"))
         .agg(F.floor(2 * F.log2(F.count("*"))).alias("level"))
         .groupBy("level", F.col("bucket") % _SALTS)
-        .agg(F.collect_list("bucket"))
+        .agg(F.listagg(F.unhex(F.lpad(F.hex("bucket"), 8, "0"))))
     )
-    for level, _, buckets in buckets_by_level.collect():
-        for bucket in buckets:
+    for level, _, packed in buckets_by_level.collect():
+        for (bucket,) in struct.iter_unpack(">I", packed):
             levels[bucket] = level
     return bytes(levels)
 
