@@ -1,8 +1,11 @@
 import pandas as pd
 
 from tests.builders import land, sample
+from tests.compare import assert_same_rows
 from tickertone.plans.audit import run_audit
 from tickertone.plans.dashboard import read_view, refresh_dashboard
+from tickertone.reports import posts, quality
+from tickertone.reports.tallies import hour_tallies, post_tallies
 from tickertone.sources.tables import table_path
 
 
@@ -17,6 +20,19 @@ def test_the_audit_stores_the_data_of_every_chart(spark, data_dir, tmp_path):
     assert set(reports["example_timeline"]["ticker"]) == set(most_discussed)
 
 
+def test_reports_are_the_same_from_the_tallies_of_hours_and_of_posts(spark, data_dir):
+    archive = spark.read.parquet(table_path(data_dir, "post_archive"))
+    hours = hour_tallies(archive)
+    for report in (posts.ticker_coverage, posts.monthly_activity, posts.sentiment_buckets):
+        assert_same_rows(report(hours), report(post_tallies(archive)).toArrow())
+    assert_same_rows(quality.tallied_null_counts(hours), quality.null_counts(archive.drop("row_id")).toArrow())
+
+
+def test_a_report_on_tallies_reads_only_the_columns_it_needs(spark, data_dir, capsys):
+    posts.sentiment_buckets(post_tallies(spark.read.parquet(table_path(data_dir, "post_archive")))).explain("formatted")
+    assert "ReadSchema: struct<sentiment:double>" in capsys.readouterr().out
+
+
 def test_the_dashboard_is_empty_without_signals_or_a_split_column(spark, data_dir, tmp_path):
     results = land(tmp_path / "results", sample(data_dir, "experiment_results").drop_columns("split_name"))
     output = str(tmp_path / "dashboard")

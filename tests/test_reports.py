@@ -8,6 +8,7 @@ from tickertone.operators.distributions import density_curve, histogram, pairwis
 from tickertone.operators.hourly import ticker_hours
 from tickertone.queries import reports as queries
 from tickertone.reports import dashboard, posts, quality
+from tickertone.reports.tallies import post_tallies
 from tickertone.reports.signals import threshold_sweep, with_sentiment_quintile
 
 
@@ -34,7 +35,7 @@ def test_correlation_survives_large_offsets_and_is_null_for_constants(spark):
 
 def test_reports_with_fixed_rows_have_them_for_an_empty_archive(spark):
     nothing = spark.createDataFrame(archive())
-    assert column(posts.sentiment_buckets(nothing), "post_rows", "bucket_order") == [0, 0, 0]
+    assert column(posts.sentiment_buckets(post_tallies(nothing)), "post_rows", "bucket_order") == [0, 0, 0]
     assert quality.hourly_accounting(nothing).collect() == [(0,) * 8 + (None,) * 4]
     assert {row[1:] for row in quality.describe(nothing).collect()} == {(0, 0) + (None,) * 9}
     assert [row[2:] for row in threshold_sweep(ticker_hours(nothing)).collect()] == [(0, 0, 0, None)] * 10

@@ -8,6 +8,8 @@ from tickertone.operators.distributions import density_curve
 from tickertone.operators.hourly import ticker_hours
 from tickertone.plans.reporting import write_reports
 from tickertone.reports import posts, quality, signals
+from tickertone.reports.tallies import hour_tallies
+from tickertone.runtime import stage
 from tickertone.schemas import FEATURE_ROWS, POST_ARCHIVE
 from tickertone.sources.csv_files import load_csv
 from tickertone.sources.tables import read_input
@@ -23,12 +25,14 @@ def run_audit(
 ) -> DataFrame:
     """Write every report as CSV under ``output_dir`` and return the summary.
 
-    The example timeline shows ``example_ticker``, by default the most discussed one.
+    The example timeline shows ``example_ticker``, by default the most discussed one. One pass over the archive
+    serves all counts; the distributions then read only sentiment and volume, and the timeline only its ticker.
     """
     archive = read_input(spark, archive_path, POST_ARCHIVE)
     labelled = read_input(spark, features_path, FEATURE_ROWS)
-    summary = quality.audit_summary(archive, labelled, period)
-    coverage = posts.ticker_coverage(archive)
+    hours = stage(hour_tallies(archive), "hour-tallies")
+    summary = quality.audit_summary(hours, labelled, period)
+    coverage = posts.ticker_coverage(hours)
 
     def example_timeline() -> DataFrame:
         ticker = example_ticker or coverage.agg(F.min_by("ticker", "coverage_rank")).first()[0]
@@ -41,10 +45,10 @@ def run_audit(
         "example_timeline": example_timeline,
         "up_rate_by_quintile": lambda: signals.up_rate_by_quintile(labelled),
         "sentiment_density": lambda: density_curve(archive, "sentiment"),
-        "monthly_activity": lambda: posts.monthly_activity(archive, period).orderBy("month_start"),
-        "null_counts": lambda: quality.null_counts(archive.drop("row_id")),
+        "monthly_activity": lambda: posts.monthly_activity(hours, period).orderBy("month_start"),
+        "null_counts": lambda: quality.tallied_null_counts(hours),
         "ticker_coverage": lambda: coverage.orderBy("coverage_rank"),
-        "sentiment_buckets": lambda: posts.sentiment_buckets(archive),
+        "sentiment_buckets": lambda: posts.sentiment_buckets(hours),
         "target_balance": lambda: signals.target_balance(labelled),
     }
     write_reports(spark, output_dir, reports)

@@ -15,6 +15,7 @@ from tickertone.plans.dashboard import refresh_dashboard
 from tickertone.plans.publishing import FEATURE_ORDER, publish
 from tickertone.queries.inputs import hours_without_median
 from tickertone.reports import dashboard, posts, quality, signals, timing
+from tickertone.reports.tallies import post_tallies
 from tickertone.runtime import scratch_folder
 from tickertone.schemas import DOUBLE, HOUR_KEY, INT, LONG, STRING, TIME, conform, struct
 from tickertone.sources.tables import read_table, table_path
@@ -59,7 +60,7 @@ def describe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers ranked by how much they are discussed."""
-    return posts.ticker_coverage(_archive(spark, data_dir))
+    return posts.ticker_coverage(post_tallies(_archive(spark, data_dir)))
 
 
 def approx_ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,12 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, mean sentiment and active tickers by month."""
-    return posts.monthly_activity(_archive(spark, data_dir))
+    return posts.monthly_activity(post_tallies(_archive(spark, data_dir)))
 
 
 def sentiment_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of negative, neutral and positive posts."""
-    return posts.sentiment_buckets(_archive(spark, data_dir))
+    return posts.sentiment_buckets(post_tallies(_archive(spark, data_dir)))
 
 
 def post_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

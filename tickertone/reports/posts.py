@@ -1,4 +1,7 @@
-"""What the archive holds: who is discussed, when, and in what tone."""
+"""What the archive holds: who is discussed, when, and in what tone.
+
+The reports that only count and average take the tallies of :mod:`tickertone.reports.tallies`.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tickertone.config import ALL_TICKERS, Period
 from tickertone.functions.numeric import clip
-from tickertone.functions.sentiment import is_negative, is_positive
 from tickertone.operators import sketches
 from tickertone.operators.columns import summary_rows
 from tickertone.operators.distributions import histogram
@@ -22,12 +24,10 @@ from tickertone.schemas import HOUR_KEY, MARKET_VALUES, POST_KEY
 NUMERIC_POST_COLUMNS = ("sentiment", "post_count", *MARKET_VALUES)
 
 
-def ticker_coverage(archive: DataFrame, top: int = 12) -> DataFrame:
+def ticker_coverage(tallies: DataFrame, top: int = 12) -> DataFrame:
     """Every ticker's rows, distinct hours and mean sentiment, ranked by rows, with the ``top`` marked."""
-    coverage = archive.groupBy("ticker").agg(
-        F.count("*").alias("post_rows"),
-        F.count_distinct("ts").alias("ticker_hours"),
-        F.avg("sentiment").alias("avg_sentiment"),
+    coverage = tallies.groupBy("ticker").agg(
+        F.sum("post_rows").alias("post_rows"), F.count_distinct("ts").alias("ticker_hours"), _average_sentiment()
     )
     ranked = number_rows(coverage, [F.col("post_rows").desc(), "ticker"], "coverage_rank").rows
     rank = F.col("coverage_rank")
@@ -54,28 +54,28 @@ def estimated_quartiles(archive: DataFrame, columns: Sequence[str] = NUMERIC_POS
     )
 
 
-def monthly_activity(archive: DataFrame, period: Period = Period()) -> DataFrame:
+def monthly_activity(tallies: DataFrame, period: Period = Period()) -> DataFrame:
     """Rows, mean sentiment and active tickers per UTC month of the period."""
     return (
-        archive.where(in_period(period))
+        tallies.where(in_period(period))
         .groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month_start"))
         .agg(
-            F.count("*").alias("post_rows"),
-            F.avg("sentiment").alias("avg_sentiment"),
+            F.sum("post_rows").alias("post_rows"),
+            _average_sentiment(),
             F.count_distinct("ticker").alias("ticker_count"),
         )
     )
 
 
-def sentiment_buckets(archive: DataFrame) -> DataFrame:
+def sentiment_buckets(tallies: DataFrame) -> DataFrame:
     """How many posts are negative, neutral and positive. Unscored posts count as neutral."""
-    negative, positive = F.count_if(is_negative(F.col("sentiment"))), F.count_if(is_positive(F.col("sentiment")))
-    counts = {"Negative": negative, "Neutral": F.count("*") - negative - positive, "Positive": positive}
+    posts, negative, positive = (F.zeroifnull(F.sum(name)) for name in ("post_rows", "negative_rows", "positive_rows"))
+    counts = {"Negative": negative, "Neutral": posts - negative - positive, "Positive": positive}
     buckets = [
         {"sentiment_bucket": name, "bucket_order": order, "post_rows": rows}
         for order, (name, rows) in enumerate(counts.items(), 1)
     ]
-    return summary_rows(archive, buckets)
+    return summary_rows(tallies, buckets)
 
 
 def post_histograms(archive: DataFrame, sentiment_bins: int = 60, volume_bins: int = 50) -> DataFrame:
@@ -119,6 +119,10 @@ def smoothed_post_sentiment(archive: DataFrame, posts: int = 5) -> DataFrame:
     ).drop("sentiment")
 
 
+def _average_sentiment() -> Column:
+    return F.try_divide(F.sum("sentiment_sum"), F.sum("scored_rows")).alias("avg_sentiment")
+
+
 def _sketch_views(archive: DataFrame, kind: sketches.SketchKind, values: dict[str, Column]) -> DataFrame:
     """Sketches for each ticker and, merged from those, for all together."""
     per_ticker = materialize(sketches.sketch_groups(archive, ["ticker"], kind, values))

@@ -1,7 +1,7 @@
 """Size and quality of the archive, the ticker-hours and the labelled signals."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,6 +13,7 @@ from tickertone.operators.columns import summary_rows
 from tickertone.operators.hourly import in_period, is_complete, ticker_hours
 from tickertone.operators.joins import stack
 from tickertone.operators.quantiles import Quantile, exact_quantiles
+from tickertone.reports.tallies import null_tallies
 from tickertone.schemas import BASE_FEATURES, DOUBLE, HOUR_KEY, LONG, SIGNAL_KEY, STRING, conform, struct
 
 # Engineered features whose means show at a glance whether history was computed sensibly.
@@ -35,10 +36,16 @@ class DataQualityError(ValueError):
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """The nulls in each column, ranked from the most to the fewest, ties by name."""
-    entries = [
-        F.struct((-F.count_if(F.col(name).isNull())).alias("negated"), F.lit(name).alias("name"))
-        for name in rows.columns
-    ]
+    return _ranked_nulls(rows, {name: F.count_if(F.col(name).isNull()) for name in rows.columns})
+
+
+def tallied_null_counts(tallies: DataFrame) -> DataFrame:
+    """The :func:`null_counts` of the archive, from its tallies."""
+    return _ranked_nulls(tallies, {name: F.zeroifnull(F.sum(tally)) for name, tally in null_tallies(tallies).items()})
+
+
+def _ranked_nulls(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    entries = [F.struct((-count).alias("negated"), F.lit(name).alias("name")) for name, count in counts.items()]
     ranked = rows.agg(F.sort_array(F.array(*entries)).alias("entries")).select(F.posexplode("entries"))
     return ranked.select(
         F.col("col.name").alias("column_name"),
@@ -66,28 +73,18 @@ def numeric_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*[F.col(name).cast("double") for name in columns]).unpivot([], None, "column_name", "value")
 
 
-def audit_summary(archive: DataFrame, signals: DataFrame, period: Period = Period()) -> DataFrame:
-    """The headline figures of the archive and the labelled file, one row per check.
-
-    The three distinct counts are nested, so one scan narrows from posts to hours to tickers. Texts are compared
-    by their SHA-256 and never shuffled.
-    """
-    posts = archive.groupBy(*HOUR_KEY, F.unhex(F.sha2("text", 256)).alias("digest")).agg(
-        F.count("*").alias("rows"), F.bool_or(in_period(period) & is_complete()).alias("clean")
-    )
-    hours = posts.groupBy(*HOUR_KEY).agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("posts"), F.bool_or("clean").alias("clean")
-    )
+def audit_summary(hours: DataFrame, signals: DataFrame, period: Period = Period()) -> DataFrame:
+    """The headline figures of the archive, from the tallies of its ``hours``, and of the labelled file."""
     tickers = F.count_distinct("ticker")
     archive_checks = [
-        _check("raw_rows", count=F.zeroifnull(F.sum("rows"))),
-        _check("raw_columns", count=F.lit(len(archive.drop("row_id").columns))),
+        _check("raw_rows", count=F.zeroifnull(F.sum("post_rows"))),
+        _check("raw_columns", count=F.lit(len(null_tallies(hours)))),
         _check("tickers", count=tickers),
         _check("ticker_hours", count=F.count("*")),
-        _check("duplicate_post_keys", count=F.zeroifnull(F.sum("rows") - F.sum("posts"))),
+        _check("duplicate_post_keys", count=F.zeroifnull(F.sum("post_rows") - F.sum("distinct_posts"))),
         _check("ts_min", time=F.min("ts")),
         _check("ts_max", time=F.max("ts")),
-        _check("clean_ticker_hours", count=F.count_if("clean")),
+        _check("clean_ticker_hours", count=F.count_if(in_period(period) & (F.col("complete_rows") > 0))),
     ]
     signal_checks = [
         _check("labelled_rows", count=F.count("*")),
