@@ -22,8 +22,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.staging import attach, identified, measured, stage, uniform_draw
-from tickertone.runtime import materialize
+from tickertone.llm.staging import attach, identified, measured, uniform_draw
+from tickertone.runtime import materialize, stage
 
 _LINE = ("doc_id", "line_no")
 _OTHER_LINE = ("other_doc_id", "other_line_no")

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.staging import attach, identified, measured, stage, uniform_draw
+from tickertone.llm.staging import attach, identified, measured, uniform_draw
 from tickertone.operators.ordering import number_rows, running_totals
-from tickertone.runtime import materialize
+from tickertone.runtime import materialize, stage
 
 # Even the worst document has some chance of being drawn.
 _LEAST_QUALITY = 0.01

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.staging import measured, stage, text_or_empty, uniform_draw
+from tickertone.llm.staging import measured, text_or_empty, uniform_draw
+from tickertone.runtime import stage
 
 _BYTE_CLASSES = {
     "capitals": list(string.ascii_uppercase.encode()),

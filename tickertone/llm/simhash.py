@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.batches import whole_groups
 from tickertone.llm.components import EDGE_SCHEMA, as_stars, connected_components
-from tickertone.llm.staging import attach, stage, texts_by_id, without_documents
-from tickertone.runtime import materialize
+from tickertone.llm.staging import attach, texts_by_id, without_documents
+from tickertone.runtime import materialize, stage
 
 _HASH_SEED = 42
 _SHINGLES_PER_CHUNK = 1 << 16

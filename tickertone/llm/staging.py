@@ -1,9 +1,9 @@
-"""Intermediate tables in the shared folder, and joins with lookup tables of any size."""
+"""Columns that the operators share, and joins with lookup tables of any size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.runtime import materialize, scratch_folder
+from tickertone.runtime import materialize
 
 # A lookup table is broadcast only if its rows, written out as JSON, measure no more than this.
 BROADCAST_BYTES = 32 << 20
@@ -26,13 +26,6 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder as Parquet and read them back, compressed and prunable by column."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def measured(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table once, and broadcast it if it proves small. A larger one joins by shuffle."""
     stored = materialize(lookup)

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.llm.kd_tree import NO_SCORE, build_tree, dump_tree, load_tree, search_tree
-from tickertone.llm.staging import stage
-from tickertone.runtime import local_frame, materialize
+from tickertone.runtime import local_frame, materialize, stage
 
 _WAVE_GROWTH = 8
 

@@ -14,8 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.llm.frame_files import read_files, write_frames
-from tickertone.llm.staging import attach, measured, stage
+from tickertone.llm.staging import attach, measured
 from tickertone.llm.warc_records import format_record, parse_records
+from tickertone.runtime import stage
 
 _HEADERS = "record_id string, record_type string, page_id long, url string, payload_digest string, payload_bytes long"
 _FRAME_BYTES = 1 << 20
