@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import data_folder, signal_table, signals
 from tests.compare import assert_same_rows
-from tickertone.ml.neighbors import APPROXIMATE_REACH, nearest_neighbors
+from tickertone.ml import neighbors
+from tickertone.ml.neighbors import APPROXIMATE_PROBES, nearest_neighbors
 from tickertone.ml.resampling import ClassSizes, resample, synthetic_minority, upsample
 from tickertone.ml.scaling import Scaler
 from tickertone.ml.tree_inputs import TreeInputs
@@ -52,9 +53,15 @@ def test_pruning_stays_exact_on_a_grid_full_of_ties(spark):
     assert_same_neighbors(found, brute_force.neighbors(grid.set_index("sample_id")[["volume", "post_count"]]))
 
 
-def test_the_narrow_search_finds_nine_in_ten_with_true_distances(spark):
+@pytest.mark.parametrize(
+    "options", [{"cell_rows": 20}, {"cell_rows": 200, "tile_rows": 50}], ids=["many cells", "enlarged cells"]
+)
+def test_the_narrow_search_finds_nine_in_ten_with_true_distances(spark, monkeypatch, options):
+    visits, route = [], neighbors._visits
+    monkeypatch.setattr(neighbors, "_visits", lambda *arguments: visits.append(route(*arguments)) or visits[-1])
     rows, scaler, dense = standardised(spark, signals(1500, tickers=2))
-    found = nearest_neighbors(rows, scaler, reach=APPROXIMATE_REACH, cell_rows=20).toPandas()
+    found = nearest_neighbors(rows, scaler, probes=APPROXIMATE_PROBES, **options).toPandas()
+    assert visits[0].count() < 1500 * 2 * APPROXIMATE_PROBES
     fifth = brute_force.neighbors(dense).groupby("sample_id")["distance"].max()
     differences = dense.loc[found["sample_id"]].to_numpy() - dense.loc[found["neighbor_id"]].to_numpy()
     np.testing.assert_allclose(found["distance"], np.linalg.norm(differences, axis=1), rtol=0, atol=1e-9)

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tickertone.config import MODEL_SCOPES, RESAMPLINGS, FeatureSettings, LabelRules, Period
-from tickertone.ml.neighbors import APPROXIMATE_REACH, EXACT_REACH
+from tickertone.ml.neighbors import APPROXIMATE_PROBES, EXACT_PROBES
 from tickertone.ml.scaling import model_tickers
 from tickertone.ml.tuning import SEARCH_DRAWS, TUNED_MODELS
 from tickertone.operators.features import with_indicator_columns
@@ -54,7 +54,7 @@ _SINGLE_SOURCE_STREAMS = {
     "labels": maintain_labels,
 }
 
-_NEIGHBOR_SEARCHES = {"exact": EXACT_REACH, "approximate": APPROXIMATE_REACH}
+_NEIGHBOR_SEARCHES = {"exact": EXACT_PROBES, "approximate": APPROXIMATE_PROBES}
 _STUDIES = {"ablation": run_ablation, "backtest": run_backtest, "learning-curve": run_learning_curve}
 
 
@@ -115,7 +115,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         resamplings=options.resamplings,
         tuned_models=TUNED_MODELS if options.tuning else {},
         search_draws=options.draws,
-        neighbor_reach=_NEIGHBOR_SEARCHES[options.neighbors],
+        neighbor_probes=_NEIGHBOR_SEARCHES[options.neighbors],
     )
     results = modelling.train_and_select(spark, options.features, options.output, experiment)
     results.where("selected").show(truncate=False)

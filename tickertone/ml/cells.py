@@ -59,13 +59,21 @@ class CellMap:
         self_sufficient = self.ticker_sizes[points.tickers] >= count
         return self._nearest_cells(points, np.where(self_sufficient, self.pool_of_ticker[points.tickers], 0))
 
+    def crowded_cells(self, probes: int, tile_rows: int) -> list[int]:
+        """The cells of the pools that one tile in each of ``probes`` cells may not cover."""
+        cells = np.diff(self.first_cell)
+        sizes = np.bincount(self.pool_of_ticker, self.ticker_sizes)[: len(cells)]
+        return np.flatnonzero(np.repeat((cells > probes) | (sizes > tile_rows), cells)).tolist()
+
     def cells_in_reach(
-        self, points: Points, limits: np.ndarray, reach: float
+        self, points: Points, limits: np.ndarray, count: int, probes: int | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of row and cell where the cell may hold a point within the row's squared-distance limit.
 
         A foreign pool is out of reach when the ticker weights alone exceed the limit. A cell is out of
         reach when the plane that separates its pivot from the row's nearest pivot is too far away.
+        With ``probes``, only the cells of that many nearest pivots of a pool are in reach. A row that has no
+        limit yet gets at least ``count`` of them, so that the pivots alone fill its list.
         """
         own_pools, own_weights = self.pool_of_ticker[points.tickers], self.weights[points.tickers]
         limits = limits * (1 + _SLACK) + _SLACK
@@ -77,7 +85,9 @@ class CellMap:
                 to_pivots = _squared_distances(points.vectors[rows], pivots)
                 spacing = np.sqrt(_squared_distances(pivots[to_pivots.argmin(axis=1)], pivots) + _SLACK)
                 lead = to_pivots * (1 - _SLACK) - to_pivots.min(axis=1, keepdims=True)
-                in_reach = lead / (2 * spacing) <= reach * np.sqrt(room[rows, None])
+                in_reach = lead / (2 * spacing) <= np.sqrt(room[rows, None])
+                if probes:
+                    in_reach &= _smallest(to_pivots, np.where(np.isinf(room[rows]), max(probes, count), probes))
                 hits, bundles = np.nonzero(np.logical_or.reduceat(in_reach, range(0, len(pivots), self.bundle), axis=1))
                 yield rows[hits], bundles * self.bundle + self.first_cell[pool]
 
@@ -103,6 +113,29 @@ class CellMap:
             found.append(pa.table(pairs | {"squared": exact[best]}))
         return pa.concat_tables(found)
 
+    def introductions(self, circles: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        """The pairs within small circles of points that would improve the first point's list of neighbours.
+
+        Each point comes with the ids it has ``listed``, equally many for all, and the ``limit`` to get below.
+        """
+        seated, sizes = pa.RecordBatch.from_struct_array(circles.flatten()), circles.value_lengths().to_numpy()
+        points, limits = Points.from_arrow(seated), seated["limit"].to_numpy()
+        listed = seated["listed"].flatten().to_numpy().reshape(len(seated), -1)
+        seats, starts = np.arange(sizes.max()), np.cumsum(sizes) - sizes
+        for chunk in _chunks(np.arange(len(starts)), len(seats) ** 2 * points.vectors.shape[1]):
+            taken = seats < sizes[chunk, None]
+            rows = starts[chunk, None] + seats * taken
+            rough = _squared_distances(points.vectors[rows], points.vectors[rows])
+            circle, one, other = np.nonzero((rough < limits[rows][:, :, None]) & taken[:, :, None] & taken[:, None, :])
+            one, other = rows[circle, one], rows[circle, other]
+            unlisted = (listed[one] != points.ids[other, None]).all(axis=1)
+            one, other = one[unlisted], other[unlisted]
+            tickers = points.tickers[np.stack([one, other])]
+            penalties = (tickers[0] != tickers[1]) * self.weights[tickers].sum(axis=0)
+            exact = _squared_norms(points.vectors[one] - points.vectors[other]) + penalties
+            pairs = {"point_id": points.ids[one], "neighbor_id": points.ids[other], "squared": exact}
+            yield pa.record_batch(pairs).filter(pa.array(exact < limits[one]))
+
     def _nearest_cells(self, points: Points, pools: np.ndarray) -> np.ndarray:
         cells = self.first_cell[pools]
         for pool in np.unique(pools):
@@ -122,9 +155,17 @@ def _chunks(rows: np.ndarray, partners: int) -> Iterator[np.ndarray]:
     return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
+def _smallest(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Marks the ``counts[i]`` smallest values of row ``i``, and those that tie with them."""
+    last = np.minimum(counts, values.shape[1]) - 1
+    bounds = np.take_along_axis(np.partition(values, np.unique(last), axis=1), last[:, None], axis=1)
+    return values <= bounds * (1 + _SLACK) + _SLACK
+
+
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
-    return (vectors * vectors).sum(axis=1)
+    return (vectors * vectors).sum(axis=-1)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum(_squared_norms(left)[:, None] + _squared_norms(right) - 2 * left @ right.T, 0.0)
+    norms = _squared_norms(left)[..., :, None] + _squared_norms(right)[..., None, :]
+    return np.maximum(norms - 2 * left @ right.swapaxes(-1, -2), 0.0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickertone.config import SEED
 from tickertone.ml.forecasters import LinearForecaster, TreeForecaster
 from tickertone.ml.logistic import fit_coefficients
-from tickertone.ml.neighbors import EXACT_REACH
+from tickertone.ml.neighbors import EXACT_PROBES
 from tickertone.ml.resampling import ClassSizes, resample
 from tickertone.ml.scaling import Scaler
 from tickertone.ml.tree_inputs import TreeInputs
@@ -33,9 +33,9 @@ _ROWS_WORTH_A_TASK = 2000
 class TrainingSet:
     """Standardised, resampled train rows with class-balancing weights, shared by any number of fits."""
 
-    def __init__(self, train: DataFrame, scaler: Scaler, resampling: str, reach: float = EXACT_REACH):
+    def __init__(self, train: DataFrame, scaler: Scaler, resampling: str, probes: int | None = EXACT_PROBES):
         standardised = scaler.standardise(train).select("sample_id", LABEL, "scaled", "indicators")
-        examples = materialize(resample(standardised, scaler, resampling, reach=reach))
+        examples = materialize(resample(standardised, scaler, resampling, probes=probes))
         self.scaler = scaler
         self.sizes = ClassSizes.of(examples)
         self.examples = examples.withColumn("weight", F.try_divide(F.lit(sum(self.sizes) / 2), self.sizes.for_label()))

@@ -4,6 +4,11 @@ Signals are divided into cells (see :mod:`tickertone.ml.cells`). Each is first c
 cell, which bounds how far its true neighbours can be. It then visits only the cells that could hold
 something nearer. With many tickers a standardised indicator is large, so almost all other tickers are
 ruled out at once; within a busy ticker, pivots rule out the distant cells.
+
+In many dimensions those bounds leave a share of a busy ticker's cells, so the exact search grows with the
+square of its size. The approximate search gives every signal a fixed amount of work instead: one tile in each
+of a few cells, then passes in which the neighbours of a signal meet one another. See Dong, Charikar and Li,
+"Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures", WWW 2011.
 """
 
 from collections.abc import Iterator
@@ -11,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,15 +26,18 @@ from tickertone.functions.numeric import hashed_choice, hashed_fraction
 from tickertone.ml.cells import CellMap, Points
 from tickertone.ml.scaling import Scaler
 from tickertone.operators.joins import with_group_context
-from tickertone.runtime import materialize
+from tickertone.runtime import local_frame, materialize
 from tickertone.schemas import LONG, struct
 
 NEIGHBORS = 5
 
-# How far towards the exact bound the search looks for further cells. In many dimensions a neighbour
-# seldom lies straight across a cell's border, so about a third of the way finds some 97% of them.
-EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.35
+# How many cells of a pool a signal is compared with: all that could matter, or the nearest few.
+EXACT_PROBES = None
+APPROXIMATE_PROBES = 4
+# The approximate search keeps lists this many times as long as wanted, as runners-up lead to better neighbours.
+_LIST_FACTOR = 5
+# It ends with the first pass that replaces no more than this share of the wanted neighbours.
+_SETTLED_SHARE = 0.02
 
 CELL_ROWS = 512
 # Cells grow beyond CELL_ROWS rather than beyond about this number, which keeps the cell map small
@@ -48,14 +56,14 @@ def nearest_neighbors(
     count: int = NEIGHBORS,
     *,
     only: DataFrame | None = None,
-    reach: float = EXACT_REACH,
+    probes: int | None = EXACT_PROBES,
     cell_rows: int = CELL_ROWS,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each row's ``count`` nearest other rows by Euclidean distance over all inputs, ties to the lower id.
 
     ``rows`` come from :meth:`Scaler.standardise`; ``only`` may list the ``sample_id`` of those that need an
-    answer. Distances are always true ones; with a ``reach`` below 1, a few neighbours are near ones rather
+    answer. Distances are always true ones; with a number of ``probes``, a few neighbours are near ones rather
     than the nearest.
     """
     ticker_no = F.get(F.map_keys("indicators"), 0)
@@ -68,16 +76,26 @@ def nearest_neighbors(
     candidates = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted))
 
     # An exact search visits so many of a busy ticker's cells that a query is better sent to a tile's worth at once.
-    bundle = max(1, tile_rows // cell_rows) if reach >= EXACT_REACH else 1
+    bundle = 1 if probes else max(1, tile_rows // cell_rows)
+    geometry = _draw_cells(candidates, scaler, cell_rows, bundle)
     # Only the map's arrays are broadcast, since executors could not import its class.
-    cell_map = rows.sparkSession.sparkContext.broadcast(vars(_draw_cells(candidates, scaler, cell_rows, bundle)))
+    cell_map = rows.sparkSession.sparkContext.broadcast(vars(geometry))
     members = materialize(_with_cells(candidates, cell_map, wanted))
     queries = members.where(F.col("copy_no") == 1).select(*_POINT, F.col("start_cell").alias("cell"))
     if only is not None:
         points = points.join(only.select(F.col("sample_id").alias("point_id")), "point_id", "left_semi")
-        queries = materialize(queries.join(points.select(*position).distinct(), position, "left_semi"))
-    answers = _search(queries, members, cell_map, wanted, reach, tile_rows)
+        # The approximate search needs every list, since they improve one another.
+        if not probes:
+            queries = materialize(queries.join(points.select(*position).distinct(), position, "left_semi"))
+    found = _search(queries, members, cell_map, wanted, probes, tile_rows)
+    if probes and (crowded := geometry.crowded_cells(probes, tile_rows)):
+        cells = F.broadcast(local_frame(rows.sparkSession, zip(crowded), struct(cell=LONG)))
+        found, unsure = materialize(found), queries.join(cells, "cell", "left_semi")
+        refined = _refine(found.join(unsure, "point_id", "left_semi"), members, cell_map, wanted)
+        found = found.join(unsure, "point_id", "left_anti").unionByName(refined)
 
+    nearest = F.sort_array(F.collect_list(F.struct("squared", "neighbor_id")))
+    answers = found.where(F.col("rank") <= wanted).groupBy("point_id").agg(nearest.alias("nearest"))
     by_position = queries.join(answers, "point_id").select(*position, "nearest")
     answered = with_group_context(points, position, "point_id", lambda places: places.join(by_position, position))
     others = F.slice(F.filter("nearest", lambda entry: entry["neighbor_id"] != F.col("point_id")), 1, count)
@@ -90,18 +108,56 @@ def nearest_neighbors(
 
 
 def _search(
-    queries: DataFrame, members: DataFrame, cell_map: Broadcast, count: int, reach: float, tile_rows: int
+    queries: DataFrame, members: DataFrame, cell_map: Broadcast, count: int, probes: int | None, tile_rows: int
 ) -> DataFrame:
-    """For each query, the sorted list of its ``count`` ``nearest`` members."""
-    at_start = materialize(_closest(_compare(queries, members, cell_map, count, tile_rows), count))
-    limits = at_start.groupBy("point_id").agg(
-        F.when(F.count("*") == count, F.max("squared")).otherwise(float("inf")).alias("limit")
-    )
+    """Each query's ``count`` nearest members in the cells that it visits, by ``rank``; with ``probes``, some more."""
+    kept = count * _LIST_FACTOR if probes else count
+
+    def compare(visitors: DataFrame) -> DataFrame:
+        return _compare(visitors, members, cell_map, kept, tile_rows, whole_cells=not probes)
+
+    at_start = materialize(_closest(compare(queries), kept))
+    limits = at_start.groupBy("point_id").agg(_limit(count))
     # Routing is cheap, so it is done once to size the tiles and once to fill them, and never stored.
-    visits = _visits(materialize(queries.join(limits, "point_id")), cell_map, reach)
-    found = _closest(at_start.unionByName(_compare(visits, members, cell_map, count, tile_rows)), count)
-    nearest = F.sort_array(F.collect_list(F.struct("squared", "neighbor_id")))
-    return found.groupBy("point_id").agg(nearest.alias("nearest"))
+    visits = _visits(materialize(queries.join(limits, "point_id")), cell_map, count, probes)
+    return _closest(at_start.drop("rank").unionByName(compare(visits)), kept)
+
+
+def _refine(links: DataFrame, members: DataFrame, cell_map: Broadcast, count: int) -> DataFrame:
+    """Improve the ranked ``links`` with neighbours of neighbours until the first ``count`` hardly change."""
+    kept = count * _LIST_FACTOR
+
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        geometry = CellMap(**cell_map.value)
+        for batch in filter(len, batches):
+            yield from geometry.introductions(batch["circle"])
+
+    links = materialize(links)
+    while True:
+        met = _circles(links, members, kept).mapInArrow(introduce, from_arrow_schema(_PAIRS))
+        merged = (
+            links.select(*_PAIRS.names, F.lit(False).alias("is_new"))
+            .unionByName(met.withColumn("is_new", F.lit(True)))
+            .groupBy("point_id", "neighbor_id")
+            .agg(F.min("squared").alias("squared"), F.bool_and("is_new").alias("is_new"))
+        )
+        links = materialize(_closest(merged, kept))
+        replaced, total = links.where(F.col("rank") <= count).agg(F.count_if("is_new"), F.count("*")).first()
+        if replaced <= total * _SETTLED_SHARE:
+            return links.drop("is_new")
+
+
+def _circles(links: DataFrame, members: DataFrame, kept: int) -> DataFrame:
+    """Per point, the ``circle`` of at most ``2 * kept`` points: those it lists, and the nearest that list it."""
+    reverse = links.select(F.col("neighbor_id").alias("point_id"), F.col("point_id").alias("neighbor_id"), "squared")
+    both_ways = links.select(*_PAIRS.names).unionByName(_closest(reverse, kept).drop("rank"))
+    seats = both_ways.select(F.col("point_id").alias("centre_id"), F.col("neighbor_id").alias("point_id")).distinct()
+    lists = links.groupBy("point_id").agg(F.collect_list("neighbor_id").alias("listed"), _limit(kept))
+    # Further copies of a point have no list of their own, so nothing is near enough for them.
+    padded = F.slice(F.concat(F.coalesce("listed", F.array()), F.array_repeat("point_id", kept)), 1, kept)
+    guest = F.struct(*_POINT, padded.alias("listed"), F.zeroifnull("limit").alias("limit"))
+    guests = members.join(lists, "point_id", "left").select("point_id", guest.alias("guest"))
+    return seats.join(guests, "point_id").groupBy("centre_id").agg(F.collect_list("guest").alias("circle"))
 
 
 def _draw_cells(points: DataFrame, scaler: Scaler, cell_rows: int, bundle: int) -> CellMap:
@@ -150,22 +206,27 @@ def _with_cells(points: DataFrame, cell_map: Broadcast, count: int) -> DataFrame
     return points.mapInArrow(assign, StructType([*points.schema, *struct(cell=LONG, start_cell=LONG)]))
 
 
-def _visits(queries: DataFrame, cell_map: Broadcast, reach: float) -> DataFrame:
+def _visits(queries: DataFrame, cell_map: Broadcast, count: int, probes: int | None) -> DataFrame:
     """Each query once for every further cell that it has to look in."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         geometry = CellMap(**cell_map.value)
         for batch in filter(len, batches):
             starts, limits = batch["cell"].to_numpy(), batch["limit"].to_numpy()
-            for rows, cells in geometry.cells_in_reach(Points.from_arrow(batch), limits, reach):
+            for rows, cells in geometry.cells_in_reach(Points.from_arrow(batch), limits, count, probes):
                 away = cells != starts[rows]
                 yield batch.select(_POINT).take(rows[away]).append_column("cell", pa.array(cells[away]))
 
     return queries.mapInArrow(route, queries.select(*_POINT, "cell").schema)
 
 
-def _compare(queries: DataFrame, members: DataFrame, cell_map: Broadcast, count: int, tile_rows: int) -> DataFrame:
-    """Each query's nearest members of its ``cell``. A crowded cell is cut into tiles on both sides."""
+def _compare(
+    queries: DataFrame, members: DataFrame, cell_map: Broadcast, count: int, tile_rows: int, *, whole_cells: bool
+) -> DataFrame:
+    """Each query's nearest members of its ``cell``.
+
+    A crowded cell is cut into tiles on both sides. Without ``whole_cells``, a query meets one part of the members.
+    """
     sides = queries.selectExpr("cell", "true AS asks").unionByName(members.selectExpr("cell", "false AS asks"))
     # One row per cell, so its size is bounded like the cell map's.
     tiling = F.broadcast(
@@ -178,11 +239,17 @@ def _compare(queries: DataFrame, members: DataFrame, cell_map: Broadcast, count:
     )
 
     def tiled(points: DataFrame, own: str, other: str) -> DataFrame:
+        parts = {
+            own: hashed_choice(F.col(f"{own}_parts"), SEED, own, "point_id"),
+            other: F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)),
+        }
+        if not whole_cells:
+            # At home a point thus meets itself and its copies, and elsewhere a part that varies from cell to cell.
+            parts["member"] = hashed_choice(F.col("member_parts"), SEED, "member", "cell", "scaled")
         # Both sides stem from one table, so their columns are aliased to be told apart.
         return points.join(tiling, "cell").select(
             *[F.col(name).alias(name) for name in ("cell", *_POINT)],
-            hashed_choice(F.col(f"{own}_parts"), SEED, own, "point_id").alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+            *[part.alias(f"{side}_part") for side, part in parts.items()],
         )
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -197,4 +264,9 @@ def _compare(queries: DataFrame, members: DataFrame, cell_map: Broadcast, count:
 
 def _closest(pairs: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("point_id").orderBy("squared", "neighbor_id"))
-    return pairs.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _limit(count: int) -> Column:
+    """The squared distance to beat for a place among a point's first ``count``: infinite while one is free."""
+    return F.min(F.when(F.col("rank") == count, F.col("squared")).otherwise(float("inf"))).alias("limit")

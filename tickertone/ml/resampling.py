@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertone.config import RESAMPLINGS, SEED
 from tickertone.functions.numeric import hashed_choice, hashed_fraction
-from tickertone.ml.neighbors import EXACT_REACH, NEIGHBORS, nearest_neighbors
+from tickertone.ml.neighbors import EXACT_PROBES, NEIGHBORS, nearest_neighbors
 from tickertone.ml.scaling import Scaler
 from tickertone.operators.ordering import number_rows
 from tickertone.schemas import LABEL
@@ -67,7 +67,9 @@ def upsample(train: DataFrame, seed: int = SEED) -> DataFrame:
     return draws.join(numbered, "_place").drop("_place")
 
 
-def synthetic_minority(train: DataFrame, scaler: Scaler, seed: int = SEED, reach: float = EXACT_REACH) -> DataFrame:
+def synthetic_minority(
+    train: DataFrame, scaler: Scaler, seed: int = SEED, probes: int | None = EXACT_PROBES
+) -> DataFrame:
     """The synthetic rows that bring the minority class up to the majority's size (SMOTE).
 
     Each lies a random ``gap`` of the way from a random minority row to one of its nearest neighbours,
@@ -92,7 +94,7 @@ def synthetic_minority(train: DataFrame, scaler: Scaler, seed: int = SEED, reach
 
     drawn = draws.join(bases, "_place")
     return (
-        drawn.join(nearest_neighbors(bases, scaler, only=drawn, reach=reach), ["sample_id", "neighbor_rank"])
+        drawn.join(nearest_neighbors(bases, scaler, only=drawn, probes=probes), ["sample_id", "neighbor_rank"])
         .join(targets, "neighbor_id")
         .select(
             "synthetic_no",
@@ -114,7 +116,7 @@ def check_resampling(resampling: str) -> str:
 
 
 def resample(
-    train: DataFrame, scaler: Scaler, resampling: str, seed: int = SEED, reach: float = EXACT_REACH
+    train: DataFrame, scaler: Scaler, resampling: str, seed: int = SEED, probes: int | None = EXACT_PROBES
 ) -> DataFrame:
     """The examples to fit on, as ``EXAMPLE_COLUMNS``, from standardised train rows.
 
@@ -124,6 +126,6 @@ def resample(
     examples = drawn.withColumn("example_id", F.xxhash64("sample_id")).select(*EXAMPLE_COLUMNS)
     if resampling != "smote":
         return examples
-    synthetic = synthetic_minority(train, scaler, seed, reach)
+    synthetic = synthetic_minority(train, scaler, seed, probes)
     synthetic = synthetic.withColumn("example_id", F.xxhash64("base_id", "synthetic_no"))
     return examples.unionByName(synthetic.select(*EXAMPLE_COLUMNS))

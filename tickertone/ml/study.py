@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.config import MODEL_SCOPES, TEST_SHARE, VALIDATION_SHARE
 from tickertone.ml.forecasters import Forecaster
 from tickertone.ml.models import ModelSettings, TrainingSet
-from tickertone.ml.neighbors import EXACT_REACH
+from tickertone.ml.neighbors import EXACT_PROBES
 from tickertone.ml.resampling import check_resampling
 from tickertone.ml.scaling import Scaler, check_inputs, model_tickers
 from tickertone.ml.split import SIGNAL_ORDER, Fold, Split, in_scope, split_in_order
@@ -21,7 +21,7 @@ from tickertone.schemas import BASE_FEATURES
 class Study:
     """A split with the scaling of its train rows. Threads may fit models on it side by side.
 
-    ``reach`` is that of the neighbour search behind synthetic oversampling.
+    ``probes`` are those of the neighbour search behind synthetic oversampling.
     """
 
     def __init__(
@@ -29,10 +29,10 @@ class Study:
         split: Split,
         features: Sequence[str] = BASE_FEATURES,
         tickers: Sequence[str] = (),
-        reach: float = EXACT_REACH,
+        probes: int | None = EXACT_PROBES,
     ):
         self.split = split
-        self._reach = reach
+        self._reach = probes
         self.scaler = Scaler.fit(split.train, features, tickers)
         self._training_sets: dict[tuple, TrainingSet] = {}
         self._locks: dict[tuple, threading.Lock] = defaultdict(threading.Lock)
@@ -60,7 +60,7 @@ def scope_studies(
     scopes: Sequence[str] = MODEL_SCOPES,
     test_share: float = TEST_SHARE,
     validation_share: float = VALIDATION_SHARE,
-    reach: float = EXACT_REACH,
+    probes: int | None = EXACT_PROBES,
 ) -> dict[str, Study]:
     """A study per scope. All have the same inputs: the base features and every ticker of the table."""
     check_inputs(signals, BASE_FEATURES)
@@ -68,7 +68,7 @@ def scope_studies(
 
     def study(scope: str) -> Study:
         split = split_in_order(in_scope(signals, scope), SIGNAL_ORDER, test_share, validation_share)
-        return Study(split, BASE_FEATURES, tickers, reach)
+        return Study(split, BASE_FEATURES, tickers, probes)
 
     return dict(zip(scopes, map_concurrently(signals.sparkSession, study, scopes)))
 

@@ -54,12 +54,12 @@ def resample_upsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest same-class neighbours of every minority train row."""
-    return _minority_neighbors(_study(spark, data_dir), neighbors.EXACT_REACH)
+    return _minority_neighbors(_study(spark, data_dir), neighbors.EXACT_PROBES)
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near same-class neighbours of every minority train row, from a narrower search."""
-    return _minority_neighbors(_study(spark, data_dir), neighbors.APPROXIMATE_REACH)
+    return _minority_neighbors(_study(spark, data_dir), neighbors.APPROXIMATE_PROBES)
 
 
 def resample_smote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +167,9 @@ def _study(spark: SparkSession, data_dir: str) -> Study:
     return combined_study(read_table(spark, data_dir, "feature_rows"))
 
 
-def _minority_neighbors(study: Study, reach: float) -> DataFrame:
+def _minority_neighbors(study: Study, probes: int | None) -> DataFrame:
     minority = study.scaler.standardise(resampling.minority_rows(study.split.train))
-    return neighbors.nearest_neighbors(minority, study.scaler, reach=reach)
+    return neighbors.nearest_neighbors(minority, study.scaler, probes=probes)
 
 
 def _held_out_scores(study: Study, settings: models.ModelSettings) -> DataFrame:
