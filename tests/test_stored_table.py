@@ -116,3 +116,12 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_latest_record_is_found_after_any_number_of_commits(spark, tmp_path):
+    place, latest = Location(spark, str(tmp_path)), None
+    assert place.current() is None
+    for version in range(1, 19):
+        place.commit({}, after=latest)
+        latest = place.current()
+        assert latest == {"version": version}

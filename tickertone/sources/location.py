@@ -2,12 +2,15 @@
 
 Every write goes to a new folder under ``data/``. When it is complete, a small numbered JSON record
 under ``_commits/`` says which folders are current. Readers follow the latest record, so a job that
-stops halfway leaves the previous content in place. A location has one writer at a time.
+stops halfway leaves the previous content in place. A location has one writer at a time. Records are
+numbered from 1 without gaps and must all be kept, since the latest is found by bisection.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -67,11 +70,10 @@ class Location:
 
     def current(self) -> dict | None:
         """The latest record, or ``None`` if nothing was ever committed here."""
-        files = self._files()
-        in_name_order = files.globStatus(self._hadoop_path(self.path("_commits/*.json")))
-        if not in_name_order:
+        version = self._latest_version()
+        if not version:
             return None
-        stream = files.open(in_name_order[-1].getPath())
+        stream = self._files().open(self._hadoop_path(self.path(_record_name(version))))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -86,10 +88,23 @@ class Location:
             stream.write(json.dumps(record | {"version": version}).encode())
         finally:
             stream.close()
-        self.move(draft, f"_commits/{version:010d}.json")
+        self.move(draft, _record_name(version))
+
+    def _latest_version(self) -> int:
+        files = self._files()
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self._hadoop_path(self.path(_record_name(version))))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
     def _files(self):
         return self._hadoop_path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def _record_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"
