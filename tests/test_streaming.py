@@ -44,7 +44,8 @@ def test_a_stream_resumes_and_ends_with_the_batch_result(spark, data_dir, tmp_pa
     start(spark, land(tmp_path / "in", late), str(tmp_path / "out"), FILE_BY_FILE).awaitTermination()
     expected = run_sql(data_dir, sql_for(batch_query))
     columns = [name for name in expected.column_names if name != "copies"]
-    assert_same_rows(stored(spark, tmp_path, result).drop("run_id", "revision"), expected.select(columns))
+    bookkeeping = {"run_id", "revision"} - set(columns)
+    assert_same_rows(stored(spark, tmp_path, result).drop(*bookkeeping), expected.select(columns))
 
 
 def test_a_hit_that_lands_again_later_gives_no_second_row(spark, tmp_path):
