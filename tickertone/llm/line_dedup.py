@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.staging import attach, identified, measured, uniform_draw
+from tickertone.llm.staging import attach, identified, measured, unbounded, uniform_draw
 from tickertone.runtime import materialize, stage
 
 _LINE = ("doc_id", "line_no")
@@ -77,11 +77,11 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
     is_repeat = F.coalesce(F.col("first") != F.struct(*_LINE), F.lit(False))
 
     postings = stage(_with_plausible_partner(marked.where(~is_repeat), threshold), "line-postings")
-    words = stage(_word_sets(texts, postings), "line-words")
+    words = unbounded(stage(_word_sets(texts, postings), "line-words"))
 
     settled = materialize(_verified(_likeliest_predecessors(postings, threshold), words, threshold))
     still_open = postings.join(settled, list(_LINE), "left_anti")
-    candidates = _candidates(still_open.join(_as_other(postings), "token"), threshold)
+    candidates = _candidates(still_open.join(unbounded(_as_other(postings)), "token"), threshold)
     rest = _verified(candidates.select(*_LINE, *_OTHER_LINE).distinct(), words, threshold)
     return marked.where(is_repeat).select(*_LINE).unionByName(settled).unionByName(rest)
 

@@ -32,6 +32,14 @@ def measured(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Keep a table that grows with the corpus from being broadcast.
+
+    Spark judges a stored table by the size of its files, and rows of near copies compress a hundredfold.
+    """
+    return rows.hint("merge")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table with one row per ``key`` to rows of which any share may have the same key.
 
