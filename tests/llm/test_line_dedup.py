@@ -2,6 +2,8 @@ import random
 import re
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import documents, ordered, rows_of, sample_rows, with_ids, with_odd_rows
 from tickertone.llm import line_dedup
 from tickertone.llm.line_dedup import remove_similar_lines
@@ -71,5 +73,21 @@ def test_crowded_words_and_large_lookups_give_the_same_lines(spark, monkeypatch,
     assert rows_of(found) == brute_force(rows, Fraction(7, 10))
 
 
+def test_words_with_the_same_hash_stay_different_words(spark):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    groups = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    one, other = groups.where(F.size("words") == 2).first().words
+    rows = list(enumerate([one, other, f"{one} {other} a b c", f"{other} {one} a b"]))
+    found = rows_of(remove_similar_lines(documents(spark, rows), rarity_bits=4))
+    assert found == brute_force(rows) and [row[3] for row in found] == [0, 0, 0, 1]
+
+
+def test_rarer_words_rank_first(spark):
+    lines = documents(spark, [(1, "d c b a"), (2, "d c b"), (3, "d c"), (4, "d")]).select(F.col("text").alias("line"))
+    rank = line_dedup._rarity_rank(lines, 12)
+    ranks = list(spark.range(1).select(*[rank(F.hash(F.lit(word))).alias(word) for word in "abcd"]).first())
+    assert ranks == sorted(set(ranks))
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(documents(spark, []), rarity_bits=2).count() == 0

@@ -15,9 +15,10 @@ A line needs only one earlier match to go, so groups of similar lines are never
 """
 
 import string
-import struct
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ _LINE = ("doc_id", "line_no")
 _OTHER_LINE = ("other_doc_id", "other_line_no")
 _POSTING = (*_LINE, "size", "all_bits", "half_bits", "position")
 
-_HASH_BITS = 56
+_OTHER_SPACES = "\t\v\f\r"
 # A line with a longer prefix may differ from a match in so many words that 64 parity bits rule out too little.
 # It gets 64 more, for one half of the words alone.
 _NARROW_PREFIX = 13
@@ -40,7 +41,7 @@ _CROWDED_POSTINGS = 20_000
 _CROWD_SAMPLE = 0.01
 
 
-def remove_similar_lines(docs: DataFrame, *, threshold: float = 0.8, rarity_bits: int = 20) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, *, threshold: float = 0.8, rarity_bits: int = 17) -> DataFrame:
     """One row per document: ``doc_id``, the ``text`` left, ``n_lines``, ``n_removed`` and ``removed_lines``.
 
     Lines end at line feeds and are numbered from 0. A line goes if its set of lower-cased words has a Jaccard
@@ -51,6 +52,8 @@ def remove_similar_lines(docs: DataFrame, *, threshold: float = 0.8, rarity_bits
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    if not 1 <= rarity_bits <= 20:
+        raise ValueError("rarity_bits must lie from 1 to 20")
     texts = identified(docs).select("doc_id", "text")
     matches = _later_matches(texts, Fraction(threshold).limit_denominator(1_000_000), rarity_bits)
     removed = measured(matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
@@ -70,7 +73,7 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
     """The lines that have an earlier similar line."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.ltrim("line", F.lit(string.whitespace)) != "")
-    summaries = stage(_summarise(lines, _frequency_levels(texts, rarity_bits), threshold), "line-summaries")
+    summaries = stage(_summarise(lines, _rarity_rank(lines, rarity_bits), threshold), "line-summaries")
 
     repeated = summaries.groupBy("digest").agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("rows"))
     marked = attach(summaries, repeated.where(F.col("rows") > 1).drop("rows"), "digest", "doc_id")
@@ -86,60 +89,62 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
     return marked.where(is_repeat).select(*_LINE).unionByName(settled).unionByName(rest)
 
 
-def _split(text: str) -> Column:
-    """The words, and an empty one where the text begins or ends with white space."""
-    return F.split(F.lower(text), r"\s+")
+def _split_line() -> Column:
+    """The lower-cased words of ``line``, with empty ones where white space stands at an end or in a run."""
+    line = F.col("line")
+    # Splitting at one character is far cheaper than at a pattern, and few lines have any other white space.
+    oddly_spaced = reduce(or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(oddly_spaced, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    return F.split(F.lower(spaced), " ")
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.hash(word).bitwiseAND(buckets - 1)
+def _distinct_words() -> Column:
+    return F.array_remove(F.array_distinct(_split_line()), "")
 
 
-def _frequency_levels(texts: DataFrame, rarity_bits: int) -> bytes:
-    """One byte per hash bucket: twice the binary logarithm of how often its words occur in the whole corpus."""
-    levels = bytearray(1 << rarity_bits)
-    buckets_by_level = (
-        texts.select(F.explode(_split("text")).alias("word"))
-        .groupBy(_bucket(F.col("word"), len(levels)).alias("bucket"))
-        .agg(F.floor(2 * F.log2(F.count("*"))).alias("level"))
-        .groupBy("level", F.col("bucket") % _SALTS)
-        .agg(F.listagg(F.unhex(F.lpad(F.hex("bucket"), 8, "0"))))
-    )
-    for level, _, packed in buckets_by_level.collect():
-        for (bucket,) in struct.iter_unpack(">I", packed):
-            levels[bucket] = level
-    return bytes(levels)
+def _rarity_rank(lines: DataFrame, rarity_bits: int) -> Callable[[Column], Column]:
+    """A one-to-one mapping of word hashes under which words that are rarer in the whole corpus sort first.
+
+    A hash's leading bits name its bucket. The mapping swaps them for the bucket's place in order of frequency.
+    """
+    buckets, other_bits = 1 << rarity_bits, 32 - rarity_bits
+    words = lines.select(F.explode(_split_line()).alias("word"))
+    counts = words.groupBy(F.shiftrightunsigned(F.hash("word"), other_bits).alias("bucket")).count()
+    rarest_first = counts.agg(F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]).first()[0]
+    masks = [0] * buckets
+    for place, bucket in enumerate(rarest_first):
+        masks[bucket] = ((bucket ^ place) << other_bits) - 2**31
+    mask_of = F.split(F.lit(",".join(map(str, masks))), ",").cast("array<int>")
+    return lambda word_hash: word_hash.bitwiseXOR(F.get(mask_of, F.shiftrightunsigned(word_hash, other_bits)))
 
 
-def _summarise(lines: DataFrame, levels: bytes, threshold: Fraction) -> DataFrame:
-    """All that the filters need of a line: a digest, its number of distinct words, their bitmap and their prefix."""
+def _summarise(lines: DataFrame, rank: Callable[[Column], Column], threshold: Fraction) -> DataFrame:
+    """All that the filters need of a line: a digest, its number of distinct words, their bitmap and their prefix.
 
-    def rank(word: Column) -> Column:
-        # Places count from 1, so bucket 0 gets the level of bucket 1. Any fixed order of words gives the same lines.
-        level = F.ascii(F.substring(F.lit(levels[1:]), _bucket(word, len(levels)), F.lit(1)).cast("string"))
-        word_hash = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(word_hash)
+    Words with the same hash each keep their entry, so a collision can add a candidate but never hide one.
+    """
 
     def parity_bits(counts_as: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", counts_as(word), word.bitwiseAND(63).cast("int")))
+        def flip(bits: Column, word_hash: Column) -> Column:
+            # A shift reads only the last six bits of its distance.
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts_as(word_hash).cast("long"), word_hash))
 
-        return F.aggregate("ranked", F.lit(0).cast("long"), flip)
+        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
-    # Spark interprets lambdas and all that feeds them, so the other array functions are applied to the ranks.
-    ranked = F.sort_array(F.array_distinct(F.array_remove(F.transform(_split("line"), rank), rank(F.lit("")))))
-    size = F.size("ranked").cast("long")
+    size = F.size("hashes").cast("long")
     prefix_size = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator) + 1
-    prefix = F.slice("ranked", 1, prefix_size.cast("int"))
-    half_bits = parity_bits(lambda word: F.shiftright(word, 6).bitwiseAND(1))
+    half_bits = parity_bits(lambda word_hash: F.shiftrightunsigned(word_hash, 31))
     digest = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    return lines.select(*_LINE, digest.alias("digest"), ranked.alias("ranked")).select(
+    # No rank is null. Telling Spark so lets it sort them as plain integers.
+    ranked = F.sort_array(F.transform("hashes", lambda word_hash: F.coalesce(rank(word_hash), F.lit(0))))
+    hashes = F.transform(_distinct_words(), lambda word: F.hash(word))
+    return lines.select(*_LINE, digest.alias("digest"), hashes.alias("hashes")).select(
         *_LINE,
         "digest",
         size.alias("size"),
-        parity_bits(lambda _: F.lit(1).cast("long")).alias("all_bits"),
+        parity_bits(lambda _: F.lit(1)).alias("all_bits"),
         F.when(prefix_size > _NARROW_PREFIX, half_bits).alias("half_bits"),
-        F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
+        F.slice(ranked, 1, prefix_size.cast("int")).alias("prefix"),
     )
 
 
@@ -207,7 +212,7 @@ def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     line_numbers = measured(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers")))
     split = texts.join(line_numbers, "doc_id").withColumn("lines", F.split("text", "\n"))
     lines = split.withColumn("line_no", F.explode("line_numbers")).withColumn("line", F.get("lines", "line_no"))
-    return lines.select(*_LINE, F.array_distinct(F.array_remove(_split("line"), "")).alias("words"))
+    return lines.select(*_LINE, _distinct_words().alias("words"))
 
 
 def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
