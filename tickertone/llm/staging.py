@@ -29,13 +29,13 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 def measured(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table once, and broadcast it if it proves small. A larger one joins by shuffle."""
     stored = materialize(lookup)
-    return F.broadcast(stored) if _is_small(stored) else stored
+    return F.broadcast(stored) if _is_small(stored) else unbounded(stored)
 
 
 def unbounded(rows: DataFrame) -> DataFrame:
-    """Keep a table that grows with the corpus from being broadcast.
+    """Keep a table that grows with the corpus, and whatever it is joined to, from being broadcast.
 
-    Spark judges a stored table by the size of its files, and rows of near copies compress a hundredfold.
+    Spark judges a stored table by the size of its files, which says little about rows that compress as well as near copies.
     """
     return rows.hint("merge")
 
@@ -50,8 +50,8 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Data
     if _is_small(stored):
         return rows.join(F.broadcast(stored), key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(stored, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    copies = salted.select(key, "_salt").distinct().join(unbounded(stored), key)
+    return salted.join(unbounded(copies), [key, "_salt"], "left").drop("_salt")
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
