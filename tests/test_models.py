@@ -6,9 +6,12 @@ import pytest
 from tests import brute_force
 from tests.builders import data_folder, sample, signal_table, signals
 from tests.compare import assert_close_probabilities, assert_same_rows
+from tickertone.ml import binning, boosting
+from tickertone.ml.forecasters import TreeForecaster
 from tickertone.ml.metrics import f1_of
 from tickertone.ml.models import Boosting, Forest
 from tickertone.ml.study import combined_study
+from tickertone.ml.tree_inputs import TreeInputs
 from tickertone.ml.tuning import BOOSTING_SPACE, FOREST_SPACE, SearchSpace, random_search, search_report
 from tickertone.queries import modelling as queries
 
@@ -119,3 +122,21 @@ def test_the_search_refits_the_settings_with_the_best_fold_scores(spark):
     assert best.mean_f1 == pytest.approx(np.mean(best.fold_f1))
     assert best.fold_f1[-1] == f1_of(study.fit(settings, fold=last_fold).score(study.split.check_rows(last_fold)))
     assert best.test_f1 == f1_of(study.fit(settings).score(study.split.test))
+
+
+def probabilities(forecaster, rows):
+    return forecaster.score(rows).sort("sample_id").toPandas()["probability"].to_numpy()
+
+
+@pytest.mark.parametrize("block_rows", [binning.BLOCK_ROWS, 500], ids=["one block", "several blocks"])
+def test_boosting_grows_the_trees_of_mllib(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(binning, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_CELLS_FETCHED_AT_ONCE", 5000)
+    rows = signals(3000)
+    rows.loc[rows["ticker"] == "$AAB", "target_direction"] = 0
+    study, settings = study_of(spark, rows), Boosting(max_rounds=4, max_leaves=8)
+    vectors = study.scaler.standardise(study.split.train).withColumn("features", TreeInputs.of(study.scaler).vector())
+    fitted, expected = study.fit(settings), TreeForecaster(study.scaler, settings.estimator().fit(vectors))
+    np.testing.assert_allclose(*[probabilities(model, study.split.rows) for model in (fitted, expected)], atol=1e-9)
+    np.testing.assert_allclose(*[own.model.featureImportances.toArray() for own in (fitted, expected)], atol=1e-9)

@@ -1,6 +1,6 @@
 """The three model families and their settings.
 
-Logistic regression is the interpretable baseline. The two tree ensembles, which MLlib fits, can pick up
+Logistic regression is the interpretable baseline. The two tree ensembles can pick up
 interactions of ticker, time, sentiment and volume; validation decides whether that is worth their complexity.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import SEED
+from tickertone.ml.binning import BinnedRows
+from tickertone.ml.boosting import fit_boosted_trees
 from tickertone.ml.forecasters import LinearForecaster, TreeForecaster
 from tickertone.ml.logistic import fit_coefficients
 from tickertone.ml.neighbors import EXACT_PROBES
@@ -40,6 +42,7 @@ class TrainingSet:
         self.sizes = ClassSizes.of(examples)
         self.examples = examples.withColumn("weight", F.try_divide(F.lit(sum(self.sizes) / 2), self.sizes.for_label()))
         self._vectors: DataFrame | None = None
+        self._binned: BinnedRows | None = None
         self._lock = threading.Lock()
 
     @property
@@ -47,6 +50,13 @@ class TrainingSet:
         """Whether there is anything to learn."""
         return min(self.sizes) > 0
 
+    def binned(self) -> BinnedRows:
+        """The examples in the form that trees are grown from, built on first use."""
+        with self._lock:
+            if self._binned is None:
+                self._binned = BinnedRows.of(self.examples, sum(self.sizes), self.scaler)
+            return self._binned
+
     def vectors(self) -> DataFrame:
         """The examples with their inputs as MLlib ``features``, built on first use.
 
@@ -110,7 +120,7 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees on binned inputs, with log loss and unweighted rows.
 
-    It runs all ``max_rounds`` on all train rows. MLlib grows trees level by level and does not penalise leaf
+    It runs all ``max_rounds`` on all train rows. As in MLlib, trees grow level by level with no penalty on leaf
     values, so two settings are met by near equivalents. ``max_leaves`` becomes the depth that has room for
     that many leaves. ``l2_penalty``, which damps small leaves, raises the minimum leaf size by that share.
     """
@@ -123,7 +133,7 @@ class Boosting:
     seed: int = SEED
 
     def estimator(self) -> GBTClassifier:
-        """The MLlib estimator for these settings."""
+        """These settings in MLlib's terms, which the fit follows and the fitted model carries."""
         return GBTClassifier(
             labelCol=LABEL,
             stepSize=self.learning_rate,
@@ -135,7 +145,7 @@ class Boosting:
 
     def fit(self, training: TrainingSet) -> TreeForecaster:
         """Fit the model."""
-        return TreeForecaster(training.scaler, self.estimator().fit(training.vectors()))
+        return TreeForecaster(training.scaler, fit_boosted_trees(training.binned(), self.estimator()))
 
 
 ModelSettings = Logistic | Forest | Boosting
