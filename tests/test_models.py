@@ -140,3 +140,16 @@ def test_boosting_grows_the_trees_of_mllib(spark, monkeypatch, block_rows):
     fitted, expected = study.fit(settings), TreeForecaster(study.scaler, settings.estimator().fit(vectors))
     np.testing.assert_allclose(*[probabilities(model, study.split.rows) for model in (fitted, expected)], atol=1e-9)
     np.testing.assert_allclose(*[own.model.featureImportances.toArray() for own in (fitted, expected)], atol=1e-9)
+
+
+def jobs_of_fit(spark, study, settings):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", repr(settings))
+    try:
+        study.fit(settings)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(repr(settings)))
+
+
+def test_a_small_training_set_needs_no_spark_job_per_boosting_round(spark):
+    assert jobs_of_fit(spark, study_of(spark, signals(300)), Boosting(max_rounds=40)) < 40
