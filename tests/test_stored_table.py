@@ -125,3 +125,13 @@ def test_the_latest_record_is_found_after_any_number_of_commits(spark, tmp_path)
         place.commit({}, after=latest)
         latest = place.current()
         assert latest == {"version": version}
+
+
+def test_rows_that_lie_well_are_written_where_they_are_until_compacted(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), POST_KEY, rebalance=False)
+    posts = rows(*[{"text": str(number)} for number in range(30)])
+    table.replace(posts.repartition(3, "text"))
+    assert len(table.read().inputFiles()) == 3
+    table.compact(1)
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read(), posts)

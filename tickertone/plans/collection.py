@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def open_archive(spark: SparkSession, archive_path: str) -> StoredTable:
     """The stored archive, which need not exist yet."""
-    return StoredTable(spark, archive_path, POST_KEY)
+    return StoredTable(spark, archive_path, POST_KEY, rebalance=False)
 
 
 def as_archived(rows: DataFrame, revision: int, run_id: int | None = None) -> DataFrame:

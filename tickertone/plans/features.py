@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 def feature_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored feature table of an output folder."""
-    return StoredTable(spark, f"{output_dir}/features", HOUR_KEY)
+    return StoredTable(spark, f"{output_dir}/features", HOUR_KEY, rebalance=False)
 
 
 def build_features(

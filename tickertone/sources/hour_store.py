@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.market_clock import is_market_hour
-from tickertone.operators.joins import broadcast_if_small, stack, without_keys
+from tickertone.operators.joins import as_lookup, broadcast_if_small, stack, without_keys
 from tickertone.operators.revisions import TouchedHours
 from tickertone.operators.series import latest_first
 from tickertone.runtime import materialize
@@ -31,23 +31,32 @@ class HourStore:
         That is each touched ticker's series from ``lead_in_rows`` before its last untouched market hour. Only a
         change too late for the recent hours makes this read the ticker's whole past. Repeating it is harmless.
         """
-        fresh, kept_rows = materialize(fresh), 2 * lead_in_rows
+        fresh, kept_rows, is_first = materialize(fresh), 2 * lead_in_rows, not self.hours.exists()
         self.hours.upsert(fresh, touched.keys, **notes)
         origin = {"build": self.hours.notes().get("build"), "kept_rows": kept_rows}
-        recent = self._recent.read() if self._recent.notes() == origin else _latest(self.hours.read(), kept_rows)
+        if self._recent.notes() == origin:
+            series = materialize(self._from_recent(fresh, touched, lead_in_rows, kept_rows))
+        else:
+            series = fresh if is_first else materialize(self.hours.read())
+        self._recent.replace(_latest(series, kept_rows), **origin)
+        return series
+
+    def _from_recent(self, fresh: DataFrame, touched: TouchedHours, lead_in_rows: int, kept_rows: int) -> DataFrame:
+        recent = self._recent.read()
         series = stack([without_keys(recent, touched.keys, HOUR_KEY), fresh])
         outrun = materialize(_outrun_tickers(recent, fresh, touched, lead_in_rows, kept_rows))
         if count := outrun.count():
             outrun = broadcast_if_small(outrun, count)
             whole_past = self.hours.read(only=lambda hours: hours.join(outrun, "ticker", "left_semi"))
             series = stack([series.join(outrun, "ticker", "left_anti"), whole_past])
-        series = materialize(series)
-        self._recent.replace(_latest(series, kept_rows), **origin)
         return series
 
 
 def _latest(hours: DataFrame, rows: int) -> DataFrame:
-    return hours.withColumn("_age", F.row_number().over(latest_first())).where(F.col("_age") <= rows).drop("_age")
+    """Each ticker's last ``rows`` hours. Only the keys are sorted, to find the hour just before them."""
+    aged = hours.select("ticker", F.col("ts").alias("_too_old"), F.row_number().over(latest_first()).alias("_age"))
+    bounded = hours.join(as_lookup(aged.where(F.col("_age") == rows + 1)), "ticker", "left")
+    return bounded.where(F.col("_too_old").isNull() | (F.col("ts") > F.col("_too_old"))).select(*hours.columns)
 
 
 def _outrun_tickers(
@@ -56,7 +65,8 @@ def _outrun_tickers(
     """The tickers with a longer past whose recent hours hold too short a lead-in, or are left too few."""
     parts = {"recent": recent, "fresh": fresh, "touched": touched.keys}
     marks = stack([rows.select(*HOUR_KEY, F.lit(name).alias("part")) for name, rows in parts.items()])
-    hours = marks.groupBy(*HOUR_KEY).agg(*[F.bool_or(F.col("part") == name).alias(name) for name in parts])
+    in_parts = [F.bool_or(F.col("part") == name).alias(name) for name in parts]
+    hours = marks.repartition("ticker").groupBy(*HOUR_KEY).agg(*in_parts)
     of_ticker, ts = Window.partitionBy("ticker"), F.col("ts")
     placed = hours.withColumn("since", F.min(F.when(F.col("touched"), ts)).over(of_ticker))
     placed = placed.withColumn("start", F.max(F.when(is_market_hour(ts) & (ts < F.col("since")), ts)).over(of_ticker))

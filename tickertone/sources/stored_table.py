@@ -36,13 +36,25 @@ class StoredTable:
 
     Every write takes ``notes``, such as the last run or batch it contains. They are committed with the
     rows, which is what lets a job resume exactly where it stopped.
+
+    Rows are rebalanced by period before they are written, which gives the fewest files. Writers whose rows have just
+    left a shuffle, and so lie in well-sized partitions, pass ``rebalance=False`` to save a second one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = (), compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str] = (),
+        compact_after: int = COMPACT_AFTER,
+        *,
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.location = Location(spark, root)
         self._key = list(key)
         self._compact_after = compact_after
+        self._rebalance = rebalance
 
     def exists(self) -> bool:
         """Whether rows were ever committed, even none."""
@@ -112,7 +124,7 @@ class StoredTable:
         state = self._state()
         counts = _folder_counts(state["settled"] | state["changes"])
         if due := {period for period, folders in counts.items() if folders >= min_folders}:
-            rewritten, rest = self._write(state, self._resolved(state, due)), counts.keys() - due
+            rewritten, rest = self._write(state, self._resolved(state, due), rebalance=True), counts.keys() - due
             settled, changes = _within(state["settled"], rest), _within(state["changes"], rest)
             self._commit(state, {}, settled=settled | rewritten, changes=changes)
 
@@ -139,16 +151,18 @@ class StoredTable:
     def _commit(self, state: dict, notes: dict, **content) -> None:
         self.location.commit(state | content | {"notes": state["notes"] | notes}, after=state)
 
-    def _write(self, state: dict, rows: DataFrame) -> Folders:
+    def _write(self, state: dict, rows: DataFrame, *, rebalance: bool = False) -> Folders:
         folder = self.location.new_folder()
         if not state["key"] or "ts" not in rows.columns:
-            rows.write.parquet(self.location.path(f"{folder}/{_PERIOD_PREFIX}0"))
+            rows.write.parquet(self.location.path(f"{folder}/{_PERIOD_PREFIX}0"), compression="zstd")
             return {folder: [0]}
         day = day_number(F.col("ts"))
         dated = rows.withColumns({"_day": day, "period": F.floor(day / PERIOD_DAYS)})
-        # Rebalancing joins small periods into one task and splits large ones over many.
-        placed = dated.hint("rebalance", "period").sortWithinPartitions("period", "_day")
-        placed.write.partitionBy("period").parquet(self.location.path(folder))
+        if rebalance or self._rebalance:
+            # Rebalancing joins small periods into one task and splits large ones over many.
+            dated = dated.hint("rebalance", "period")
+        placed = dated.sortWithinPartitions("period", "_day")
+        placed.write.partitionBy("period").parquet(self.location.path(folder), compression="zstd")
         periods = [int(name.removeprefix(_PERIOD_PREFIX)) for name in self.location.visible_names(folder)]
         return {folder: periods} if periods else {}
 
