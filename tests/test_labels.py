@@ -64,3 +64,11 @@ def test_post_level_labels_follow_the_very_next_row(spark):
     labels = label_posts_by_next_close(spark.createDataFrame(posts))
     assert column(labels, "row_id", "row_id") == [2, 3, 4]
     assert column(labels, "target_direction", "row_id") == [0, 1, None]
+
+
+@pytest.mark.parametrize("night, median", [([0.5], 0.5), ([1.0, -0.5, 0.25], 0.25), ([1.0, -0.5, 0.25, 0.5], 0.375)])
+def test_a_nights_median_needs_no_percentile_table(spark, night, median):
+    posts = [post(5, 100.0), *[post(6 + at, 100.0, sentiment=tone) for at, tone in enumerate(night)], post(23, 110.0)]
+    signals = label_signals(ticker_hours(spark.createDataFrame(archive(*posts))).localCheckpoint())
+    assert column(signals, "sentiment_median", "ts") == [median]
+    assert "percentile" not in signals._jdf.queryExecution().optimizedPlan().toString()

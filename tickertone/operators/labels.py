@@ -185,9 +185,19 @@ def _night_values(pool: WindowSpec) -> dict[str, Column]:
         **dict.fromkeys(PRICES, F.col("reference_price")),
         "volume": F.col("reference_volume"),
         "sentiment_mean": F.sum(F.col("sentiment_mean") * posts).over(pool) / F.sum(posts).over(pool),
-        "sentiment_median": F.percentile("sentiment_median", 0.5).over(pool),
+        "sentiment_median": _median(F.collect_list("sentiment_median").over(pool)),
         "sentiment_std": F.coalesce(F.stddev_samp("sentiment_mean").over(pool), F.lit(0.0)),
         "sentiment_min": F.min("sentiment_min").over(pool),
         "sentiment_max": F.max("sentiment_max").over(pool),
         **{name: F.sum(name).over(pool) for name in POST_COUNTS},
     }
+
+
+def _median(values: Column) -> Column:
+    """The median of a short array. Spark's percentile would set up a hash table for every few values."""
+
+    def middle(ordered: Column) -> Column:
+        size = F.array_size(ordered)
+        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+    return F.transform(F.array(F.sort_array(values)), middle)[0]
