@@ -93,3 +93,13 @@ def test_every_row_carries_all_ticker_indicators(spark):
     encoded = with_ticker_indicators(rows).sort("row_id").collect()
     assert [list(row.ticker_indicators) for row in encoded] == [[0, 0, 1], [0, 1, 0], [1, 0, 0], [0, 0, 1]]
     assert [row.indicator_name for row in encoded] == ["ticker_B", "ticker_AB", "ticker_A", "ticker_B"]
+
+
+@pytest.mark.parametrize("size", [3, 60], ids=["written out", "looped"])
+def test_rolling_statistics_skip_nulls_without_a_sliding_deviation(spark, size):
+    volumes = pd.Series([None if at in (70, 71, 72) else 10**12 + at**2 % 17 for at in range(80)], dtype=object)
+    hours = spark.createDataFrame(archive(*[{"ts": hour(at), "volume": own} for at, own in volumes.items()]))
+    scored = with_anomaly_scores(hours.withColumnRenamed("sentiment", "sentiment_mean"), size)
+    expected = (volumes.astype(float) - 10**12).rolling(size, min_periods=1).std().shift().where(volumes.index >= size)
+    np.testing.assert_allclose(np.array(column(scored, "volume_std_24", "ts"), float), expected, atol=1e-6)
+    assert "stddev" not in scored._jdf.queryExecution().optimizedPlan().toString()

@@ -5,8 +5,9 @@ functions add columns along the same partitioning, so together they need one shu
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.config import EMA_SPANS, RETURN_LAGS, ROLLING_ROWS, Z_CLIP
@@ -23,6 +24,8 @@ HISTORY_FEATURES = (*PRICE_HISTORY, *SENTIMENT_EMAS, *(f"{series}_z_24" for seri
 
 # A deviation below this is rounding noise in a constant stretch.
 _FLAT_DEVIATION = 1e-12
+# Spark compiles a sum that is written out, but interprets one over an array. Longer sums are too large to compile.
+_WRITTEN_TERMS = 48
 
 
 def with_price_history(hours: DataFrame, lags: Sequence[int] = RETURN_LAGS) -> DataFrame:
@@ -54,14 +57,17 @@ def with_anomaly_scores(hours: DataFrame, rolling_rows: int = ROLLING_ROWS, z_cl
         raise ValueError(f"A rolling deviation needs at least two rows: {rolling_rows}")
     previous = in_time_order().rowsBetween(-rolling_rows, -1)
     warmed_up = F.row_number().over(in_time_order()) > rolling_rows
-    baselines, scores = {}, {}
+    pasts, means, deviations, scores = {}, {}, {}, {}
     for series, source in SCORED_SERIES.items():
-        mean, deviation = f"{series}_mean_24", f"{series}_std_24"
-        baselines[mean] = F.when(warmed_up, F.avg(source).over(previous))
-        baselines[deviation] = F.when(warmed_up, F.stddev_samp(source).over(previous))
+        past, mean, deviation = f"_{series}_past", f"{series}_mean_24", f"{series}_std_24"
+        pasts[past] = F.when(warmed_up, F.collect_list(F.col(source).cast("double")).over(previous))
+        count, squares = F.array_size(past), _sum_over(past, rolling_rows, f"power({{}} - {mean}, 2)")
+        means[mean] = F.get(past, 0) + F.try_divide(_sum_over(past, rolling_rows, f"({{}} - {past}[0])"), count)
+        deviations[deviation] = F.when(count > 1, F.sqrt(squares / (count - 1)))
         score = clip(F.try_divide(F.col(source) - F.col(mean), F.col(deviation)), -z_clip, z_clip)
         scores[f"{series}_z_24"] = F.when(F.col(deviation) >= _FLAT_DEVIATION, score).otherwise(0.0)
-    return hours.withColumns(baselines).withColumns(scores)
+    scored = hours.withColumns(pasts).withColumns(means).withColumns(deviations).withColumns(scores)
+    return scored.select(*dict.fromkeys(chain(hours.columns, *zip(means, deviations), scores)))
 
 
 def with_history(hours: DataFrame, rolling_rows: int = ROLLING_ROWS) -> DataFrame:
@@ -73,3 +79,12 @@ def with_history(hours: DataFrame, rolling_rows: int = ROLLING_ROWS) -> DataFram
 def history_memory(rolling_rows: int = ROLLING_ROWS) -> int:
     """How many earlier hours of a ticker can show in an hour's history features."""
     return max(rolling_rows, *RETURN_LAGS, *map(ema_memory, EMA_SPANS))
+
+
+def _sum_over(array: str, usual_size: int, term: str) -> Column:
+    """The sum of the SQL ``term`` over an array's elements, each of which takes the place of its ``{}``."""
+    looped = f"aggregate({array}, 0D, (_total, _value) -> _total + {term.format('_value')})"
+    if usual_size > _WRITTEN_TERMS:
+        return F.expr(looped)
+    written = " + ".join(term.format(f"{array}[{place}]") for place in range(usual_size))
+    return F.expr(f"if(array_size({array}) = {usual_size}, {written}, {looped})")
