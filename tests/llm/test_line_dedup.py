@@ -91,3 +91,18 @@ def test_rarer_words_rank_first(spark):
 
 def test_no_documents(spark):
     assert remove_similar_lines(documents(spark, []), rarity_bits=2).count() == 0
+
+
+def test_copies_that_match_only_their_original_are_not_expanded_into_pairs(spark, monkeypatch):
+    rng, original, pair_counts, verified = random.Random(12), [f"w{n}" for n in range(60)], [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        pair_counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    common = [f"c{n}" for n in range(100)]
+    copies = [rng.sample(original, 54) + rng.sample(common, 6) for _ in range(200)]
+    rows = list(enumerate(map(" ".join, [common * 300, original, *copies])))
+    assert rows_of(remove_similar_lines(documents(spark, rows), rarity_bits=12)) == brute_force(rows)
+    assert sum(pair_counts) <= len(rows)

@@ -11,7 +11,7 @@ A line needs only one earlier match to go, so groups of similar lines are never
 2. A semi-join, which stops at the first plausible partner, discards the many prefix words that have none.
 3. Each line is tried against the closest of its predecessors in salted slices of its words' lists. That settles
    all but the earliest lines of a large group.
-4. Only the lines still open are joined with every plausible earlier line.
+4. Only the lines still open search their words' lists, in a semi-join that stops at the first true match.
 """
 
 import string
@@ -84,8 +84,7 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
 
     settled = materialize(_verified(_likeliest_predecessors(postings, threshold), words, threshold))
     still_open = postings.join(settled, list(_LINE), "left_anti")
-    candidates = _candidates(still_open.join(unbounded(_as_other(postings)), "token"), threshold)
-    rest = _verified(candidates.select(*_LINE, *_OTHER_LINE).distinct(), words, threshold)
+    rest = _with_earlier_match(still_open, postings, words, threshold)
     return marked.where(is_repeat).select(*_LINE).unionByName(settled).unionByName(rest)
 
 
@@ -193,9 +192,12 @@ def _plausible(threshold: Fraction, own: str = "", other: str = "other_") -> Col
 
 def _candidates(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of postings that pass the filters and whose other line is the earlier."""
+    return pairs.where(_plausible(threshold) & _other_is_earlier())
+
+
+def _other_is_earlier() -> Column:
     doc_id, other_doc_id = F.col("doc_id"), F.col("other_doc_id")
-    is_earlier = (other_doc_id < doc_id) | ((other_doc_id == doc_id) & (F.col("other_line_no") < F.col("line_no")))
-    return pairs.where(_plausible(threshold) & is_earlier)
+    return (other_doc_id < doc_id) | ((other_doc_id == doc_id) & (F.col("other_line_no") < F.col("line_no")))
 
 
 def _likeliest_predecessors(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -215,14 +217,26 @@ def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.select(*_LINE, _distinct_words().alias("words"))
 
 
-def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines of ``pairs`` that are truly similar to their other line."""
+def _is_similar(threshold: Fraction) -> Column:
     needed, whole = threshold.as_integer_ratio()
     shared = F.size(F.array_intersect("words", "other_words")).cast("long")
+    return shared * (whole + needed) >= (F.size("words") + F.size("other_words")).cast("long") * needed
+
+
+def _with_earlier_match(sought: DataFrame, postings: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lines of the ``sought`` postings that are truly similar to an earlier line. No pair becomes a row."""
+    others = _as_other(postings.join(words, list(_LINE))).withColumnRenamed("token", "other_token")
+    is_match = F.when(_other_is_earlier() & _plausible(threshold), _is_similar(threshold))
+    in_list = F.col("token") == F.col("other_token")
+    return sought.join(words, list(_LINE)).join(unbounded(others), in_list & is_match, "left_semi").select(*_LINE)
+
+
+def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lines of ``pairs`` that are truly similar to their other line."""
     return (
         pairs.join(words, list(_LINE))
         .join(_as_other(words), list(_OTHER_LINE))
-        .where(shared * (whole + needed) >= (F.size("words") + F.size("other_words")).cast("long") * needed)
+        .where(_is_similar(threshold))
         .select(*_LINE)
         .distinct()
     )
