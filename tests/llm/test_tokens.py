@@ -2,6 +2,7 @@ import random
 import zlib
 from functools import cache
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -115,3 +116,17 @@ def test_blocks_stand_alone_and_show_damage():
     for damaged in [*flipped, frames[0][:10], frames[0][:-1]]:
         with pytest.raises(ValueError, match="damaged"):
             list(unpack_blocks(damaged))
+
+
+def test_plain_words_skip_the_normaliser_unless_an_added_token_may_lie_in_them():
+    tokenizer, text = Tokenizer.from_file(tokenizer_path()), "unheardof wordsmithery x2"
+
+    def pieces_encoded_in_full():
+        watched = Mock(wraps=tokenizer)
+        encoder = LookupEncoder(watched, frequent_table(tokenizer, pa.array(["a a"]), 1), 8)
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        return [piece for call in watched.encode.call_args_list for piece in call.args[0]]
+
+    assert pieces_encoded_in_full() == ["x2"]
+    tokenizer.add_tokens(["dsmi"])
+    assert pieces_encoded_in_full() == text.split()

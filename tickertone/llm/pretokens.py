@@ -5,9 +5,10 @@ and a punctuation mark. A piece is sought in a broadcast table of frequent ones,
 and only then given to the tokenizer.
 """
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ _OTHER, _SPACE, _MARK, _SMALL, _CAPITAL = range(5)
 _FIRST_COMBINING_BYTE = 0xCC
 _IDS_PER_ENTRY = 6
 _PIECES_PER_CALL = 512
+_LETTERS = string.ascii_lowercase.encode()
 
 
 def _kind(byte: bytes) -> int:
@@ -95,6 +97,7 @@ class LookupEncoder:
         self._tokenizer = tokenizer
         self._frequent = frequent
         self._cache = PretokenTable.with_capacity(cache_entries, frequent.ids.dtype)
+        self._plain_words_pass = _passes_plain_words(tokenizer)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -121,7 +124,11 @@ class LookupEncoder:
             lengths[found] = table.bounds[entries + 1] - table.bounds[entries]
             order.append(found)
             ids.append(table.ids[ranges(table.bounds[entries], lengths[found])])
-        new_ids, lengths[missing] = _encode_pieces(self._tokenizer, pieces[missing])
+        is_plain = np.array([self._plain_words_pass and not piece.strip(_LETTERS) for piece in pieces[missing]], bool)
+        plain, mixed = missing[is_plain], missing[~is_plain]
+        plain_ids, lengths[plain] = _encode_plain_words(self._tokenizer, pieces[plain])
+        mixed_ids, lengths[mixed] = _encode_pieces(self._tokenizer, pieces[mixed])
+        missing, new_ids = np.concatenate([plain, mixed]), np.concatenate([plain_ids, mixed_ids])
         self._cache.add(digests[missing], new_ids, lengths[missing])
         order = np.concatenate([*order, missing])
         starts[order] = bounds_of(lengths[order])[:-1]
@@ -178,6 +185,25 @@ def _encode_pieces(tokenizer: tokenizers.Tokenizer, pieces: Sequence[bytes]) ->
     return np.array(ids, np.int32), np.concatenate(lengths)
 
 
+def _passes_plain_words(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether a word of the letters a to z reaches the tokenizer's model whole and unchanged."""
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    if any(normalise(token.content).isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    word = "".join(chain.from_iterable(product(string.ascii_lowercase, repeat=2)))
+    parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)] if tokenizer.pre_tokenizer else [word]
+    return normalise(word) == word and parts == [word]
+
+
+def _encode_plain_words(tokenizer: tokenizers.Tokenizer, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_encode_pieces`, but without the normalising and splitting that take most of its time."""
+    ids, lengths = [], []
+    for tokens in map(tokenizer.model.tokenize, map(bytes.decode, words)):
+        ids += [token.id for token in tokens]
+        lengths.append(len(tokens))
+    return np.array(ids, np.int32), np.array(lengths, np.int64)
+
+
 def _digests(pieces: Sequence[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.uint64).reshape(-1, 2)
 

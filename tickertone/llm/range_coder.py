@@ -15,7 +15,8 @@ import numpy as np
 
 from tickertone.llm.batches import bounds_of
 
-MAX_VOCABULARY = 1 << 19
+_ID_BITS = 19
+MAX_VOCABULARY = 1 << _ID_BITS
 
 _FREQUENCY_BITS = 20
 _WEIGHT_BITS = 8
@@ -29,6 +30,14 @@ _LONGEST_LANE = 1024
 _STEPS_BETWEEN_REFITS = 128
 # Four confidence levels for each of the two guesses, and whether they agree.
 _SITUATIONS = 32
+# By four times the situation plus which guesses were right: each guess's next confidence.
+_NEXT_CONFIDENCE = np.array(
+    [
+        [min(max((case >> level & 3) + (1 if case & right else -1), 0), 3) for case in range(4 * _SITUATIONS)]
+        for level, right in ((5, 1), (3, 2))
+    ],
+    np.int32,
+)
 
 
 class _Mixture:
@@ -47,29 +56,33 @@ class _Mixture:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's id begins in the cumulative mixed distribution, and its share of it."""
-        below, at = (self._guesses < ids) * self._guess_mass, (self._guesses == ids) * self._guess_mass
-        begin = self._base_weight * self._cumulative.take(ids) + below[0] + below[1]
-        return begin, self._base_weight * self._frequencies.take(ids) + at[0] + at[1]
+        places, self._right = ids.astype(np.intp), self._guesses == ids
+        below, at = (self._guesses < ids) * self._guess_mass, self._right * self._guess_mass
+        begin = self._base_weight * _lookup(self._cumulative, places) + below[0] + below[1]
+        return begin, self._base_weight * _lookup(self._frequencies, places) + at[0] + at[1]
 
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point: with the guesses' mass cut out, order 0 tells."""
         if self._id_of_slot is None:
-            self._id_of_slot = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        begins = self._base_weight * self._cumulative.take(self._guesses)
+            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_of_slot = np.repeat(every_id, self._frequencies)
+        begins = self._base_weight * _lookup(self._cumulative, self._guesses)
         second_is_lower = self._guesses[1] < self._guesses[0]
         begins[0] += second_is_lower * self._guess_mass[1]
         begins[1] += ~second_is_lower * self._guess_mass[0]
-        passed = np.minimum(np.maximum(points - begins, 0), self._guess_mass)
-        return self._id_of_slot.take((points - passed[0] - passed[1]) // self._base_weight)
+        passed = np.minimum(np.maximum(points, begins) - begins, self._guess_mass)
+        # Dividing as doubles is faster, and for 28 bits it rounds down to the same number.
+        return _lookup(self._id_of_slot, ((points - passed[0] - passed[1]) / self._base_weight).astype(np.intp))
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in each lane's id and prepare for the next. A guess is replaced when it fails at no confidence."""
-        right = (self._guesses == ids).astype(np.int32)
-        guesses = self._guesses + (self._confidence == 0) * (ids - self._guesses)
-        self._memory.put(self._contexts, guesses << 2 | np.minimum(np.maximum(self._confidence + 2 * right - 1, 0), 3))
+        """Take in the ids of the last :meth:`interval`. A guess is replaced when it fails at no confidence."""
+        right = self._right.view(np.uint8)
+        cases = 4 * self._situations + right[0] + 2 * right[1]
+        guesses = self._guesses + ((self._confidence - 1) >> 31 & (ids - self._guesses))
+        self._memory[self._contexts.ravel()] = (guesses << 2 | _lookup(_NEXT_CONFIDENCE, cases)).ravel()
         self._new_ids.append(ids)
-        self._new_outcomes.append(4 * self._situations + right[0] + 2 * right[1])
-        pair_hash = (self._contexts[0] * MAX_VOCABULARY + ids) * 0x2545F4914F6CDD1D >> 44
+        self._new_outcomes.append(cases)
+        pair_hash = ((self._contexts[0] << _ID_BITS) + ids) * 0x2545F4914F6CDD1D >> 44
         self._contexts[1] = len(self._counts) + (pair_hash & (_PAIR_SLOTS - 1))
         self._contexts[0] = ids
         self._steps += 1
@@ -81,10 +94,11 @@ class _Mixture:
         self._guess()
 
     def _guess(self) -> None:
-        remembered = self._memory.take(self._contexts)
+        remembered = _lookup(self._memory, self._contexts)
         self._guesses, self._confidence = remembered >> 2, remembered & 3
-        self._situations = 8 * self._confidence[0] + 2 * self._confidence[1] + (self._guesses[0] == self._guesses[1])
-        weights = self._weights.take(self._situations, axis=1)
+        levels = self._confidence.astype(np.uint8)
+        self._situations = 8 * levels[0] + 2 * levels[1] + (self._guesses[0] == self._guesses[1]).view(np.uint8)
+        weights = _lookup(self._weights, self._situations)
         self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._guess_mass = weights << _FREQUENCY_BITS
 
@@ -118,7 +132,7 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray
         unit = width >> _TOTAL_BITS
         low += unit * begin
         width = unit * share
-        narrow = np.flatnonzero(width <= _LOW_MASK)
+        narrow = (width <= _LOW_MASK).nonzero()[0]
         shift_out(narrow)
         width[narrow] <<= 32
         model.learn(step_ids)
@@ -150,7 +164,7 @@ def decode_ids(words: np.ndarray, lane_words: np.ndarray, count: int, vocabulary
         begin, share = model.interval(step_ids)
         code -= unit * begin
         width = unit * share
-        narrow = np.flatnonzero(width <= _LOW_MASK)
+        narrow = (width <= _LOW_MASK).nonzero()[0]
         code[narrow] = code[narrow] << 32 | refills[cursor[narrow]]
         width[narrow] <<= 32
         cursor[narrow] += 1
@@ -158,6 +172,11 @@ def decode_ids(words: np.ndarray, lane_words: np.ndarray, count: int, vocabulary
     return np.ascontiguousarray(by_step.T, "<u4").ravel()[:count]
 
 
+def _lookup(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The entries at these places of the last axis. They are all in range, and wrapping is the cheapest check."""
+    return table.take(places, -1, None, "wrap")
+
+
 def _shape(count: int) -> tuple[int, int]:
     """How many lanes a block has, and their length. The last is padded with zeros."""
     steps = min(_LONGEST_LANE, math.isqrt(count))
