@@ -1,6 +1,6 @@
 """Gradient boosting on binned blocks, one Spark aggregation per tree level.
 
-It grows the trees that MLlib's ``GBTClassifier`` grows and delivers them as its model. MLlib's own fit visits every
+It grows trees by the rules of MLlib's ``GBTClassifier`` and delivers them as its model. MLlib's own fit visits every
 ticker's indicator for every row and level; here a row costs its features and its one ticker.
 """
 
