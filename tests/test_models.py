@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import data_folder, sample, signal_table, signals
@@ -153,3 +154,17 @@ def jobs_of_fit(spark, study, settings):
 
 def test_a_small_training_set_needs_no_spark_job_per_boosting_round(spark):
     assert jobs_of_fit(spark, study_of(spark, signals(300)), Boosting(max_rounds=40)) < 40
+
+
+def test_a_boosting_search_builds_an_mllib_model_only_on_request_and_scores_like_it(spark, monkeypatch):
+    built, as_model = [], boosting._as_model
+    monkeypatch.setattr(boosting, "_as_model", lambda *parts: built.append(parts) or as_model(*parts))
+    study = study_of(spark, signals(300))
+    search = random_search(study, SearchSpace(Boosting(max_rounds=5), {"max_leaves": (2, 4)}))
+    assert search_report(study, search).count() == 2 and not built
+
+    gaps = F.array("sentiment_mean", F.lit(float("nan")), F.lit(None))[F.pmod("sample_id", F.lit(3)).cast("int")]
+    rows = study.split.rows.withColumn("sentiment_mean", gaps)
+    both = search.forecaster, TreeForecaster(study.scaler, search.forecaster.model)
+    np.testing.assert_allclose(*[probabilities(forecaster, rows) for forecaster in both], rtol=0, atol=1e-12)
+    assert len(built) == 1
