@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -57,3 +59,25 @@ def test_summed_and_gathered_nodes_give_the_same_trees(spark, monkeypatch):
         monkeypatch.setattr(binning, "BLOCK_ROWS", block_rows)
         fitted.append([nodes.tolist() for _, nodes in study.fit(Forest(tree_count=3, max_depth=5)).model.trees])
     assert fitted[0] == fitted[1] == fitted[2] and min(map(len, fitted[0])) > 15
+
+
+def test_trying_all_inputs_takes_little_more_memory_than_one_level_of_sums():
+    block, grower = random_block(60_000, features=32), forest._Grower(32, 42, MOMENTS, 30, 10, tried=42, seed=1)
+    block.bins[2:] = np.random.default_rng(4).integers(0, binning.BINS, block.bins[2:].shape)
+    grower.whole_tree(block, 0)
+    tracemalloc.start()
+    try:
+        nodes = grower.whole_tree(block, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    widest = np.bincount(np.log2(nodes["path"]).astype(int)).max()
+    assert peak < 5 * widest * 32 * binning.BINS * 8
+
+
+def test_sums_stay_exact_in_a_block_swollen_by_copies_of_one_row():
+    size, grower = 300_000, forest._Grower(1, 2, MOMENTS, depth=1, min_rows=1, tried=2, seed=1)
+    block = Block(0, np.zeros((1, size), np.uint8), np.zeros(size, np.int32), np.zeros(size, np.uint8))
+    root, rows = leaves(np.ones(1), np.zeros((1, 3))), np.arange(size)
+    cells, sums = grower.sums(block, np.full(size, 8, np.uint8), 0, root, rows, np.zeros_like(rows))
+    assert cells.tolist() == [0, binning.BINS] and sums.T.tolist() == [[size, 8 * size, 0]] * 2
