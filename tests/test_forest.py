@@ -1,4 +1,5 @@
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -81,3 +82,13 @@ def test_sums_stay_exact_in_a_block_swollen_by_copies_of_one_row():
     root, rows = leaves(np.ones(1), np.zeros((1, 3))), np.arange(size)
     cells, sums = grower.sums(block, np.full(size, 8, np.uint8), 0, root, rows, np.zeros_like(rows))
     assert cells.tolist() == [0, binning.BINS] and sums.T.tolist() == [[size, 8 * size, 0]] * 2
+
+
+def test_the_small_nodes_of_a_tree_are_shuffled_together(spark, monkeypatch):
+    block, grower = random_block(5000), forest._Grower(6, 16, MOMENTS, depth=7, min_rows=5, tried=8, seed=1)
+    top, shuffled, each_tree = replace(grower, depth=4).whole_tree(block, 0), [], forest._each_tree
+    monkeypatch.setattr(forest, "_each_tree", lambda *given: shuffled.append(each_tree(*given)) or shuffled[-1])
+    places = np.flatnonzero(grower.is_open(top)).tolist()
+    grown = forest._grow_branches(spark.sparkContext.parallelize([block], 1), grower, {0: (top, places)})
+    np.testing.assert_array_equal(grown[0], grower.whole_tree(block, 0))
+    assert len(places) > 5 and shuffled[0].count() == 1

@@ -2,7 +2,8 @@
 
 All trees gain a level in one Spark job: each block sums its rows per node and tried input, and the sums are merged
 per tree. Deep levels have more such sums than rows. So a node that is no larger than a block, and whose rows take
-less room than its sums would, has them shuffled to one task instead, which grows the branch to its end.
+less room than its sums would, has them shuffled to one task instead, which grows the branch to its end. A tree's
+small nodes travel and grow together, in bundles of under two blocks.
 Every draw follows from the seed, the tree and the node, so the route that a node takes changes nothing.
 """
 
@@ -19,10 +20,10 @@ from tickertone.ml.forest_model import ForestModel
 from tickertone.ml.tree_nodes import (
     LEAF,
     depth_of,
-    descend,
     highest_gains,
     impurity_decrease,
     leaves,
+    send_down,
     split_best,
     split_level,
 )
@@ -317,19 +318,21 @@ def _split_by_sums(blocks: RDD, grower: _Grower, wanted: dict[int, tuple]) -> di
 
 def _grow_branches(blocks: RDD, grower: _Grower, wanted: dict[int, tuple]) -> dict[int, np.ndarray]:
     """Like :func:`_split_by_sums`, but by gathering each node's rows and growing all that lies below it."""
-    shared = blocks.context.broadcast(wanted)
+    shared, bundle_rows = blocks.context.broadcast(wanted), binning.BLOCK_ROWS
 
     def pieces(block: Block, number: int) -> Iterator[tuple]:
         (nodes, places), draws = shared.value[number], grower.draws(block, number)
-        rows, at = _rows_at(block, draws, nodes, places)
-        met, counts = np.unique(at, return_counts=True)
-        for path, own in zip(nodes["path"][met].tolist(), np.split(rows[np.argsort(at)], np.cumsum(counts))):
-            yield (number, path), [values.take(own, axis=-1) for values in (*block[1:], draws)]
+        reached = send_down(block, nodes, {1: _drawn_rows(block, draws)})
+        for bundle_no, paths in enumerate(_bundles(nodes, places, bundle_rows)):
+            if len(rows := np.concatenate([reached[path] for path in paths])):
+                columns = block.bins, block.tickers, block.labels, draws
+                yield (number, bundle_no), [values.take(rows, axis=-1) for values in columns]
 
     def branch(entry: tuple) -> tuple[int, np.ndarray]:
-        (number, path), (*columns, draws) = entry[0], map(np.hstack, zip(*entry[1]))
-        block = Block(0, *columns)
-        return number, grower.branches(block, draws, number, {path: block.by_ticker})
+        (number, bundle_no), (*columns, draws) = entry[0], map(np.hstack, zip(*entry[1]))
+        (nodes, places), block = shared.value[number], Block(0, *columns)
+        reached, paths = send_down(block, nodes, {1: block.by_ticker}), _bundles(nodes, places, bundle_rows)[bundle_no]
+        return number, grower.branches(block, draws, number, {path: reached[path] for path in paths})
 
     def graft(entry: tuple) -> tuple[int, np.ndarray]:
         nodes = np.concatenate([*entry[1], shared.value[entry[0]][0]])
@@ -342,6 +345,13 @@ def _grow_branches(blocks: RDD, grower: _Grower, wanted: dict[int, tuple]) -> di
     return grown
 
 
+def _bundles(nodes: np.ndarray, places: list[int], bundle_rows: int) -> list[list[int]]:
+    """The paths of the nodes at these places, in lists of about ``bundle_rows`` rows."""
+    sizes = _sizes(nodes)[places]
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // bundle_rows)) + 1
+    return [paths.tolist() for paths in np.split(nodes["path"][places], starts)]
+
+
 def _each_tree(blocks: RDD, numbers: Iterable[int], work: Callable[[Block, int], Iterable]) -> RDD:
     """What ``work`` gives for every block and tree. Few blocks are each read by several tasks, for different trees."""
     numbers, count = sorted(numbers), blocks.getNumPartitions()
@@ -357,11 +367,9 @@ def _each_tree(blocks: RDD, numbers: Iterable[int], work: Callable[[Block, int],
 
 def _rows_at(block: Block, draws: np.ndarray, nodes: np.ndarray, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The drawn rows that reach the leaves at these places, and the leaf of each."""
-    rows = _drawn_rows(block, draws)
-    at = descend(block, nodes, rows)
-    kept = np.flatnonzero(np.isin(np.arange(len(nodes)), places).take(at))
-    kept = kept.take(np.argsort(at.take(kept), kind="stable"))
-    return rows.take(kept), at.take(kept)
+    reached = send_down(block, nodes, {1: _drawn_rows(block, draws)})
+    rows = [reached[path] for path in nodes["path"][places].tolist()]
+    return np.concatenate(rows), np.repeat(places, list(map(len, rows)))
 
 
 def _totals(block: Block, draws: np.ndarray) -> np.ndarray:
