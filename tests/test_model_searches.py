@@ -6,10 +6,14 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.builders import sample
+from tests.builders import data_folder, sample, signals
+from tests.compare import assert_same_rows
 from tickertone.ml.models import Boosting, Forest
+from tickertone.ml.split import Split
+from tickertone.plans import modelling
 from tickertone.queries import modelling as queries
 from tickertone.schemas import METRICS, RESULT_KEY
+from tickertone.sources.tables import table_path
 
 
 @pytest.fixture(params=["small", pytest.param("full", marks=pytest.mark.slow)], autouse=True)
@@ -67,3 +71,15 @@ def test_the_experiment_adds_tuned_models_and_selects_one_per_scope(spark, large
     for _, validated in results.query("split_name == 'validation'").groupby("model_scope"):
         assert validated.loc[validated["selected"], "f1"].item() == validated["f1"].max()
     assert_near_the_baseline(results, baseline, ensembles)
+
+
+def test_all_models_of_a_scope_get_their_own_scores_from_one_reading_of_its_rows(spark, tmp_path, monkeypatch):
+    experiment = modelling.Experiment(scopes=["combined"], resamplings=["none", "upsample"])
+    studies = modelling._studies(spark, table_path(data_folder(tmp_path, signals(300)), "feature_rows"), experiment)
+    held_out, readings = studies["combined"].split.held_out, []
+    monkeypatch.setattr(Split, "held_out", property(lambda split: readings.append(split) or held_out))
+    candidates = modelling._fit_base(spark, studies, experiment)
+    assert len(candidates) == 6 and len(readings) == 1
+    for candidate in candidates.values():
+        both = candidate.held_out_scores, candidate.forecaster.score(held_out)
+        assert_same_rows(*[scores.select("split_name", "target_direction", "probability") for scores in both])
