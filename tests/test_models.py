@@ -11,6 +11,7 @@ from tickertone.ml import binning, boosting
 from tickertone.ml.forecasters import TreeForecaster
 from tickertone.ml.metrics import f1_of
 from tickertone.ml.models import Boosting, Forest
+from tickertone.ml.split import Split
 from tickertone.ml.study import combined_study
 from tickertone.ml.tree_inputs import TreeInputs
 from tickertone.ml.tuning import BOOSTING_SPACE, FOREST_SPACE, SearchSpace, random_search, search_report
@@ -168,3 +169,13 @@ def test_a_boosting_search_builds_an_mllib_model_only_on_request_and_scores_like
     both = search.forecaster, TreeForecaster(study.scaler, search.forecaster.model)
     np.testing.assert_allclose(*[probabilities(forecaster, rows) for forecaster in both], rtol=0, atol=1e-12)
     assert len(built) == 1
+
+
+def test_a_search_reads_the_check_rows_of_a_fold_once_for_all_settings(spark, monkeypatch):
+    study, read, check_rows = study_of(spark, signals(300)), [], Split.check_rows
+    monkeypatch.setattr(Split, "check_rows", lambda split, fold: read.append(fold) or check_rows(split, fold))
+    search = random_search(study, SearchSpace(Boosting(max_rounds=3), {"min_leaf_rows": (2, 60)}))
+    assert sorted(read) == study.split.folds
+    for trial in search.trials:
+        alone = [study.fit(trial.settings, fold=fold).score(check_rows(study.split, fold)) for fold in sorted(read)]
+        assert trial.fold_f1 == list(map(f1_of, alone))
