@@ -106,3 +106,21 @@ def test_copies_that_match_only_their_original_are_not_expanded_into_pairs(spark
     rows = list(enumerate(map(" ".join, [common * 300, original, *copies])))
     assert rows_of(remove_similar_lines(documents(spark, rows), rarity_bits=12)) == brute_force(rows)
     assert sum(pair_counts) <= len(rows)
+
+
+def test_a_long_line_is_not_shuffled_once_for_each_of_its_rare_words(spark, monkeypatch):
+    carried, as_other = [], line_dedup._as_other
+
+    def counted(rows):
+        if {"line", "words"} & set(rows.columns):
+            carried.append(rows.count())
+        return as_other(rows)
+
+    monkeypatch.setattr(line_dedup, "_as_other", counted)
+    rare, common = [f"w{n}" for n in range(1700)], [f"c{n}" for n in range(600)]
+    fillers = [common + [f"f{no}x{n}" for n in range(300)] for no in range(3)]
+    lines = [rare + common[:300], rare + common[300:], rare + common[:290], *fillers]
+    rows = list(enumerate(map(" ".join, [*lines, common[::-1]])))
+    found = rows_of(remove_similar_lines(documents(spark, rows), rarity_bits=14))
+    assert found == brute_force(rows) and [row[3] for row in found[:3]] == [0, 0, 1]
+    assert 0 < max(carried) <= 2 * len(rows)

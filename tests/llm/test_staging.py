@@ -1,8 +1,11 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import rows_of
 from tickertone.llm import staging
-from tickertone.runtime import stage
+from tickertone.runtime import stage, stage_briefly
 
 
 def broadcasts(frame):
@@ -31,3 +34,11 @@ def test_small_files_do_not_get_an_unbounded_table_broadcast(spark):
     wanted = stage(spark.range(50), "wanted")
     assert broadcasts(wanted.join(copies, "id"))
     assert not broadcasts(wanted.join(staging.unbounded(copies), "id"))
+
+
+def test_a_briefly_staged_table_takes_only_its_own_folder_away(spark):
+    kept = stage(spark.range(3), "kept")
+    with stage_briefly(spark.range(5)) as brief:
+        folder = Path(urlparse(brief.inputFiles()[0]).path).parent
+        assert brief.count() == 5 and folder.exists()
+    assert not folder.exists() and kept.count() == 3

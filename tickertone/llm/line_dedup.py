@@ -12,10 +12,12 @@ A line needs only one earlier match to go, so groups of similar lines are never
 3. Each line is tried against the closest of its predecessors in salted slices of its words' lists. That settles
    all but the earliest lines of a large group.
 4. Only the lines still open search their words' lists, in a semi-join that stops at the first true match.
+   Lists with the same head, their line of lowest hash, are searched as one, so no text travels once per word.
 """
 
 import string
 from collections.abc import Callable
+from contextlib import ExitStack
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -24,11 +26,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm.staging import attach, identified, measured, unbounded, uniform_draw
-from tickertone.runtime import materialize, stage
+from tickertone.runtime import materialize, stage, stage_briefly
 
 _LINE = ("doc_id", "line_no")
 _OTHER_LINE = ("other_doc_id", "other_line_no")
-_POSTING = (*_LINE, "size", "all_bits", "half_bits", "position")
+_SUMMARY = (*_LINE, "size", "all_bits", "half_bits")
+_POSTING = (*_SUMMARY, "position")
 
 _OTHER_SPACES = "\t\v\f\r"
 # A line with a longer prefix may differ from a match in so many words that 64 parity bits rule out too little.
@@ -73,42 +76,54 @@ def _later_matches(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> D
     """The lines that have an earlier similar line."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.ltrim("line", F.lit(string.whitespace)) != "")
-    summaries = stage(_summarise(lines, _rarity_rank(lines, rarity_bits), threshold), "line-summaries")
-
-    repeated = summaries.groupBy("digest").agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("rows"))
-    marked = attach(summaries, repeated.where(F.col("rows") > 1).drop("rows"), "digest", "doc_id")
-    is_repeat = F.coalesce(F.col("first") != F.struct(*_LINE), F.lit(False))
-
-    postings = stage(_with_plausible_partner(marked.where(~is_repeat), threshold), "line-postings")
-    words = unbounded(stage(_word_sets(texts, postings), "line-words"))
-
-    settled = materialize(_verified(_likeliest_predecessors(postings, threshold), words, threshold))
-    still_open = postings.join(settled, list(_LINE), "left_anti")
-    rest = _with_earlier_match(still_open, postings, words, threshold)
-    return marked.where(is_repeat).select(*_LINE).unionByName(settled).unionByName(rest)
-
-
-def _split_line() -> Column:
-    """The lower-cased words of ``line``, with empty ones where white space stands at an end or in a run."""
-    line = F.col("line")
+    digest = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    with ExitStack() as staged:
+        # Splitting is the dearest step, so counting and ranking share its result.
+        with stage_briefly(lines.select(*_LINE, digest.alias("digest"), _word_hashes().alias("hashes"))) as hashed:
+            rank = _rarity_rank(hashed, rarity_bits, "hashes")
+            summaries = staged.enter_context(stage_briefly(_summarise(hashed, rank, threshold)))
+        marked = attach(summaries, _first_of_repeated(summaries), "digest", "doc_id")
+        is_repeat = F.coalesce(F.col("first") != F.struct(*_LINE), F.lit(False))
+        repeats = stage(marked.where(is_repeat).select(*_LINE), "line-repeats")
+        postings = stage(_with_plausible_partner(marked.where(~is_repeat), threshold), "line-postings")
+    listed = stage(_line_texts(texts, postings), "line-texts")
+
+    settled = materialize(_verified(_likeliest_predecessors(postings, threshold), listed, threshold))
+    still_open = postings.join(measured(settled), list(_LINE), "left_anti")
+    return repeats.unionByName(settled).unionByName(_with_earlier_match(still_open, postings, listed, threshold))
+
+
+def _first_of_repeated(summaries: DataFrame) -> DataFrame:
+    """The ``first`` line of each ``digest`` that comes more than once."""
+    # Spark sorts by plain numbers much faster than by a struct of them.
+    groups = summaries.groupBy("digest.a", "digest.b")
+    repeated = groups.agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("rows")).where(F.col("rows") > 1)
+    return repeated.select(F.struct("a", "b").alias("digest"), "first")
+
+
+def _split_line(column: str = "line") -> Column:
+    """The lower-cased words of a line, with empty ones where white space stands at an end or in a run."""
+    line = F.col(column)
     # Splitting at one character is far cheaper than at a pattern, and few lines have any other white space.
     oddly_spaced = reduce(or_, map(line.contains, _OTHER_SPACES))
     spaced = F.when(oddly_spaced, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
     return F.split(F.lower(spaced), " ")
 
 
-def _distinct_words() -> Column:
-    return F.array_remove(F.array_distinct(_split_line()), "")
+def _word_hashes() -> Column:
+    """One hash for each distinct word of ``line``."""
+    return F.transform(F.array_remove(F.array_distinct(_split_line()), ""), lambda word: F.hash(word))
 
 
-def _rarity_rank(lines: DataFrame, rarity_bits: int) -> Callable[[Column], Column]:
+def _rarity_rank(lines: DataFrame, rarity_bits: int, hashes: str | None = None) -> Callable[[Column], Column]:
     """A one-to-one mapping of word hashes under which words that are rarer in the whole corpus sort first.
 
     A hash's leading bits name its bucket. The mapping swaps them for the bucket's place in order of frequency.
+    The words are those of ``line``, unless a column of their ``hashes`` is named.
     """
     buckets, other_bits = 1 << rarity_bits, 32 - rarity_bits
-    words = lines.select(F.explode(_split_line()).alias("word"))
-    counts = words.groupBy(F.shiftrightunsigned(F.hash("word"), other_bits).alias("bucket")).count()
+    words = lines.select(F.explode(hashes or _word_hashes()).alias("word_hash"))
+    counts = words.groupBy(F.shiftrightunsigned("word_hash", other_bits).alias("bucket")).count()
     rarest_first = counts.agg(F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]).first()[0]
     masks = [0] * buckets
     for place, bucket in enumerate(rarest_first):
@@ -117,7 +132,7 @@ def _rarity_rank(lines: DataFrame, rarity_bits: int) -> Callable[[Column], Colum
     return lambda word_hash: word_hash.bitwiseXOR(F.get(mask_of, F.shiftrightunsigned(word_hash, other_bits)))
 
 
-def _summarise(lines: DataFrame, rank: Callable[[Column], Column], threshold: Fraction) -> DataFrame:
+def _summarise(hashed: DataFrame, rank: Callable[[Column], Column], threshold: Fraction) -> DataFrame:
     """All that the filters need of a line: a digest, its number of distinct words, their bitmap and their prefix.
 
     Words with the same hash each keep their entry, so a collision can add a candidate but never hide one.
@@ -133,11 +148,9 @@ def _summarise(lines: DataFrame, rank: Callable[[Column], Column], threshold: Fr
     size = F.size("hashes").cast("long")
     prefix_size = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator) + 1
     half_bits = parity_bits(lambda word_hash: F.shiftrightunsigned(word_hash, 31))
-    digest = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     # No rank is null. Telling Spark so lets it sort them as plain integers.
     ranked = F.sort_array(F.transform("hashes", lambda word_hash: F.coalesce(rank(word_hash), F.lit(0))))
-    hashes = F.transform(_distinct_words(), lambda word: F.hash(word))
-    return lines.select(*_LINE, digest.alias("digest"), hashes.alias("hashes")).select(
+    return hashed.select(
         *_LINE,
         "digest",
         size.alias("size"),
@@ -148,7 +161,7 @@ def _summarise(lines: DataFrame, rank: Callable[[Column], Column], threshold: Fr
 
 
 def _postings(summaries: DataFrame) -> DataFrame:
-    return summaries.select(*_POSTING[:-1], F.posexplode("prefix").alias("position", "token"))
+    return summaries.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token"))
 
 
 def _with_plausible_partner(summaries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -157,16 +170,24 @@ def _with_plausible_partner(summaries: DataFrame, threshold: Fraction) -> DataFr
     crowded = sampled.where(F.col("count") > _CROWDED_POSTINGS * _CROWD_SAMPLE)
     crowded, is_crowded = measured(crowded.select(F.col("token").alias("crowded"))), F.col("token") == F.col("crowded")
     postings = _postings(summaries)
-    quiet = postings.join(crowded, is_crowded, "left_anti")
+    quiet = postings.join(crowded, is_crowded, "left_anti").repartition("token")
     # Aliases, unlike renamed columns, let both sides of the join share one shuffle.
     same = {name: F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("token", *_LINE)}
-    is_partner = same["token"] & _plausible(threshold, "own.", "other.") & ~(same["doc_id"] & same["line_no"])
-    partnered = quiet.alias("own").join(quiet.alias("other"), is_partner, "left_semi")
-    return partnered.unionByName(postings.join(crowded, is_crowded, "left_semi"))
+    # Nearly all pairs fail on limits that follow from the own size alone, which are worked out once per posting.
+    (needed, whole), size = threshold.as_integer_ratio(), F.col("size")
+    largest = F.floor(size * whole / needed)
+    limits = {"smallest": F.floor(size * needed / whole), "largest": largest, "slack": largest - size}
+    # Nullable limits would add null filters to one side only, which could then not share its shuffle.
+    own = quiet.withColumns({name: F.zeroifnull(limit) for name, limit in limits.items()})
+    flipped = F.bit_count(F.col("own.all_bits").bitwiseXOR(F.col("other.all_bits")))
+    in_reach = (flipped <= F.col("slack")) & F.col("other.size").between(F.col("smallest"), F.col("largest"))
+    is_partner = in_reach & _plausible(threshold, "own.", "other.") & ~(same["doc_id"] & same["line_no"])
+    partnered = own.alias("own").join(quiet.alias("other"), same["token"] & is_partner, "left_semi")
+    return partnered.select(*postings.columns).unionByName(postings.join(crowded, is_crowded, "left_semi"))
 
 
 def _as_other(postings: DataFrame) -> DataFrame:
-    return postings.withColumnsRenamed({name: f"other_{name}" for name in (*_POSTING, "words")})
+    return postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns})
 
 
 def _words_apart(own: str = "", other: str = "other_") -> Column:
@@ -205,38 +226,52 @@ def _likeliest_predecessors(postings: DataFrame, threshold: Fraction) -> DataFra
     salt = F.pmod(F.xxhash64("token", *_LINE), F.lit(_SALTS))
     in_slice = Window.partitionBy("token", "salt").orderBy(*_LINE)
     pairs = postings.withColumn("salt", salt).withColumns({f"other_{c}": F.lag(c).over(in_slice) for c in _POSTING})
-    closest = F.min(F.struct(_words_apart().alias("words_apart"), *_OTHER_LINE)).alias("closest")
+    closest = F.min(F.struct(_words_apart().alias("apart"), *_OTHER_LINE, "size", "other_size")).alias("closest")
     return _candidates(pairs, threshold).groupBy(*_LINE).agg(closest).select(*_LINE, "closest.*")
 
 
-def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct ``words`` of the wanted lines. Documents that have none of them are not split."""
+def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of each wanted ``line``. Documents that have none of them are not split."""
     line_numbers = measured(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers")))
     split = texts.join(line_numbers, "doc_id").withColumn("lines", F.split("text", "\n"))
     lines = split.withColumn("line_no", F.explode("line_numbers")).withColumn("line", F.get("lines", "line_no"))
-    return lines.select(*_LINE, _distinct_words().alias("words"))
+    return lines.select(*_LINE, "line")
 
 
 def _is_similar(threshold: Fraction) -> Column:
     needed, whole = threshold.as_integer_ratio()
-    shared = F.size(F.array_intersect("words", "other_words")).cast("long")
-    return shared * (whole + needed) >= (F.size("words") + F.size("other_words")).cast("long") * needed
+    shared = F.size(F.array_remove(F.array_intersect(_split_line(), _split_line("other_line")), "")).cast("long")
+    return shared * (whole + needed) >= (F.col("size") + F.col("other_size")) * needed
 
 
-def _with_earlier_match(sought: DataFrame, postings: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines of the ``sought`` postings that are truly similar to an earlier line. No pair becomes a row."""
-    others = _as_other(postings.join(words, list(_LINE))).withColumnRenamed("token", "other_token")
-    is_match = F.when(_other_is_earlier() & _plausible(threshold), _is_similar(threshold))
-    in_list = F.col("token") == F.col("other_token")
-    return sought.join(words, list(_LINE)).join(unbounded(others), in_list & is_match, "left_semi").select(*_LINE)
+def _with_earlier_match(sought: DataFrame, postings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lines of the ``sought`` postings that are truly similar to an earlier line. No pair becomes a row.
 
+    Both sides are first cut down to the postings that have a candidate, and only those get their text.
+    """
+    may_match = _other_is_earlier() & _plausible(threshold)
+    is_candidate = (F.col("token") == F.col("other_token")) & may_match
+    sought = materialize(sought.join(unbounded(_as_other(postings)), is_candidate, "left_semi"))
+    offered = _as_other(postings).join(unbounded(sought), is_candidate, "left_semi")
+    offered = materialize(offered.toDF(*postings.columns))
+    heads = offered.groupBy("token").agg(F.xxhash64(F.min(F.struct(*_LINE))).alias("head"))
+    needed = lines.join(measured(sought.unionByName(offered).select(*_LINE).distinct()), list(_LINE))
+
+    def by_head(side: DataFrame) -> DataFrame:
+        entries = side.join(unbounded(heads), "token").groupBy(*_SUMMARY, "head")
+        entries = entries.agg(F.min("position").alias("position"), F.collect_set("token").alias("tokens"))
+        return entries.join(unbounded(needed), list(_LINE))
+
+    is_match = F.when(may_match & F.arrays_overlap("tokens", "other_tokens"), _is_similar(threshold))
+    in_list, others = F.col("head") == F.col("other_head"), _as_other(by_head(offered))
+    return by_head(sought).join(unbounded(others), in_list & is_match, "left_semi").select(*_LINE)
 
-def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines of ``pairs`` that are truly similar to their other line."""
-    return (
-        pairs.join(words, list(_LINE))
-        .join(_as_other(words), list(_OTHER_LINE))
-        .where(_is_similar(threshold))
-        .select(*_LINE)
-        .distinct()
-    )
+    joined = pairs.alias("pair")
+    for side, key in (("own", _LINE), ("other", _OTHER_LINE)):
+        is_its_text = [F.col(f"pair.{ours}") == F.col(f"{side}.{theirs}") for ours, theirs in zip(key, _LINE)]
+        joined = joined.join(unbounded(lines).alias(side), is_its_text)
+    texts = F.col("own.line"), F.col("other.line").alias("other_line")
+    return joined.select("pair.*", *texts).where(_is_similar(threshold)).select(*_LINE).distinct()
